@@ -26,25 +26,23 @@ def with_json_objects(decoded: DataFrame) -> DataFrame:
 
     It is null unless the extension is ``json`` and the whole text is one array of objects.
     """
-    # Spark stops reading after the first JSON value. Inside an envelope, anything that trails
-    # the array keeps the closing seal from being read.
-    seal = F.xxhash64("text")
-    envelope = F.concat(F.lit('{"objects":'), "text", F.lit(',"seal":'), seal, F.lit("}"))
+    # Spark stops reading after the first JSON value. So the text is placed between two seals that
+    # it can't forge, and anything that trails the array keeps them from being read in their places.
+    seal = F.format_string('[{"seal": "%d"}]', F.xxhash64("text"))
+    envelope = F.concat(F.lit('{"parts": ['), F.concat_ws(",", seal, "text", seal), F.lit("]}"))
     opened = F.from_json(
         F.when(extension() == "json", envelope),
-        "objects array<map<string, string>>, seal bigint, broken string",
+        "parts array<array<map<string, string>>>, broken string",
         _STANDARD_JSON,
     )
-    whole = F.expr(r"""
-        opened.broken IS NULL AND opened.seal = xxhash64(text)
-        AND endswith(rtrim(' \t\r\n', text), ']')
-        AND forall(opened.objects, element -> element IS NOT NULL)
-    """)
-    return (
-        decoded.withColumn("opened", opened)
-        .withColumn("objects", F.when(whole, F.col("opened.objects")))
-        .drop("opened")
-    )
+    objects = """
+        CASE WHEN opened.broken IS NULL AND size(opened.parts) = 3
+              AND get(get(opened.parts, 0), 0).seal = string(xxhash64(text))
+              AND get(get(opened.parts, 2), 0).seal = string(xxhash64(text))
+              AND forall(get(opened.parts, 1), element -> element IS NOT NULL)
+             THEN get(opened.parts, 1) END AS objects
+    """
+    return decoded.withColumn("opened", opened).selectExpr("* EXCEPT (opened)", objects)
 
 
 def json_files(files: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.operators.filters import screen_transactions
 from tallyworks.sources.schemas import ORDER_FEED
 from tallyworks.sources.workspace import output_folder
-from tallyworks.streaming.arrivals import resumable
+from tallyworks.streaming.arrivals import await_all, resumable
 
 # The two outputs, and the rows that go to each.
 OUTPUTS = {"clean": "outcome = 'clean'", "quarantine": "outcome != 'clean'"}
@@ -45,6 +45,5 @@ def stream_clean_sales(
     folder = output_folder(spark, "stream_clean_sales", output_dir)
     # A stream reads a folder or a pattern; the braces make a pattern that also fits a single file.
     feed = spark.readStream.schema(ORDER_FEED).parquet(f"{data_dir}/{{order_feed.parquet}}")
-    for query in start_clean_sales(feed, folder):
-        query.awaitTermination()
+    await_all(start_clean_sales(feed, folder))
     return read_screened_sales(spark, folder).drop("date")
