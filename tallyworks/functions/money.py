@@ -1,7 +1,7 @@
 """Money arithmetic.
 
 Amounts are stored as doubles holding dollars in whole cents. Adding doubles gives a total that
-depends on the partitioning, so amounts are added as integer cents: exact, and cheaper than decimals.
+depends on the partitioning, so they are added as integer cents: exact, and cheaper than decimals.
 """
 
 from pyspark.sql import Column

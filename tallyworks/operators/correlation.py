@@ -1,6 +1,6 @@
 """Correlations between columns. Each pair uses the rows where both of its values are present."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -26,30 +26,33 @@ def _numbered(df: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _correlate(
-    values: DataFrame, features: Sequence[str], **methods: Callable[[int, int], str]
-) -> DataFrame:
-    """Correlate all pairs in one aggregate. A method gives a feature's SQL, given its partner."""
-    pairs = list(combinations(range(len(features)), 2))
-    points = ", ".join(
-        f"{a}, {b}, " + ", ".join(f"{value(a, b)}, {value(b, a)}" for value in methods.values())
-        for a, b in pairs
-    )
-    axes = [(f"{name}_x", f"{name}_y") for name in methods]
-    x, y = axes[0]
+def _correlate(values: DataFrame, features: Sequence[str], **methods: str) -> DataFrame:
+    """Correlate all pairs of columns in one aggregate, which shuffles only their moments.
+
+    A method is the SQL for what it correlates of feature ``{own}``, given the ``{partner}``.
+    """
+    indexes = range(len(features))
+    pairs = list(combinations(indexes, 2))
+
+    def axis(method: str, own: str, partner: str) -> str:
+        cases = (f"WHEN {i} THEN {methods[method].format(own=i, partner=partner)}" for i in indexes)
+        return f"CASE {own} {' '.join(cases)} END AS {method}_{own}"
+
     # ``corr`` itself raises on a constant column when ANSI mode is on.
-    coefficients = (
-        f"""CASE WHEN min({x}) < max({x}) AND min({y}) < max({y})
-                 THEN try_divide(covar_pop({u}, {v}), stddev_pop({u}) * stddev_pop({v}))
-            END AS {name}"""
-        for name, (u, v) in zip(methods, axes)
-    )
+    def coefficient(method: str) -> str:
+        x, y = f"{method}_a", f"{method}_b"
+        return f"""
+            CASE WHEN min(pearson_a) < max(pearson_a) AND min(pearson_b) < max(pearson_b)
+                 THEN try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))
+            END AS {method}
+        """
+
     measured = (
-        values.selectExpr(f"stack({len(pairs)}, {points})")
-        .toDF("a", "b", *(axis for both in axes for axis in both))
-        .where(f"{x} IS NOT NULL AND {y} IS NOT NULL")
+        values.selectExpr("*", f"inline(array({', '.join(map(str, pairs))})) AS (a, b)")
+        .selectExpr("a", "b", *(axis(name, *ends) for name in methods for ends in ("ab", "ba")))
+        .dropna(subset=["pearson_a", "pearson_b"])
         .groupBy("a", "b")
-        .agg(*sql("count(*) AS pairs", *coefficients))
+        .agg(*sql("count(*) AS pairs", *map(coefficient, methods)))
     )
     names = literal_table(
         values.sparkSession,
@@ -92,23 +95,20 @@ def _with_ranks(values: DataFrame) -> DataFrame:
 
 def pearson_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """``feature_a, feature_b, pairs, pearson`` for each pair; null where either is constant."""
-    return _correlate(_numbered(df, features), features, pearson=lambda own, _: f"v{own}")
+    return _correlate(_numbered(df, features), features, pearson="v{own}")
 
 
 def spearman_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """As ``pearson_matrix``, with the exact rank correlation ``spearman`` beside it."""
-    return _correlate(
-        _with_ranks(_numbered(df, features)),
-        features,
-        pearson=lambda own, _: f"v{own}",
-        spearman=lambda own, partner: f"r{own}[{partner}]",
-    )
+    ranked = _with_ranks(_numbered(df, features))
+    return _correlate(ranked, features, pearson="v{own}", spearman="r{own}[{partner}]")
 
 
 def with_strong_rank(matrix: DataFrame, threshold: float = STRONG, top: int = 10) -> DataFrame:
     """Number the ``top`` strong pairs as ``strong_rank``, from the most positive one down."""
     strong = f"abs(pearson) > {threshold}"
-    place = F.expr(f"rank() OVER (ORDER BY {strong} DESC, pearson DESC, feature_a, feature_b)")
+    order = f"{strong} DESC, round(pearson, 12) DESC, feature_a, feature_b"
+    place = F.expr(f"rank() OVER (ORDER BY {order})")
     return matrix.withColumn("strong_rank", F.when(F.expr(strong) & (place <= top), place))
 
 

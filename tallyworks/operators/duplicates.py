@@ -21,7 +21,7 @@ _LOSSLESS_JSON = {
 }
 
 
-def key_text(df: DataFrame, keys: Sequence[str]) -> Column:
+def _key_text(df: DataFrame, keys: Sequence[str]) -> Column:
     """One text that is equal for two rows exactly if all their ``keys`` are."""
     types = dict(df.dtypes)
     # Adding zero turns -0.0 into 0.0, which would otherwise print as two values.
@@ -42,7 +42,7 @@ def find_exact_duplicates(df: DataFrame) -> DataFrame:
 
 def find_key_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key repeats, the first included, with the key's count as ``key_rows``."""
-    keyed = df.withColumn("_key", key_text(df, keys))
+    keyed = df.withColumn("_key", _key_text(df, keys))
     repeated = keyed.groupBy("_key").agg(F.count("*").alias("key_rows")).where("key_rows > 1")
     return salted_join(keyed, repeated, "_key").drop("_key")
 
@@ -60,12 +60,12 @@ def drop_exact_duplicates(
     return kept.select(*map(quoted, df.columns))
 
 
-def surviving_ids(
+def drop_key_duplicates(
     df: DataFrame, keys: Sequence[str], row_id: str, keep: Survivor = "most_complete"
 ) -> DataFrame:
-    """The id of one row per key: the first of those with the fewest nulls, the first or the last.
+    """Keep one row per key: the first of those with the fewest nulls, the first or the last.
 
-    ``row_id`` is unique and gives the order. Only keys and ids are shuffled.
+    ``row_id`` is unique and gives the order. Only keys and ids pass through the aggregate.
     """
     row = as_column(row_id)
     winner = {
@@ -73,15 +73,8 @@ def surviving_ids(
         "first": F.min(row),
         "last": F.max(row),
     }[keep]
-    return df.groupBy(*map(quoted, keys)).agg(winner.alias(row_id)).select(quoted(row_id))
-
-
-def drop_key_duplicates(
-    df: DataFrame, keys: Sequence[str], row_id: str, keep: Survivor = "most_complete"
-) -> DataFrame:
-    """Keep one row per key, as chosen by ``surviving_ids``."""
-    kept = df.join(surviving_ids(df, keys, row_id, keep), row_id, "left_semi")
-    return kept.select(*map(quoted, df.columns))
+    winners = df.groupBy(*map(quoted, keys)).agg(winner.alias(row_id)).select(quoted(row_id))
+    return df.join(winners, row_id, "left_semi").select(*map(quoted, df.columns))
 
 
 def most_complete_rows(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:

@@ -13,7 +13,9 @@ from tallyworks.functions.columns import ColumnOrName, as_column, literal_array
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.workspace import materialize
 
-_MAX_SLICES = 10_000
+# Slices are dealt to tasks by hash, so each task needs several for the load to even out.
+_SLICES_PER_TASK = 4
+_MAX_SLICES = 20_000
 
 
 def with_position(
@@ -46,7 +48,7 @@ def with_position(
 
 def _with_slice(df: DataFrame, order_by: str) -> DataFrame:
     """Add ``_slice``, which rises with ``order_by`` and cuts the rows into about equal parts."""
-    slices = min(max(shuffle_partitions(df.sparkSession), 2), _MAX_SLICES)
+    slices = min(_SLICES_PER_TASK * shuffle_partitions(df.sparkSession), _MAX_SLICES)
     value = as_column(order_by)
     fractions = literal_array((n / slices for n in range(1, slices)), "double")
     sketched = F.percentile_approx(value, fractions, 10 * slices).cast("array<string>")

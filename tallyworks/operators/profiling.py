@@ -1,6 +1,7 @@
 """Describing the columns of a table. All columns share a pass, however wide the table is."""
 
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,17 +79,26 @@ def numeric_profile(df: DataFrame, identifiers: Collection[str] = ()) -> DataFra
         max_value="double(max({0}))",
         mean_value="avg(double({0}))",
         median_value=lambda name: F.lit(medians[name]).cast("double"),
-        std_value="stddev_samp({0})",
+        std_value="stddev_samp({0}) * int(min({0}) < max({0}))",
     )
 
 
-def column_profile(df: DataFrame, identifiers: Collection[str] = ()) -> DataFrame:
-    """Per column: nulls, exact distinct values and, for numbers, the numeric profile."""
-    distinct = value_counts(df, df.columns).groupBy("column_name").agg(F.count("value").alias("n"))
+def column_profile(df: DataFrame, identifiers: Collection[str] = (), top: int = 5) -> DataFrame:
+    """Per column: nulls and exact distinct values, with the numeric profile or the top values."""
+    counts = value_counts(df, df.columns)
+    tops = (
+        _with_totals(commonest_values(counts, top), counts)
+        .groupBy("column_name", "distinct_count")
+        .agg(F.expr("sort_array(collect_list(struct(position, value, occurrences))) AS top_values"))
+    )
     return (
         null_profile(df)
-        .join(distinct, "column_name", "left")
-        .selectExpr("* EXCEPT (data_type, n)", "coalesce(n, 0) AS distinct_count")
+        .drop("data_type")
+        .join(tops, "column_name", "left")
+        .fillna(0, ["distinct_count"])
+        .withColumn(
+            "top_values", F.when(F.col("column_name").isin(text_columns(df)), F.col("top_values"))
+        )
         .join(numeric_profile(df, identifiers), "column_name", "left")
     )
 
@@ -116,16 +126,21 @@ def commonest_values(counts: DataFrame, top: int) -> DataFrame:
     )
 
 
-def categorical_profile(df: DataFrame, top: int = 5) -> DataFrame:
-    """The commonest values of each text column, with the column's distinct and null counts."""
-    counts = value_counts(df, text_columns(df))
+def _with_totals(top_values: DataFrame, counts: DataFrame) -> DataFrame:
+    # Both sides read every column of the counts, which lets Spark compute those only once.
     totals = counts.groupBy("column_name").agg(
         *sql(
-            "count(value) AS distinct_count",
+            "count_if(value IS NOT NULL AND occurrences > 0) AS distinct_count",
             "sum(if(value IS NULL, occurrences, 0)) AS null_count",
         )
     )
-    return commonest_values(counts, top).join(totals, "column_name")
+    return top_values.join(totals, "column_name")
+
+
+def categorical_profile(df: DataFrame, top: int = 5) -> DataFrame:
+    """The commonest values of each text column, with the column's distinct and null counts."""
+    counts = value_counts(df, text_columns(df))
+    return _with_totals(commonest_values(counts, top), counts)
 
 
 def duplicate_profile(df: DataFrame, identifiers: Collection[str] = ()) -> DataFrame:
@@ -144,44 +159,51 @@ def duplicate_profile(df: DataFrame, identifiers: Collection[str] = ()) -> DataF
     )
 
 
+def _findings(measured: DataFrame, issue: str, severity: str, allowed_pct: float) -> DataFrame:
+    """The rows of ``column_name, affected_rows, row_count`` that are over the allowance."""
+    return (
+        measured.toDF("column_name", "affected_rows", "row_count")
+        .selectExpr(
+            f"'{issue}' AS issue",
+            "column_name",
+            f"'{severity}' AS severity",
+            "affected_rows",
+            "try_divide(100 * affected_rows, row_count) AS affected_pct",
+        )
+        .where(f"affected_pct > {allowed_pct}")
+    )
+
+
+def _may_have_duplicates(df: DataFrame, identifiers: Collection[str], above_pct: float) -> bool:
+    """Rule duplicates out by shuffling only a hash of each row. A collision can only overstate."""
+    hashes = df.select(F.xxhash64(*map(quoted, df.drop(*identifiers).columns)).alias("hash"))
+    return duplicate_profile(hashes).first()["duplicate_pct"] > above_pct
+
+
 def quality_issues(
     df: DataFrame,
     identifiers: Collection[str] = (),
     max_null_pct: float = 30,
     max_duplicate_pct: float = 5,
+    *,
+    nulls: DataFrame | None = None,
     duplicates: DataFrame | None = None,
 ) -> DataFrame:
     """One row per finding: a mostly null column, too many duplicates, or negative amounts.
 
-    The table's ``duplicate_profile`` is the costly part; pass it as ``duplicates`` if at hand.
+    Pass the table's ``null_profile`` and ``duplicate_profile`` if they are at hand.
     """
-    amounts = [name for name in numeric_columns(df) if "amount" in name.lower()]
-    by_column = per_column(
-        df,
-        df.columns,
-        row_count="count(*)",
-        nulls="count(*) - count({0})",
-        negatives=lambda name: F.expr(f"count_if({quoted(name)} < 0)" if name in amounts else "0L"),
-    ).selectExpr(
-        "column_name",
-        "row_count",
-        f"""stack(2, 'High nulls', 'HIGH', nulls, double({max_null_pct}),
-                     'Invalid range', 'MEDIUM', negatives, 0D)
-            AS (issue, severity, affected_rows, allowed_pct)""",
-    )
-    if duplicates is None:
+    nulls = null_profile(df) if nulls is None else nulls
+    gaps = nulls.select("column_name", "null_count", "row_count")
+    findings = [_findings(gaps, "High nulls", "HIGH", max_null_pct)]
+
+    if duplicates is None and _may_have_duplicates(df, identifiers, max_duplicate_pct):
         duplicates = duplicate_profile(df, identifiers)
-    by_row = duplicates.selectExpr(
-        "'Full row' AS column_name",
-        "row_count",
-        "'High duplicates' AS issue",
-        "'HIGH' AS severity",
-        "duplicate_count AS affected_rows",
-        f"double({max_duplicate_pct}) AS allowed_pct",
-    )
-    return (
-        by_column.unionByName(by_row)
-        .withColumn("affected_pct", F.expr("try_divide(100 * affected_rows, row_count)"))
-        .where("affected_pct > allowed_pct")
-        .select("issue", "column_name", "severity", "affected_rows", "affected_pct")
-    )
+    if duplicates is not None:
+        copies = duplicates.selectExpr("'Full row'", "duplicate_count", "row_count")
+        findings.append(_findings(copies, "High duplicates", "HIGH", max_duplicate_pct))
+
+    if amounts := [name for name in numeric_columns(df) if "amount" in name.lower()]:
+        negatives = per_column(df, amounts, negatives="count_if({0} < 0)", rows="count(*)")
+        findings.append(_findings(negatives, "Invalid range", "MEDIUM", 0))
+    return reduce(DataFrame.union, findings)

@@ -139,7 +139,7 @@ def grouped_quantiles(
     ranked = running_totals(counts, {"_through": "_rows"}, "_value", by, {"_size": "_rows"})
 
     def quantile(name: str, fraction: float) -> str:
-        position = f"{fraction!r} * (_size - 1)"
+        position = f"{fraction!r}D * (_size - 1)"
         low = f"min(_value) FILTER (WHERE _through > floor({position}))"
         high = f"min(_value) FILTER (WHERE _through > ceil({position}))"
         return f"{low} + ({high} - {low}) * max({position} % 1) AS {quoted(name)}"

@@ -118,8 +118,8 @@ def fill_calendar_gaps(
     return complete_calendar(df, series).withColumns(fills)
 
 
-def resample(df: DataFrame, value: str, series: Series, grain: Grain) -> DataFrame:
-    """Roll any dated rows up to ``period_end, total, count, mean, change_pct`` per series.
+def resample(df: DataFrame, amount: str, series: Series, grain: Grain) -> DataFrame:
+    """Roll dated amounts up to ``period_end, total, count, mean, change_pct`` per series.
 
     Weeks end on Sunday. Periods without rows are included, with a total and a count of 0.
     """
@@ -128,7 +128,7 @@ def resample(df: DataFrame, value: str, series: Series, grain: Grain) -> DataFra
     totals = (
         df.where(F.isnotnull(series.time))
         .groupBy(*series.by, (day if grain == "day" else F.trunc(day, grain)).alias("_start"))
-        .agg(money.unrounded_total(value).alias("total"), F.count(as_column(value)).alias("count"))
+        .agg(money.total(amount).alias("total"), F.count(as_column(amount)).alias("count"))
     )
     return (
         complete_calendar(totals, periods, grain)

@@ -44,12 +44,13 @@ def salted_join(
 ) -> DataFrame:
     """Give the rows of ``facts.join(lookup, key, how)``, where ``facts`` may be skewed on the key.
 
-    A lookup that Spark will broadcast is joined plainly. Otherwise the facts of a hot key are
-    spread over all tasks, and its lookup rows are copied to each. Null keys, which match nothing,
-    are spread without copies. ``hot`` saves the search for hot keys; each must occur in ``facts``.
+    If Spark will broadcast the lookup, or the facts are that small themselves, the join is plain.
+    Otherwise the facts of a hot key are spread over all tasks, and its lookup rows are copied to
+    each. Null keys, which match nothing, are spread without copies. ``hot`` saves the search for
+    hot keys; each of them must occur in ``facts``.
     """
     keeps_lookup = how in ("right", "full")
-    if not keeps_lookup and fits_broadcast(lookup):
+    if (not keeps_lookup and fits_broadcast(lookup)) or fits_broadcast(facts):
         return facts.join(lookup, key, how)
 
     is_hot = as_column(key).isin(*(hot_keys(facts, key) if hot is None else hot))

@@ -1,9 +1,11 @@
 WITH typed AS (
     SELECT *,
            CASE WHEN regexp_full_match(transaction_date, '\d{4}-\d\d?-\d\d?')
-                 AND transaction_date >= '0001' THEN try_cast(transaction_date AS DATE) END AS bought,
+                 AND transaction_date >= '0001'
+                THEN try_cast(transaction_date AS DATE) END AS bought,
            CASE WHEN regexp_full_match(signup_date, '\d{4}-\d\d?-\d\d?')
-                 AND signup_date >= '0001' THEN try_cast(signup_date AS DATE) END AS joined,
+                 AND signup_date >= '0001'
+                THEN try_cast(signup_date AS DATE) END AS joined,
            try_cast(regexp_extract(translate(amount, '$,', ''),
                '^[\s\v\x85\pZ]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v\x85\pZ]*$', 1
            ) AS DOUBLE) AS number,

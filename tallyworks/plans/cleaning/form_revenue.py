@@ -1,45 +1,51 @@
 """From raw purchase forms to monthly revenue, through every cleaning step in turn."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions import money
-from tallyworks.functions.columns import sql
+from tallyworks.functions.columns import null_cells, sql
 from tallyworks.functions.dates import month_start
 from tallyworks.functions.parsing import parse_currency, parse_date
 from tallyworks.functions.text import clean_text
-from tallyworks.operators.duplicates import surviving_ids
+from tallyworks.operators.duplicates import removed_rows_audit
 from tallyworks.operators.missing import impute_mean_median
 from tallyworks.operators.outliers import cap_outliers, iqr_bounds
 from tallyworks.operators.revenue import UNKNOWN_SEGMENT
 from tallyworks.plans.cleaning.forms import SEGMENT_LABELS
 from tallyworks.session import run_together
-from tallyworks.sources.files import report_rows, write_json_report, write_parquet
+from tallyworks.sources.files import write_json_report, write_parquet
 from tallyworks.sources.tables import load_table
-from tallyworks.sources.workspace import output_folder
+from tallyworks.sources.workspace import materialize, output_folder
 
 
-def screen_forms(forms: DataFrame) -> DataFrame:
-    """Add each form's ``purchased_on`` and typed ``value``, and the ``reason`` to set it aside."""
-    typed = forms.withColumn("purchased_on", parse_date("transaction_date"))
-    key = ["customer_id", "purchased_on"]
-    kept = surviving_ids(typed.dropna(subset=key), key, "row_no").withColumn("kept", F.lit(True))
+def best_forms(forms: DataFrame) -> DataFrame:
+    """The typed essentials of the most complete valid form per customer and day, first on ties."""
+    essentials = F.struct("row_no", "amount", "customer_segment")
     return (
-        typed.join(kept, "row_no", "left")
+        forms.withColumn("purchased_on", parse_date("transaction_date"))
+        .dropna(subset=["customer_id", "purchased_on"])
+        .groupBy("customer_id", "purchased_on")
+        .agg(F.min_by(essentials, F.struct(null_cells(forms.columns), "row_no")).alias("best"))
+        .select("customer_id", "purchased_on", "best.*")
         .withColumn("value", parse_currency("amount"))
-        .selectExpr(
-            "* EXCEPT (kept)",
-            """CASE WHEN customer_id IS NULL THEN 'no_customer'
-                    WHEN purchased_on IS NULL THEN 'bad_date'
-                    WHEN kept IS NULL THEN 'duplicate' END AS reason""",
-        )
+        .drop("amount")
     )
 
 
-def prepare_purchases(screened: DataFrame) -> DataFrame:
-    """The usable forms, with missing amounts at the median, outliers capped and labels unified."""
-    usable = screened.where("reason IS NULL").withColumn("was_missing", F.isnull("value"))
-    filled = impute_mean_median(usable, ["value"])
+def set_aside(forms: DataFrame, kept: DataFrame) -> DataFrame:
+    """All other forms, whole, each with the ``reason`` why it isn't used."""
+    reason = (
+        F.when(F.isnull("customer_id"), "no_customer")
+        .when(F.isnull(parse_date("transaction_date")), "bad_date")
+        .otherwise("duplicate")
+    )
+    return removed_rows_audit(forms, kept, "row_no").withColumn("reason", reason)
+
+
+def prepare_purchases(kept: DataFrame) -> DataFrame:
+    """Put missing amounts at the median, cap outliers and unify the segment labels."""
+    filled = impute_mean_median(kept.withColumn("was_missing", F.isnull("value")), ["value"])
     capped = cap_outliers(filled, "value", iqr_bounds(filled, ["value"])["value"])
     label = clean_text("customer_segment", mapping=SEGMENT_LABELS)
     return capped.select(
@@ -68,32 +74,32 @@ def intake_to_segment_revenue(
 ) -> DataFrame:
     """Validate, deduplicate, type, fill, cap and relabel forms; total them by segment and month.
 
-    Writes ``screened``, ``quarantine``, ``prepared``, ``monthly_totals`` and ``stage_counts.json``.
+    Writes ``quarantine``, ``prepared``, ``monthly_totals`` and ``stage_counts.json``.
     """
     folder = output_folder(spark, "intake_to_segment_revenue", output_dir)
     forms = load_table(spark, data_dir, "intake_records")
-    screened = write_parquet(screen_forms(forms), f"{folder}/screened")
-    early_stages = screened.selectExpr(
-        "count(*) AS received",
-        "count_if(reason IS NULL OR reason = 'duplicate') AS validated",
-        "count_if(reason IS NULL) AS deduplicated",
-        "count_if(reason IS NULL AND value IS NOT NULL) AS typed",
-    )
+    kept = materialize(best_forms(forms))
 
     def write_totals() -> DataFrame:
-        prepared = write_parquet(prepare_purchases(screened), f"{folder}/prepared")
+        prepared = write_parquet(prepare_purchases(kept), f"{folder}/prepared")
         return write_parquet(_monthly_totals(prepared), f"{folder}/monthly_totals")
 
-    totals, (early,), _ = run_together(
-        spark,
-        write_totals,
-        lambda: report_rows(early_stages),
-        lambda: write_parquet(screened.where("reason IS NOT NULL"), f"{folder}/quarantine"),
-    )
-    (late,) = report_rows(
-        totals.selectExpr(
-            "sum(filled) AS filled", "sum(capped) AS capped", "sum(records) AS prepared"
-        ).fillna(0)
+    def write_quarantine() -> Row:
+        quarantine = write_parquet(set_aside(forms, kept), f"{folder}/quarantine")
+        return quarantine.selectExpr("count(*)", "count_if(reason = 'duplicate')").first()
+
+    totals, (unused, duplicates), received = run_together(
+        spark, write_totals, write_quarantine, forms.count
     )
-    write_json_report(spark, early | late, f"{folder}/stage_counts.json")
+    sums = totals.selectExpr("sum(records)", "sum(filled)", "sum(capped)").first()
+    prepared, filled, capped = (count or 0 for count in sums)
+    counts = {
+        "received": received,
+        "validated": received - unused + duplicates,
+        "deduplicated": received - unused,
+        "filled": filled,
+        "capped": capped,
+        "prepared": prepared,
+    }
+    write_json_report(spark, counts, f"{folder}/stage_counts.json")
     return totals

@@ -237,6 +237,8 @@ def quarantine_rows(
     return failed.select("row_no", *judged, *DECIDING_RULES)
 
 
-def rule_summary(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def rule_summary(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Count the forms that pass and fail each deciding rule, and all of them together."""
     return validation.rule_summary(flag_forms(_forms(spark, data_dir), run_date), DECIDING_RULES)

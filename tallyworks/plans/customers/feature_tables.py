@@ -29,7 +29,7 @@ def datetime_features(
     def write_features() -> DataFrame:
         featured = (
             load_table(spark, data_dir, "payments")
-            .select("transaction_id", "customer_id", "transaction_date")
+            .select("transaction_id", "customer_id", "transaction_date", "amount")
             .transform(features.calendar_features, "transaction_date")
             .transform(features.recency, "customer_id", "transaction_date")
         )
@@ -38,7 +38,7 @@ def datetime_features(
     def write_weeks() -> None:
         write_csv(weekly_payment_totals(spark, data_dir), f"{folder}/weekly_totals")
 
-    return run_together(spark, write_features, write_weeks)[0]
+    return run_together(spark, write_features, write_weeks)[0].drop("amount")
 
 
 def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-WITH forms(name, pattern, format) AS (
-    VALUES ('date', '\d{4}-\d\d?-\d\d?', '%Y-%m-%d'),
-           ('datetime', '\d{4}-\d\d?-\d\d? \d\d:\d\d:\d\d', '%Y-%m-%d %H:%M:%S'),
-           ('day_first', '\d\d?/\d\d?/\d{4} \d\d:\d\d:\d\d', '%d/%m/%Y %H:%M:%S'),
-           ('iso_utc', '\d{4}-\d\d?-\d\d?T\d\d:\d\d:\d\dZ', '%Y-%m-%dT%H:%M:%SZ')
+WITH forms(name, pattern) AS (
+    VALUES ('date', '\d{4}-\d\d?-\d\d?'),
+           ('datetime', '\d{4}-\d\d?-\d\d? \d\d:\d\d:\d\d'),
+           ('day_first', '\d\d?/\d\d?/\d{4} \d\d:\d\d:\d\d'),
+           ('iso_utc', '\d{4}-\d\d?-\d\d?T\d\d:\d\d:\d\dZ')
 ), tried AS (
     SELECT source_file, order_id, date, name,
            try_strptime(trim(date, ' '), ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y %H:%M:%S',

@@ -48,7 +48,7 @@ def _rejected(records: DataFrame) -> DataFrame:
 
 
 def gate_sales_files(files: DataFrame, output_dir: str) -> DataFrame:
-    """Judge each sales CSV file, and write every failed check to ``failed_checks``."""
+    """Check each sales CSV file, and write every failed check to ``failed_checks``."""
     gate = materialize(file_gate(files, SALES_COLUMNS))
     write_json(failed_checks(gate), f"{output_dir}/failed_checks")
     return gate

@@ -19,7 +19,8 @@ WITH aged AS (
     SELECT 'Churn Rate', back, 100 * avg((NOT active)::INT)
     FROM customers WHERE earlier GROUP BY back
     UNION ALL
-    SELECT unnest(['Revenue', 'Avg Order Value', 'Satisfaction', 'Active Users', 'Churn Rate']), 0, 0
+    SELECT unnest(['Revenue', 'Avg Order Value', 'Satisfaction', 'Active Users', 'Churn Rate']),
+           0, 0
 )
 SELECT metric,
        coalesce(sum(value) FILTER (back = 0), 0) AS current_value,

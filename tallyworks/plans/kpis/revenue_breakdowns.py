@@ -1,7 +1,6 @@
 """Revenue by segment, product, customer and period."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import sql
 from tallyworks.functions.dates import month_start

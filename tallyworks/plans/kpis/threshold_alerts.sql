@@ -9,7 +9,8 @@ WITH aged AS (
 ), rules(metric, value, direction, threshold, severity) AS (
     SELECT 'churn_rate', 100 * avg(churned::INT), 'above', 7::DOUBLE, 'critical' FROM earlier
     UNION ALL
-    SELECT 'avg_order_value', coalesce(avg(coalesce(amount, 0)), 0), 'below', 30, 'warning' FROM aged
+    SELECT 'avg_order_value', coalesce(avg(coalesce(amount, 0)), 0), 'below', 30, 'warning'
+    FROM aged
     UNION ALL SELECT 'null_percentage', 100 * avg(gaps) / 12, 'above', 5, 'warning' FROM aged
 )
 SELECT * FROM rules WHERE if(direction = 'above', value > threshold, value < threshold)

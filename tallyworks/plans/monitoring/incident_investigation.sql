@@ -17,7 +17,8 @@ WITH dated AS (
     FROM (UNPIVOT inside ON payment_method, customer_type, region, device_type)
     GROUP BY name, value HAVING avg(paid) < 0.5
     ORDER BY avg(paid),
-             list_position(['payment_method', 'customer_type', 'region', 'device_type'], name), value
+             list_position(['payment_method', 'customer_type', 'region', 'device_type'], name),
+             value
     LIMIT 1
 ), errors AS (
     SELECT error_message, count(*) / sum(count(*)) OVER () AS share

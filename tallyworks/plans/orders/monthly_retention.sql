@@ -3,8 +3,9 @@ WITH monthly AS (
            bool_or(order_amount > 0) AS spent
     FROM customer_orders GROUP BY ALL
 ), calendar AS (
-    SELECT unnest(generate_series(min(month) + INTERVAL 1 MONTH, max(month), INTERVAL 1 MONTH))::DATE
-               AS month
+    SELECT unnest(generate_series(
+               min(month) + INTERVAL 1 MONTH, max(month), INTERVAL 1 MONTH
+           ))::DATE AS month
     FROM monthly
 )
 SELECT calendar.month,

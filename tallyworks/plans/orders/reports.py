@@ -31,7 +31,9 @@ def customer_order_totals(
     return order_book.customer_order_totals(customers, orders, since)
 
 
-def customer_revenue(spark: SparkSession, data_dir: str, since: date = REPORTING_START) -> DataFrame:
+def customer_revenue(
+    spark: SparkSession, data_dir: str, since: date = REPORTING_START
+) -> DataFrame:
     """Completed sales and their revenue for every customer id that has any."""
     return order_book.customer_revenue(_orders(spark, data_dir).where(order_book.sold_since(since)))
 

@@ -18,29 +18,27 @@ PROFILED_TABLES = ("intake_records", "crm_customers")
 RAW_TABLES = ("payments", "intake_records", "pick_logs", "customer_orders")
 
 
-def _profile_table(table: DataFrame, name: str, folder: str) -> DataFrame:
-    spark = table.sparkSession
+def _to_two_decimals(summary: DataFrame) -> list[dict]:
+    rounded = {name: F.bround(name, 2) for name, kind in summary.dtypes if kind == "double"}
+    return report_rows(summary.withColumns(rounded))
 
-    def findings() -> dict:
-        duplicates = materialize(profiling.duplicate_profile(table, IDENTIFIERS))
-        issues = profiling.quality_issues(table, duplicates=duplicates)
-        return {**report_rows(duplicates)[0], "quality_issues": report_rows(issues)}
 
-    profile, top_values, found = run_together(
+def _profile_table(table: DataFrame, name: str, folder: str) -> DataFrame:
+    spark = table.sparkSession
+    profile, duplicates = run_together(
         spark,
         lambda: materialize(profiling.column_profile(table, IDENTIFIERS)),
-        lambda: report_rows(profiling.categorical_profile(table)),
-        findings,
+        lambda: materialize(profiling.duplicate_profile(table, IDENTIFIERS)),
     )
-    rounded = {figure: F.bround(figure, 2) for figure in ("null_pct", *profiling.NUMERIC_FIGURES)}
+    issues = profiling.quality_issues(table, nulls=profile, duplicates=duplicates)
     report = {
         "table": name,
-        **found,
-        "columns": report_rows(profile.withColumns(rounded)),
-        "top_values": sorted(top_values, key=lambda top: (top["column_name"], top["position"])),
+        **_to_two_decimals(duplicates)[0],
+        "quality_issues": _to_two_decimals(issues),
+        "columns": _to_two_decimals(profile),
     }
     write_json_report(spark, report, f"{folder}/{name}.json")
-    return profile.select(F.lit(name).alias("table_name"), "*")
+    return profile.select(F.lit(name).alias("table_name"), "*").drop("top_values")
 
 
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,10 +68,10 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the raw tables for mostly missing columns, too many duplicates and negative amounts."""
-    findings = (
-        profiling.quality_issues(load_table(spark, data_dir, name), IDENTIFIERS).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in RAW_TABLES
-    )
-    return reduce(DataFrame.unionByName, findings)
+
+    def scan(name: str) -> DataFrame:
+        findings = profiling.quality_issues(load_table(spark, data_dir, name), IDENTIFIERS)
+        return findings.select(F.lit(name).alias("table_name"), "*")
+
+    scans = (partial(scan, name) for name in RAW_TABLES)
+    return reduce(DataFrame.unionByName, run_together(spark, *scans))

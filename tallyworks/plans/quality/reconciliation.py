@@ -24,8 +24,8 @@ PUBLISHED_METRICS = """
     FROM {logins}
     WHERE login_date >= date_sub(:today, 30)
     UNION ALL
-    SELECT 'AOV', coalesce(avg(order_amount), 0)
-    FROM {orders}
+    SELECT 'AOV', coalesce(try_divide(double(sum(billed)), count(billed)), 0)
+    FROM (SELECT CAST(order_amount AS decimal(18,2)) AS billed FROM {orders})
     UNION ALL
     SELECT 'Churn', count(customer_id)
     FROM (
@@ -41,12 +41,13 @@ PUBLISHED_METRICS = """
 
 
 def _recomputed_metrics(logins: DataFrame, orders: DataFrame, today: date | None) -> DataFrame:
-    """The same metrics by other routes: last visits instead of set logic, and exact cents."""
+    """The same metrics by other routes: last visits instead of set logic, and cents."""
     last_logins = logins.groupBy("user_id").agg(F.max("login_date").alias("last_login"))
     active = last_logins.where(F.date_diff(moment(today), "last_login") <= 30)
+    average = F.try_divide(money.total("order_amount"), F.count("order_amount"))
     return (
         active.agg(F.lit("Active Users"), F.count("user_id").cast("double"))
-        .union(orders.agg(F.lit("AOV"), or_zero(money.mean("order_amount"))))
+        .union(orders.agg(F.lit("AOV"), or_zero(average)))
         .union(calendar_churn(orders, today).agg(F.lit("Churn"), F.count("*")))
         .toDF("metric", "value")
     )

@@ -53,13 +53,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that isn't taken yet."""
+    file_system, location = _locate(spark, new_path)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, path)[1], location):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small new file so that readers see all of it or nothing."""
     draft = f"{path}.{uuid.uuid4().hex}"
     write_text(spark, draft, text)
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(_locate(spark, draft)[1], location):
-        raise OSError(f"could not publish {path}")
+    rename(spark, draft, path)
 
 
 class ScratchFolder:

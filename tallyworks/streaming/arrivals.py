@@ -1,6 +1,8 @@
 """Streams of arriving files, and backfilling a stream from a stored table."""
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyworks.functions.dates import moment
+from tallyworks.session import run_together
 from tallyworks.sources import storage
-from tallyworks.sources.files import CSV_DIALECT, write_parquet
+from tallyworks.sources.files import CSV_DIALECT
 from tallyworks.sources.schemas import PAYMENTS, SALES_FILE
-from tallyworks.sources.tables import load_table
+from tallyworks.sources.tables import load_table, table_path
 
+BACKFILL_BATCHES = 3
 
-def payment_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """The payment messages in the Parquet files that arrive anywhere below a folder."""
-    return spark.readStream.schema(PAYMENTS).parquet(landing, recursiveFileLookup=True)
+_ROWS_PER_FILE = 250_000
+
+
+def payment_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """The messages in the Parquet files that arrive in a folder, ``max_files`` to a batch."""
+    reader = spark.readStream.schema(PAYMENTS)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(landing)
 
 
 def sales_file_stream(spark: SparkSession, landing: str) -> DataFrame:
@@ -25,9 +35,9 @@ def sales_file_stream(spark: SparkSession, landing: str) -> DataFrame:
     return reader.csv(landing, SALES_FILE).selectExpr("_metadata.file_name AS source_file", "*")
 
 
-def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
+def resumable(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs at an ``interval`` such as "1 minute", or else catches up and stops."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
     if interval:
         return writer.trigger(processingTime=interval)
     return writer.trigger(availableNow=True)
@@ -43,30 +53,62 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def backfill_payments(
+def arrival_spans(payments: DataFrame, count: int = BACKFILL_BATCHES) -> dict[str, DataFrame]:
+    """Cut stored messages into spans of equal length by ``received_at``, named by their bounds."""
+    first, last = payments.agg(F.min("received_at"), F.max("received_at")).first()
+    if first is None:
+        return {}
+    length = last - first + timedelta.resolution
+    arrival = F.col("received_at")
+    return {
+        f"{begin:%Y%m%d%H%M%S%f}-{end:%Y%m%d%H%M%S%f}": payments.where(
+            (arrival >= moment(begin)) & (arrival < moment(end))
+        )
+        for begin, end in pairwise(first + length * n // count for n in range(count + 1))
+    }
+
+
+def _copy_spans(payments: DataFrame, columns: Sequence[str], folder: str, target: str) -> None:
+    """Write each span to a folder in ``target``, which appears only once all are complete."""
+    spark = payments.sparkSession
+    scratch = storage.ScratchFolder(spark, folder)
+
+    def write(name: str, span: DataFrame) -> None:
+        writer = span.select(*columns).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.parquet(f"{scratch.path}/{name}")
+
+    if spans := arrival_spans(payments):
+        run_together(spark, *(partial(write, name, span) for name, span in spans.items()))
+        storage.rename(spark, scratch.path, target)
+
+
+def backfill_stream(
     spark: SparkSession,
     data_dir: str,
     folder: str,
     start: Callable[[DataFrame, str], StreamingQuery],
-    batches: int = 3,
+    columns: Sequence[str] = ("*",),
 ) -> None:
-    """Feed the stored payments through a streaming job, in the order in which they arrived.
+    """Feed the stored payments through a streaming job in several batches; a rerun resumes.
 
-    The history is cut into spans of equal length. Each is delivered to ``folder/landing`` and
-    processed before the next, so a backfill that was stopped goes on with the unfinished span.
+    A table of many files is streamed where it lies. A stream can't split a file among batches, so
+    of a smaller table the needed ``columns`` are first copied into spans, which arrive one by one.
     """
     payments = load_table(spark, data_dir, "payments")
-    first, last = payments.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
+    if files_per_batch := len(payments.inputFiles()) // BACKFILL_BATCHES:
+        in_place = payment_stream(spark, table_path(data_dir, "payments"), files_per_batch)
+        start(in_place, folder).awaitTermination()
         return
-    arrival = F.col("received_at")
-    cuts = [moment(first + (last - first) * n / batches) for n in range(batches)]
-    spans = [(arrival >= begin) & (arrival < end) for begin, end in pairwise(cuts)]
-    landing = f"{folder}/landing"
-    for number, span in enumerate([*spans, arrival >= cuts[-1]]):
-        delivered = f"{folder}/_delivered/{number}"
-        if not storage.exists(spark, delivered):
-            write_parquet(payments.where(span), f"{landing}/span-{number}")
-            storage.write_text(spark, delivered, "")
-        if not storage.exists(spark, f"{landing}/span-{number + 1}"):
-            start(payment_stream(spark, landing), folder).awaitTermination()
+
+    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
+    if not storage.exists(spark, waiting):
+        _copy_spans(payments, columns, folder, waiting)
+
+    def catch_up() -> None:
+        start(payment_stream(spark, f"{landing}/*"), folder).awaitTermination()
+
+    if storage.list_names(spark, landing):
+        catch_up()
+    for span in storage.list_names(spark, waiting):
+        storage.rename(spark, f"{waiting}/{span}", f"{landing}/{span}")
+        catch_up()

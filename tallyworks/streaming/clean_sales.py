@@ -24,11 +24,10 @@ def start_clean_sales(
 ) -> list[StreamingQuery]:
     """Append each record to ``clean`` or to ``quarantine``, exactly once across restarts."""
     screened = screen_transactions(feed)
+    outputs = {f"{folder}/{name}": rule for name, rule in OUTPUTS.items()}
     return [
-        resumable(screened.where(rule), f"{folder}/_checkpoint/{name}", interval).start(
-            f"{folder}/{name}", format="parquet"
-        )
-        for name, rule in OUTPUTS.items()
+        resumable(screened.where(rule), path, interval).start(path, format="parquet")
+        for path, rule in outputs.items()
     ]
 
 

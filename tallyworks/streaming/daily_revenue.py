@@ -9,13 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.functions import money
 from tallyworks.functions.columns import sql
 from tallyworks.functions.dates import month_start
-from tallyworks.operators.duplicates import key_text
 from tallyworks.operators.kpis import SUCCEEDED
+from tallyworks.sources.schemas import PAYMENTS
 from tallyworks.sources.workspace import output_folder
-from tallyworks.streaming.arrivals import backfill_payments, resumable
+from tallyworks.streaming.arrivals import backfill_stream, resumable
 from tallyworks.streaming.upserts import MonthlyTable, months_of, overwrite_partitions
 
-_SEEN = "digest binary, day date, product string, succeeded boolean, amount double, batch bigint"
 _TOTALS = """
     day date, product string, messages bigint, successes bigint, revenue double, success_rate double
 """
@@ -25,33 +24,31 @@ def _totals(spark: SparkSession, folder: str) -> MonthlyTable:
     return MonthlyTable(spark, f"{folder}/daily_revenue", _TOTALS)
 
 
-def _messages(payments: DataFrame) -> DataFrame:
-    """What the totals need of each dated message, with a digest of all but its arrival time."""
-    content = key_text(payments, payments.drop("received_at").columns)
-    return payments.where("transaction_date IS NOT NULL").select(
-        F.unhex(F.sha2(content, 256)).alias("digest"),
-        *sql("date(transaction_date) AS day", "product", f"{SUCCEEDED} AS succeeded", "amount"),
-        month_start("transaction_date").alias("month"),
-    )
-
-
 def _add_batch(seen: MonthlyTable, totals: MonthlyTable, batch: DataFrame, batch_id: int) -> None:
     """Record the batch's new messages and recount their months. A retry writes the same again.
 
     A resend has the transaction date of its original, so only those months need to be searched.
     """
-    messages = _messages(batch)
-    months = months_of(messages, "month")
-    earlier = seen.read(months).where(f"batch < {batch_id}")
-    new = messages.distinct().join(earlier, "digest", "left_anti")
-    overwrite_partitions(new.withColumn("batch", F.lit(batch_id)), seen.path, "month", "batch")
+    arrived = batch.where("transaction_date IS NOT NULL").withColumns(
+        {"batch": F.lit(batch_id), "month": month_start("transaction_date")}
+    )
+    months = months_of(arrived, "month")
+    new = (
+        seen.read(months)
+        .where(f"batch < {batch_id}")
+        .unionByName(arrived)
+        .groupBy(arrived.drop("received_at", "batch").columns)
+        .agg(F.min("batch").alias("batch"))
+        .where(f"batch = {batch_id}")
+    )
+    overwrite_partitions(new, seen.path, "month", "batch")
     recounted = (
         seen.read(months)
-        .groupBy("month", "day", "product")
+        .groupBy("month", F.to_date("transaction_date").alias("day"), "product")
         .agg(
-            *sql("count(*) AS messages", "count_if(succeeded) AS successes"),
-            money.total(F.expr("if(succeeded, amount, NULL)")).alias("revenue"),
-            F.expr("count_if(succeeded) / count(*) AS success_rate"),
+            *sql("count(*) AS messages", f"count_if({SUCCEEDED}) AS successes"),
+            money.total(F.expr(f"if({SUCCEEDED}, amount, NULL)")).alias("revenue"),
+            F.expr("successes / messages AS success_rate"),
         )
     )
     overwrite_partitions(recounted, totals.path, "month")
@@ -62,9 +59,9 @@ def start_daily_revenue(
 ) -> StreamingQuery:
     """Keep the daily totals current. A resend is recognised however late it comes."""
     spark = payments.sparkSession
-    seen = MonthlyTable(spark, f"{folder}/seen_messages", _SEEN)
+    seen = MonthlyTable(spark, f"{folder}/seen_messages", f"{PAYMENTS}, batch bigint")
     add_batch = partial(_add_batch, seen, _totals(spark, folder))
-    return resumable(payments, f"{folder}/_checkpoint", interval).foreachBatch(add_batch).start()
+    return resumable(payments, folder, interval).foreachBatch(add_batch).start()
 
 
 def read_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,5 +74,5 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Stream the payments into daily revenue and success per product, counting resends once."""
     folder = output_folder(spark, "stream_daily_revenue", output_dir)
-    backfill_payments(spark, data_dir, folder, start_daily_revenue)
+    backfill_stream(spark, data_dir, folder, start_daily_revenue)
     return read_daily_revenue(spark, folder)

@@ -10,8 +10,8 @@ from tallyworks.functions.columns import sql
 from tallyworks.functions.dates import month_start
 from tallyworks.operators.kpis import FAILED
 from tallyworks.sources.workspace import materialize, output_folder
-from tallyworks.streaming.arrivals import backfill_payments, resumable
-from tallyworks.streaming.upserts import MonthlyTable, StagedUpdate, exactly_once, months_of
+from tallyworks.streaming.arrivals import backfill_stream, resumable
+from tallyworks.streaming.upserts import Journal, MonthlyTable, StagedUpdate, months_of
 
 WINDOW = "2 minutes"
 MAX_FAILURE_RATE = 0.05
@@ -45,7 +45,7 @@ def failure_rates(payments: DataFrame) -> DataFrame:
 
 def _revise_alerts(alerts: MonthlyTable, changed: DataFrame, update: StagedUpdate) -> None:
     """Raise, restate or withdraw the alerts of the windows whose counts changed."""
-    windows = materialize(changed.withColumn("month", month_start("window_start")))
+    windows = changed.withColumn("month", month_start("window_start"))
     months = months_of(windows, "month")
     untouched = alerts.read(months).join(windows, ["window_start", "payment_method"], "left_anti")
     raised = windows.where(F.col("failure_rate") > MAX_FAILURE_RATE)
@@ -57,8 +57,13 @@ def start_failure_alerts(
 ) -> StreamingQuery:
     """Keep the stored alerts current. Late successes can withdraw an alert."""
     spark = payments.sparkSession
-    revise = exactly_once(spark, folder, partial(_revise_alerts, _alerts(spark, folder)))
-    writer = resumable(failure_rates(payments), f"{folder}/_checkpoint", interval)
+    journal = Journal(spark, folder, partial(_revise_alerts, _alerts(spark, folder)))
+
+    def revise(changed: DataFrame, batch_id: int) -> None:
+        # This updates the counters once, even for a batch that the journal goes on to skip.
+        journal.apply(materialize(changed), batch_id)
+
+    writer = resumable(failure_rates(payments), folder, interval)
     return writer.outputMode("update").foreachBatch(revise).start()
 
 
@@ -72,5 +77,6 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Stream the payments, alerting where over 5 percent of a method fails within two minutes."""
     folder = output_folder(spark, "stream_failure_alerts", output_dir)
-    backfill_payments(spark, data_dir, folder, start_failure_alerts)
+    needed = ["transaction_date", "payment_method", "payment_status"]
+    backfill_stream(spark, data_dir, folder, start_failure_alerts, needed)
     return read_failure_alerts(spark, folder)

@@ -13,8 +13,8 @@ from tallyworks.operators.kpis import SUCCEEDED
 from tallyworks.operators.validation import assert_same_totals
 from tallyworks.sources.tables import load_table
 from tallyworks.sources.workspace import materialize, output_folder
-from tallyworks.streaming.arrivals import backfill_payments, resumable
-from tallyworks.streaming.upserts import MonthlyTable, StagedUpdate, exactly_once, months_of
+from tallyworks.streaming.arrivals import arrival_spans, resumable
+from tallyworks.streaming.upserts import Journal, MonthlyTable, StagedUpdate, months_of
 
 # What the latest message says about a payment.
 STATE = ("customer_id", "transaction_date", "amount", "customer_type", "payment_status")
@@ -64,7 +64,7 @@ def _latest_entries(entries: DataFrame) -> DataFrame:
 def _merge_messages(
     ledger: MonthlyTable, messages: DataFrame, update: StagedUpdate
 ) -> tuple[DataFrame, DataFrame]:
-    """Stage the months that gain or hold one of the batch's payments; give them before and after."""
+    """Stage the months that gain or hold a payment of the batch; return them before and after."""
     ids = messages.select("transaction_id").distinct()
     holding = ledger.read().join(ids, "transaction_id", "left_semi").select("month")
     months = months_of(holding.union(messages.select(month_start("received_at"))), "month")
@@ -92,7 +92,7 @@ def _merge_and_summarize(
 ) -> None:
     """Move the summary by what the batch changed in the ledger: nothing, for a repeated batch."""
     before, after = _merge_messages(ledger, messages, update)
-    signed = after.withColumn("weight", F.lit(1)).unionByName(before.withColumn("weight", F.lit(-1)))
+    signed = after.selectExpr("*", "1 AS weight").union(before.selectExpr("*", "-1"))
     changes = materialize(
         _daily_figures(signed)
         .where("row_count != 0 OR successes != 0 OR revenue != 0")
@@ -116,21 +116,27 @@ def _merge_and_summarize(
     update.replace(summary, months, corrected)
 
 
+def _ledger_journal(spark: SparkSession, folder: str) -> Journal:
+    return Journal(spark, folder, partial(_merge_messages, _ledger(spark, folder)))
+
+
+def _summary_journal(spark: SparkSession, folder: str) -> Journal:
+    tables = _ledger(spark, folder), _summary(spark, folder)
+    return Journal(spark, folder, partial(_merge_and_summarize, *tables))
+
+
 def start_ledger(payments: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Merge arriving messages into the ledger. The latest message wins, whenever it is merged."""
-    spark = payments.sparkSession
-    merge = exactly_once(spark, folder, partial(_merge_messages, _ledger(spark, folder)))
-    return resumable(payments, f"{folder}/_checkpoint", interval).foreachBatch(merge).start()
+    journal = _ledger_journal(payments.sparkSession, folder)
+    return resumable(payments, folder, interval).foreachBatch(journal.apply).start()
 
 
 def start_daily_metrics(
     payments: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """As ``start_ledger``, and keep the daily summary in step with the ledger."""
-    spark = payments.sparkSession
-    tables = _ledger(spark, folder), _summary(spark, folder)
-    merge = exactly_once(spark, folder, partial(_merge_and_summarize, *tables))
-    return resumable(payments, f"{folder}/_checkpoint", interval).foreachBatch(merge).start()
+    journal = _summary_journal(payments.sparkSession, folder)
+    return resumable(payments, folder, interval).foreachBatch(journal.apply).start()
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +154,9 @@ def payment_ledger_merge(
 ) -> DataFrame:
     """Build the ledger by merging new payments, resends, refunds and corrections batch by batch."""
     folder = output_folder(spark, "payment_ledger_merge", output_dir)
-    backfill_payments(spark, data_dir, folder, start_ledger)
+    journal = _ledger_journal(spark, folder)
+    for name, span in arrival_spans(load_table(spark, data_dir, "payments")).items():
+        journal.apply(span, name)
     return read_ledger(spark, folder).drop("customer_type")
 
 
@@ -157,10 +165,12 @@ def daily_metrics_upsert(
 ) -> DataFrame:
     """Build the daily summary batch by batch, and check its totals against a full rebuild."""
     folder = output_folder(spark, "daily_metrics_upsert", output_dir)
-    backfill_payments(spark, data_dir, folder, start_daily_metrics)
+    payments = load_table(spark, data_dir, "payments")
+    journal = _summary_journal(spark, folder)
+    for name, span in arrival_spans(payments).items():
+        journal.apply(span, name)
     stored = read_daily_metrics(spark, folder).drop("updated_at")
-    current = _latest_entries(_as_entries(load_table(spark, data_dir, "payments")))
-    rebuilt = _daily_figures(current.withColumn("weight", F.lit(1)))
+    rebuilt = _daily_figures(_latest_entries(_as_entries(payments)).withColumn("weight", F.lit(1)))
     totals = [f"sum({name}) AS {name}" for name in ("row_count", "successes", "revenue")]
     assert_same_totals("the daily summary", stored.selectExpr(*totals), rebuilt.selectExpr(*totals))
     return stored

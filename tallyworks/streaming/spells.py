@@ -12,8 +12,8 @@ from tallyworks.functions.columns import ColumnOrName, sql
 from tallyworks.functions.dates import month_start
 from tallyworks.operators.kpis import SUCCEEDED
 from tallyworks.sources.workspace import output_folder
-from tallyworks.streaming.arrivals import backfill_payments, resumable
-from tallyworks.streaming.upserts import MonthlyTable, StagedUpdate, exactly_once
+from tallyworks.streaming.arrivals import backfill_stream, resumable
+from tallyworks.streaming.upserts import Journal, MonthlyTable, StagedUpdate
 
 BREAK_DAYS = 15
 
@@ -85,8 +85,8 @@ def _extend_spells(spells: MonthlyTable, payments: DataFrame, update: StagedUpda
 def start_spells(payments: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the stored spells current. A late payment can join two spells into one."""
     spark = payments.sparkSession
-    extend = exactly_once(spark, folder, partial(_extend_spells, _spells(spark, folder)))
-    return resumable(payments, f"{folder}/_checkpoint", interval).foreachBatch(extend).start()
+    journal = Journal(spark, folder, partial(_extend_spells, _spells(spark, folder)))
+    return resumable(payments, folder, interval).foreachBatch(journal.apply).start()
 
 
 def read_spells(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,5 +99,6 @@ def stream_customer_activity(
 ) -> DataFrame:
     """Stream the payments into each customer's spells of activity."""
     folder = output_folder(spark, "stream_customer_activity", output_dir)
-    backfill_payments(spark, data_dir, folder, start_spells)
+    needed = ["customer_id", "transaction_date", "amount", "payment_status"]
+    backfill_stream(spark, data_dir, folder, start_spells, needed)
     return read_spells(spark, folder)

@@ -87,29 +87,39 @@ def _copy_into_place(
         write_parquet(rows.drop("month").limit(0), f"{target}/month={month}")
 
 
-def exactly_once(
-    spark: SparkSession, folder: str, merge: Callable[[DataFrame, StagedUpdate], object]
-) -> Callable[[DataFrame, int], None]:
-    """Wrap a function that stages a batch's changes as a handler for ``foreachBatch``."""
-
-    def finish(entry: str) -> None:
-        if not storage.exists(spark, f"{entry}.done"):
-            changes = json.loads(storage.read_text(spark, entry))
-            run_together(spark, *(partial(_copy_into_place, spark, **each) for each in changes))
-            storage.write_text(spark, f"{entry}.done", "")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        entry = f"{folder}/_journal/{batch_id}.json"
-        if storage.exists(spark, entry):
-            # Staged before a stop. It must still be run, for the stream's own state to catch up.
-            batch.write.format("noop").mode("overwrite").save()
-            finish(entry)
+class Journal:
+    """Applies each batch exactly once. ``merge`` stages the changes that a batch makes.
+
+    Opening the journal first finishes a batch that an earlier run staged but didn't complete.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame, StagedUpdate], object]
+    ) -> None:
+        self._spark, self._merge = spark, merge
+        self._entries, self._staging = f"{folder}/_journal", f"{folder}/_staging"
+        names = set(storage.list_names(spark, self._entries))
+        for name in names:
+            if name.endswith(".json") and f"{name}.done" not in names:
+                self._finish(f"{self._entries}/{name}")
+
+    def _finish(self, entry: str) -> None:
+        spark = self._spark
+        if storage.exists(spark, f"{entry}.done"):
             return
-        scratch = storage.ScratchFolder(spark, f"{folder}/_staging")
+        changes = json.loads(storage.read_text(spark, entry))
+        run_together(spark, *(partial(_copy_into_place, spark, **change) for change in changes))
+        storage.write_text(spark, f"{entry}.done", "")
+
+    def apply(self, batch: DataFrame, batch_id: int | str) -> None:
+        """Merge a batch unless its id is in the journal. This suits ``foreachBatch``."""
+        entry = f"{self._entries}/{batch_id}.json"
+        if storage.exists(self._spark, entry):
+            self._finish(entry)
+            return
+        scratch = storage.ScratchFolder(self._spark, self._staging)
         update = StagedUpdate(scratch.path)
-        merge(batch, update)
-        storage.publish_text(spark, entry, json.dumps(update.changes))
-        finish(entry)
+        self._merge(batch, update)
+        storage.publish_text(self._spark, entry, json.dumps(update.changes))
+        self._finish(entry)
         scratch.discard()
-
-    return handle

@@ -35,21 +35,19 @@ _ARROW_TYPES = {
 
 _TYPES = ["Enterprise", "SMB", "SMB", "Startup", "smb", " SMB", "UNKNOWN", "Ünion", "", None]
 _PLANS = ["Starter", "Pro", "Enterprise", "Add-on", "Legacy", "pro", None]
-_MONEY = [0.0, -0.0, 0.01, 0.05, 0.1, 0.2, 19.99, 100.0, 100.0, 2500.0, 5000.0, 5000.01, -35.5, None]
+_MONEY = [0.0, -0.0, 0.01, 0.05, 0.1, 0.2, 19.99, 100, 100, 2500, 5000, 5000.01, -35.5, None]
 _DAYS_AGO = [0, 1, 14, 15, 16, 29, 30, 31, 45, 59, 60, 61, 90, 91, 170, 384, 385, 444, 445, 530]
-_NUMBER_TEXTS = [
-    *["12.50", " 7 ", "+3.", ".5", "1e2", "2.5E-3", "0", "-4", "100.005", "1e999", "NaN", "Infinity"],
-    *["12d", "0x1F", "1,200.50", "$5", "-$1,200.50", "($3)", "€4", "5\n", "\t6", "１２", "1_0", ""],
-    *["NA", "$ 8 ", None],
-]
-_DATE_TEXTS = [
-    *["2024-01-05", "2024-1-5", "2024-02-29", "2023-02-29", "2024-13-01", "2024-01-05 ", "soon"],
-    *["1920-01-01", "1919-12-31", "2025-03-21", "2025-03-22", "2024-01-05\n", "0000-01-01", ""],
-    *["2024-001-05", "2025-03-09 02:30:00", "9/3/2025 02:30:00", "2025-03-09T02:30:00Z", "2024"],
-    *[" 2024-6-1 23:59:59 ", "2024-06-01 24:00:00", "12/31/2024 10:00:00", "05/01/2024", None],
-]
-_FREE_TEXTS = ["São Paulo", " New-York!\t", "  ", "", "ÉCOLE　", "a  b", "Жили ☆ x", None]
-_ERRORS = ['said "no", twice', "back\\slash\\", "two\nlines", "a\r\nb", "a\rb", "#1", "", None, None]
+_NUMBER_TEXTS = ["12.50", " 7 ", "+3.", ".5", "1e2", "2.5E-3", "0", "-4", "100.005", "1e999", "NaN"]
+_NUMBER_TEXTS += ["Infinity", "12d", "0x1F", "1,200.50", "$5", "-$1,200.50", "($3)", "€4", "5\n"]
+_NUMBER_TEXTS += ["\t6", "１２", "1_0", "", "NA", "$\xa08\u2003", None]
+_DATE_TEXTS = ["2024-01-05", "2024-1-5", "2024-02-29", "2023-02-29", "2024-13-01", "2024-01-05 "]
+_DATE_TEXTS += ["soon", "1920-01-01", "1919-12-31", "2025-03-21", "2025-03-22", "2024-01-05\n"]
+_DATE_TEXTS += ["0000-01-01", "", "2024-001-05", "2025-03-09 02:30:00", "9/3/2025 02:30:00"]
+_DATE_TEXTS += ["2025-03-09T02:30:00Z", "2024", " 2024-6-1 23:59:59 ", "2024-06-01 24:00:00"]
+_DATE_TEXTS += ["12/31/2024 10:00:00", "05/01/2024", None]
+_FREE_TEXTS = ["São Paulo", "\xa0New-York!\t", "  ", "", "ÉCOLE\u3000", "a  b", "Жили ☆ x", None]
+_SEGMENT_TEXTS = ["B 2 B", " sme\t", "ENTERPRISE", "Small Medium Enterprise", "x", "", None]
+_ERRORS = ['said "no", twice', "back\\slash\\", "two\nlines", "a\r\nb", "a\rb", "#", "", None, None]
 
 _SALES_HEADER = b"customer_id,order_id,amount,date,segment\n"
 UPLOADS = {
@@ -71,7 +69,7 @@ UPLOADS = {
     "huge field.csv": b'notes,amount\n"' + b'ab""\n' * 40_000 + b'",1\n',
     "many.csv": b"total\n" + b"1\n" * 10_001,
     "flat.json": b'[{"id": 1, "customer_id": 2, "amount": 3, "status": "\\u00e9"}, {}]',
-    "nested.JSON": b'\xef\xbb\xbf [{"customer": {"name": "Z", "id": 7}, "amount": 1e2, "x": [1]}]\n',
+    "nested.JSON": b'\xef\xbb\xbf [{"customer": {"name": "Z", "id": 7}, "amount": 1e2, "x": []}]\n',
     "mistyped.json": b'[{"id": 1.0, "customer_id": "2", "customer": {"id": 5, "name": 6},'
     b' "amount": "3", "status": true}, {"id": true, "customer": [{"id": 1}], "amount": -0.5},'
     b' {"id": 99999999999999999999, "customer": "x", "status": {"a": 1}, "ID": 4, "amount": null}]',
@@ -159,7 +157,7 @@ def invent(seed: int = 1, scale: float = 1) -> dict[str, list[dict]]:
         age=[0, 35, 150, 151, -1, None],
         birth_date=_DATE_TEXTS,
         city=_FREE_TEXTS,
-        customer_segment=["B 2 B", " sme\t", "ENTERPRISE", "Small Medium Enterprise", "x", "", None],
+        customer_segment=_SEGMENT_TEXTS,
         product_category=["Tools", "tools", " Tools", "", None],
         transaction_date=_DATE_TEXTS + _DATE_TEXTS[:3] * 6,
         amount=_NUMBER_TEXTS,

@@ -18,8 +18,9 @@ DAILY = series.Series("day")
 def payments(table):
     def build(*rows):
         return table(
-            "customer_id string, transaction_date timestamp_ntz, amount double, payment_status string",
-            [(who, AS_OF - timedelta(ago), float(amount), status) for who, ago, amount, status in rows],
+            """customer_id string, transaction_date timestamp_ntz, amount double,
+               payment_status string""",
+            [(customer, AS_OF - timedelta(ago), *rest) for customer, ago, *rest in rows],
         )
 
     return build
@@ -89,7 +90,8 @@ def test_ties_in_rankings(table):
     rows = table("name string, x int", [("a", 5), ("b", 9), ("c", 9), ("d", None)])
     ranks = rows.select("name", average_rank("x", descending=True))
     assert_rows(ranks, [("a", 3), ("b", 1.5), ("c", 1.5), ("d", None)])
-    assert_rows(top_k(rows, "x", 3, ["name"], share_ranks=True), [("b", 9, 1), ("c", 9, 1), ("a", 5, 3)])
+    best = top_k(rows, "x", 3, ["name"], share_ranks=True)
+    assert_rows(best, [("b", 9, 1), ("c", 9, 1), ("a", 5, 3)])
     assert_rows(leaders(rows, "name", ["x"]), [("x", "b", 9)])
 
 
@@ -103,7 +105,8 @@ def test_quintiles_follow_ranks_not_tiles(table):
 def test_fan_out_is_caught(table):
     lines = table("order_id int, cents int", [(1, 100), (1, 50), (2, 999)])
     doubled = lines.join(table("order_id int", [1, 1]), "order_id")
-    assert_rows(joins.join_total_check(doubled, lines, "order_id", F.col("cents")), [(3, 1.5, False)])
+    check = joins.join_total_check(doubled, lines, "order_id", F.col("cents"))
+    assert_rows(check, [(3, 1.5, False)])
 
 
 @pytest.mark.parametrize(

@@ -74,7 +74,8 @@ def test_timestamps_fail_or_become_null_as_chosen(table):
 
 
 def test_a_missing_number_is_no_flag(table):
-    flags = table("n double, word string", [(2.0, "y"), (0.0, "no"), (float("nan"), "?"), (None, None)])
+    rows = [(2.0, "y"), (0.0, "no"), (float("nan"), "?"), (None, None)]
+    flags = table("n double, word string", rows)
     expected = [(True, True), (False, False), (None, None), (None, None)]
     assert_rows(conversion.parse_booleans(flags, ["n", "word"]), expected)
 
@@ -154,10 +155,8 @@ def test_unusable_strategies_are_refused(gappy, strategy):
 
 @pytest.fixture
 def repeated(table):
-    return table(
-        "id int, key string, `the.status` string",
-        [(1, "a", "x"), (2, "a", "x"), (3, None, None), (4, None, "y"), (5, None, "z"), (6, "", "x")],
-    )
+    keys, statuses = ["a", "a", None, None, None, ""], ["x", "x", None, "y", "z", "x"]
+    return table("id int, key string, `the.status` string", list(zip(range(1, 7), keys, statuses)))
 
 
 def ids(df):
@@ -211,7 +210,8 @@ def test_dataset_gate_names_what_is_wrong(table):
 
 
 def test_schema_contract_statuses(table):
-    rows = table("id int, born string, seen string, n double, x int", [(1, "2020-01-01", "?", 1.0, 1)])
+    schema = "id int, born string, seen string, n double, x int"
+    rows = table(schema, [(1, "2020-01-01", "?", 1.0, 1)])
     expected = {"id": "integer", "born": "date", "seen": "date", "n": "integer", "email": "text"}
     statuses = validation.schema_contract(rows, expected).select("column_name", "status")
     assert dict(statuses.collect()) == {
@@ -238,8 +238,9 @@ def test_drifting_metrics_fail_reconciliation(table):
     published = table(schema, [("close", 1000.0), ("off", 20.0), ("zero", 0.0), ("lost", 1.0)])
     check = table(schema, [("close", 1001.0), ("off", 21.0), ("zero", 2.0)])
     tolerances = {"close": 0.1, "off": 0.0, "zero": 50.0, "lost": 0.0}
+    comparison = validation.reconcile_metrics(published, check, tolerances)
     assert_rows(
-        validation.reconcile_metrics(published, check, tolerances).select("pct_difference", "status"),
+        comparison.select("pct_difference", "status"),
         [(0.1, "PASS"), (5, "FAIL"), (100, "FAIL"), (None, "FAIL")],
     )
 

@@ -33,8 +33,9 @@ def test_a_job_takes_options_and_stores_its_result(spark, awkward_dir, tmp_path)
 
 def test_a_sales_refresh_replaces_its_outputs(spark, tmp_path, caplog):
     feed, output = tmp_path / "feed.csv", tmp_path / "out"
+    header = "segment,customer_id,order_id,amount"
     for amount in (99, 5):
-        feed.write_text(f"segment,customer_id,order_id,amount\nSMB,a,1,{amount}\nSMB,NA,2,1\n,b,3,1\n")
+        feed.write_text(f"{header}\nSMB,a,1,{amount}\nSMB,NA,2,1\n,b,3,1\n")
         assert status("refresh-sales", "--input", feed, "--output", output) == 0
     assert_rows(read_csv(spark, str(output / "aggregated")), [("SMB", 5, 1)])
     assert read_csv(spark, str(output / "cleaned")).count() == 2
@@ -48,10 +49,11 @@ def test_the_gate_decides_the_status(tmp_path, name, expected):
 
 
 def test_uploads_load_from_a_folder(spark, tmp_path):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "latin.csv").write_bytes(UPLOADS["latin.csv"])
-    assert status("uploads", "load-csv", "--input", tmp_path / "in", "--output", tmp_path / "out") == 0
-    assert_rows(read_csv(spark, str(tmp_path / "out/rows")).select("segment"), [("Café",), (None,)])
+    landing, output = tmp_path / "in", tmp_path / "out"
+    landing.mkdir()
+    (landing / "latin.csv").write_bytes(UPLOADS["latin.csv"])
+    assert status("uploads", "load-csv", "--input", landing, "--output", output) == 0
+    assert_rows(read_csv(spark, str(output / "rows")).select("segment"), [("Café",), (None,)])
 
 
 def test_pick_rates_need_a_log_with_rows(spark, tmp_path, caplog):

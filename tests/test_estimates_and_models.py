@@ -72,7 +72,8 @@ def assert_density(curve, values):
         assert not rows
         return
     bandwidth = np.std(values, ddof=1) * len(values) ** -0.2
-    grid = np.linspace(min(values) - np.ptp(values) / 2, max(values) + np.ptp(values) / 2, len(rows))
+    margin = np.ptp(values) / 2
+    grid = np.linspace(min(values) - margin, max(values) + margin, len(rows))
     kernels = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2)
     truth = kernels.mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
     assert [row.x for row in rows] == pytest.approx(grid, abs=1e-6)
@@ -188,7 +189,8 @@ def test_own_label_does_not_move_own_score(spark, awkward_dir):
 @pytest.mark.parametrize("label, expected", [(None, 0), (0, 0), (1, 1)])
 def test_one_class_scores_its_rate(table, label, expected):
     customers = table("customer_id long, churn int, age int", [(1, label, 30), (2, None, None)])
-    assert_rows(churn_probabilities(customers, ["age"]), [(1, label, expected), (2, None, expected)])
+    scored = churn_probabilities(customers, ["age"])
+    assert_rows(scored, [(1, label, expected), (2, None, expected)])
 
 
 def test_risk_classes_order_real_churn(spark, sample_dir):

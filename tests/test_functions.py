@@ -25,7 +25,7 @@ def test_numbers(check):
 
 
 def test_currency(check):
-    good = {"$150.50": 150.5, "-$1,200.50": -1200.5, " $ 8\t": 8}
+    good = {"$150.50": 150.5, "-$1,200.50": -1200.5, "\xa0$ 8\t": 8}
     check(parsing.parse_currency, good | dict.fromkeys(["($3)", "€4", "$", "NaN", None]))
 
 
@@ -50,7 +50,7 @@ def test_special_characters_are_deleted_not_folded(check):
 
 
 def test_cleaning_steps_apply_in_order(check):
-    cases = {"　B-2-B\n": "Business", " é x ": " x", "": "", None: None}
+    cases = {"\u3000B-2-B\n": "Business", " é x ": " x", "": "", None: None}
     check(lambda x: text.clean_text(x, remove_special=True, mapping={"b2b": "Business"}), cases)
 
 

@@ -126,7 +126,7 @@ def test_stage_counts_account_for_every_form(out):
     reasons = dict(out.parquet("quarantine").groupBy("reason").count().collect())
     assert counts["received"] - counts["validated"] == reasons["no_customer"] + reasons["bad_date"]
     assert counts["validated"] - counts["deduplicated"] == reasons["duplicate"]
-    assert counts["typed"] + counts["filled"] == counts["prepared"] == out.parquet("prepared").count()
+    assert counts["deduplicated"] == counts["prepared"] == out.parquet("prepared").count()
 
 
 def test_outlier_log_counts_the_removed_customers(out):
@@ -139,8 +139,11 @@ def test_profile_reports(out):
     out.run("profile_report")
     forms = out.report("intake_records")
     assert forms["duplicate_count"] > 0
-    assert {issue["issue"] for issue in forms["quality_issues"]} == {"High nulls", "High duplicates"}
-    assert max(top["position"] for top in forms["top_values"]) == 5
+    issues = {issue["issue"] for issue in forms["quality_issues"]}
+    assert issues == {"High nulls", "High duplicates"}
+    top_values = {column["column_name"]: column["top_values"] for column in forms["columns"]}
+    assert [top["position"] for top in top_values["city"]] == [1, 2, 3, 4, 5]
+    assert top_values["age"] is None
     means = [column["mean_value"] for column in out.report("crm_customers")["columns"]]
     assert all(mean is None or mean == round(mean, 2) for mean in means)
 
@@ -150,7 +153,8 @@ def test_loading_customers_replaces_or_appends(out):
     for if_exists, expected in [("replace", rows), ("append", 2 * rows), ("replace", rows)]:
         out.run("load_customer_table", if_exists=if_exists)
         assert out.report("load_report")["rows"] == expected
-    assert_rows(out.csv("enterprise_customers").select("customer_type").distinct(), [("Enterprise",)])
+    types = out.csv("enterprise_customers").select("customer_type").distinct()
+    assert_rows(types, [("Enterprise",)])
 
 
 def test_a_narrow_export_gets_defaults(spark, tmp_path):
@@ -159,17 +163,20 @@ def test_a_narrow_export_gets_defaults(spark, tmp_path):
     JOBS["load_customer_table"](spark, str(tmp_path))
     stored = spark.table("customers_cleaned").select("email", "signup_date", "lifetime_value")
     assert_rows(stored, [("customer_7@example.com", date(2025, 1, 1), 5)])
-    assert_rows(
-        JOBS["schema_contract"](spark, str(tmp_path)).select("column_name", "status"),
-        [("customer_id", "ok"), ("email", "missing"), ("signup_date", "missing"), ("revenue", "extra")],
-    )
+    statuses = JOBS["schema_contract"](spark, str(tmp_path)).select("column_name", "status")
+    assert dict(statuses.collect()) == {
+        "customer_id": "ok",
+        "email": "missing",
+        "signup_date": "missing",
+        "revenue": "extra",
+    }
 
 
 def test_the_metric_layer_answers_by_name(out):
     for _ in range(2):
         out.run("metric_layer_refresh")
-    stamped = out.spark.sql("SELECT sum(row_count) FROM agg_daily_metrics WHERE updated_at <= now()")
-    assert stamped.first()[0] == out.source("customer_orders").count()
+    stamped = "SELECT sum(row_count) FROM agg_daily_metrics WHERE updated_at <= now()"
+    assert out.spark.sql(stamped).first()[0] == out.source("customer_orders").count()
     for view in ("active_customers", "product_performance"):
         assert_rows(out.spark.table(f"vw_{view}"), JOBS[view](out.spark, out.data_dir).collect())
 
@@ -233,7 +240,11 @@ def test_growing_funnel_stages_are_reported(out):
 
 @pytest.mark.parametrize(
     "job, name",
-    [("weekly_report", "weeks"), ("segment_insights", "insights"), ("segment_behavior", "behavior")],
+    [
+        ("weekly_report", "weeks"),
+        ("segment_insights", "insights"),
+        ("segment_behavior", "behavior"),
+    ],
 )
 def test_summaries_are_written_as_returned(out, job, name):
     result = out.run(job)

@@ -15,12 +15,12 @@ from tallyworks.sources.snapshots import verify_snapshot, write_snapshot
 from tallyworks.sources.tables import read_table, write_table
 from tests.comparing import assert_rows
 
-TRICKY_TEXTS = ['a,"b"', "back\\slash\\", "two\nlines", "a\r\nb", "a\rb", " pad ", "#1", "Zoë", None]
+NOTES = ['a,"b"', "back\\slash\\", "two\nlines", "a\r\nb", "a\rb", " pad ", "#1", "Zoë", None]
 
 
 def test_csv_round_trip(spark, table, tmp_path):
     schema = "note string, amount double, at timestamp_ntz"
-    rows = [(note, 0.1, datetime(2025, 3, 9, 2, 30, 0, 7)) for note in TRICKY_TEXTS]
+    rows = [(note, 0.1, datetime(2025, 3, 9, 2, 30, 0, 7)) for note in NOTES]
     files.write_csv(table(schema, rows), str(tmp_path / "out"))
     assert_rows(files.read_csv(spark, str(tmp_path / "out"), schema), rows)
 
@@ -39,7 +39,9 @@ def test_csv_files_with_different_headers_fail(spark, tmp_path):
         files.read_csv(spark, str(tmp_path), "x int, y int").collect()
 
 
-@pytest.mark.parametrize("encoding, delimiter", [("utf-8-sig", ","), ("latin-1", ";"), ("utf-8", "\t")])
+@pytest.mark.parametrize(
+    "encoding, delimiter", [("utf-8-sig", ","), ("latin-1", ";"), ("utf-8", "\t")]
+)
 def test_csv_dialect_is_found(spark, tmp_path, encoding, delimiter):
     lines = [f"id{delimiter}name", f"1{delimiter}Ann", f"2{delimiter}Zoë"]
     (tmp_path / "a.csv").write_text("\n".join(lines), encoding=encoding)

@@ -99,7 +99,8 @@ def test_a_backfill_resumes_after_dying_halfway_through_a_batch(
 
 def test_corrections_move_only_the_days_that_they_touch(spark, deliver, folder):
     def summary():
-        return {row.aggregation_date: row for row in ledger.read_daily_metrics(spark, folder).collect()}
+        rows = ledger.read_daily_metrics(spark, folder).collect()
+        return {row.aggregation_date: row for row in rows}
 
     first = [message("moved"), message("refunded", 30), message("quiet", 31)]
     deliver(ledger.start_daily_metrics, *first)

@@ -44,7 +44,7 @@ def split(content):
     text, _ = decode(content)
     first_line = re.match(r"[\r\n]*([^\r\n]*)", text)[1]
     delimiter = next((mark for mark in DELIMITER_NAMES if mark in first_line), ",")
-    lines = [line for line in csv.reader(io.StringIO(text, newline=""), delimiter=delimiter) if line]
+    lines = list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)))
     return delimiter, lines[0] if lines else [], lines[1:]
 
 
@@ -139,8 +139,9 @@ def test_json_ingestion(spark, data_dir):
         text, encoding = decode(content)
         for record_no, record in enumerate(encoding == "utf-8" and objects(text) or [], start=1):
             nested = record.get("customer")
-            ids = [typed(record, "customer_id", int), typed(nested, "id", int)]
-            customer = next((one for one in ids if one is not None), None), typed(nested, "name", str)
+            direct = typed(record, "customer_id", int)
+            customer_id = typed(nested, "id", int) if direct is None else direct
+            customer = customer_id, typed(nested, "name", str)
             rest = typed(record, "amount", int, float), typed(record, "status", str)
             expected.append((name, record_no, typed(record, "id", int), *customer, *rest))
     assert_rows(uploads.ingest_json_uploads(spark, data_dir), expected)
@@ -185,7 +186,8 @@ def test_standardization(spark, data_dir):
 
 
 def test_every_guessed_encoding_decodes_its_file(spark, data_dir):
-    guesses = {row.file_name: row for row in uploads.detect_file_encoding(spark, data_dir).collect()}
+    detected = uploads.detect_file_encoding(spark, data_dir).collect()
+    guesses = {row.file_name: row for row in detected}
     for name, _, content in files(data_dir):
         guess = guesses.pop(name)
         assert (guess.confidence == 0) == (guess.encoding is None)
