@@ -85,8 +85,6 @@ def _gate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check a sales CSV file, or a folder of them, and fail if any may not be loaded."""
     folder = output_folder(spark, "gate", args.output)
     gate = uploads.gate_sales_files(read_landing_folder(spark, args.input), folder)
-    if gate.isEmpty():
-        raise CheckFailed(f"there is no CSV file at {args.input}")
     if failing := gate.where("NOT passed").count():
         failed_checks(gate).show(truncate=False)
         raise CheckFailed(f"{failing} files fail; all findings are in {folder}/failed_checks")

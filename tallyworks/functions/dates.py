@@ -3,7 +3,7 @@
 Nothing here passes through a zoned timestamp, so the session's time zone never changes a result.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def moment(value: date | None, plus_days: int = 0) -> Column:
     if value is None:
         return F.expr("CAST(NULL AS date)")
     kind = "TIMESTAMP_NTZ" if isinstance(value, datetime) else "DATE"
-    return F.expr(f"{kind} '{value + timedelta(days=plus_days)}'")
+    return F.expr(f"{kind} '{value}' + INTERVAL '{plus_days:d}' DAY")
 
 
 def day_name(weekday: ColumnOrName) -> Column:

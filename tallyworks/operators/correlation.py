@@ -104,6 +104,15 @@ def spearman_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return _correlate(ranked, features, pearson="v{own}", spearman="r{own}[{partner}]")
 
 
+def as_square(matrix: DataFrame, features: Sequence[str], method: str = "pearson") -> DataFrame:
+    """Lay pairs out as a symmetric table with a row and a column per feature, as for a heat map."""
+    cells = matrix.selectExpr(f"""
+        stack(4, feature_a, feature_b, {method}, feature_b, feature_a, {method},
+                 feature_a, feature_a, 1D, feature_b, feature_b, 1D) AS (feature, partner, value)
+    """)
+    return cells.groupBy("feature").pivot("partner", list(features)).agg(F.max("value"))
+
+
 def with_strong_rank(matrix: DataFrame, threshold: float = STRONG, top: int = 10) -> DataFrame:
     """Number the ``top`` strong pairs as ``strong_rank``, from the most positive one down."""
     strong = f"abs(pearson) > {threshold}"

@@ -1,9 +1,9 @@
 """Features of transactions and customers: calendar, recency, spending rates, bins and RFM."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import money
@@ -22,9 +22,8 @@ ENGAGEMENT_EDGES = (0, 2, 10, float("inf"))
 ENGAGEMENT_TIERS = ("low", "medium", "high")
 
 
-def _day_after_latest(df: DataFrame, time: str) -> date | None:
-    last = latest(df, time)
-    return last and last + timedelta(days=1)
+def _now(as_of: date | None, df: DataFrame, time: str) -> Column:
+    return moment(as_of) if as_of else moment(latest(df, time), plus_days=1)
 
 
 def calendar_features(df: DataFrame, time: str) -> DataFrame:
@@ -51,7 +50,7 @@ def recency(
 
     ``as_of`` defaults to 24 hours after the latest row.
     """
-    now = moment(as_of or _day_after_latest(df, time))
+    now = _now(as_of, df, time)
     last_purchases = df.groupBy(quoted(customer)).agg(
         whole_days_between(F.max(as_column(time)), now).alias("days_since_last_purchase")
     )
@@ -70,7 +69,7 @@ def customer_summary(
 
     ``as_of`` defaults to the day after the latest order. Signing up stands in for a last purchase.
     """
-    today = moment(as_of or _day_after_latest(orders, "order_date"))
+    today = _now(as_of, orders, "order_date")
     totals = orders.groupBy("customer_id").agg(
         F.count("*").alias("purchase_count"),
         money.total("order_amount").alias("total_spent"),

@@ -86,7 +86,8 @@ def failed_checks(gate: DataFrame) -> DataFrame:
                  'numeric_amounts', amount_ok IS TRUE,
                      nvl2(amount_ok, 'some amounts are not numbers', 'no amount column'),
                  'enough_rows', rows_ok, 'rows: ' || row_count,
-                 'no_empty_columns', filled_ok, 'empty: ' || array_join(empty_columns, ', ')
+                 'no_empty_columns', filled_ok,
+                     if(row_count = 0, 'no records', 'empty: ' || array_join(empty_columns, ', '))
                ) AS (check, passed, detail)""",
         )
         .where("NOT passed")

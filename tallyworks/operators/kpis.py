@@ -7,7 +7,7 @@ ends at ``as_of``, by default the latest payment of any status. A figure without
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import money
@@ -56,10 +56,14 @@ SCORECARD = {
 }
 
 
-def _in_periods(payments: DataFrame, ends: Sequence[datetime | None], days: int) -> DataFrame:
+def _in_periods(
+    payments: DataFrame, ends: Sequence[datetime | None], days: int, *extra: Column
+) -> DataFrame:
     """Each payment once per period end, with the bounds of that period."""
+    periods = F.posexplode(F.array(*map(moment, ends))).alias("period", "closes")
     return (
-        payments.select("*", F.posexplode(F.array(*map(moment, ends))).alias("period", "closes"))
+        payments.select("customer_id", "transaction_date", "amount", "payment_status", *extra)
+        .select("*", periods)
         .withColumn("cents", money.cents("amount"))
         .selectExpr(
             "*",
@@ -214,7 +218,7 @@ def overview_kpis(payments: DataFrame, as_of: datetime | None = None, days: int
     as_of = as_of or latest(payments, "transaction_date")
     cells = f"{len(payments.columns)} * sum(attempts)"
     return (
-        _in_periods(payments.withColumn("nulls", null_cells(payments.columns)), [as_of], days)
+        _in_periods(payments, [as_of], days, null_cells(payments.columns).alias("nulls"))
         .groupBy("customer_id")
         .agg(*sql(*_PER_CUSTOMER, "sum(cents) AS cents", "sum(nulls) AS nulls"))
         .selectExpr(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import quoted, sql
 from tallyworks.sources.workspace import materialize
 
-_MAX_PASSES = 100
+_MAX_PASSES = 60
 _RELATIVE_STEP = 1e-7
 _SINGULAR = 1e-11
 

@@ -15,7 +15,7 @@ from tallyworks.functions.columns import (
     numeric_columns,
     quoted,
 )
-from tallyworks.functions.parsing import matches_whole, parse_number
+from tallyworks.functions.parsing import matches_whole, parse_date, parse_number
 from tallyworks.operators.profiling import per_column
 from tallyworks.session import run_together
 from tallyworks.sources.tables import literal_table
@@ -113,8 +113,8 @@ def dataset_gate(
 def schema_contract(df: DataFrame, expected: Mapping[str, str]) -> DataFrame:
     """Hold a table against the ``TYPE_FAMILIES`` expected of its columns.
 
-    One row per expected or stored column. ``status`` is ``ok``, ``missing``, ``extra``,
-    ``wrong_type``, or ``bad_values`` where text stands for dates and some of it isn't one.
+    One row per expected or stored column, with its nulls. ``status`` is ``ok``, ``missing``,
+    ``extra``, ``wrong_type``, or ``bad_values`` where text stands for dates and some isn't one.
     """
     types = dict(df.dtypes)
 
@@ -123,16 +123,17 @@ def schema_contract(df: DataFrame, expected: Mapping[str, str]) -> DataFrame:
         return F.lit(types.get(name, "").partition("(")[0] in family)
 
     def bad_values(name: str) -> Column:
-        dates_as_text = expected.get(name) == "date" and types.get(name) == "string"
-        value = quoted(name) if dates_as_text else "NULL"
-        return F.expr(f"count_if({value} IS NOT NULL AND try_cast({value} AS date) IS NULL)")
+        if (expected.get(name), types.get(name)) != ("date", "string"):
+            return F.expr("0L")
+        day = parse_date(F.regexp_extract(quoted(name), "^[^ T]*", 0))
+        return F.count(quoted(name)) - F.count(day)
 
     return per_column(
         df,
         list({**expected, **types}),
         expected_type=lambda name: F.lit(expected.get(name)).cast("string"),
         stored_type=lambda name: F.lit(types.get(name)).cast("string"),
-        nullable=lambda name: F.lit(name in types and df.schema[name].nullable),
+        null_count=lambda name: F.count_if(F.isnull(quoted(name) if name in types else F.lit(0))),
         bad_values=bad_values,
         accepted=accepted,
     ).selectExpr(

@@ -40,7 +40,8 @@ def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outlet's revenue by week and by month, empty periods included, with its change."""
-    reports = _reports(spark, data_dir, "daily_revenue")
+    # With each outlet in one place, neither grain needs a shuffle for its totals or its windows.
+    reports = _reports(spark, data_dir, "daily_revenue").repartition("outlet_id")
     weeks, months = (
         series.resample(reports, "daily_revenue", OUTLETS, grain).withColumn("grain", F.lit(grain))
         for grain in ("week", "month")

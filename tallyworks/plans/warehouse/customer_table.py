@@ -11,7 +11,7 @@ from tallyworks.operators import validation
 from tallyworks.operators.conversion import conform_columns
 from tallyworks.session import run_together
 from tallyworks.sources.files import report_rows, write_csv, write_json_report
-from tallyworks.sources.tables import IfExists, read_table, table_path, write_table
+from tallyworks.sources.tables import IfExists, load_table, read_table, table_path, write_table
 from tallyworks.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -38,11 +38,6 @@ DEFAULTS = {
 REQUIRED_TYPES = {"customer_id": "integer", "email": "text", "signup_date": "date"}
 
 
-def _as_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CRM export without a declared schema, which would hide the columns that it lacks."""
-    return spark.read.parquet(table_path(data_dir, "crm_customers"))
-
-
 def _summarize(customers: DataFrame) -> DataFrame:
     lifetime_cents = F.sum(money.cents("lifetime_value"))
     tickets = F.sum("support_tickets")
@@ -66,7 +61,9 @@ def load_customer_table(
     """
     folder = output_folder(spark, "load_customer_table", output_dir)
     defaults = {name: F.expr(default) for name, default in DEFAULTS.items()}
-    conformed = conform_columns(_as_delivered(spark, data_dir), LAYOUT, defaults)
+    # A declared schema would hide which columns the export lacks.
+    export = spark.read.parquet(table_path(data_dir, "crm_customers"))
+    conformed = conform_columns(export, LAYOUT, defaults)
     rows = write_table(conformed, TABLE, if_exists, path=f"{folder}/{TABLE}")
     log.info("%s holds %d rows", TABLE, rows)
 
@@ -87,6 +84,5 @@ def load_customer_table(
 
 
 def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which required columns the CRM export lacks or mistypes, and which it adds."""
-    checked = validation.schema_contract(_as_delivered(spark, data_dir), REQUIRED_TYPES)
-    return checked.drop("nullable")
+    """Hold the forms against the types that the customer table requires, counting bad values."""
+    return validation.schema_contract(load_table(spark, data_dir, "intake_records"), REQUIRED_TYPES)

@@ -39,8 +39,8 @@ def read_csv(
 
     The schema gives types by name, in whatever order the header has them, and other columns stay
     text. A file whose header differs from the others' fails the read instead of shifting columns.
-    Text equal to one of ``missing`` becomes null. Turn ``multiline`` off for huge files without
-    quoted line breaks: Spark can then split a file among tasks.
+    NaN, and text equal to one of ``missing``, become null. Turn ``multiline`` off for huge files
+    without quoted line breaks: Spark can then split a file among tasks.
     """
     reader = spark.read.options(
         **CSV_DIALECT,
@@ -56,22 +56,27 @@ def read_csv(
         header = reader.csv(path).columns or declared
         fields = [declared.get(name, StructField(name, StringType())) for name in header]
         df = reader.csv(path, schema=StructType(fields))
-    if not missing:
-        return df
-    return df.withColumns({name: null_if_missing(name, missing) for name in text_columns(df)})
+    nulls = {name: null_if_missing(name, missing) for name in text_columns(df) if missing}
+    doubles = (name for name, kind in df.dtypes if kind == "double")
+    return df.withColumns(nulls | {name: F.nanvl(quoted(name), F.lit(None)) for name in doubles})
 
 
-def read_csv_fallback(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv_fallback(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    delimiters: Sequence[str] = tuple(DELIMITERS),
+) -> DataFrame:
     """Read one CSV dataset, of any size, whose delimiter and encoding aren't known.
 
-    It is UTF-8 if every line is valid as such, and Latin-1 otherwise. For a folder of files that
-    differ from one another, see ``csv_uploads``.
+    The delimiter is the first candidate that the header holds. The text is UTF-8 if every line is
+    valid as such, and else Latin-1. For files that differ from one another, see ``csv_uploads``.
     """
     lines = spark.read.text(path).where("value != ''")
     header = lines.selectExpr("make_valid_utf8(value)").first()
     if header is None:
         raise CheckFailed(f"{path} has no header")
-    delimiter = next((mark for mark in DELIMITERS if mark in header[0]), ",")
+    delimiter = next((mark for mark in delimiters if mark in header[0]), delimiters[0])
     encoding = "utf-8" if lines.where("NOT is_valid_utf8(value)").isEmpty() else "latin-1"
     return read_csv(spark, path, schema, delimiter=delimiter, encoding=encoding)
 
@@ -83,7 +88,7 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
 
 def read_dataset(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read by the path's extension. A folder without one is taken to hold CSV files."""
-    name = path.rstrip("/").rpartition("/")[2].lower()
+    name = path.rstrip("/").rpartition("/")[2].lower().removesuffix(".gz")
     extension = name.rpartition(".")[2] if "." in name else "csv"
     if extension == "csv":
         return read_csv(spark, path, schema)

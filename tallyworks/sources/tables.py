@@ -51,6 +51,21 @@ def read_table(spark: SparkSession, name: str, jdbc: Mapping[str, str] | None =
     return spark.read.format("jdbc").options(**jdbc, dbtable=name).load()
 
 
+def _write_to_catalog(df: DataFrame, name: str, if_exists: IfExists, path: str | None) -> None:
+    spark, catalog = df.sparkSession, df.sparkSession.catalog
+    writer = df.write.format("parquet").mode(_save_mode(if_exists))
+    if path and (if_exists == "replace" or not catalog.tableExists(name)):
+        location = storage.qualified(spark, path)
+        if if_exists != "replace" and storage.list_names(spark, location):
+            # Without a metastore, an earlier session's table is unknown and would be overwritten.
+            catalog.createTable(name, location, "parquet")
+        else:
+            writer = writer.option("path", location)
+    writer.saveAsTable(name)
+    if not catalog.tableExists(name):
+        raise CheckFailed(f"the table {name} is not in the catalog after loading")
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -64,14 +79,8 @@ def write_table(
     A catalog table keeps its Parquet files at ``path``, or else in the warehouse. Rows appended
     to an existing table go to wherever that table lies.
     """
-    spark = df.sparkSession
-    writer = df.write.mode(_save_mode(if_exists))
-    if jdbc is not None:
-        writer.format("jdbc").options(**jdbc, dbtable=name).save()
+    if jdbc is None:
+        _write_to_catalog(df, name, if_exists, path)
     else:
-        if path and not (if_exists == "append" and spark.catalog.tableExists(name)):
-            writer = writer.option("path", storage.qualified(spark, path))
-        writer.format("parquet").saveAsTable(name)
-        if not spark.catalog.tableExists(name):
-            raise CheckFailed(f"the table {name} is not in the catalog after loading")
-    return read_table(spark, name, jdbc).count()
+        df.write.format("jdbc").mode(_save_mode(if_exists)).options(**jdbc, dbtable=name).save()
+    return read_table(df.sparkSession, name, jdbc).count()

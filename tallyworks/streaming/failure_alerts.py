@@ -49,7 +49,8 @@ def _revise_alerts(alerts: MonthlyTable, changed: DataFrame, update: StagedUpdat
     months = months_of(windows, "month")
     untouched = alerts.read(months).join(windows, ["window_start", "payment_method"], "left_anti")
     raised = windows.where(F.col("failure_rate") > MAX_FAILURE_RATE)
-    update.replace(alerts, months, untouched.unionByName(raised))
+    # A month has a fixed number of windows, so one task and one file are enough for it.
+    update.replace(alerts, months, untouched.unionByName(raised).repartition("month"))
 
 
 def start_failure_alerts(

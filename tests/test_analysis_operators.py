@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators import alerts, anomalies, distribution, incidents, joins, kpis, series
-from tallyworks.operators.features import rfm_scores
+from tallyworks.operators.features import recency, rfm_scores
 from tallyworks.operators.ranking import average_rank, leaders, top_k
 from tests.comparing import assert_rows
 
@@ -102,6 +102,11 @@ def test_quintiles_follow_ranks_not_tiles(table):
     assert_rows(rfm_scores(rows.limit(1), "id", "r", "f", "m"), [("a", 1, 1, 1, 5, 1, 1, 7)])
 
 
+def test_a_placeholder_date_in_the_far_future_is_no_error(table):
+    rows = table("customer int, at timestamp_ntz", [(1, datetime(9999, 12, 31))])
+    assert_rows(recency(rows, "customer", "at").drop("at"), [(1, 1, 1, False)])
+
+
 def test_fan_out_is_caught(table):
     lines = table("order_id int, cents int", [(1, 100), (1, 50), (2, 999)])
     doubled = lines.join(table("order_id int", [1, 1]), "order_id")

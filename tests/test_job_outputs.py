@@ -163,13 +163,6 @@ def test_a_narrow_export_gets_defaults(spark, tmp_path):
     JOBS["load_customer_table"](spark, str(tmp_path))
     stored = spark.table("customers_cleaned").select("email", "signup_date", "lifetime_value")
     assert_rows(stored, [("customer_7@example.com", date(2025, 1, 1), 5)])
-    statuses = JOBS["schema_contract"](spark, str(tmp_path)).select("column_name", "status")
-    assert dict(statuses.collect()) == {
-        "customer_id": "ok",
-        "email": "missing",
-        "signup_date": "missing",
-        "revenue": "extra",
-    }
 
 
 def test_the_metric_layer_answers_by_name(out):

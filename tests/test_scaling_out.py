@@ -121,9 +121,8 @@ def test_spearman_is_the_same_without_broadcasts(spark, monkeypatch, capsys):
     values["c"] = (values.a + values.b).round(1).where(draw.random(300) < 0.8)
     monkeypatch.setattr(correlation, "MAX_BROADCAST_RANKS", 0)
     matrix = correlation.spearman_matrix(spark.createDataFrame(values), list(values))
-    truth = values.corr("spearman")
-    expected = [(a, b, truth[a][b]) for a, b in ("ab", "ac", "bc")]
-    assert_rows(matrix.select("feature_a", "feature_b", "spearman"), expected)
+    square = correlation.as_square(matrix, list(values), "spearman")
+    assert_rows(square, values.corr("spearman").itertuples())
     assert "Broadcast" not in plan_of(matrix, capsys)
 
 

@@ -26,9 +26,9 @@ def test_csv_round_trip(spark, table, tmp_path):
 
 
 def test_csv_types_go_by_name_and_missing_words_become_null(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b"extra;n\r\nNA;1\r\n007;\r\n")
-    read = files.read_csv(spark, str(tmp_path), "n int, absent int", delimiter=";", missing=["NA"])
-    assert read.dtypes == [("extra", "string"), ("n", "int")]
+    (tmp_path / "a.csv").write_bytes(b"extra;n\r\nNA;1\r\n007;NaN\r\n")
+    read = files.read_csv(spark, str(tmp_path), "n double, gone int", delimiter=";", missing=["NA"])
+    assert read.dtypes == [("extra", "string"), ("n", "double")]
     assert_rows(read, [(None, 1), ("007", None)])
 
 
@@ -75,6 +75,13 @@ def test_tables_are_replaced_appended_or_protected(spark, table, tmp_path):
         write_table(rows, "numbers", "merge")
 
 
+def test_a_table_that_the_catalog_forgot_is_not_lost(spark, table, tmp_path):
+    rows, path = table("n int", [1, 2]), str(tmp_path / "kept")
+    write_table(rows, "forgotten", path=path)
+    spark.sql("DROP TABLE forgotten")
+    assert write_table(rows, "forgotten", "append", path=path) == 4
+
+
 def test_snapshots_accumulate_and_damage_is_found(spark, table, tmp_path):
     rows = table("at timestamp_ntz, amount double", [(datetime(2025, 1, n), 1.5) for n in (1, 2)])
     first, second = (write_snapshot(rows.coalesce(1), str(tmp_path), "at") for _ in range(2))

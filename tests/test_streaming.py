@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.plans.catalog import defining_sql
+from tallyworks.sources.tables import load_table, table_path
 from tallyworks.streaming import clean_sales, daily_revenue, failure_alerts, ledger, spells, upserts
 from tallyworks.streaming.arrivals import await_all, payment_stream, sales_file_stream
 from tests import awkward_tables
@@ -92,11 +93,27 @@ def test_a_backfill_resumes_after_dying_halfway_through_a_batch(
 
     for module in (upserts, daily_revenue):
         monkeypatch.setattr(module, "overwrite_partitions", overwrite_then_die)
-    with pytest.raises(StreamingQueryException, match="simulated crash"):
+    error = OSError if name in ("ledger", "metrics") else StreamingQueryException
+    with pytest.raises(error, match="simulated crash"):
         backfill(spark, awkward_dir, folder)
     assert_matches_sql(backfill(spark, awkward_dir, folder), defining_sql(backfill), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name, backfill",
+    [
+        ("payments", daily_revenue.stream_daily_revenue),
+        ("order_feed", clean_sales.stream_clean_sales),
+    ],
+)
+def test_a_table_of_many_files_is_streamed_where_it_lies(
+    spark, awkward_dir, tmp_path, folder, name, backfill
+):
+    load_table(spark, awkward_dir, name).repartition(6).write.parquet(table_path(tmp_path, name))
+    assert_matches_sql(backfill(spark, str(tmp_path), folder), defining_sql(backfill), awkward_dir)
+    assert not (tmp_path / "results" / "landing").exists()
+
+
 def test_corrections_move_only_the_days_that_they_touch(spark, deliver, folder):
     def summary():
         rows = ledger.read_daily_metrics(spark, folder).collect()
