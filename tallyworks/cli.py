@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +44,15 @@ PAYMENT_STREAMS = {
     "spells": spells.start_spells,
 }
 
-_OPTION_READERS = {bool: json.loads, int: int, float: float, date: date.fromisoformat}
+# How ``--set`` reads an option, by the type that the job declares for it.
+_OPTION_READERS = {
+    bool: json.loads,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+}
 
 
 def _summary(function: Callable) -> str:

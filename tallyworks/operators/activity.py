@@ -32,9 +32,9 @@ def monthly_active_users(payments: DataFrame, segments: Mapping[str, str]) -> Da
     )
 
 
-def daily_activity(payments: DataFrame, as_of: date | None = None, days: int = 30) -> DataFrame:
+def daily_activity(payments: DataFrame, today: date | None = None, days: int = 30) -> DataFrame:
     """Successful revenue and paying customers on each of the last whole days, quiet ones too."""
-    last_day = F.to_date(moment(as_of or latest(payments, "transaction_date")))
+    last_day = F.to_date(moment(today or latest(payments, "transaction_date")))
     first_day = F.date_sub(last_day, days - 1)
     time = F.col("transaction_date")
     paid = (

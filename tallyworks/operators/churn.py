@@ -95,7 +95,7 @@ def score_quality(scored: DataFrame) -> dict[str, float | None]:
 def churn_risk_classes(summary: DataFrame) -> DataFrame:
     """Add ``risk_points`` from 0 to 4 and ``churn_risk`` to ``features.customer_summary``.
 
-    Three points or more are ``high``, which takes both silence and support trouble; two are
+    All four points are ``high``, which takes both a long silence and many tickets; two or three are
     ``medium``. A customer who was never seen counts as long idle, and unknown tickets as none.
     """
     points = [f"int((days_since_last_purchase > {days}) IS NOT FALSE)" for days in IDLE_DAY_MARKS]
@@ -103,6 +103,6 @@ def churn_risk_classes(summary: DataFrame) -> DataFrame:
     return summary.selectExpr(
         "*",
         f"{' + '.join(points)} AS risk_points",
-        """CASE WHEN risk_points >= 3 THEN 'high' WHEN risk_points = 2 THEN 'medium'
+        """CASE WHEN risk_points = 4 THEN 'high' WHEN risk_points >= 2 THEN 'medium'
                 ELSE 'low' END AS churn_risk""",
     )

@@ -9,5 +9,5 @@ SELECT customer_id, if(idle < 1, 1, idle)::INT AS days_since_last_purchase, supp
        CASE WHEN idle <= 30 THEN 0 WHEN idle <= 90 THEN 1 ELSE 2 END
            + CASE WHEN support_tickets > 5 THEN 2 WHEN support_tickets > 2 THEN 1 ELSE 0 END
            AS risk_points,
-       ['low', 'low', 'medium', 'high', 'high'][risk_points + 1] AS churn_risk
+       ['low', 'low', 'medium', 'medium', 'high'][risk_points + 1] AS churn_risk
 FROM seen

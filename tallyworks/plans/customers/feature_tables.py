@@ -13,6 +13,8 @@ from tallyworks.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
+CALENDAR = ("day_of_week", "dow_numeric", "hour", "week_num")
+RECENCY = ("days_since_transaction", "days_since_last_purchase", "inactive")
 QUARTILES = ("Q1", "Q2", "Q3", "Q4")
 RFM_SCORES = ("recency_score", "frequency_score", "monetary_score", "rfm_score")
 
@@ -30,15 +32,16 @@ def datetime_features(
         featured = (
             load_table(spark, data_dir, "payments")
             .select("transaction_id", "customer_id", "transaction_date", "amount")
-            .transform(features.calendar_features, "transaction_date")
             .transform(features.recency, "customer_id", "transaction_date")
+            .transform(features.calendar_features, "transaction_date")
         )
         return write_parquet(featured, f"{folder}/features")
 
     def write_weeks() -> None:
         write_csv(weekly_payment_totals(spark, data_dir), f"{folder}/weekly_totals")
 
-    return run_together(spark, write_features, write_weeks)[0].drop("amount")
+    stored, _ = run_together(spark, write_features, write_weeks)
+    return stored.select("transaction_id", "customer_id", "transaction_date", *CALENDAR, *RECENCY)
 
 
 def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """How many customers and users are active, and when."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import activity, kpis
@@ -25,9 +27,9 @@ def retained_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.retained_customers(_payments(spark, data_dir))
 
 
-def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_activity(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Revenue and paying customers on each of the last 30 days, quiet days included."""
-    return activity.daily_activity(_payments(spark, data_dir))
+    return activity.daily_activity(_payments(spark, data_dir), today)
 
 
 def activity_by_day_hour(spark: SparkSession, data_dir: str) -> DataFrame:

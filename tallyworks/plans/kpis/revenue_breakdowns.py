@@ -1,5 +1,7 @@
 """Revenue by segment, product, customer and period."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.columns import sql
@@ -16,9 +18,9 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "payments")
 
 
-def revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_mix(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Successful revenue and orders of the last 30 days, by customer type and by product."""
-    return revenue.revenue_mix(_payments(spark, data_dir), ["customer_type", "product"])
+    return revenue.revenue_mix(_payments(spark, data_dir), ["customer_type", "product"], as_of)
 
 
 def revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

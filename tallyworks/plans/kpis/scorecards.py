@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,24 +48,27 @@ def kpi_target_report(
     output_dir: str | None = None,
     targets_path: str | None = None,
     spend: float = ACQUISITION_SPEND,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Hold the five core KPIs against their target ranges, and write ``kpi_report.json``."""
     targets = read_targets(spark, targets_path)
     folder = output_folder(spark, "kpi_target_report", output_dir)
-    metrics = kpis.as_metrics(kpis.core_kpis(_payments(spark, data_dir), spend))
+    metrics = kpis.as_metrics(kpis.core_kpis(_payments(spark, data_dir), spend, as_of))
     report = materialize(alerts.kpi_targets(metrics, targets))
     write_json_report(spark, {"kpis": report_rows(report)}, f"{folder}/kpi_report.json")
     return report
 
 
-def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_scorecard(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Five KPIs for the last 30 days against the 30 before, with change, trend and assessment."""
-    return kpis.kpi_scorecard(_payments(spark, data_dir)).drop("change_label")
+    return kpis.kpi_scorecard(_payments(spark, data_dir), as_of).drop("change_label")
 
 
-def window_kpis(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+def window_kpis(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 7
+) -> DataFrame:
     """Revenue, average order and satisfaction over the last few days."""
-    return kpis.window_kpis(_payments(spark, data_dir), days=days)
+    return kpis.window_kpis(_payments(spark, data_dir), as_of, days)
 
 
 def dashboard_overview(

@@ -46,9 +46,9 @@ def high_value_customers(
     return order_book.high_value_customers(completed)
 
 
-def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_customers(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Each undeleted customer's orders, revenue and recency over the last 30 days."""
-    return order_book.active_customers(_customers(spark, data_dir), _orders(spark, data_dir))
+    return order_book.active_customers(_customers(spark, data_dir), _orders(spark, data_dir), today)
 
 
 def top_active_customers(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
@@ -116,6 +116,6 @@ def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.monthly_retention(_orders(spark, data_dir))
 
 
-def calendar_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_churn(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """List the customers who spent money last month and haven't ordered this month."""
-    return activity.calendar_churn(_orders(spark, data_dir))
+    return activity.calendar_churn(_orders(spark, data_dir), today)

@@ -43,4 +43,5 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once, into the shared folder, for several later steps to read."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Fresh column identities let the result be joined to the DataFrame that it came from.
+    return df.checkpoint().toDF(*df.columns)

@@ -1,5 +1,6 @@
 """The current state of every payment, and a daily summary that follows its corrections."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,13 +62,24 @@ def _latest_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def _touched_months(ledger: MonthlyTable, messages: DataFrame) -> list[date]:
+    """The months that the messages arrived in, and the others that hold one of their payments."""
+    first_id, last_id, months = messages.agg(
+        F.min("transaction_id"), F.max("transaction_id"), F.collect_set(month_start("received_at"))
+    ).first()
+    if others := set(ledger.months()) - set(months):
+        # Ids mostly rise with time, so their range lets the scan skip the files of old months.
+        in_range = ledger.read(others).where(F.col("transaction_id").between(first_id, last_id))
+        ids = messages.select("transaction_id").distinct()
+        months += months_of(in_range.join(ids, "transaction_id", "left_semi"), "month")
+    return months
+
+
 def _merge_messages(
     ledger: MonthlyTable, messages: DataFrame, update: StagedUpdate
 ) -> tuple[DataFrame, DataFrame]:
-    """Stage the months that gain or hold a payment of the batch; return them before and after."""
-    ids = messages.select("transaction_id").distinct()
-    holding = ledger.read().join(ids, "transaction_id", "left_semi").select("month")
-    months = months_of(holding.union(messages.select(month_start("received_at"))), "month")
+    """Stage the months that the batch touches, and return their rows before and after."""
+    months = _touched_months(ledger, messages)
     before = ledger.read(months)
     merged = _latest_entries(before.unionByName(_as_entries(messages)))
     return before, update.replace(ledger, months, merged)

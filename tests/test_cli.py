@@ -31,6 +31,13 @@ def test_a_job_takes_options_and_stores_its_result(spark, awkward_dir, tmp_path)
     assert status(*run, "--set", "colour=red") == 1
 
 
+def test_a_report_can_be_rerun_for_an_earlier_day(spark, awkward_dir, tmp_path):
+    run = ("run", "daily_activity", "--data", awkward_dir, "--output", tmp_path)
+    assert status(*run, "--set", "today=2025-01-31") == 0
+    days = spark.read.parquet(str(tmp_path / "daily_activity")).selectExpr("string(max(day))")
+    assert_rows(days, [("2025-01-31",)])
+
+
 def test_a_sales_refresh_replaces_its_outputs(spark, tmp_path, caplog):
     feed, output = tmp_path / "feed.csv", tmp_path / "out"
     header = "segment,customer_id,order_id,amount"
