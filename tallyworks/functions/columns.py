@@ -34,6 +34,12 @@ def text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 
+def printable(df: DataFrame, names: Iterable[str]) -> list[str]:
+    """SQL for each column such that equal values print alike, as -0.0 and 0.0 otherwise don't."""
+    types = dict(df.dtypes)
+    return [quoted(name) + (" + 0" if types[name] == "double" else "") for name in names]
+
+
 def null_cells(names: Iterable[str]) -> Column:
     """How many of the named columns are null in a row."""
     return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in names) or "0")

@@ -3,7 +3,7 @@
 Nothing here passes through a zoned timestamp, so the session's time zone never changes a result.
 """
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def moment(value: date | None, plus_days: int = 0) -> Column:
     return F.expr(f"{kind} '{value}' + INTERVAL '{plus_days:d}' DAY")
 
 
+def run_time() -> Column:
+    """The present UTC time as ISO text, for stamping reports."""
+    return F.lit(datetime.now(UTC).isoformat())
+
+
 def day_name(weekday: ColumnOrName) -> Column:
     """The English name of a weekday numbered from Monday 0."""
     return F.get(F.array(*map(F.lit, DAY_NAMES)), weekday)

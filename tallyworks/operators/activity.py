@@ -10,9 +10,9 @@ from tallyworks.functions import money
 from tallyworks.functions.columns import as_column, sql
 from tallyworks.functions.dates import DAY_NAMES, day_name, moment, month_start
 from tallyworks.operators.filters import latest
-from tallyworks.operators.kpis import SUCCEEDED
 from tallyworks.operators.profiling import SKETCH_PRECISION
 from tallyworks.operators.series import Series, complete_calendar
+from tallyworks.sources.schemas import SUCCEEDED
 
 
 def monthly_active_users(payments: DataFrame, segments: Mapping[str, str]) -> DataFrame:

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import as_column, quoted, sql
 from tallyworks.operators.profiling import commonest_values, value_counts
+from tallyworks.operators.skew import use_all_cores
 from tallyworks.session import run_together
 from tallyworks.sources.workspace import materialize
 
@@ -46,8 +46,9 @@ def _learn_score(training: DataFrame, classes: set[int], fallback: int) -> str:
     """Fit a model and state it as SQL, so that scoring is a plain projection."""
     if len(classes) < 2:
         return f"double({max(classes, default=fallback)})"
-    examples = training.select("churn", array_to_vector(F.col("features")).alias("features"))
-    model = LogisticRegression(labelCol="churn", regParam=_RIDGE_PENALTY, tol=1e-4).fit(examples)
+    model = LogisticRegression(
+        featuresCol="vector", labelCol="churn", regParam=_RIDGE_PENALTY, tol=1e-4
+    ).fit(training)
     weights = model.coefficients.toArray().tolist()
     terms = "".join(f" + {weight!r}D * features[{i}]" for i, weight in enumerate(weights))
     return f"1 / (1 + exp(-({model.intercept!r}D{terms})))"
@@ -63,8 +64,11 @@ def churn_probabilities(
     only one class, their churn rate is the score.
     """
     featured = _with_features(customers, numeric, categorical)
-    fold_of = F.pmod(F.xxhash64("customer_id"), folds).alias("fold")
-    rows = materialize(featured.select("customer_id", "churn", "features", fold_of))
+    rows = materialize(
+        use_all_cores(featured.select("customer_id", "churn", "features"), "customer_id")
+        .withColumn("vector", array_to_vector(F.col("features")))
+        .withColumn("fold", F.pmod(F.xxhash64("customer_id"), folds))
+    )
     labelled = rows.where("churn IS NOT NULL")
     seen = labelled.select("fold", "churn").distinct().collect()
     fallback = int({label for _, label in seen} == {1})
@@ -78,18 +82,30 @@ def churn_probabilities(
     return rows.selectExpr("customer_id", "churn", f"CASE fold {by_fold} END AS churn_probability")
 
 
-def score_quality(scored: DataFrame) -> dict[str, float | None]:
-    """How well ``churn_probabilities`` did on the labelled customers: ranking and calibration."""
-    labelled = scored.where("churn IS NOT NULL")
-    quality = labelled.selectExpr(
-        "count(*) AS labelled_customers",
-        "avg(churn) AS churn_rate",
-        "avg(churn_probability) AS mean_probability",
-    ).first()
-    roc = BinaryClassificationEvaluator(labelCol="churn", rawPredictionCol="churn_probability")
-    has_both_classes = 0 < (quality["churn_rate"] or 0) < 1
-    area = roc.evaluate(labelled) if has_both_classes else None
-    return {**quality.asDict(), "held_out_area_under_roc": area}
+def score_quality(scored: DataFrame) -> DataFrame:
+    """One row on how well ``churn_probabilities`` ranks and calibrates the labelled customers.
+
+    For the area under the ROC curve, scores that agree to four decimals tie and count half. That
+    leaves 10,001 steps to put in order, however many customers there are.
+    """
+    return (
+        scored.where("churn IS NOT NULL")
+        .groupBy(F.expr("rint(churn_probability * 10000) AS step"))
+        .agg(
+            *sql(
+                "double(count_if(churn = 1)) AS lost",
+                "double(count_if(churn = 0)) AS kept",
+                "sum(churn_probability) AS expected",
+            )
+        )
+        .selectExpr("*", "sum(kept) OVER (ORDER BY step) - kept / 2 AS outranked")
+        .selectExpr(
+            "bigint(coalesce(sum(lost + kept), 0)) AS labelled_customers",
+            "try_divide(sum(lost), labelled_customers) AS churn_rate",
+            "try_divide(sum(expected), labelled_customers) AS mean_probability",
+            "try_divide(sum(lost * outranked), sum(lost) * sum(kept)) AS held_out_area_under_roc",
+        )
+    )
 
 
 def churn_risk_classes(summary: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import as_column, null_cells, quoted, sql
+from tallyworks.functions.columns import as_column, null_cells, printable, quoted, sql
 from tallyworks.operators.skew import salted_join
 
 Survivor = Literal["most_complete", "first", "last"]
@@ -23,10 +23,7 @@ _LOSSLESS_JSON = {
 
 def _key_text(df: DataFrame, keys: Sequence[str]) -> Column:
     """One text that is equal for two rows exactly if all their ``keys`` are."""
-    types = dict(df.dtypes)
-    # Adding zero turns -0.0 into 0.0, which would otherwise print as two values.
-    values = (quoted(name) + (" + 0" if types[name] == "double" else "") for name in keys)
-    fields = ", ".join(f"'{index}', {value}" for index, value in enumerate(values))
+    fields = ", ".join(f"'{index}', {value}" for index, value in enumerate(printable(df, keys)))
     return F.to_json(F.expr(f"named_struct({fields})"), _LOSSLESS_JSON)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import as_column, sql
 from tallyworks.functions.dates import moment
 from tallyworks.functions.numeric import exceeds
-from tallyworks.operators.kpis import FAILED, SUCCEEDED
+from tallyworks.sources.schemas import FAILED, SUCCEEDED
 
 # The ways to slice traffic, in the order that settles ties.
 DIMENSIONS = ("payment_method", "customer_type", "region", "device_type")

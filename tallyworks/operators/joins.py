@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import as_column, quoted, sql
 from tallyworks.operators.skew import salted_join
 
+_JOIN_SIZES = ("inner_rows", "left_join_rows", "full_join_rows", "max_rows_per_key")
+
 
 def inner_join(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Every child with its parent."""
@@ -36,7 +38,8 @@ def unmatched_keys(
 def join_audit(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row: the size of the inner, left and full join, what stays unmatched, and the fan-out.
 
-    It multiplies the two sides' counts per key, so it is safe on a join too large to run.
+    It multiplies the two sides' counts per key, so it is safe on a join too large to run. A size
+    beyond 64 bits is null, and ``fan_out`` then still tells how large it is.
     """
 
     def side(df: DataFrame, is_left: bool) -> DataFrame:
@@ -47,7 +50,7 @@ def join_audit(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         .union(side(right, False))
         .groupBy("key")
         .agg(*sql("count_if(is_left) AS lefts", "count_if(NOT is_left) AS rights"))
-        .selectExpr("*", "if(key IS NULL, 0, lefts * rights) AS pairs")
+        .selectExpr("*", "if(key IS NULL, 0, CAST(lefts AS decimal(17,0)) * rights) AS pairs")
         .selectExpr(
             "coalesce(sum(lefts), 0) AS left_rows",
             "coalesce(sum(rights), 0) AS right_rows",
@@ -59,8 +62,9 @@ def join_audit(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
             "inner_rows + unmatched_left AS left_join_rows",
             "left_join_rows + unmatched_right AS full_join_rows",
             "coalesce(max(pairs), 0) AS max_rows_per_key",
-            "try_divide(left_join_rows, left_rows) AS fan_out",
+            "try_divide(double(left_join_rows), left_rows) AS fan_out",
         )
+        .withColumns({name: F.expr(f"try_cast({name} AS bigint)") for name in _JOIN_SIZES})
     )
 
 

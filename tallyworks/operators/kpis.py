@@ -15,9 +15,7 @@ from tallyworks.functions.columns import ColumnOrName, as_column, null_cells, qu
 from tallyworks.functions.dates import moment
 from tallyworks.operators.filters import latest
 from tallyworks.operators.series import Series, complete_calendar
-
-SUCCEEDED = "payment_status <=> 'Success'"
-FAILED = "payment_status <=> 'Failed'"
+from tallyworks.sources.schemas import SUCCEEDED
 
 # What is added up per period and customer. Catalyst prunes whatever a KPI doesn't use.
 _PER_CUSTOMER = (

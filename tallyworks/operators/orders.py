@@ -14,8 +14,7 @@ from tallyworks.operators.joins import inner_join, left_join
 from tallyworks.operators.ranking import top_k
 from tallyworks.operators.series import Series, complete_calendar
 from tallyworks.operators.skew import salted_join
-
-COMPLETED = "order_status = 'completed'"
+from tallyworks.sources.schemas import COMPLETED
 
 
 def completed_since(since: date) -> Column:

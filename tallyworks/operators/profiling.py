@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import numeric_columns, quoted, sql, text_columns
+from tallyworks.functions.columns import numeric_columns, printable, quoted, sql, text_columns
 from tallyworks.operators.quantiles import exact_medians
 from tallyworks.sources.tables import literal_table
 
@@ -40,10 +40,7 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not columns:
         schema = "column_name string, value string, occurrences bigint"
         return literal_table(df.sparkSession, [], schema)
-    types = dict(df.dtypes)
-    # Adding zero turns -0.0 into 0.0, which would otherwise print as two values.
-    values = (quoted(name) + (" + 0" if types[name] == "double" else "") for name in columns)
-    texts = ", ".join(f"string({value})" for value in values)
+    texts = ", ".join(f"string({value})" for value in printable(df, columns))
     return (
         df.selectExpr(f"posexplode(array({texts})) AS (index, value)")
         .groupBy("index", "value")

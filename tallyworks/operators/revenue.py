@@ -11,9 +11,9 @@ from tallyworks.functions.columns import as_column, quoted, sql
 from tallyworks.functions.dates import month_start
 from tallyworks.operators.filters import trailing_window
 from tallyworks.operators.joins import inner_join
-from tallyworks.operators.kpis import SUCCEEDED
 from tallyworks.operators.ordering import with_position
 from tallyworks.operators.ranking import share_of_total
+from tallyworks.sources.schemas import SUCCEEDED
 
 UNKNOWN_SEGMENT = "UNKNOWN"
 

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Keeping tasks balanced, above all in joins where one key holds a large share of the rows.
 
 Adaptive execution can't split the null-supplying side of an outer join, nor a join whose other
 side comes straight from an aggregate. Both are common here, so hot keys are salted.
@@ -18,11 +18,29 @@ JoinType = Literal["inner", "left", "right", "full", "left_semi", "left_anti"]
 # The smallest share that ``freqItems`` accepts. It bounds the list of hot keys at 10,000.
 _SMALLEST_SHARE = 1e-4
 
+_SMALLEST_TASK_BYTES = 128 * 1024
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def use_all_cores(df: DataFrame, unique_key: str) -> DataFrame:
+    """Deal rows out to the cores ahead of costly work on each, unless the scan already does.
+
+    A table with a full split for every core is returned as it is, so large data is never shuffled.
+    """
+    spark = df.sparkSession
+    size, cores = _estimated_bytes(df), spark.sparkContext.defaultParallelism
+    tasks = min(size // _SMALLEST_TASK_BYTES, cores)
+    if tasks < 2 or size >= cores * spark._jconf.filesMaxPartitionBytes():
+        return df
+    return df.repartition(tasks, as_column(unique_key))
 
 
 def hot_keys(df: DataFrame, key: str) -> list:

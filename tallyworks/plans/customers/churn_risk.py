@@ -10,7 +10,7 @@ from tallyworks.operators.features import customer_summary
 from tallyworks.operators.regression import fit_logistic
 from tallyworks.operators.segments import rate_by_bucket
 from tallyworks.plans.customers.statistics import FEATURES
-from tallyworks.sources.files import write_json_report, write_parquet
+from tallyworks.sources.files import report_rows, write_json_report, write_parquet
 from tallyworks.sources.tables import load_table
 from tallyworks.sources.workspace import output_folder
 
@@ -60,7 +60,8 @@ def churn_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = output_folder(spark, "churn_scoring", output_dir)
     scored = churn.churn_probabilities(_customers(spark, data_dir), FEATURES, CATEGORIES)
     stored = write_parquet(scored, f"{folder}/scores")
-    write_json_report(spark, churn.score_quality(stored), f"{folder}/model_report.json")
+    (quality,) = report_rows(churn.score_quality(stored))
+    write_json_report(spark, quality, f"{folder}/model_report.json")
     return stored
 
 

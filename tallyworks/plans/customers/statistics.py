@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import correlation, distribution
+from tallyworks.operators.skew import use_all_cores
 from tallyworks.sources.tables import load_table
 
 # The CRM's numeric attributes, from the most to the least important for explaining churn.
@@ -25,15 +26,20 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "crm_customers")
 
 
+def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    attributes = _customers(spark, data_dir).select("customer_id", *FEATURES, "churn")
+    return use_all_cores(attributes, "customer_id")
+
+
 def correlation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all attributes and churn by Pearson and Spearman, and number the strong pairs."""
-    matrix = correlation.spearman_matrix(_customers(spark, data_dir), [*FEATURES, "churn"])
+    matrix = correlation.spearman_matrix(_attributes(spark, data_dir), [*FEATURES, "churn"])
     return correlation.with_strong_rank(matrix)
 
 
 def strong_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the strongly correlated pairs, by Pearson alone, which takes a single pass."""
-    matrix = correlation.pearson_matrix(_customers(spark, data_dir), [*FEATURES, "churn"])
+    matrix = correlation.pearson_matrix(_attributes(spark, data_dir), [*FEATURES, "churn"])
     return correlation.strong_correlations(matrix)
 
 
@@ -42,7 +48,7 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Offers the customers with the remaining attributes and churn as the view ``vw_churn_features``.
     """
-    customers = _customers(spark, data_dir).select("customer_id", *FEATURES, "churn")
+    customers = _attributes(spark, data_dir)
     decisions = correlation.redundant_features(customers, FEATURES)
     selected = correlation.drop_redundant_features(customers, decisions)
     selected.createOrReplaceTempView(MODEL_INPUT_VIEW)

@@ -3,14 +3,13 @@
 Each step takes a landing table, so it runs on ``read_landing_folder`` as well as on stored uploads.
 """
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import run_time
 from tallyworks.functions.parsing import parse_number
 from tallyworks.operators.intake import failed_checks, file_gate, intake_audit
 from tallyworks.operators.profiling import null_profile
+from tallyworks.operators.skew import use_all_cores
 from tallyworks.session import run_together
 from tallyworks.sources import csv_uploads, json_uploads
 from tallyworks.sources.files import (
@@ -36,7 +35,7 @@ JSON_TRANSACTION = """
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "upload_files")
+    return use_all_cores(load_table(spark, data_dir, "upload_files"), "file_name")
 
 
 def _loaded(records: DataFrame) -> DataFrame:
@@ -57,8 +56,7 @@ def gate_sales_files(files: DataFrame, output_dir: str) -> DataFrame:
 def audit_files(files: DataFrame, output_dir: str) -> DataFrame:
     """Audit each file, and write the findings with the time of the run to ``intake_report``."""
     audit = materialize(intake_audit(files, EXPECTED_COLUMNS))
-    stamped = audit.withColumn("audited_at", F.lit(datetime.now(UTC).isoformat()))
-    write_json(stamped, f"{output_dir}/intake_report")
+    write_json(audit.withColumn("audited_at", run_time()), f"{output_dir}/intake_report")
     return audit
 
 

@@ -8,9 +8,9 @@ from tallyworks.functions.columns import sql
 from tallyworks.functions.dates import month_start
 from tallyworks.operators import revenue
 from tallyworks.operators.distribution import PERCENTILES
-from tallyworks.operators.kpis import SUCCEEDED
 from tallyworks.operators.quantiles import approximate_quantiles
 from tallyworks.operators.series import Series, resample
+from tallyworks.sources.schemas import SUCCEEDED
 from tallyworks.sources.tables import load_table
 
 

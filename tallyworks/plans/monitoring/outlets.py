@@ -1,11 +1,10 @@
 """The daily figures of the sales outlets. A report that was sent twice counts once."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions import money
+from tallyworks.functions.dates import run_time
 from tallyworks.operators import alerts, anomalies, series
 from tallyworks.operators.ranking import leaders
 from tallyworks.session import run_together
@@ -120,7 +119,7 @@ def anomaly_log(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         found = anomalies.anomaly_log(watched, "daily_revenue", OUTLETS, WATCHED_REPORTS)
         entries = materialize(found)
         shown = {name: F.bround(name, 2) for name in ("expected_low", "expected_high", "z_score")}
-        shown["logged_at"] = F.lit(datetime.now(UTC).isoformat())
+        shown["logged_at"] = run_time()
         write_csv(entries.withColumns(shown), f"{folder}/anomalies")
         return entries
 

@@ -1,12 +1,12 @@
 """Guarding against drift between a metric's published definition and the code that computes it."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions import money
-from tallyworks.functions.dates import moment
+from tallyworks.functions.dates import moment, run_time
 from tallyworks.functions.numeric import or_zero
 from tallyworks.operators import validation
 from tallyworks.operators.activity import calendar_churn
@@ -67,6 +67,5 @@ def reconcile_metrics(
             published, _recomputed_metrics(logins, orders, today), TOLERANCES
         )
     )
-    stamped = comparison.withColumn("checked_at", F.lit(datetime.now(UTC).isoformat()))
-    write_csv(stamped, f"{folder}/comparison")
+    write_csv(comparison.withColumn("checked_at", run_time()), f"{folder}/comparison")
     return comparison

@@ -57,6 +57,11 @@ DAILY_REPORTS = """
     outlet_id bigint, date date, daily_revenue double, transaction_count bigint, signup_rate bigint
 """
 
+# The statuses that reports look for, as SQL conditions that are never null.
+SUCCEEDED = "payment_status <=> 'Success'"
+FAILED = "payment_status <=> 'Failed'"
+COMPLETED = "order_status <=> 'completed'"
+
 TABLE_SCHEMAS = {
     "payments": PAYMENTS,
     "order_feed": ORDER_FEED,

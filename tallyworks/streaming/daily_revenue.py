@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.functions import money
 from tallyworks.functions.columns import sql
 from tallyworks.functions.dates import month_start
-from tallyworks.operators.kpis import SUCCEEDED
-from tallyworks.sources.schemas import PAYMENTS
+from tallyworks.sources.schemas import PAYMENTS, SUCCEEDED
 from tallyworks.sources.workspace import output_folder
 from tallyworks.streaming.arrivals import backfill_stream, resumable
 from tallyworks.streaming.upserts import MonthlyTable, months_of, overwrite_partitions

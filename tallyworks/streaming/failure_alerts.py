@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.columns import sql
 from tallyworks.functions.dates import month_start
-from tallyworks.operators.kpis import FAILED
+from tallyworks.sources.schemas import FAILED
 from tallyworks.sources.workspace import materialize, output_folder
 from tallyworks.streaming.arrivals import backfill_stream, resumable
 from tallyworks.streaming.upserts import Journal, MonthlyTable, StagedUpdate, months_of

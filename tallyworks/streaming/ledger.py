@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.functions import money
 from tallyworks.functions.columns import sql
 from tallyworks.functions.dates import month_start
-from tallyworks.operators.kpis import SUCCEEDED
 from tallyworks.operators.validation import assert_same_totals
+from tallyworks.sources.schemas import SUCCEEDED
 from tallyworks.sources.tables import load_table
 from tallyworks.sources.workspace import materialize, output_folder
 from tallyworks.streaming.arrivals import arrival_spans, resumable

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators import correlation
 from tallyworks.operators.ordering import forward_fill, running_totals, with_position
 from tallyworks.operators.quantiles import exact_quantiles, grouped_quantiles
-from tallyworks.operators.skew import hot_keys, salted_join
+from tallyworks.operators.skew import hot_keys, salted_join, use_all_cores
 from tallyworks.plans.kpis.revenue_breakdowns import revenue_mix
 from tallyworks.plans.orders.listings import orders_with_customers
 from tallyworks.plans.quality.profiles import categorical_profile
@@ -59,6 +59,13 @@ def test_the_list_of_hot_keys_is_short(spark):
     assert -1 in found and len(found) <= 8
 
 
+def test_only_a_table_too_small_for_all_cores_is_shuffled(spark, configured):
+    rows = spark.range(ROWS * spark.sparkContext.defaultParallelism, numPartitions=1)
+    assert use_all_cores(rows, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    with configured({"spark.sql.files.maxPartitionBytes": "100"}):
+        assert use_all_cores(rows, "id") is rows
+
+
 def test_positions_split_a_common_value(spark, many_tasks):
     rows = spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, 7, hash(id) % 500) AS v")
     ranked = with_position(rows, [F.desc("v"), "id"], total="n")
