@@ -12,6 +12,7 @@ from tallyworks.functions.dates import DAY_NAMES, day_name, moment, month_start
 from tallyworks.operators.filters import latest
 from tallyworks.operators.profiling import SKETCH_PRECISION
 from tallyworks.operators.series import Series, complete_calendar
+from tallyworks.operators.skew import for_sketching
 from tallyworks.sources.schemas import SUCCEEDED
 
 
@@ -104,7 +105,7 @@ def approximate_active_users(
     """
     days = Series("day")
     daily = (
-        events.where(F.isnotnull(as_column(time)))
+        for_sketching(events.where(F.isnotnull(as_column(time))))
         .groupBy(F.to_date(as_column(time)).alias("day"))
         .agg(
             F.count("*").alias("events"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column, literal_array
+from tallyworks.operators.skew import for_sketching
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.workspace import materialize
 
@@ -51,10 +52,9 @@ def _with_slice(df: DataFrame, order_by: str) -> DataFrame:
     slices = min(_SLICES_PER_TASK * shuffle_partitions(df.sparkSession), _MAX_SLICES)
     value = as_column(order_by)
     fractions = literal_array((n / slices for n in range(1, slices)), "double")
-    sketched = F.percentile_approx(value, fractions, 10 * slices).cast("array<string>")
-    cuts = literal_array(
-        df.agg(sketched).first()[0] or [], df.schema[order_by].dataType.simpleString()
-    )
+    sketch = F.percentile_approx(value, fractions, 4 * slices).cast("array<string>")
+    (found,) = for_sketching(df).agg(sketch).first()
+    cuts = literal_array(found or [], df.schema[order_by].dataType.simpleString())
     strides = literal_array((2**bit for bit in reversed(range(slices.bit_length()))), "int")
 
     def bisect(passed: Column, stride: Column) -> Column:

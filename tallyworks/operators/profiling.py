@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import numeric_columns, printable, quoted, sql, text_columns
 from tallyworks.operators.quantiles import exact_medians
+from tallyworks.operators.skew import for_sketching
 from tallyworks.sources.tables import literal_table
 
 # A distinct-count sketch has 2 ** 14 registers, for a standard error of 0.8 percent.
@@ -104,7 +105,7 @@ def approximate_profile(df: DataFrame) -> DataFrame:
     """Per column: exact nulls and estimated distinct values. Only sketches are shuffled."""
     hashed = "if({0} IS NULL, NULL, xxhash64({0}))"
     return per_column(
-        df,
+        for_sketching(df),
         df.columns,
         row_count="count(*)",
         null_count="count(*) - count({0})",

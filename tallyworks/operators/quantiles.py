@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import as_column, literal_array, quoted, sql
 from tallyworks.operators.ordering import running_totals
+from tallyworks.operators.skew import for_sketching
 from tallyworks.sources.workspace import materialize
 
 # The first histogram is logarithmic, since nothing is known of the range; later ones are linear.
@@ -148,10 +149,24 @@ def grouped_quantiles(
 
 
 def approximate_quantiles(
-    column: str, fractions: Mapping[str, float], rank_error: float = 1e-4
-) -> list[Column]:
-    """Aggregates: named quantiles from one sketch, each off by at most ``rank_error`` in rank."""
+    df: DataFrame,
+    column: str,
+    fractions: Mapping[str, float],
+    by: Sequence[str] = (),
+    rank_error: float = 2e-4,
+) -> DataFrame:
+    """Per group, in one pass: the exact count and range, and quantiles within ``rank_error``."""
+    value = as_column(column)
     sketch = F.percentile_approx(
-        as_column(column), literal_array(fractions.values(), "double"), round(1 / rank_error)
+        value, literal_array(fractions.values(), "double"), round(1 / rank_error)
+    )
+    return (
+        for_sketching(df.where(F.isnotnull(value)))
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n"),
+            F.min(value).alias(f"min_{column}"),
+            F.max(value).alias(f"max_{column}"),
+            *(F.get(sketch, index).alias(name) for index, name in enumerate(fractions)),
+        )
     )
-    return [F.get(sketch, index).alias(name) for index, name in enumerate(fractions)]

@@ -19,6 +19,7 @@ JoinType = Literal["inner", "left", "right", "full", "left_semi", "left_anti"]
 _SMALLEST_SHARE = 1e-4
 
 _SMALLEST_TASK_BYTES = 128 * 1024
+_SKETCHING_TASKS = 2_000
 
 
 def _estimated_bytes(df: DataFrame) -> int:
@@ -43,6 +44,16 @@ def use_all_cores(df: DataFrame, unique_key: str) -> DataFrame:
     return df.repartition(tasks, as_column(unique_key))
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Read many splits in each task, without a shuffle, ahead of an aggregate that builds sketches.
+
+    A single task merges all sketches of a group, and a huge table has close to a million splits.
+    """
+    spark = df.sparkSession
+    tasks = min(shuffle_partitions(spark), _SKETCHING_TASKS)
+    return df.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
 def hot_keys(df: DataFrame, key: str) -> list:
     """Every key that would fill half a shuffle task alone, and perhaps some that wouldn't.
 
@@ -50,7 +61,7 @@ def hot_keys(df: DataFrame, key: str) -> list:
     """
     share = max(0.5 / shuffle_partitions(df.sparkSession), _SMALLEST_SHARE)
     keys = df.select(as_column(key).alias("key")).where("key IS NOT NULL")
-    return keys.freqItems(["key"], share).first()[0]
+    return for_sketching(keys).freqItems(["key"], share).first()[0]
 
 
 def salted_join(

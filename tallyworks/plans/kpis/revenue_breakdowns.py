@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.functions.columns import sql
 from tallyworks.functions.dates import month_start
 from tallyworks.operators import revenue
 from tallyworks.operators.distribution import PERCENTILES
@@ -51,12 +50,6 @@ def weekly_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the percentiles of successful amounts for every month and customer type."""
-    return (
-        _payments(spark, data_dir)
-        .where(f"{SUCCEEDED} AND transaction_date IS NOT NULL AND amount IS NOT NULL")
-        .groupBy(month_start("transaction_date").alias("month"), "customer_type")
-        .agg(
-            *sql("count(*) AS n", "min(amount) AS min_amount", "max(amount) AS max_amount"),
-            *approximate_quantiles("amount", PERCENTILES),
-        )
-    )
+    paid = _payments(spark, data_dir).where(f"{SUCCEEDED} AND transaction_date IS NOT NULL")
+    monthly = paid.withColumn("month", month_start("transaction_date"))
+    return approximate_quantiles(monthly, "amount", PERCENTILES, by=["month", "customer_type"])

@@ -11,6 +11,7 @@ from tallyworks.operators import orders as order_book
 from tallyworks.operators.filters import latest
 from tallyworks.operators.ranking import top_k
 from tallyworks.operators.validation import assert_same_totals
+from tallyworks.plans.orders.reports import active_customers, product_performance
 from tallyworks.session import run_together
 from tallyworks.sources.files import write_parquet
 from tallyworks.sources.tables import load_table, read_table, write_table
@@ -25,16 +26,8 @@ REVENUE_METRIC = "total_revenue"
 
 def register_views(spark: SparkSession, data_dir: str, today: date | None = None) -> None:
     """Offer the customer and product views to SQL in this session."""
-    customers, orders, items, products = (
-        load_table(spark, data_dir, name)
-        for name in ("crm_customers", "customer_orders", "order_items", "products")
-    )
-    views = {
-        ACTIVE_CUSTOMERS: order_book.active_customers(customers, orders, today),
-        PRODUCT_PERFORMANCE: order_book.product_performance(products, items, orders),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
+    active_customers(spark, data_dir, today).createOrReplaceTempView(ACTIVE_CUSTOMERS)
+    product_performance(spark, data_dir).createOrReplaceTempView(PRODUCT_PERFORMANCE)
 
 
 def _daily_metrics(orders: DataFrame) -> DataFrame:
@@ -109,11 +102,9 @@ def hybrid_daily_metrics(
 
 def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the active-customer view up to each segment's customers and 30-day revenue."""
-    register_views(spark, data_dir)
-    return order_book.summary_rollup(read_table(spark, ACTIVE_CUSTOMERS))
+    return order_book.summary_rollup(active_customers(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The products with the most revenue, from the product view."""
-    register_views(spark, data_dir)
-    return top_k(read_table(spark, PRODUCT_PERFORMANCE), "total_revenue", top, ["product_id"])
+    return top_k(product_performance(spark, data_dir), "total_revenue", top, ["product_id"])

@@ -20,10 +20,13 @@ BACKFILL_BATCHES = 3
 
 _ROWS_PER_FILE = 250_000
 
+# By default Spark ignores a new file whose time stamp is a week older than the newest one seen.
+_HOWEVER_OLD = {"maxFileAge": "36500d"}
+
 
 def payment_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """The messages in the Parquet files that arrive in a folder, ``max_files`` to a batch."""
-    reader = spark.readStream.schema(PAYMENTS)
+    reader = spark.readStream.schema(PAYMENTS).options(**_HOWEVER_OLD)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing)
@@ -31,8 +34,9 @@ def payment_stream(spark: SparkSession, landing: str, max_files: int | None = No
 
 def sales_file_stream(spark: SparkSession, landing: str) -> DataFrame:
     """The records of the sales CSV files that arrive in a folder, each with its file's name."""
-    reader = spark.readStream.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(landing, SALES_FILE).selectExpr("_metadata.file_name AS source_file", "*")
+    reader = spark.readStream.options(**CSV_DIALECT, **_HOWEVER_OLD)
+    records = reader.csv(landing, SALES_FILE, multiLine=True, enforceSchema=False)
+    return records.selectExpr("_metadata.file_name AS source_file", "*")
 
 
 def resumable(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:

@@ -1,6 +1,7 @@
 """Streams give the same result whatever the arrival order, and across failures and restarts."""
 
 import itertools
+import os
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -41,13 +42,17 @@ def folder(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path, folder):
-    """Drop a file of payments into the landing folder, and let a stream catch up."""
+    """Land a file of payments, each stamped older than the last, and let a stream catch up."""
     landing = tmp_path / "landing"
     landing.mkdir()
     numbers = itertools.count()
 
     def run(start, *messages):
-        awkward_tables.write_rows(landing / f"{next(numbers)}.parquet", "payments", messages)
+        number = next(numbers)
+        path = landing / f"{number}.parquet"
+        awkward_tables.write_rows(path, "payments", messages)
+        written_at = (START - timedelta(days=30 * number)).timestamp()
+        os.utime(path, (written_at, written_at))
         start(payment_stream(spark, str(landing)), folder).awaitTermination()
 
     return run
