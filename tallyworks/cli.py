@@ -11,14 +11,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.errors import CheckFailed
-from tallyworks.operators.alerts import DASHBOARD_THRESHOLDS, Threshold
+from tallyworks.operators.alerts import Threshold
 from tallyworks.operators.filters import Facets
 from tallyworks.operators.intake import failed_checks
 from tallyworks.plans.catalog import Job, all_jobs
 from tallyworks.plans.ingestion import uploads
 from tallyworks.plans.ingestion.pick_rates import process_pick_log
 from tallyworks.plans.ingestion.sales_feed import refresh_sales
-from tallyworks.plans.kpis.scorecards import dashboard_overview, kpi_target_report
+from tallyworks.plans.kpis import dashboard
+from tallyworks.plans.kpis.scorecards import kpi_target_report
 from tallyworks.session import build_session
 from tallyworks.sources import storage
 from tallyworks.sources.files import write_parquet
@@ -36,6 +37,12 @@ UPLOAD_STEPS = {
     "load-csv": uploads.load_csv_files,
     "load-json": uploads.load_json_files,
 }
+DASHBOARD_PAGES = {
+    "overview": dashboard.dashboard_overview,
+    "trends": dashboard.dashboard_trends,
+    "segments": dashboard.dashboard_segments,
+    "order-values": dashboard.dashboard_order_values,
+}
 PAYMENT_STREAMS = {
     "ledger": ledger.start_ledger,
     "daily-metrics": ledger.start_daily_metrics,
@@ -69,14 +76,18 @@ def _job_options(job: Job, settings: Sequence[str]) -> dict[str, object]:
     return options
 
 
-def _run(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run one job on the source tables."""
-    job = all_jobs()[args.job]
-    options = _job_options(job, args.set)
+def _call(spark: SparkSession, job: Job, args: Arguments, options: dict[str, object]) -> DataFrame:
+    """Run a job. One that writes nothing itself has its result stored, if there is an output."""
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, args.data, output_dir=args.output, **options)
     result = job(spark, args.data, **options)
-    return write_parquet(result, f"{args.output}/{args.job}") if args.output else result
+    return write_parquet(result, f"{args.output}/{job.__name__}") if args.output else result
+
+
+def _run(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run one job on the source tables."""
+    job = all_jobs()[args.job]
+    return _call(spark, job, args, _job_options(job, args.set))
 
 
 def _refresh_sales(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -110,14 +121,14 @@ def _kpi_targets(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Compute headline figures and alerts for a selection of payments."""
+    """Compute a dashboard page for a selection of payments."""
     choices = {"customer_type": args.segment, "payment_status": args.status}
     facets = Facets(args.first_day, args.last_day, args.min_amount, args.max_amount, choices)
-    thresholds = DASHBOARD_THRESHOLDS
-    if args.thresholds:
+    options = {"facets": facets}
+    if args.thresholds and args.page == "overview":
         rules = json.loads(storage.read_text(spark, args.thresholds))
-        thresholds = [Threshold(**rule) for rule in rules]
-    return dashboard_overview(spark, args.data, args.output, facets, thresholds)
+        options["thresholds"] = [Threshold(**rule) for rule in rules]
+    return _call(spark, DASHBOARD_PAGES[args.page], args, options)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -151,14 +162,15 @@ def _parser() -> argparse.ArgumentParser:
     command("uploads", _uploads, "--input", "--output").add_argument("step", choices=UPLOAD_STEPS)
     command("kpi-targets", _kpi_targets, "--data", "--targets")
 
-    dashboard = command("dashboard", _dashboard, "--data")
-    dashboard.add_argument("--first-day", type=date.fromisoformat)
-    dashboard.add_argument("--last-day", type=date.fromisoformat)
-    dashboard.add_argument("--min-amount", type=float)
-    dashboard.add_argument("--max-amount", type=float)
-    dashboard.add_argument("--segment", action="append")
-    dashboard.add_argument("--status", action="append")
-    dashboard.add_argument("--thresholds", metavar="PATH", help="a JSON list of alert rules")
+    pages = command("dashboard", _dashboard, "--data")
+    pages.add_argument("--page", choices=DASHBOARD_PAGES, default="overview")
+    pages.add_argument("--first-day", type=date.fromisoformat)
+    pages.add_argument("--last-day", type=date.fromisoformat)
+    pages.add_argument("--min-amount", type=float)
+    pages.add_argument("--max-amount", type=float)
+    pages.add_argument("--segment", action="append")
+    pages.add_argument("--status", action="append")
+    pages.add_argument("--thresholds", metavar="PATH", help="the overview's alert rules, as JSON")
 
     stream = command("stream", _stream, "--input", "--output")
     stream.add_argument("name", choices=[*PAYMENT_STREAMS, "clean-sales"])

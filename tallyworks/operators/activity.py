@@ -33,20 +33,11 @@ def monthly_active_users(payments: DataFrame, segments: Mapping[str, str]) -> Da
     )
 
 
-def daily_activity(payments: DataFrame, today: date | None = None, days: int = 30) -> DataFrame:
-    """Successful revenue and paying customers on each of the last whole days, quiet ones too."""
-    last_day = F.to_date(moment(today or latest(payments, "transaction_date")))
-    first_day = F.date_sub(last_day, days - 1)
-    time = F.col("transaction_date")
-    paid = (
-        payments.where(SUCCEEDED)
-        .where((time >= first_day) & (time < F.date_add(last_day, 1)))
-        .select(F.to_date(time).alias("day"), "customer_id", "amount")
-    )
-    calendar = payments.sparkSession.tvf.explode(F.sequence(first_day, last_day)).toDF("day")
+def daily_totals(payments: DataFrame) -> DataFrame:
+    """Revenue and distinct customers for each day that has payments, whatever their status."""
     return (
-        paid.unionByName(calendar, allowMissingColumns=True)
-        .groupBy("day")
+        payments.where("transaction_date IS NOT NULL")
+        .groupBy(F.to_date("transaction_date").alias("day"))
         .agg(
             money.total("amount").alias("revenue"),
             F.count_distinct("customer_id").alias("active_customers"),
@@ -54,6 +45,17 @@ def daily_activity(payments: DataFrame, today: date | None = None, days: int = 3
     )
 
 
+def daily_activity(payments: DataFrame, today: date | None = None, days: int = 30) -> DataFrame:
+    """Successful revenue and paying customers on each of the last whole days, quiet ones too."""
+    last_day = F.to_date(moment(today or latest(payments, "transaction_date")))
+    first_day = F.date_sub(last_day, days - 1)
+    time = F.col("transaction_date")
+    paid = payments.where(SUCCEEDED).where((time >= first_day) & (time < F.date_add(last_day, 1)))
+    midnights = F.sequence(first_day, last_day).cast("array<timestamp_ntz>")
+    calendar = payments.sparkSession.tvf.explode(midnights).toDF("transaction_date")
+    return daily_totals(paid.unionByName(calendar, allowMissingColumns=True))
+
+
 def activity_by_day_hour(
     df: DataFrame, time: str = "transaction_date", amount: str = "amount"
 ) -> DataFrame:

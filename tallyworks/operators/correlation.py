@@ -83,7 +83,8 @@ def _with_ranks(values: DataFrame) -> DataFrame:
         )
     )
     ranked = values
-    for i in indexes:
+    # The large tables come first, so that rows are shuffled while they are still narrow.
+    for i in sorted(indexes, key=lambda index: -sizes.get(index, 0)):
         key = f"v{i}"
         lookup = ranks.where(f"feature = {i}").selectExpr(f"value AS {key}", f"ranks AS r{i}")
         if sizes.get(i, 0) * len(indexes) <= MAX_BROADCAST_RANKS:

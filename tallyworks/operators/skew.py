@@ -4,10 +4,11 @@ Adaptive execution can't split the null-supplying side of an outer join, nor a j
 side comes straight from an aggregate. Both are common here, so hot keys are salted.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import as_column
@@ -15,9 +16,8 @@ from tallyworks.session import shuffle_partitions
 
 JoinType = Literal["inner", "left", "right", "full", "left_semi", "left_anti"]
 
-# The smallest share that ``freqItems`` accepts. It bounds the list of hot keys at 10,000.
-_SMALLEST_SHARE = 1e-4
-
+_MAX_HOT_KEYS = 5_000
+_PIECES_PER_TASK = 4
 _SMALLEST_TASK_BYTES = 128 * 1024
 _SKETCHING_TASKS = 2_000
 
@@ -54,14 +54,25 @@ def for_sketching(df: DataFrame) -> DataFrame:
     return df.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """Every key that would fill half a shuffle task alone, and perhaps some that wouldn't.
+def hot_keys(df: DataFrame, key: str) -> dict[object, float]:
+    """The keys that would each fill half a shuffle task or more, with their share of the rows.
 
-    Takes one pass over the key column with a sketch of fixed size.
+    Takes one pass over the key column with a frequent-items sketch of bounded size.
     """
-    share = max(0.5 / shuffle_partitions(df.sparkSession), _SMALLEST_SHARE)
-    keys = df.select(as_column(key).alias("key")).where("key IS NOT NULL")
-    return for_sketching(keys).freqItems(["key"], share).first()[0]
+    most = min(2 * shuffle_partitions(df.sparkSession), _MAX_HOT_KEYS)
+    keys = for_sketching(df.select(as_column(key).alias("key")).where("key IS NOT NULL"))
+    sketch = f"approx_top_k(key, {most}, {max(4 * most, 1000)})"
+    rows, commonest = keys.selectExpr("count(*)", sketch).first()
+    return {value: count / rows for value, count in commonest if count * most >= rows}
+
+
+def _salts_needed(key: Column, hot: Mapping[object, float], tasks: int) -> Column:
+    """How many ways to split a key: 1, or for a hot key a power of two in step with its share."""
+    tiers: dict[int, list] = {}
+    for value, share in hot.items():
+        pieces = math.ceil(share * tasks * _PIECES_PER_TASK)
+        tiers.setdefault(2 ** (pieces - 1).bit_length(), []).append(value)
+    return F.coalesce(*(F.when(key.isin(keys), salts) for salts, keys in tiers.items()), F.lit(1))
 
 
 def salted_join(
@@ -69,35 +80,32 @@ def salted_join(
     lookup: DataFrame,
     key: str,
     how: JoinType = "inner",
-    hot: Sequence | None = None,
+    hot: Mapping[object, float] | None = None,
 ) -> DataFrame:
     """Give the rows of ``facts.join(lookup, key, how)``, where ``facts`` may be skewed on the key.
 
     If Spark will broadcast the lookup, or the facts are that small themselves, the join is plain.
-    Otherwise the facts of a hot key are spread over all tasks, and its lookup rows are copied to
-    each. Null keys, which match nothing, are spread without copies. ``hot`` saves the search for
-    hot keys; each of them must occur in ``facts``.
+    Otherwise the facts of a hot key are cut into pieces well below a task's fair load, and its
+    lookup row is copied to each: a few copies per task in all. Null keys, which match nothing, are
+    spread without copies. Pass the result of ``hot_keys`` as ``hot`` if it is cheaper elsewhere.
     """
     keeps_lookup = how in ("right", "full")
     if (not keeps_lookup and fits_broadcast(lookup)) or fits_broadcast(facts):
         return facts.join(lookup, key, how)
+    hot = hot_keys(facts, key) if hot is None else hot
+    if not hot and how in ("inner", "left_semi"):
+        return facts.join(lookup, key, how)
 
-    is_hot = as_column(key).isin(*(hot_keys(facts, key) if hot is None else hot))
+    salts = _salts_needed(as_column(key), hot, shuffle_partitions(facts.sparkSession))
     is_null = F.isnull(as_column(key))
-    salts = shuffle_partitions(facts.sparkSession)
     # The input partition splits even exact copies, and a retried task gets the same salt again.
-    salt = F.expr(f"spark_partition_id() % {salts}")
-    copies = (
-        F.when(is_hot, F.expr(f"sequence(0, {salts - 1})"))
-        .when(is_null, F.array(salt))
-        .otherwise(F.expr("array(0)"))
-    )
-    facts = facts.withColumns(
-        {"_salt": F.when(is_hot | is_null, salt).otherwise(0), "_is_fact": F.lit(True)}
-    )
+    origin = F.spark_partition_id()
+    salt = F.when(is_null, origin).otherwise(F.pmod(origin, salts))
+    copies = F.when(is_null, F.array(origin)).otherwise(F.sequence(F.lit(0), salts - 1))
+    facts = facts.withColumns({"_salt": salt, "_is_fact": F.lit(True)})
     lookup = lookup.withColumn("_salt", copies).withColumn("_salt", F.explode("_salt"))
     joined = facts.join(lookup, [key, "_salt"], how)
     if keeps_lookup:
         # A hot key has facts, so a copy of its lookup row that met none is no unmatched row.
-        joined = joined.where(F.isnotnull("_is_fact") | is_null | ~is_hot)
+        joined = joined.where(F.isnotnull("_is_fact") | (salts == 1))
     return joined.drop("_salt", "_is_fact")

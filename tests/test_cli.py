@@ -99,6 +99,13 @@ def test_a_dashboard_without_filters_selects_everything(spark, awkward_dir, tmp_
     assert "busy" in capsys.readouterr().out
 
 
+def test_dashboard_pages_share_the_filters(spark, awkward_dir, tmp_path):
+    run = ("dashboard", "--data", awkward_dir, "--output", tmp_path, "--page", "segments")
+    assert status(*run, "--segment", "SMB", "--segment", "smb") == 0
+    segments = spark.read.parquet(str(tmp_path / "dashboard_segments")).select("customer_type")
+    assert_rows(segments, [("SMB",), ("smb",)])
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "in").mkdir()
     payment = {"transaction_id": "t", "received_at": awkward_tables.NOW}

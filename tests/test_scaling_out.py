@@ -54,9 +54,10 @@ def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, many_tasks, h
     assert largest_share(salted_join(facts, lookup, "id", "full")) < 0.12
 
 
-def test_the_list_of_hot_keys_is_short(spark):
+def test_only_truly_hot_keys_are_found(spark):
     found = hot_keys(spark.range(ROWS).selectExpr("if(id % 3 = 0, -1, id) AS k"), "k")
-    assert -1 in found and len(found) <= 8
+    assert found == {-1: pytest.approx(1 / 3, abs=0.01)}
+    assert hot_keys(spark.range(ROWS), "id") == hot_keys(spark.range(0), "id") == {}
 
 
 def test_only_a_table_too_small_for_all_cores_is_shuffled(spark, configured):
