@@ -12,7 +12,7 @@ from tallyworks.functions.numeric import exceeds
 from tallyworks.operators.outliers import IQR_FACTOR
 from tallyworks.operators.quantiles import exact_medians, exact_quantiles, grouped_quantiles
 from tallyworks.operators.scaling import measure_spread
-from tallyworks.operators.skew import salted_join
+from tallyworks.operators.skew import join_back
 from tallyworks.sources.tables import literal_table
 
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99}
@@ -182,7 +182,7 @@ def linear_trend(df: DataFrame, amount: str, response: str, by: str) -> DataFram
     bounds = grouped_quantiles(rows, "x", {"q1": 0.25, "q3": 0.75}, [by])
     margin = f"{IQR_FACTOR}D * (q3 - q1)"
     return (
-        salted_join(rows, bounds, by)
+        join_back(rows, bounds, by)
         .selectExpr(by, "y", f"if(x BETWEEN q1 - {margin} AND q3 + {margin}, x / 100, NULL) AS x")
         .groupBy(by)
         .agg(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import as_column, null_cells, printable, quoted, sql
-from tallyworks.operators.skew import salted_join
+from tallyworks.operators.skew import join_back
 
 Survivor = Literal["most_complete", "first", "last"]
 
@@ -41,7 +41,7 @@ def find_key_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key repeats, the first included, with the key's count as ``key_rows``."""
     keyed = df.withColumn("_key", _key_text(df, keys))
     repeated = keyed.groupBy("_key").agg(F.count("*").alias("key_rows")).where("key_rows > 1")
-    return salted_join(keyed, repeated, "_key").drop("_key")
+    return join_back(keyed, repeated, "_key").drop("_key")
 
 
 def drop_exact_duplicates(

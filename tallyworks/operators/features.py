@@ -13,7 +13,7 @@ from tallyworks.functions.numeric import bin_fixed, clip
 from tallyworks.operators.filters import latest
 from tallyworks.operators.ordering import with_position
 from tallyworks.operators.quantiles import exact_quantiles
-from tallyworks.operators.skew import salted_join
+from tallyworks.operators.skew import join_back
 
 DAYS_PER_MONTH = 30
 
@@ -54,7 +54,7 @@ def recency(
     last_purchases = df.groupBy(quoted(customer)).agg(
         whole_days_between(F.max(as_column(time)), now).alias("days_since_last_purchase")
     )
-    return salted_join(df, last_purchases, customer, "left").select(
+    return join_back(df, last_purchases, customer, "left").select(
         *map(quoted, df.columns),
         whole_days_between(time, now).alias("days_since_transaction"),
         "days_since_last_purchase",

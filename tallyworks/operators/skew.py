@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import as_column
 from tallyworks.session import shuffle_partitions
+from tallyworks.sources.files import write_parquet
+from tallyworks.sources.workspace import output_folder
 
 JoinType = Literal["inner", "left", "right", "full", "left_semi", "left_anti"]
 
@@ -109,3 +111,14 @@ def salted_join(
         # A hot key has facts, so a copy of its lookup row that met none is no unmatched row.
         joined = joined.where(F.isnotnull("_is_fact") | (salts == 1))
     return joined.drop("_salt", "_is_fact")
+
+
+def join_back(facts: DataFrame, summary: DataFrame, key: str, how: JoinType = "inner") -> DataFrame:
+    """Give each fact its key's row of an aggregate, as a window would but without its skew.
+
+    Spark can't tell how much an aggregate shrinks. Once stored, its real size is known, and if that
+    is small the facts need no shuffle.
+    """
+    if not fits_broadcast(summary):
+        summary = write_parquet(summary, output_folder(facts.sparkSession, "summary"))
+    return salted_join(facts, summary, key, how)

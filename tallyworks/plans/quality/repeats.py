@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import duplicates, profiling
-from tallyworks.operators.skew import salted_join
+from tallyworks.operators.skew import join_back
 from tallyworks.plans.cleaning.forms import PURCHASE_KEY
 from tallyworks.plans.quality.profiles import IDENTIFIERS
 from tallyworks.sources.tables import load_table
@@ -21,7 +21,7 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = (
         messages.groupBy("transaction_id").agg(F.count("*").alias("key_rows")).where("key_rows > 1")
     )
-    versions = duplicates.count_copies(salted_join(messages, repeated, "transaction_id"))
+    versions = duplicates.count_copies(join_back(messages, repeated, "transaction_id"))
     return versions.select(*messages.columns, "copies", "key_rows")
 
 

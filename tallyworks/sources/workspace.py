@@ -35,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
+def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
     """The folder that the caller chose for a job's outputs, or else a new shared one."""
     return chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators import correlation
 from tallyworks.operators.ordering import forward_fill, running_totals, with_position
 from tallyworks.operators.quantiles import exact_quantiles, grouped_quantiles
-from tallyworks.operators.skew import hot_keys, salted_join, use_all_cores
+from tallyworks.operators.skew import hot_keys, join_back, salted_join, use_all_cores
 from tallyworks.plans.kpis.revenue_breakdowns import revenue_mix
 from tallyworks.plans.orders.listings import orders_with_customers
 from tallyworks.plans.quality.profiles import categorical_profile
@@ -54,6 +54,14 @@ def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, many_tasks, h
     assert largest_share(salted_join(facts, lookup, "id", "full")) < 0.12
 
 
+def test_a_summary_that_turns_out_small_is_broadcast(spark, configured, capsys):
+    facts = spark.range(10 * ROWS).selectExpr("id % 3 AS k")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        joined = join_back(facts, facts.groupBy("k").count(), "k")
+        assert "hashpartitioning" not in plan_of(joined, capsys)
+        assert_rows(joined.distinct(), [(k, 10 * ROWS // 3) for k in range(3)])
+
+
 def test_only_truly_hot_keys_are_found(spark):
     found = hot_keys(spark.range(ROWS).selectExpr("if(id % 3 = 0, -1, id) AS k"), "k")
     assert found == {-1: pytest.approx(1 / 3, abs=0.01)}

@@ -102,7 +102,7 @@ def test_a_scratch_folder_discards_only_itself(spark, tmp_path):
 
 
 def test_outputs_default_to_the_configured_shared_folder(spark):
-    first, second = (workspace.output_folder(spark, "job", None) for _ in range(2))
+    first, second = (workspace.output_folder(spark, "job") for _ in range(2))
     assert first != second
     assert first.startswith(storage.qualified(spark, spark.conf.get("spark.checkpoint.dir")))
 
