@@ -85,12 +85,12 @@ def churn_probabilities(
 def score_quality(scored: DataFrame) -> DataFrame:
     """One row on how well ``churn_probabilities`` ranks and calibrates the labelled customers.
 
-    For the area under the ROC curve, scores that agree to four decimals tie and count half. That
-    leaves 10,001 steps to put in order, however many customers there are.
+    For the area under the ROC curve, scores that agree to three decimals tie and count half. That
+    leaves 1,001 steps to put in order, however many customers there are.
     """
     return (
         scored.where("churn IS NOT NULL")
-        .groupBy(F.expr("rint(churn_probability * 10000) AS step"))
+        .groupBy(F.expr("rint(churn_probability * 1000) AS step"))
         .agg(
             *sql(
                 "double(count_if(churn = 1)) AS lost",

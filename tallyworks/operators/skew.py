@@ -10,6 +10,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tallyworks.functions.columns import as_column
 from tallyworks.session import shuffle_partitions
@@ -77,6 +78,15 @@ def _salts_needed(key: Column, hot: Mapping[object, float], tasks: int) -> Colum
     return F.coalesce(*(F.when(key.isin(keys), salts) for salts, keys in tiers.items()), F.lit(1))
 
 
+def _scatter(df: DataFrame, key: str) -> Column:
+    """A number that varies among the rows of one key, and that a retried task gets again.
+
+    The leading columns usually hold an id that tells rows apart; the partition splits exact copies.
+    """
+    others = [f.name for f in df.schema if f.name != key and isinstance(f.dataType, AtomicType)]
+    return F.hash(F.spark_partition_id(), *map(as_column, others[:2]))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -100,10 +110,9 @@ def salted_join(
 
     salts = _salts_needed(as_column(key), hot, shuffle_partitions(facts.sparkSession))
     is_null = F.isnull(as_column(key))
-    # The input partition splits even exact copies, and a retried task gets the same salt again.
-    origin = F.spark_partition_id()
-    salt = F.when(is_null, origin).otherwise(F.pmod(origin, salts))
-    copies = F.when(is_null, F.array(origin)).otherwise(F.sequence(F.lit(0), salts - 1))
+    salt = F.when(is_null, _scatter(facts, key)).otherwise(F.pmod(_scatter(facts, key), salts))
+    every_salt = F.sequence(F.lit(0), salts - 1)
+    copies = F.when(is_null, F.array(_scatter(lookup, key))).otherwise(every_salt)
     facts = facts.withColumns({"_salt": salt, "_is_fact": F.lit(True)})
     lookup = lookup.withColumn("_salt", copies).withColumn("_salt", F.explode("_salt"))
     joined = facts.join(lookup, [key, "_salt"], how)

@@ -47,7 +47,7 @@ def churn_driver_regression(
     fit = fit_logistic(_customers(spark, data_dir), "churn", SERVICE_FEATURES)
     if not fit.converged:
         log.warning("the regression has no optimum: %s", fit.failure)
-    report = {"converged": fit.converged, "failure": fit.failure}
+    report = {"converged": fit.converged, "failure": fit.failure, "terms": report_rows(fit.terms)}
     write_json_report(spark, report, f"{folder}/fit_report.json")
     return fit.terms
 

@@ -47,8 +47,12 @@ def test_salted_join_equals_the_plain_join(table, how):
 
 
 @pytest.mark.parametrize("heavy", ["0", "NULL"])
-def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, many_tasks, heavy):
-    facts = spark.range(ROWS, numPartitions=24).selectExpr(f"if(id % 3 = 0, {heavy}, id) AS id")
+@pytest.mark.parametrize(
+    "detail, splits", [pytest.param("id", 1, id="one split"), pytest.param("0", 24, id="copies")]
+)
+def test_salting_spreads_a_key_with_a_third_of_the_rows(spark, many_tasks, heavy, detail, splits):
+    rows = spark.range(ROWS, numPartitions=splits)
+    facts = rows.selectExpr(f"if(id % 3 = 0, {heavy}, id) AS id", f"{detail} AS detail")
     lookup = spark.range(ROWS)
     assert largest_share(facts.join(lookup, "id", "full")) > 0.25
     assert largest_share(salted_join(facts, lookup, "id", "full")) < 0.12
