@@ -17,6 +17,8 @@ from tallyworks.sources.csv_uploads import DELIMITERS
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this makes the reader drop NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -1,6 +1,7 @@
 """Files, tables, snapshots and the shared folder. File contents are made up for these tests."""
 
 import json
+import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -92,6 +93,21 @@ def test_snapshots_accumulate_and_damage_is_found(spark, table, tmp_path):
         verify_snapshot(spark, str(tmp_path), "amount")
 
 
+def test_no_text_breaks_a_snapshot(spark, table, tmp_path):
+    draw = random.Random(7)
+
+    def text():
+        return "".join(draw.choices('a ,""\\#\r\n\x00\ufeffé', k=draw.randrange(5)))
+
+    rows = [(text(), None, 1.0, text(), text()) for _ in range(5000)]
+    schema = "first string, at timestamp_ntz, amount double, middle string, last string"
+    folder = write_snapshot(table(schema, rows), str(tmp_path), "at")
+    manifest = verify_snapshot(spark, folder, "amount").first()
+    assert (manifest.verified, manifest.amount_read_back) == (True, len(rows))
+    read_back = files.read_csv(spark, f"{folder}/data", schema).fillna("")
+    assert_rows(read_back, rows)
+
+
 def test_a_scratch_folder_discards_only_itself(spark, tmp_path):
     (tmp_path / "keep").write_text("")
     scratch = storage.ScratchFolder(spark, str(tmp_path))

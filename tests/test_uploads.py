@@ -1,9 +1,13 @@
-"""The upload jobs against a plain reading of each file with Python's csv and json modules."""
+"""The upload jobs against a plain reading of each file with Python's csv and json modules.
+
+The names and garbled texts written out here are made up for the tests.
+"""
 
 import csv
 import io
 import json
 import math
+import random
 import re
 from datetime import date
 
@@ -11,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyworks.plans.ingestion import uploads
+from tallyworks.sources.csv_uploads import read_csv_uploads
 from tallyworks.sources.landing import detect_encoding, read_landing_folder
 from tallyworks.sources.schemas import SALES_COLUMNS
 from tallyworks.sources.tables import table_path
@@ -128,6 +133,28 @@ def test_csv_ingestion(spark, data_dir):
     assert_rows(uploads.ingest_csv_uploads(spark, data_dir), expected)
 
 
+def test_any_well_formed_csv_is_read_back_exactly(table):
+    draw = random.Random(6)
+    alphabet = 'ab D,;\t""\'\\\r\n\x00\x85\u2028é$😀'
+    uploaded, expected = [], []
+    for name in (f"{number}.csv" for number in range(300)):
+        records = [
+            ["".join(draw.choices(alphabet, k=draw.randrange(5))) for _ in range(3)]
+            for _ in range(draw.randrange(1, 6))
+        ]
+        text = io.StringIO()
+        quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        writer = csv.writer(text, delimiter=draw.choice(",;\t"), quoting=quoting)
+        writer.writerows([["a", "b", "c"], *records])
+        uploaded.append((name, text.getvalue().encode()))
+        expected += [
+            (name, record_no, *(value or None for value in record))
+            for record_no, record in enumerate(records, start=1)
+        ]
+    read = read_csv_uploads(table("file_name string, content binary", uploaded), ["a", "b", "c"])
+    assert_rows(read.select("file_name", "record_no", "a", "b", "c"), expected)
+
+
 def test_json_ingestion(spark, data_dir):
     def typed(owner, key, *types):
         value = owner.get(key) if isinstance(owner, dict) else None
