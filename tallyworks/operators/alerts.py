@@ -59,8 +59,10 @@ def with_alerts(
 def threshold_alerts(
     metrics: DataFrame, thresholds: Sequence[Threshold] = DASHBOARD_THRESHOLDS
 ) -> DataFrame:
-    """Only the breaches. A threshold on a metric that is absent raises nothing."""
-    return with_alerts(metrics, thresholds).where("severity IS NOT NULL")
+    """Only the breaches, each with a ``message``. An absent metric breaches nothing."""
+    message = F.format_string("%s is %.2f, %s %s", "metric", "value", "direction", "threshold")
+    breaches = with_alerts(metrics, thresholds).where("severity IS NOT NULL")
+    return breaches.withColumn("message", message)
 
 
 def band_alerts(

@@ -17,11 +17,12 @@ from tallyworks.sources.workspace import output_folder
 
 
 def business_metrics_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Monthly revenue per customer type over the last 13 months, each row marked valid or not.
 
-    Publishes that ``revenue`` with ``active_users``, ``conversion`` and their ``checks``.
+    Publishes that ``revenue`` with ``active_users``, ``conversion`` and their ``checks``. With
+    ``strict``, a failed check fails the run.
     """
     recent, conversion = run_together(
         spark,
@@ -40,4 +41,4 @@ def business_metrics_report(
         "conversion": {"conversion_in_range": check_range("conversion_pct", 0, 100)},
     }
     folder = output_folder(spark, "business_metrics_report", output_dir)
-    return publish_checked(spark, results, folder, rules)["revenue"]
+    return publish_checked(spark, results, folder, rules, strict)["revenue"]

@@ -13,4 +13,8 @@ WITH aged AS (
     FROM aged
     UNION ALL SELECT 'null_percentage', 100 * avg(gaps) / 12, 'above', 5, 'warning' FROM aged
 )
-SELECT * FROM rules WHERE if(direction = 'above', value > threshold, value < threshold)
+SELECT *,
+       printf('%s is %.2f, %s %.1f', metric, round(value + 1e-9, 2), direction, threshold)
+           AS message
+FROM rules
+WHERE if(direction = 'above', value > threshold, value < threshold)

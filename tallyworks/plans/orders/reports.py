@@ -89,11 +89,16 @@ def segment_month_metrics(
 
 
 def revenue_ranking_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = REPORTING_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: date = REPORTING_START,
+    strict: bool = False,
 ) -> DataFrame:
     """Rank the top twenty combinations of customer type and industry by completed sales.
 
     Publishes that ``ranking`` with ``customer_revenue``, ``segment_months`` and their ``checks``.
+    With ``strict``, a failed check fails the run.
     """
     sold = _orders(spark, data_dir).where(order_book.sold_since(since))
     attributes = ["customer_type", "industry"]
@@ -103,7 +108,7 @@ def revenue_ranking_report(
         "segment_months": segment_month_metrics(spark, data_dir, since),
     }
     folder = output_folder(spark, "revenue_ranking_report", output_dir)
-    return publish_checked(spark, results, folder)["ranking"]
+    return publish_checked(spark, results, folder, strict=strict)["ranking"]
 
 
 def sales_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

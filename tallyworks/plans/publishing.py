@@ -2,11 +2,11 @@
 
 import logging
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyworks.operators.validation import check_result
+from tallyworks.operators.validation import assert_metrics, check_result
 from tallyworks.session import run_together
 from tallyworks.sources.files import report_rows, write_json_report, write_parquet
 
@@ -18,21 +18,25 @@ def publish_checked(
     results: Mapping[str, DataFrame],
     folder: str,
     rules: Mapping[str, Mapping[str, Column]] | None = None,
+    strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Write each result under its name, check what was stored, and write ``checks.json``.
 
     Every result is checked for being empty or holding nulls, and by its own ``rules``. A failed
-    check is recorded and logged, but doesn't hold back the figures. Returns the stored results.
+    check is recorded and logged, and fails the run only if ``strict``. Returns the stored results.
     """
 
-    def publish(name: str) -> tuple[DataFrame, list[dict]]:
+    def publish(name: str) -> tuple[DataFrame, DataFrame]:
         stored = write_parquet(results[name], f"{folder}/{name}")
-        return stored, report_rows(check_result(stored, name, (rules or {}).get(name)))
+        return stored, check_result(stored, name, (rules or {}).get(name))
 
     stored, outcomes = zip(*run_together(spark, *(partial(publish, name) for name in results)))
-    checks = [check for outcome in outcomes for check in outcome]
-    write_json_report(spark, {"checks": checks}, f"{folder}/checks.json")
-    for check in checks:
+    checks = reduce(DataFrame.union, outcomes)
+    recorded = report_rows(checks)
+    write_json_report(spark, {"checks": recorded}, f"{folder}/checks.json")
+    for check in recorded:
         if not check["passed"]:
             log.warning("%(result)s fails the check %(check)s", check)
+    if strict:
+        assert_metrics(checks)
     return dict(zip(results, stored))

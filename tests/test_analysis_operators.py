@@ -83,7 +83,10 @@ def test_falling_churn_is_good(table):
 
 def test_thresholds_are_strict_and_skip_absent_metrics(table):
     metrics = table("metric string, value double", [("churn_rate", 8.2), ("avg_order_value", 30.0)])
-    assert_rows(alerts.threshold_alerts(metrics), [("churn_rate", 8.2, "above", 7, "critical")])
+    assert_rows(
+        alerts.threshold_alerts(metrics),
+        [("churn_rate", 8.2, "above", 7, "critical", "churn_rate is 8.20, above 7.0")],
+    )
 
 
 def test_ties_in_rankings(table):

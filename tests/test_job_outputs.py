@@ -7,6 +7,7 @@ from datetime import date
 import pandas as pd
 import pytest
 
+from tallyworks.errors import CheckFailed
 from tallyworks.plans.catalog import all_jobs
 from tallyworks.sources.files import read_csv
 from tallyworks.sources.tables import load_table, table_path
@@ -203,6 +204,8 @@ def test_published_results_carry_their_checks(out, job):
         stored = out.parquet(name)
         assert check["failing_rows"] == stored.count() - stored.dropna().count()
         assert check["passed"] == (check["failing_rows"] == 0)
+    with pytest.raises(CheckFailed, match="no_nulls"):
+        out.run(job, strict=True)
 
 
 def test_customer_features_carry_scores(out, caplog):
