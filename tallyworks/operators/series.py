@@ -150,18 +150,21 @@ def latest_rows(df: DataFrame, series: Series, rows: int) -> DataFrame:
 def trend_summary(df: DataFrame, amount: str, series: Series, rows: int = 30) -> DataFrame:
     """Per series: where the moving average of an amount went over its last ``rows`` rows.
 
-    The averages are taken of whole cents, so that a flat series never counts as rising.
+    Only the two averages at the ends of that stretch are computed. They are taken of whole cents,
+    so that a flat series never counts as rising.
+    """
+    first = f"""
+        if(count(*) < {rows:d}, max_by(_cents, _age),
+           avg(_cents) FILTER (WHERE _age >= {rows:d} AND _age < {2 * rows:d}))
     """
-    smoothed = df.withColumn("_cents", money.cents(amount)).withColumns(
-        {"_average": rolling_mean("_cents", series, rows), "_age": series.age}
-    )
     return (
-        smoothed.groupBy(*series.by)
+        df.withColumns({"_cents": money.cents(amount), "_age": series.age})
+        .groupBy(*series.by)
         .agg(
             *sql(
                 "count(*) AS reports",
-                f"max_by(_average, _age) FILTER (WHERE _age <= {rows:d}) AS first",
-                "min_by(_average, _age) AS last",
+                f"{first} AS first",
+                f"avg(_cents) FILTER (WHERE _age <= {rows:d}) AS last",
                 "stddev_samp(_cents) / 100 AS volatility",
                 "coalesce(sum(_cents), 0) / 100 AS total",
             )

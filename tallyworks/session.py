@@ -1,7 +1,9 @@
 """Starting a session and submitting work to it."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_partitions = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,7 +39,19 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds, and so the number of ways to split a hot group."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def using_shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the number for a moment. A stream started meanwhile keeps it for good."""
+    with _changing_partitions:
+        before = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.columns import sql
 from tallyworks.functions.dates import month_start
+from tallyworks.session import using_shuffle_partitions
 from tallyworks.sources.schemas import FAILED
 from tallyworks.sources.workspace import materialize, output_folder
 from tallyworks.streaming.arrivals import backfill_stream, resumable
@@ -16,6 +17,9 @@ from tallyworks.streaming.upserts import Journal, MonthlyTable, StagedUpdate, mo
 WINDOW = "2 minutes"
 MAX_FAILURE_RATE = 0.05
 
+# The counters grow with the calendar, not with the payments, and each store costs a file a batch.
+_STATE_STORES = 8
+
 _ALERTS = """
     window_start timestamp_ntz, payment_method string, attempts bigint, failures bigint,
     failure_rate double
@@ -65,7 +69,8 @@ def start_failure_alerts(
         journal.apply(materialize(changed), batch_id)
 
     writer = resumable(failure_rates(payments), folder, interval)
-    return writer.outputMode("update").foreachBatch(revise).start()
+    with using_shuffle_partitions(spark, _STATE_STORES):
+        return writer.outputMode("update").foreachBatch(revise).start()
 
 
 def read_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,6 +148,13 @@ def test_late_successes_withdraw_an_alert(spark, deliver, folder):
     assert failure_alerts.read_failure_alerts(spark, folder).isEmpty()
 
 
+def test_alert_counters_use_few_stores_on_a_wide_session(spark, configured, deliver, folder):
+    with configured({"spark.sql.shuffle.partitions": "500"}):
+        deliver(failure_alerts.start_failure_alerts, message("a"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert sum(name.isdigit() for name in os.listdir(f"{folder}/_checkpoint/state/0")) == 8
+
+
 def test_a_late_payment_joins_two_spells(spark, deliver, folder):
     deliver(spells.start_spells, message("a", 0), message("b", 15))
     assert spells.read_spells(spark, folder).count() == 2
