@@ -27,6 +27,12 @@ _MICROSECOND_CLOCK = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _CHARSET_NAMES = {"latin-1": "iso-8859-1"}
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """A record can only go on in the next line if this one leaves a quote open."""
+    open_quote = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
+    return not spark.read.text(path).where(open_quote).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -34,16 +40,21 @@ def read_csv(
     *,
     delimiter: str = ",",
     encoding: str = "utf-8",
-    multiline: bool = True,
+    multiline: bool | None = None,
     missing: Sequence[str] = (),
 ) -> DataFrame:
     """Read CSV files with a header, inferring the types only if no schema is declared.
 
     The schema gives types by name, in whatever order the header has them, and other columns stay
     text. A file whose header differs from the others' fails the read instead of shifting columns.
-    NaN, and text equal to one of ``missing``, become null. Turn ``multiline`` off for huge files
-    without quoted line breaks: Spark can then split a file among tasks.
+    NaN, and text equal to one of ``missing``, become null.
+
+    A huge file can be split among tasks only if no record spans lines. Unless ``multiline`` says
+    whether any does, a quick pass over the text finds out.
     """
+    if multiline is None:
+        is_wide = encoding.lower().startswith(("utf-16", "utf-32"))
+        multiline = is_wide or _has_quoted_line_breaks(spark, path)
     reader = spark.read.options(
         **CSV_DIALECT,
         sep=delimiter,

@@ -8,11 +8,13 @@ import pandas as pd
 import pytest
 
 from tallyworks.errors import CheckFailed
-from tallyworks.plans.catalog import all_jobs
-from tallyworks.sources.files import read_csv
+from tallyworks.plans.catalog import all_jobs, defining_sql
+from tallyworks.plans.ingestion.pick_rates import process_pick_log
+from tallyworks.plans.ingestion.sales_feed import refresh_sales
+from tallyworks.sources.files import read_csv, write_csv
 from tallyworks.sources.tables import load_table, table_path
 from tests import awkward_tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 JOBS = all_jobs()
 
@@ -51,6 +53,23 @@ def test_every_job_explains_itself():
     assert all(job.__doc__ for job in JOBS.values())
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize(
+    "job, entry_point, source",
+    [
+        ("sales_refresh", refresh_sales, "order_feed"),
+        ("pick_rate_workflow", process_pick_log, "pick_logs"),
+    ],
+)
+def test_csv_input_gives_the_same_result(
+    spark, request, tmp_path, tables, job, entry_point, source
+):
+    data_dir, delivered = request.getfixturevalue(tables), str(tmp_path / "in")
+    write_csv(load_table(spark, data_dir, source).repartition(3), delivered)
+    result = entry_point(spark, delivered, str(tmp_path / "out"))
+    assert_matches_sql(result, defining_sql(JOBS[job]), data_dir)
+
+
 def test_rejected_uploads_are_listed_with_a_reason(out):
     rows = out.run("ingest_csv_uploads")
     assert dict(out.csv("rejected").collect()) == {

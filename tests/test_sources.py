@@ -33,6 +33,15 @@ def test_csv_types_go_by_name_and_missing_words_become_null(spark, tmp_path):
     assert_rows(read, [(None, 1), ("007", None)])
 
 
+@pytest.mark.parametrize("note, splittable", [('a, ""b""', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_if_that_is_safe(spark, configured, tmp_path, note, splittable):
+    (tmp_path / "a.csv").write_text("n,note\n" + f'1,"{note}"\n' * 1000)
+    with configured({"spark.sql.files.maxPartitionBytes": "4000"}):
+        read = files.read_csv(spark, str(tmp_path), "n int")
+        assert (read.rdd.getNumPartitions() > 1) == splittable
+        assert_rows(read.groupBy("note").sum("n"), [(note.replace('""', '"'), 1000)])
+
+
 def test_csv_files_with_different_headers_fail(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
