@@ -147,3 +147,14 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     filled = np.flatnonzero(np.diff(offsets))
     sums[filled] = np.add.reduceat(values, offsets[filled], dtype=sums.dtype)
     return sums
+
+
+def cut_evenly(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each stretch into parts of ``size`` and a rest.
+
+    Returns the offsets between all parts, and those between the parts of different stretches.
+    """
+    first_part = offsets_of(-(-np.diff(offsets) // size))
+    owner = owners_of(first_part)
+    starts = offsets[owner] + (np.arange(len(owner)) - first_part[owner]) * size
+    return np.append(starts, offsets[-1]), first_part

@@ -3,13 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import packing, quality, token_shards, warc
+from tallyworks.llm import (
+    decontamination,
+    language_model,
+    main_text,
+    near_duplicates,
+    packing,
+    quality,
+    token_shards,
+    url_filter,
+    warc,
+)
 from tallyworks.llm.rows import load_corpus_table
+from tallyworks.sources.tables import literal_table
 from tallyworks.sources.workspace import output_folder
 
 SHARD_END_ID = 2
 SEQUENCE_END_ID = 0
 SEQUENCE_TOKENS = 1024
+NEAR_DUPLICATES = near_duplicates.Similarity(shingle_words=4, min_percent=80)
+FOLDS, HELD_OUT_FOLD = 7, 2
+
+# The crawl policy: verdict, host and the start of the path.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+# Advertising, adult, gambling and spam sites, blocked wherever no rule decides.
+BLOCKED_DOMAINS = [
+    "ads-track.example.com",
+    "adult-x.example.com",
+    "casino-win.example.net",
+    "cheap-pills.example.net",
+    "free-bets.example.net",
+    "spam-farm.example.org",
+]
 
 
 def shard_tokens(
@@ -26,6 +57,13 @@ def shard_tokens(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the crawl policy and the blocked domains."""
+    rules = literal_table(spark, URL_RULES, "verdict string, host string, path string")
+    domains = literal_table(spark, zip(BLOCKED_DOMAINS), "host string")
+    return url_filter.judge_urls(load_corpus_table(spark, data_dir, "pages"), rules, domains)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether it passes the two basic rules and the cascade."""
     figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -36,6 +74,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *figures, base_failed.alias("base_failed"), "kept")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, with weights learnt from the pages that mark theirs."""
+    pages = load_corpus_table(spark, data_dir, "pages")
+    chances = main_text.learn_chances(main_text.label_by_markup(pages))
+    return main_text.extract_main_text(pages, chances)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its group of near duplicates, and keep the first of each."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    return near_duplicates.group_near_duplicates(docs, NEAR_DUPLICATES)
+
+
 def packing_layout(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in the training sequences, with its checksum."""
     pieces = packing.pack_documents(docs, SEQUENCE_TOKENS, SEQUENCE_END_ID, tokenizer_path)
@@ -50,6 +101,38 @@ def packed_pieces(
     return packing_layout(load_corpus_table(spark, data_dir, "documents"), tokenizer_path)
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the language model on all folds but one, and score every document.
+
+    A row without ``doc_id`` is in no fold, and so isn't held out.
+    """
+    docs = load_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model = language_model.train_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of every document repeats benchmark items, with a digest of which ones."""
+    docs, items = (load_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages to WARC archives, and list the verified records that are read back."""
     folder = output_folder(spark, "archives", output_dir)

@@ -16,6 +16,7 @@ from tallyworks.llm.batches import (
     Batches,
     Columns,
     binary_array,
+    cut_evenly,
     flat_bytes,
     in_slices,
     map_batches,
@@ -81,11 +82,9 @@ def _cut_into_pieces(
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch in in_slices(batches, "text"):
             ids, offsets = get_encoder().encode(batch["text"], end_id)
-            doc_tokens = np.diff(offsets)
-            first_piece = offsets_of(-(-doc_tokens // capacity))
+            borders, first_piece = cut_evenly(offsets, capacity)
             owner = owners_of(first_piece)
-            start = (np.arange(len(owner)) - first_piece[owner]) * capacity
-            borders = np.append(offsets[owner] + start, len(ids))
+            start, doc_tokens = borders[:-1] - offsets[owner], np.diff(offsets)
             # Numbering the repeats of an id lets even identical rows go to different pools.
             doc_ids = batch["doc_id"].to_pandas()
             repeat = doc_ids.groupby(doc_ids, dropna=False).cumcount().to_numpy()

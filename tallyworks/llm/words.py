@@ -1,6 +1,5 @@
 """Splitting a batch of texts into words and shingles, without a Python step per word."""
 
-import string
 from functools import cached_property
 
 import numpy as np
@@ -21,7 +20,7 @@ def _word_rule(separators: bytes, fold_case: bool) -> bytes:
     return rule.lower() if fold_case else rule
 
 
-_NOT_ALPHANUMERIC = bytes(range(128)).translate(None, (string.ascii_letters + string.digits).encode())
+_NOT_ALPHANUMERIC = bytes(value for value in range(128) if not chr(value).isalnum())
 
 SPACED = _word_rule(WHITE_SPACE, fold_case=False)
 SPACED_LOWER = _word_rule(WHITE_SPACE, fold_case=True)
