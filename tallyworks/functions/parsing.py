@@ -4,6 +4,7 @@ Spark's casts are lenient: they accept ``NaN``, ``12d`` and ``2024-01-15 anythin
 decides what may be cast.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -37,6 +38,12 @@ def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     return F.rlike(as_column(text), F.lit(rf"\A(?:{pattern})\z"))
 
 
+def csv_patterns(delimiter: str) -> tuple[str, str]:
+    """Patterns for a delimiter of one character, and for a field that keeps to RFC 4180."""
+    mark = rf"\x{{{ord(delimiter):x}}}"
+    return mark, rf'(?>"(?:[^"]++|"")*+"|(?:[^"{mark}\r\n]++|\r(?!\n))*+)'
+
+
 def null_if_missing(text: ColumnOrName, words: Sequence[str] = MISSING_WORDS) -> Column:
     """Null in place of the words that stand for a missing value."""
     return F.when(~as_column(text).isin(*words), as_column(text))
@@ -80,6 +87,18 @@ def parse_timestamp(text: ColumnOrName, patterns: Sequence[str]) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
+def parse_exact_timestamp(text: ColumnOrName, pattern: str) -> Column:
+    """As ``parse_timestamp`` for one pattern, without the year 0 or surplus leading zeros."""
+
+    def shape(part: re.Match) -> str:
+        if part[0] == "yyyy":
+            return _YEAR
+        return r"\d\d?" if re.fullmatch("[MdHms]{1,2}", part[0]) else ".+?" if part[1] else r"\D+"
+
+    form = re.sub(r"([A-Za-z])\1*|(?:'[^']*'|[^A-Za-z'])+", shape, pattern)
+    return F.when(matches_whole(text, form), parse_timestamp(text, [pattern]))
+
+
 def timestamp_form(text: ColumnOrName) -> Column:
     """The name of the form in ``TIMESTAMP_FORMS`` that the text has, be the time real or not."""
     forms = TIMESTAMP_FORMS.items()

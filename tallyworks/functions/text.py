@@ -56,3 +56,18 @@ def clean_text(
     if remove_special:
         cleaned = remove_special_chars(cleaned)
     return map_categories(cleaned, mapping) if mapping else cleaned
+
+
+def format_dollars(amount: ColumnOrName, places: int = 2) -> Column:
+    """An amount for people to read, such as ``-$1,200.50``."""
+    return F.regexp_replace(F.format_number(as_column(amount), places), "^-?", r"$0\$")
+
+
+def format_count(number: ColumnOrName) -> Column:
+    """A whole number with separators, such as ``12,345``."""
+    return F.format_number(as_column(number), 0)
+
+
+def format_share(share: ColumnOrName, places: int = 2) -> Column:
+    """A share of 1 as a percent, such as ``4.25%``."""
+    return F.concat(F.format_number(as_column(share) * 100, places), F.lit("%"))

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.sources.csv_uploads import csv_files, is_numeric, position_of, with_csv_records
 from tallyworks.sources.json_uploads import with_json_objects
 from tallyworks.sources.landing import extension, with_text
 
+MIN_RECORDS = 100
+
 
 def intake_audit(files: DataFrame, expected_columns: Sequence[str]) -> DataFrame:
     """One row per file: its size and ``status`` and, if it is readable, its shape.
@@ -49,17 +51,20 @@ def intake_audit(files: DataFrame, expected_columns: Sequence[str]) -> DataFrame
     )
 
 
+def empty_columns() -> Column:
+    """The names in ``header`` under which ``records`` has no value."""
+    return F.expr("filter(header, (name, i) -> forall(records, r -> coalesce(get(r, i), '') = ''))")
+
+
 def file_gate(
-    files: DataFrame, required: Sequence[str], numeric: str = "amount", min_rows: int = 100
+    files: DataFrame, required: Sequence[str], numeric: str = "amount", min_rows: int = MIN_RECORDS
 ) -> DataFrame:
     """One row per CSV file: four checks, the verdict, and the missing and the empty columns."""
     split = csv_files(files).withColumn("amount_at", position_of(numeric))
     return split.withColumns(
         {
             "missing_columns": F.array_except(F.array(*map(F.lit, required)), "header"),
-            "empty_columns": F.expr(
-                "filter(header, (name, i) -> forall(records, r -> coalesce(get(r, i), '') = ''))"
-            ),
+            "empty_columns": empty_columns(),
             "amount_ok": F.when(F.isnotnull("amount_at"), is_numeric("amount_at")),
             "row_count": F.size("records").cast("bigint"),
         }

@@ -1,4 +1,7 @@
-WITH facts AS (
+WITH feed AS (
+    SELECT if(COLUMNS(*) IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN'), NULL, COLUMNS(*))
+    FROM order_feed
+), facts AS (
     SELECT count(*) AS n,
            count(amount) - count(*) FILTER (
                regexp_full_match(amount, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
@@ -9,9 +12,14 @@ WITH facts AS (
                            if(count(amount) = 0, 'amount', NULL),
                            if(count(date) = 0, 'date', NULL),
                            if(count(segment) = 0, 'segment', NULL)) AS empty
-    FROM order_feed
+    FROM feed
+), absent AS (
+    SELECT name FROM unnest(['customer_id', 'order_id', 'amount', 'date', 'segment']) required(name)
+    WHERE name NOT IN (SELECT column_name FROM (DESCRIBE order_feed))
 )
-SELECT 'required_columns' AS "check", true AS passed, NULL AS detail
+SELECT 'required_columns' AS "check", count(*) = 0 AS passed,
+       'missing: ' || string_agg(name, ', ') AS detail
+FROM absent
 UNION ALL SELECT 'numeric_amounts', not_numbers = 0, 'not numbers: ' || not_numbers FROM facts
 UNION ALL SELECT 'enough_rows', n >= 100, 'rows: ' || n FROM facts
 UNION ALL SELECT 'no_empty_columns', empty = '', 'empty: ' || nullif(empty, '') FROM facts

@@ -19,12 +19,15 @@ log = logging.getLogger(__name__)
 MEASURES = ("pick_duration_seconds", "item_count")
 
 
-def process_pick_log(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def process_pick_log(
+    spark: SparkSession, input_path: str, output_dir: str, multiline: bool = False
+) -> DataFrame:
     """Process the CSV or Parquet log at ``input_path`` and replace the CSV output ``pick_rates``.
 
-    Copies go before the medians are taken, so that a run logged twice doesn't weigh double.
+    Copies go before the medians are taken, so that a run logged twice doesn't weigh double. Only
+    an empty field is a gap: a malformed record or a mistyped number fails the run.
     """
-    runs = materialize(count_copies(read_dataset(spark, input_path, PICK_LOGS)))
+    runs = materialize(count_copies(read_dataset(spark, input_path, PICK_LOGS, multiline)))
     gaps = (f"count_if({name} IS NULL) AS {name}" for name in MEASURES)
     tally, filled = run_together(
         spark,

@@ -12,31 +12,31 @@ from tallyworks.operators.revenue import segment_revenue
 from tallyworks.session import run_together
 from tallyworks.sources.files import counted, read_dataset, write_csv
 from tallyworks.sources.schemas import ORDER_FEED, SALES_COLUMNS
-from tallyworks.sources.tables import load_table, table_path
+from tallyworks.sources.tables import load_as_stored, load_table, table_path
 from tallyworks.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 
-def refresh_sales(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def refresh_sales(
+    spark: SparkSession, input_path: str, output_dir: str, multiline: bool = False
+) -> DataFrame:
     """Clean the feed at ``input_path`` and replace the CSV outputs ``cleaned`` and ``aggregated``.
 
-    The feed is CSV files with a header, or their rows already collected in a Parquet table.
+    The feed is CSV files with a header, or their rows already collected in a Parquet table. It is
+    parsed once, and a malformed record fails the run before either output is touched.
     """
-    feed = read_dataset(spark, input_path, ORDER_FEED)
-
-    def write_cleaned() -> None:
-        raw, rows_read = counted(feed)
-        cleaned, rows_kept = counted(clean_transactions(raw))
-        write_csv(cleaned, f"{output_dir}/cleaned")
-        log.info("read %d rows and kept %d", rows_read(), rows_kept())
+    feed, rows_read = counted(read_dataset(spark, input_path, ORDER_FEED, multiline))
+    cleaned, rows_kept = counted(clean_transactions(feed))
+    cleaned = materialize(cleaned)
+    log.info("read %d rows and kept %d", rows_read(), rows_kept())
 
     def write_totals() -> DataFrame:
-        totals = materialize(segment_revenue(clean_transactions(feed)).drop("avg_amount"))
+        totals = materialize(segment_revenue(cleaned).drop("avg_amount"))
         write_csv(totals, f"{output_dir}/aggregated")
         return totals
 
-    return run_together(spark, write_totals, write_cleaned)[0]
+    return run_together(spark, write_totals, lambda: write_csv(cleaned, f"{output_dir}/cleaned"))[0]
 
 
 def sales_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,4 +55,4 @@ def parse_feed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the feed as a whole for its columns, numeric amounts, size and empty columns."""
-    return validation.dataset_gate(load_table(spark, data_dir, "order_feed"), SALES_COLUMNS)
+    return validation.dataset_gate(load_as_stored(spark, data_dir, "order_feed"), SALES_COLUMNS)

@@ -30,7 +30,8 @@ def _for_delimiter(pattern: str) -> Column:
     return F.replace(F.lit(pattern), F.lit("D"), "delimiter")
 
 
-def _unquote(text: Column) -> Column:
+def unquote(text: Column) -> Column:
+    """The value of a field that may stand in quotes."""
     inner = F.replace(F.regexp_replace(text, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
     return F.when(text.startswith('"'), inner).otherwise(text)
 
@@ -38,7 +39,7 @@ def _unquote(text: Column) -> Column:
 def _split_record(line: Column) -> Column:
     fields = F.regexp_extract_all(F.concat("delimiter", line), _for_delimiter(f"D({_FIELD})"))
     plain = F.split(line, F.col("delimiter"))
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(plain)
+    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(plain)
 
 
 def with_csv_records(decoded: DataFrame) -> DataFrame:

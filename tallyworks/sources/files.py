@@ -3,13 +3,13 @@
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tallyworks.errors import CheckFailed
 from tallyworks.functions.columns import quoted, text_columns
-from tallyworks.functions.parsing import null_if_missing
+from tallyworks.functions.parsing import csv_patterns, matches_whole, null_if_missing
 from tallyworks.sources import storage
 from tallyworks.sources.csv_uploads import DELIMITERS
 
@@ -23,14 +23,37 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A record that doesn't fit its header or its types fails the read.
+STRICT_CSV = {"mode": "FAILFAST", "enforceSchema": "false", "unescapedQuoteHandling": "RAISE_ERROR"}
+
 _MICROSECOND_CLOCK = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _CHARSET_NAMES = {"latin-1": "iso-8859-1"}
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """A record can only go on in the next line if this one leaves a quote open."""
-    open_quote = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
-    return not spark.read.text(path).where(open_quote).isEmpty()
+def _check_text(
+    spark: SparkSession, path: str, delimiter: str, charset: str, multiline: bool
+) -> None:
+    """Fail on what Spark's CSV reader would repair without a word: bad bytes and open quotes."""
+    name = F.col("_metadata.file_name").alias("file")
+    if charset.startswith(("utf-16", "utf-32")):
+        text = F.ltrim(F.decode("content", charset), F.lit("\N{BYTE ORDER MARK}"))
+        lines = spark.read.load(path, "binaryFile").select(name, F.explode(F.split(text, "\r?\n")))
+    else:
+        lines = spark.read.text(path).select(name, "value")
+    lines = lines.toDF("file", "line")
+    decodes = {"utf-8": F.is_valid_utf8("line"), "us-ascii": matches_whole("line", r"\p{ASCII}*")}
+    fault = F.when(~decodes.get(charset, F.lit(True)), f"bytes that aren't {charset}")
+    if multiline:
+        is_open = F.sum(F.regexp_count("line", F.lit('"'))) % 2 == 1
+        fault = F.coalesce(F.max(fault), F.when(is_open, "an unclosed quote"))
+        faults = lines.groupBy("file").agg(fault)
+    else:
+        mark, field = csv_patterns(delimiter)
+        is_misquoted = ~matches_whole("line", f"{field}(?:{mark}{field})*+")
+        fault = fault.when(F.col("line").contains('"') & is_misquoted, "an unclosed or stray quote")
+        faults = lines.select("file", fault)
+    if found := faults.toDF("file", "fault").where("fault IS NOT NULL").first():
+        raise CheckFailed(f"{found.file} in {path} has {found.fault}")
 
 
 def read_csv(
@@ -40,27 +63,24 @@ def read_csv(
     *,
     delimiter: str = ",",
     encoding: str = "utf-8",
-    multiline: bool | None = None,
+    multiline: bool = False,
     missing: Sequence[str] = (),
 ) -> DataFrame:
     """Read CSV files with a header, inferring the types only if no schema is declared.
 
     The schema gives types by name, in whatever order the header has them, and other columns stay
-    text. A file whose header differs from the others' fails the read instead of shifting columns.
-    NaN, and text equal to one of ``missing``, become null.
+    text. NaN, and text equal to one of ``missing``, become null.
 
-    A huge file can be split among tasks only if no record spans lines. Unless ``multiline`` says
-    whether any does, a quick pass over the text finds out.
+    Nothing is dropped or repaired. Undecodable bytes and bad quotes raise ``CheckFailed`` at once,
+    after a pass over the lines. A header that differs from the other files', a record with too many
+    or too few fields and a value that doesn't fit its type fail the job that reads the columns.
+
+    Set ``multiline`` if quoted fields may hold line breaks. Each file is then read by one task.
     """
-    if multiline is None:
-        is_wide = encoding.lower().startswith(("utf-16", "utf-32"))
-        multiline = is_wide or _has_quoted_line_breaks(spark, path)
+    charset = _CHARSET_NAMES.get(encoding.lower(), encoding.lower())
+    _check_text(spark, path, delimiter, charset, multiline)
     reader = spark.read.options(
-        **CSV_DIALECT,
-        sep=delimiter,
-        encoding=_CHARSET_NAMES.get(encoding, encoding),
-        multiLine=multiline,
-        enforceSchema=False,
+        **CSV_DIALECT, **STRICT_CSV, sep=delimiter, encoding=charset, multiLine=multiline
     )
     if schema is None:
         df = reader.csv(path, inferSchema=True)
@@ -79,6 +99,7 @@ def read_csv_fallback(
     path: str,
     schema: str | None = None,
     delimiters: Sequence[str] = tuple(DELIMITERS),
+    multiline: bool = False,
 ) -> DataFrame:
     """Read one CSV dataset, of any size, whose delimiter and encoding aren't known.
 
@@ -91,7 +112,8 @@ def read_csv_fallback(
         raise CheckFailed(f"{path} has no header")
     delimiter = next((mark for mark in delimiters if mark in header[0]), delimiters[0])
     encoding = "utf-8" if lines.where("NOT is_valid_utf8(value)").isEmpty() else "latin-1"
-    return read_csv(spark, path, schema, delimiter=delimiter, encoding=encoding)
+    dialect = {"delimiter": delimiter, "encoding": encoding, "multiline": multiline}
+    return read_csv(spark, path, schema, **dialect)
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -99,12 +121,14 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
 
 
-def read_dataset(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_dataset(
+    spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Read by the path's extension. A folder without one is taken to hold CSV files."""
     name = path.rstrip("/").rpartition("/")[2].lower().removesuffix(".gz")
     extension = name.rpartition(".")[2] if "." in name else "csv"
     if extension == "csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, multiline=multiline)
     if extension == "json":
         return read_json(spark, path, schema)
     if extension == "parquet":
@@ -156,10 +180,23 @@ def report_rows(summary: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in summary.collect()]
 
 
-def counted(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """Count rows on their way to a sink, without a pass of its own.
+def write_partitioned(df: DataFrame, path: str, by: str) -> DataFrame:
+    """As ``write_parquet``, with a folder ``<by>=<value>`` for each value of a text column."""
+    df.write.parquet(path, mode="overwrite", partitionBy=by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def observed(df: DataFrame, **figures: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """Aggregate rows on their way to a sink, without a pass of its own.
 
-    Returns the DataFrame to go on with, and a function that gives the count after the write.
+    Returns the DataFrame to go on with, and a function that gives the figures after the write.
     """
     observation = Observation()
-    return df.observe(observation, F.expr("count(*) AS n")), lambda: observation.get["n"]
+    aggregates = (figure.alias(name) for name, figure in figures.items())
+    return df.observe(observation, *aggregates), lambda: observation.get
+
+
+def counted(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``observed`` for the number of rows."""
+    df, figures = observed(df, rows=F.count("*"))
+    return df, lambda: figures()["rows"]

@@ -4,12 +4,17 @@ Uploads are many and small, and each has its own encoding and layout. So a file
 work is spread over files.
 """
 
-from urllib.parse import unquote
+import json
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.sources.tables import literal_table
+from tallyworks.sources import storage
+from tallyworks.sources.workspace import output_folder
+
+_NAMES_PER_PAGE = 10_000
 
 # Byte-order marks in hexadecimal, longest first, because UTF-32's begins with UTF-16's.
 BYTE_ORDER_MARKS = {
@@ -32,22 +37,46 @@ _BYTE_PATTERNS = {
 }
 
 
+def _set_aside_skipped(spark: SparkSession, path: str, folder: str) -> Iterator[str]:
+    """Describe each file that Spark's scan skips, and copy its bytes to where they can be read."""
+    for file, size, millis in storage.iterate_files(spark, path):
+        name = file.rpartition("/")[2]
+        if not size or name.startswith(("_", ".")) or name.endswith("._COPYING_"):
+            if size:
+                storage.copy_file(spark, file, f"{folder}/copies/({name})")
+            yield json.dumps({"file_name": name, "millis": millis})
+
+
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or the files directly inside a folder, as ``file_name, uploaded_at, content``.
 
-    Spark's scan skips files without bytes, so those are added from its listing, with no time.
+    Spark's scan skips files without bytes, and those whose name starts with ``_`` or ``.``. They
+    are found by paging through the listing, and reach Spark by way of the shared folder.
     """
-    scan = spark.read.format("binaryFile").load(path)
-    files = scan.selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-        " AS uploaded_at",
-        "content",
+
+    def scan(source: str) -> DataFrame:
+        return spark.read.load(source, "binaryFile").selectExpr(
+            "substring_index(path, '/', -1) AS file_name",
+            "unix_millis(modificationTime) AS millis",
+            "content",
+        )
+
+    aside = output_folder(spark, "skipped_files")
+    skipped = _set_aside_skipped(spark, path, aside)
+    for number, page in enumerate(iter(lambda: list(islice(skipped, _NAMES_PER_PAGE)), [])):
+        storage.write_text(spark, f"{aside}/names/{number}.json", "\n".join(page))
+    files = scan(path).where(~F.col("file_name").rlike(r"\A[_.]|\._COPYING_\z"))
+    if storage.exists(spark, aside):
+        storage.make_folder(spark, f"{aside}/copies")
+        names = spark.read.json(f"{aside}/names", "file_name string, millis bigint")
+        original = F.expr("substr(file_name, 2, length(file_name) - 2)")
+        copies = scan(f"{aside}/copies").select(original.alias("file_name"), "content")
+        files = files.unionByName(names.join(copies, "file_name", "left"))
+    return files.selectExpr(
+        "file_name",
+        "timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01') AS uploaded_at",
+        "nvl(content, X'') AS content",
     )
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in scan.inputFiles()]
-    listed = literal_table(spark, names, "file_name string")
-    empty = listed.join(files, "file_name", "left_anti").selectExpr("file_name", "X'' AS content")
-    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def extension() -> Column:

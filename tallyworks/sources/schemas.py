@@ -66,6 +66,7 @@ TABLE_SCHEMAS = {
     "payments": PAYMENTS,
     "order_feed": ORDER_FEED,
     "upload_files": UPLOAD_FILES,
+    "partner_files": UPLOAD_FILES,
     "intake_records": INTAKE_RECORDS,
     "pick_logs": PICK_LOGS,
     "crm_customers": CRM_CUSTOMERS,

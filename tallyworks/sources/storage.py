@@ -1,6 +1,7 @@
 """Small files and listings, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Collection, Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,6 +18,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of several paths on one file system at which there is something."""
+    if not paths:
+        return []
+    file_system, as_path = _locate(spark, paths[0])[0], spark._jvm.org.apache.hadoop.fs.Path
+    return [path for path in paths if file_system.exists(as_path(path))]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = _locate(spark, path)
@@ -31,6 +40,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def iterate_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The path, bytes and time in milliseconds of a file, or of each one directly in a folder."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        if (status := listing.next()).isFile():
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
+def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a file, also to another file system."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, path), *_locate(spark, new_path), False, spark._jsc.hadoopConfiguration())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file, such as a settings file or a manifest."""
     file_system, location = _locate(spark, path)
@@ -72,6 +98,22 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def move_folders(spark: SparkSession, parent: str, names: Collection[str], new_parent: str) -> None:
+    """Move folders to a new parent. Where it has one of that name, their files join it."""
+    if not names:
+        return
+    (file_system, source), (_, target) = _locate(spark, parent), _locate(spark, new_parent)
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    file_system.mkdirs(target)
+    for name in names:
+        moves = [(old := as_path(source, name), new := as_path(target, name))]
+        if file_system.exists(new):
+            files = (status.getPath() for status in file_system.listStatus(old))
+            moves = [(file, as_path(new, file.getName())) for file in files]
+        if not all(file_system.rename(*move) for move in moves):
+            raise OSError(f"could not move {parent}/{name} to {new_parent}")
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small new file so that readers see all of it or nothing."""
     draft = f"{path}.{uuid.uuid4().hex}"

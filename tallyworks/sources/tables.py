@@ -27,6 +27,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a source table with its files' schema, for checks that a declared one would fool."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of settings, held in the plan itself so that it needs no Python worker."""
     struct = StructType.fromDDL(schema)

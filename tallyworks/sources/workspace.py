@@ -1,6 +1,5 @@
 """The shared folder where jobs keep intermediate results, safe from the loss of an executor."""
 
-import tempfile
 import threading
 import uuid
 from urllib.parse import urlparse
@@ -12,20 +11,23 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setting_up = threading.Lock()
 
 
+def warehouse_folder(spark: SparkSession) -> str:
+    """Where tables lie that are meant to last, unless the caller chooses a folder."""
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
 def _fallback_folder(spark: SparkSession) -> str:
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="tallyworks-")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if urlparse(warehouse).scheme in ("", "file"):
+    warehouse = warehouse_folder(spark)
+    on_one_machine = spark.sparkContext.master.startswith("local")
+    if urlparse(warehouse).scheme in ("", "file") and not on_one_machine:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return f"{warehouse}/_checkpoints"
+    return f"{warehouse}/checkpoints"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
-    Where that is unset, a local session gets a temporary folder and a cluster a folder in its
-    warehouse, provided that the warehouse is on shared storage.
+    Where that is unset, it is a folder in the warehouse, provided that all executors share it.
     """
     context = spark.sparkContext
     with _setting_up:

@@ -91,6 +91,20 @@ UPLOADS = {
     "notes.csv.txt": _SALES_HEADER,
     "csv": _SALES_HEADER,
 }
+PARTNER_FILES = UPLOADS | {
+    "_hidden.csv": _SALES_HEADER + b"c,o,x,,\nc,o\nc,o,1,d,s,more\n,,,,\n\"\"\nc,o, ,d,s",
+    ".dot.csv": b"\xef\xbb\xbfextra,"
+    + _SALES_HEADER
+    + b'\r\n1,"a""b","x,\r\ny","1e3",a\rb, s \r\n',
+    "zero.csv": _SALES_HEADER + b"c,o,1,d,\x00\n",
+    "cut character.csv": _SALES_HEADER + b"c,o,1,d,\xc3",
+    "surrogate.csv": _SALES_HEADER + b"c,o,1,d,\xed\xa0\x80\n",
+    "replacement.csv": _SALES_HEADER + b"c,o,1e999,d,\xef\xbf\xbd\n",
+    "wide.csv": (_SALES_HEADER.decode() + "c,o,1,d,é\n").encode("utf-16"),
+    "unclosed.csv": _SALES_HEADER + b'c,o,1,d,"s\nc,o,1,d,s\n',
+    "closed early.csv": _SALES_HEADER + b'c,o,1,"d"x,s\n',
+    "amount twice.csv": b"amount," + _SALES_HEADER + b"1,c,o,1,d,s\n",
+}
 
 
 def _columns(table: str) -> dict[str, str]:
@@ -110,6 +124,14 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
+def as_landed(files: Mapping[str, bytes], uploaded_at: datetime = SKIPPED_HOUR) -> list[dict]:
+    """Files as the rows of a landing table."""
+    return [
+        {"file_name": name, "uploaded_at": uploaded_at, "content": content}
+        for name, content in files.items()
+    ]
+
+
 def invent(seed: int = 1, scale: float = 1) -> dict[str, list[dict]]:
     """Draw every table from short lists of awkward values, so that ties and boundaries abound."""
     draw = random.Random(seed)
@@ -215,10 +237,8 @@ def invent(seed: int = 1, scale: float = 1) -> dict[str, list[dict]]:
                 segment=[*_TYPES, "NaN"],
             )
         ),
-        "upload_files": [
-            {"file_name": name, "uploaded_at": SKIPPED_HOUR, "content": content}
-            for name, content in UPLOADS.items()
-        ],
+        "upload_files": as_landed(UPLOADS),
+        "partner_files": as_landed(PARTNER_FILES),
         "intake_records": forms + retyped,
         "pick_logs": with_copies(
             rows(

@@ -14,6 +14,7 @@ SPARK_TYPES = {
     "BOOLEAN": "boolean",
     "DATE": "date",
     "DECIMAL(18,2)": "decimal(18,2)",
+    "DECIMAL(28,2)": "decimal(28,2)",
     "DOUBLE": "double",
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",

@@ -99,3 +99,9 @@ def test_unrounded_total_keeps_fractions_and_huge_amounts(table):
     amounts = table("g int, x double", [(1, 0.001), (1, 1.0), (2, 1e300), (2, 1.0), (3, None)])
     totals = dict(amounts.groupBy("g").agg(money.unrounded_total("x")).collect())
     assert totals == {1: pytest.approx(1.001), 2: 1e300, 3: None}
+
+
+def test_figures_for_people_to_read(check):
+    check(text.format_dollars, {1200.5: "$1,200.50", -3.0: "-$3.00", None: None}, "double")
+    check(text.format_count, {12345.0: "12,345"}, "double")
+    check(text.format_share, {0.0425: "4.25%"}, "double")

@@ -23,7 +23,7 @@ def test_csv_round_trip(spark, table, tmp_path):
     schema = "note string, amount double, at timestamp_ntz"
     rows = [(note, 0.1, datetime(2025, 3, 9, 2, 30, 0, 7)) for note in NOTES]
     files.write_csv(table(schema, rows), str(tmp_path / "out"))
-    assert_rows(files.read_csv(spark, str(tmp_path / "out"), schema), rows)
+    assert_rows(files.read_csv(spark, str(tmp_path / "out"), schema, multiline=True), rows)
 
 
 def test_csv_types_go_by_name_and_missing_words_become_null(spark, tmp_path):
@@ -37,11 +37,29 @@ def test_csv_types_go_by_name_and_missing_words_become_null(spark, tmp_path):
 def test_a_large_csv_file_is_split_if_that_is_safe(spark, configured, tmp_path, note, splittable):
     (tmp_path / "a.csv").write_text("n,note\n" + f'1,"{note}"\n' * 1000)
     with configured({"spark.sql.files.maxPartitionBytes": "4000"}):
-        read = files.read_csv(spark, str(tmp_path), "n int")
+        read = files.read_csv(spark, str(tmp_path), "n int", multiline=not splittable)
         assert (read.rdd.getNumPartitions() > 1) == splittable
         assert_rows(read.groupBy("note").sum("n"), [(note.replace('""', '"'), 1000)])
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_quotes_and_bytes_are_checked_either_way(spark, tmp_path, multiline):
+    path = tmp_path / "a.csv"
+    faulty = {"unclosed": b'n,note\n1,"open\n2,x\n', "utf-8": b"n,note\n1,Zo\xeb\n"}
+    for fault, content in faulty.items():
+        path.write_bytes(content)
+        with pytest.raises(CheckFailed, match=fault):
+            files.read_csv(spark, str(path), multiline=multiline)
+    latin = files.read_csv(spark, str(path), encoding="latin-1", multiline=multiline)
+    assert_rows(latin, [(1, "Zoë")])
+
+
+def test_wide_encodings_are_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n,note\n1,"Zoë, ∢"\n', encoding="utf-16")
+    wide = files.read_csv(spark, str(tmp_path), encoding="utf-16", multiline=True)
+    assert_rows(wide, [(1, "Zoë, ∢")])
+
+
 def test_csv_files_with_different_headers_fail(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
@@ -113,7 +131,7 @@ def test_no_text_breaks_a_snapshot(spark, table, tmp_path):
     folder = write_snapshot(table(schema, rows), str(tmp_path), "at")
     manifest = verify_snapshot(spark, folder, "amount").first()
     assert (manifest.verified, manifest.amount_read_back) == (True, len(rows))
-    read_back = files.read_csv(spark, f"{folder}/data", schema).fillna("")
+    read_back = files.read_csv(spark, f"{folder}/data", schema, multiline=True).fillna("")
     assert_rows(read_back, rows)
 
 
@@ -132,10 +150,10 @@ def test_outputs_default_to_the_configured_shared_folder(spark):
     assert first.startswith(storage.qualified(spark, spark.conf.get("spark.checkpoint.dir")))
 
 
-def cluster_session(settings):
+def cluster_session(settings, master="yarn"):
     chosen = [None]
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
@@ -149,6 +167,11 @@ def test_a_cluster_never_gets_a_local_folder():
     assert workspace.shared_folder(cluster_session(configured)) == "hdfs:///work"
 
 
+def test_a_local_session_falls_back_on_its_warehouse():
+    local = cluster_session({"spark.sql.warehouse.dir": "file:/warehouse"}, "local[2]")
+    assert workspace.shared_folder(local).startswith("file:/warehouse/")
+
+
 def test_actions_run_together_keep_order_and_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):

@@ -19,7 +19,7 @@ from tallyworks.sources.csv_uploads import read_csv_uploads
 from tallyworks.sources.landing import detect_encoding, read_landing_folder
 from tallyworks.sources.schemas import SALES_COLUMNS
 from tallyworks.sources.tables import table_path
-from tests.awkward_tables import UPLOADS
+from tests.awkward_tables import PARTNER_FILES, UPLOADS
 from tests.comparing import assert_rows
 
 csv.field_size_limit(10**7)
@@ -250,8 +250,8 @@ def test_confidence_follows_the_evidence(table):
     assert confidence["cyrillic"] < 0.5 < confidence["western"]
 
 
-def test_landing_folder_includes_empty_files(spark, tmp_path):
-    contents = {**UPLOADS, "empty + odd 100%.csv": b""}
+def test_landing_folder_includes_empty_and_hidden_files(spark, tmp_path):
+    contents = {**PARTNER_FILES, "empty + odd 100%.csv": b"", "_a=b.csv": b"x", "_SUCCESS": b""}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     landed = read_landing_folder(spark, str(tmp_path))
