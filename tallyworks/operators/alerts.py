@@ -56,6 +56,18 @@ def with_alerts(
     return metrics.join(rules, F.expr(breach), "left").drop("watched")
 
 
+def gravest_alerts(
+    metrics: DataFrame, thresholds: Sequence[Threshold] = DASHBOARD_THRESHOLDS
+) -> DataFrame:
+    """One row of ``metric, value, alert`` per metric, with the severity of its gravest breach.
+
+    Critical is graver than any other severity; otherwise the threshold closest to the value is.
+    """
+    gravity = "struct(severity = 'critical', -abs(value - threshold), severity)"
+    breaches = with_alerts(metrics, thresholds).groupBy("metric", "value")
+    return breaches.agg(F.expr(f"max_by(severity, {gravity}) AS alert"))
+
+
 def threshold_alerts(
     metrics: DataFrame, thresholds: Sequence[Threshold] = DASHBOARD_THRESHOLDS
 ) -> DataFrame:

@@ -14,6 +14,10 @@ from tallyworks.functions.columns import as_column, null_cells, printable, quote
 from tallyworks.operators.skew import join_back
 
 Survivor = Literal["most_complete", "first", "last"]
+Copy = Literal["first", "last", "none"]
+
+# The row that each rule keeps of a set of copies, if any.
+_KEPT_COPY = {"first": "_first", "last": "_last", "none": "if(copies = 1, _first, NULL)"}
 
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -27,6 +31,13 @@ def _key_text(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.to_json(F.expr(f"named_struct({fields})"), _LOSSLESS_JSON)
 
 
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """``digest_0`` and ``digest_1``: 128 bits that stand in for wide rows in a comparison."""
+    # The hash passes over nulls, so it is also told where they are.
+    parts = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in columns)
+    return sql(*(f"xxhash64({half}, {parts}) AS digest_{half}" for half in range(2)))
+
+
 def count_copies(df: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of ``copies``."""
     return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("copies"))
@@ -44,17 +55,30 @@ def find_key_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_back(keyed, repeated, "_key").drop("_key")
 
 
+def kept_copies(df: DataFrame, row_id: str, rules: Sequence[Copy]) -> DataFrame:
+    """Apply several rules at once to the rows that agree in everything but ``row_id``.
+
+    Returns ``keep`` with the rule, each row that the rule keeps, and its set's ``copies``.
+    """
+    if unknown := set(rules) - _KEPT_COPY.keys():
+        raise ValueError(f"keep must be one of {list(_KEPT_COPY)}, not {sorted(unknown)}")
+    row, choices = quoted(row_id), ", ".join(f"'{rule}', {_KEPT_COPY[rule]}" for rule in rules)
+    return (
+        df.groupBy(*(quoted(name) for name in df.columns if name != row_id))
+        .agg(*sql("count(*) AS copies", f"min({row}) AS _first", f"max({row}) AS _last"))
+        .selectExpr("*", f"stack({len(rules)}, {choices}) AS (keep, {row})")
+        .where(f"{row} IS NOT NULL")
+        .select("keep", *map(quoted, df.columns), "copies")
+    )
+
+
 def drop_exact_duplicates(
-    df: DataFrame, keep: Literal["first", "last", "none"] = "first", row_id: str | None = None
+    df: DataFrame, keep: Copy = "first", row_id: str | None = None
 ) -> DataFrame:
     """Keep the first, the last or none of the rows that agree in everything but ``row_id``."""
-    pick = {"first": F.min, "last": F.max, "none": F.min}[keep]
-    chosen = [pick(as_column(row_id)).alias(row_id)] if row_id else []
-    groups = df.groupBy(*(quoted(name) for name in df.columns if name != row_id)).agg(
-        F.count("*").alias("_copies"), *chosen
-    )
-    kept = groups.where("_copies = 1") if keep == "none" else groups
-    return kept.select(*map(quoted, df.columns))
+    numbered = df.toDF(*(name if name == row_id else f"_{n}" for n, name in enumerate(df.columns)))
+    with_id = numbered if row_id else numbered.withColumn("_row", F.lit(0))
+    return kept_copies(with_id, row_id or "_row", [keep]).select(numbered.columns).toDF(*df.columns)
 
 
 def drop_key_duplicates(
@@ -74,25 +98,26 @@ def drop_key_duplicates(
     return df.join(winners, row_id, "left_semi").select(*map(quoted, df.columns))
 
 
-def most_complete_rows(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Keep the most complete row per key, like ``drop_key_duplicates``, and account for the rest.
+def mark_most_complete(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """All rows, with figures on the one that ``drop_key_duplicates`` keeps and nulls on the others.
 
-    Adds the row's ``null_fields``, the key's ``rows_removed``, and how many of those were
-    ``exact_copies`` of an earlier row.
+    They are the row's ``null_fields``, the key's ``rows_removed``, and how many of those were
+    ``exact_copies`` of an earlier row. The choice is made on digests, so whole rows move only once.
     """
-    others = [quoted(name) for name in df.columns if name != row_id]
-    row = F.struct(*map(quoted, df.columns), "null_fields")
-    return (
-        df.groupBy(*others)
-        .agg(F.min(as_column(row_id)).alias(row_id), F.count("*").alias("_copies"))
-        .withColumn("null_fields", null_cells(df.columns))
-        .groupBy(*map(quoted, keys))
+    row, key = as_column(row_id), [quoted(name) for name in keys]
+    content = row_digest([name for name in df.columns if name != row_id])
+    winners = (
+        df.groupBy(*key, *content, null_cells(df.columns).alias("null_fields"))
+        .agg(F.min(row).alias(row_id), F.count("*").alias("_copies"))
+        .groupBy(*key)
         .agg(
-            F.min_by(row, F.struct("null_fields", quoted(row_id))).alias("_kept"),
+            F.min(F.struct("null_fields", quoted(row_id))).alias("_kept"),
             *sql("sum(_copies) - 1 AS rows_removed", "sum(_copies - 1) AS exact_copies"),
         )
         .select("_kept.*", "rows_removed", "exact_copies")
     )
+    figures = winners.drop(row_id).columns
+    return df.join(winners, row_id, "left").select(*map(quoted, df.columns), *figures)
 
 
 def removed_rows_audit(

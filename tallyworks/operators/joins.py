@@ -13,8 +13,8 @@ _JOIN_SIZES = ("inner_rows", "left_join_rows", "full_join_rows", "max_rows_per_k
 
 
 def inner_join(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """Every child with its parent."""
-    return salted_join(children, parents, key)
+    """Every child with its parent. Adaptive execution splits a hot key of an inner join itself."""
+    return children.join(parents, key)
 
 
 def left_join(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -77,19 +77,15 @@ def row_count_audit(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """)
 
 
-def join_total_check(joined: DataFrame, source: DataFrame, key: str, cents: Column) -> DataFrame:
-    """One row: whether joining kept the money of the source rows whose key it covers.
+def join_total_check(joined: DataFrame, source: DataFrame, cents: Column) -> DataFrame:
+    """One row: whether a join's result holds the money of the ``source`` rows that belong in it.
 
-    A total that grew means that rows fanned out, and one that shrank that rows were lost.
+    Choose those by semi joins, which can't multiply rows, and never from the result. A total that
+    grew means that rows fanned out, and one that shrank that rows were lost.
     """
-    per_key = source.groupBy(quoted(key)).agg(F.sum(cents).alias("source_cents"))
-    return (
-        joined.groupBy(quoted(key))
-        .agg(F.sum(cents).alias("joined_cents"))
-        .join(per_key, key, "left")
-        .selectExpr(
-            "coalesce(sum(joined_cents), 0) / 100 AS joined_total",
-            "coalesce(sum(source_cents), 0) / 100 AS source_total",
-            "coalesce(sum(joined_cents), 0) = coalesce(sum(source_cents), 0) AS totals_agree",
-        )
+    both = joined.select(cents, F.lit(0)).union(source.select(F.lit(0), cents))
+    return both.toDF("joined_cents", "source_cents").selectExpr(
+        "coalesce(sum(joined_cents), 0) / 100 AS joined_total",
+        "coalesce(sum(source_cents), 0) / 100 AS source_total",
+        "coalesce(sum(joined_cents), 0) = coalesce(sum(source_cents), 0) AS totals_agree",
     )

@@ -1,14 +1,14 @@
 """Where the revenue in payments comes from: segments, products and customers."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import money
 from tallyworks.functions.columns import as_column, quoted, sql
-from tallyworks.functions.dates import month_start
+from tallyworks.functions.dates import moment, month_start
 from tallyworks.operators.filters import trailing_window
 from tallyworks.operators.joins import inner_join
 from tallyworks.operators.ordering import with_position
@@ -34,30 +34,47 @@ def segment_revenue(
     )
 
 
-def _with_crm_segment(payments: DataFrame, customers: DataFrame) -> DataFrame:
+def _with_crm_segment(rows: DataFrame, customers: DataFrame) -> DataFrame:
     segments = customers.select("customer_id", "customer_type")
-    return inner_join(segments, payments.drop("customer_type"), "customer_id")
+    return inner_join(segments, rows.drop("customer_type"), "customer_id")
 
 
 def segment_month_revenue(payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders, revenue and customers per month and the customer's type in the CRM."""
-    cents = F.sum(money.cents("amount"))
-    payers = F.count_distinct("customer_id")
+    """Orders, revenue and customers per month and the customer's type in the CRM.
+
+    Money and customers come from one row per customer and month. That leaves a single distinct
+    count, for which no payment has to be expanded.
+    """
+    monthly = payments.withColumn("month", month_start("transaction_date"))
+    per_customer = monthly.groupBy("customer_id", "month").agg(
+        F.sum(money.cents("amount")).alias("cents"), F.count("amount").alias("amounts")
+    )
+    orders = (
+        _with_crm_segment(monthly, customers)
+        .groupBy("month", "customer_type")
+        .agg(F.count_distinct("transaction_id").alias("orders"))
+    )
+    cents, payers = F.sum("cents"), F.count("customer_id")
     return (
-        _with_crm_segment(payments, customers)
-        .groupBy(month_start("transaction_date").alias("month"), "customer_type")
+        _with_crm_segment(per_customer, customers)
+        .unionByName(orders, allowMissingColumns=True)
+        .groupBy("month", "customer_type")
         .agg(
-            F.count_distinct("transaction_id").alias("order_count"),
+            F.sum("orders").alias("order_count"),
             money.dollars(cents).alias("monthly_revenue"),
-            money.rounded_dollars_per(cents, F.count("amount")).alias("avg_order_value"),
+            money.rounded_dollars_per(cents, F.sum("amounts")).alias("avg_order_value"),
             payers.alias("unique_customers"),
             money.rounded_dollars_per(cents, payers).alias("revenue_per_customer"),
         )
     )
 
 
-def segment_transaction_metrics(payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct transactions, mean amount and revenue per customer type in the CRM."""
+def segment_transaction_metrics(
+    payments: DataFrame, customers: DataFrame, since: date | None = None
+) -> DataFrame:
+    """Distinct transactions, mean amount and revenue per type in the CRM, from a day on."""
+    if since:
+        payments = payments.where(F.col("transaction_date") >= moment(since))
     return (
         _with_crm_segment(payments, customers)
         .groupBy("customer_type")

@@ -14,11 +14,11 @@ from pyspark.sql.types import AtomicType
 
 from tallyworks.functions.columns import as_column
 from tallyworks.session import shuffle_partitions
-from tallyworks.sources.files import write_parquet
-from tallyworks.sources.workspace import output_folder
+from tallyworks.sources.workspace import materialize
 
 JoinType = Literal["inner", "left", "right", "full", "left_semi", "left_anti"]
 
+_FIELD_BYTES = 8
 _MAX_HOT_KEYS = 5_000
 _PIECES_PER_TASK = 4
 _SMALLEST_TASK_BYTES = 128 * 1024
@@ -110,6 +110,9 @@ def salted_join(
 
     salts = _salts_needed(as_column(key), hot, shuffle_partitions(facts.sparkSession))
     is_null = F.isnull(as_column(key))
+    # Spark can't push a filter past the salt, so rows that can't be in the result go before it.
+    facts = facts if how in ("left", "full", "left_anti") else facts.where(~is_null)
+    lookup = lookup if keeps_lookup else lookup.where(~is_null)
     salt = F.when(is_null, _scatter(facts, key)).otherwise(F.pmod(_scatter(facts, key), salts))
     every_salt = F.sequence(F.lit(0), salts - 1)
     copies = F.when(is_null, F.array(_scatter(lookup, key))).otherwise(every_salt)
@@ -125,9 +128,15 @@ def salted_join(
 def join_back(facts: DataFrame, summary: DataFrame, key: str, how: JoinType = "inner") -> DataFrame:
     """Give each fact its key's row of an aggregate, as a window would but without its skew.
 
-    Spark can't tell how much an aggregate shrinks. Once stored, its real size is known, and if that
-    is small the facts need no shuffle.
+    Spark can't tell how much an aggregate shrinks. So it is stored and measured, and if it is
+    within the broadcast threshold the facts need no shuffle.
     """
     if not fits_broadcast(summary):
-        summary = write_parquet(summary, output_folder(facts.sparkSession, "summary"))
+        summary = materialize(summary)
+        widths = (F.octet_length(as_column(name).cast("string")) for name in summary.columns)
+        row_bytes = sum(F.nvl(width, F.lit(0)) + _FIELD_BYTES for width in widths)
+        (size,) = summary.agg(F.sum(row_bytes)).first()
+        limit = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+        if (size or 0) <= limit and how not in ("right", "full"):
+            return facts.join(F.broadcast(summary), key, how)
     return salted_join(facts, summary, key, how)

@@ -1,6 +1,6 @@
 """Rules for rows, tables and computed results. A rule is never null: a null input fails it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -14,10 +14,12 @@ from tallyworks.functions.columns import (
     null_cells,
     numeric_columns,
     quoted,
+    text_columns,
 )
-from tallyworks.functions.parsing import matches_whole, parse_date, parse_number
+from tallyworks.functions.parsing import matches_whole, null_if_missing, parse_date, parse_number
 from tallyworks.operators.profiling import per_column
 from tallyworks.session import run_together
+from tallyworks.sources.files import observed
 from tallyworks.sources.tables import literal_table
 
 PASSES_ALL = "passes_all_checks"
@@ -87,10 +89,28 @@ def rule_summary(flagged: DataFrame, rules: Sequence[str]) -> DataFrame:
     ).withColumnRenamed("column_name", "rule")
 
 
+def count_verdicts(
+    flagged: DataFrame, rules: Sequence[str]
+) -> tuple[DataFrame, Callable[[], list[dict]]]:
+    """Get the rows of ``rule_summary`` from a write of ``flagged``, without a pass of their own."""
+    names = [*rules, PASSES_ALL]
+    flagged, counts = observed(flagged, _rows=F.count("*"), **{n: F.count_if(n) for n in names})
+
+    def line(rule: str, passed: int, rows: int) -> dict:
+        share = 100 * passed / rows if rows else None
+        return {"rule": rule, "passed": passed, "failed": rows - passed, "pass_pct": share}
+
+    return flagged, lambda: [line(name, counts()[name], counts()["_rows"]) for name in names]
+
+
 def dataset_gate(
     df: DataFrame, required: Sequence[str], numeric: str = "amount", min_rows: int = 100
 ) -> DataFrame:
-    """Decide whether one table may be loaded. Returns ``check, passed, detail`` for four checks."""
+    """Decide whether one table may be loaded. Returns ``check, passed, detail`` for four checks.
+
+    Empty text, and the words that exports write for a missing value, count as missing.
+    """
+    df = df.withColumns({name: null_if_missing(name) for name in text_columns(df)})
     missing = [name for name in required if name not in df.columns]
     is_text = numeric in df.columns and numeric not in numeric_columns(df)
     text = as_column(numeric).cast("string") if is_text else F.lit(None).cast("string")

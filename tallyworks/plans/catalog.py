@@ -3,7 +3,8 @@
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -38,5 +39,5 @@ def all_jobs() -> dict[str, Job]:
 
 def defining_sql(job: Job) -> str | None:
     """The DuckDB query beside a job that states its result, if SQL can state it."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -3,13 +3,21 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import null_cells
 from tallyworks.functions.dates import moment
 from tallyworks.functions.parsing import parse_boolean, parse_currency, parse_date
 from tallyworks.functions.text import clean_text
 from tallyworks.operators import conversion, duplicates, missing, profiling, strings, validation
 from tallyworks.session import run_together
-from tallyworks.sources.files import report_rows, write_json_report, write_parquet
+from tallyworks.sources.files import (
+    observed,
+    report_rows,
+    write_json_report,
+    write_parquet,
+    write_partitioned,
+)
 from tallyworks.sources.tables import load_table
 from tallyworks.sources.workspace import output_folder
 
@@ -154,20 +162,24 @@ def deduplicate_records(
 ) -> DataFrame:
     """Keep the most complete form of each purchase, with a count of what it replaced.
 
-    Writes ``kept``, ``removed`` and ``deduplication_summary.json``.
+    Writes ``forms/verdict=kept``, ``forms/verdict=removed`` and ``deduplication_summary.json``.
     """
     folder = output_folder(spark, "deduplicate_records", output_dir)
     forms = _forms(spark, data_dir)
-    winners = duplicates.most_complete_rows(forms, PURCHASE_KEY, "row_no")
-    kept = write_parquet(winners, f"{folder}/kept")
-    removed = duplicates.removed_rows_audit(forms, kept, "row_no")
-    (summary,), _ = run_together(
-        spark,
-        lambda: report_rows(duplicates.before_after_summary(forms, kept.select(forms.columns))),
-        lambda: write_parquet(removed, f"{folder}/removed"),
+    marked = duplicates.mark_most_complete(forms, PURCHASE_KEY, "row_no")
+    removed = "count_if(verdict = 'removed')"
+    judged, summary = observed(
+        marked.selectExpr("*", "nvl2(rows_removed, 'kept', 'removed') AS verdict"),
+        rows_before=F.count("*"),
+        rows_after=F.count("rows_removed"),
+        rows_removed=F.expr(removed),
+        removed_pct=F.expr(f"nvl(try_divide(100 * {removed}, count(*)), 0)"),
+        null_cells_before=F.nvl(F.sum(null_cells(forms.columns)), F.lit(0)),
+        null_cells_after=F.expr("nvl(sum(null_fields), 0)"),
     )
-    write_json_report(spark, summary, f"{folder}/deduplication_summary.json")
-    return kept.select(
+    stored = write_partitioned(judged, f"{folder}/forms", "verdict")
+    write_json_report(spark, summary(), f"{folder}/deduplication_summary.json")
+    return stored.where("verdict = 'kept'").select(
         "row_no", *PURCHASE_KEY, "email", "amount", "null_fields", "rows_removed", "exact_copies"
     )
 
@@ -211,21 +223,18 @@ def validate_records(
 ) -> DataFrame:
     """Check every form against range, presence, format and date-order rules.
 
-    Writes ``passed``, ``quarantine`` and ``validation_report.json``.
+    One pass writes ``forms/verdict=passed``, ``forms/verdict=quarantine`` and the counts for
+    ``validation_report.json``.
     """
     folder = output_folder(spark, "validate_records", output_dir)
     forms = _forms(spark, data_dir)
     flagged = flag_forms(forms, run_date)
-    passed, failed = validation.quarantine_rows(flagged)
-    summary, *_ = run_together(
-        spark,
-        lambda: report_rows(validation.rule_summary(flagged, DECIDING_RULES)),
-        lambda: write_parquet(passed.select(forms.columns), f"{folder}/passed"),
-        lambda: write_parquet(failed, f"{folder}/quarantine"),
-    )
-    report = {"run_date": run_date, "rules": summary}
+    verdict = f"if({validation.PASSES_ALL}, 'passed', 'quarantine') AS verdict"
+    judged, summary = validation.count_verdicts(flagged.selectExpr("*", verdict), DECIDING_RULES)
+    stored = write_partitioned(judged, f"{folder}/forms", "verdict")
+    report = {"run_date": run_date, "rules": summary()}
     write_json_report(spark, report, f"{folder}/validation_report.json")
-    return flagged.select("row_no", *flagged.drop(*forms.columns).columns)
+    return stored.select("row_no", *flagged.drop(*forms.columns).columns)
 
 
 def quarantine_rows(

@@ -44,8 +44,7 @@ def dashboard_overview(
         lambda: kpis.overview_kpis(selection),
         lambda: write_csv(selection, f"{folder}/selection"),
     )
-    watched = alerts.with_alerts(kpis.as_metrics(figures), thresholds)
-    return watched.selectExpr("metric", "value", "severity AS alert")
+    return alerts.gravest_alerts(kpis.as_metrics(figures), thresholds)
 
 
 def dashboard_trends(

@@ -1,6 +1,6 @@
 """Revenue by segment, product, customer and period."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from tallyworks.operators import revenue
 from tallyworks.operators.distribution import PERCENTILES
 from tallyworks.operators.quantiles import approximate_quantiles
 from tallyworks.operators.series import Series, resample
+from tallyworks.plans.orders.reports import REPORTING_START
 from tallyworks.sources.schemas import SUCCEEDED
 from tallyworks.sources.tables import load_table
 
@@ -37,10 +38,12 @@ def latest_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.latest_segment_revenue(_payments(spark, data_dir))
 
 
-def segment_transaction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct transactions, mean amount and revenue for each customer type in the CRM."""
+def segment_transaction_metrics(
+    spark: SparkSession, data_dir: str, since: date | None = REPORTING_START
+) -> DataFrame:
+    """Distinct transactions, mean amount and revenue since a day, by customer type in the CRM."""
     customers = load_table(spark, data_dir, "crm_customers")
-    return revenue.segment_transaction_metrics(_payments(spark, data_dir), customers)
+    return revenue.segment_transaction_metrics(_payments(spark, data_dir), customers, since)
 
 
 def weekly_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:

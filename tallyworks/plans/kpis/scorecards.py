@@ -5,8 +5,10 @@ from datetime import datetime
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import week_end
+from tallyworks.functions.text import format_count, format_dollars, format_share
 from tallyworks.operators import alerts, kpis
 from tallyworks.sources import storage
 from tallyworks.sources.files import report_rows, write_csv, write_json_report
@@ -16,6 +18,14 @@ from tallyworks.sources.workspace import materialize, output_folder
 # What is spent on winning customers in 30 days.
 ACQUISITION_SPEND = 120_000.0
 
+# How the report shows a KPI that isn't a count.
+DISPLAY = {
+    "revenue_per_customer": format_dollars,
+    "customer_acquisition_cost": format_dollars,
+    "churn_rate": format_share,
+    "payment_success_rate": format_share,
+}
+
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "payments")
@@ -43,7 +53,9 @@ def kpi_target_report(
     folder = output_folder(spark, "kpi_target_report", output_dir)
     metrics = kpis.as_metrics(kpis.core_kpis(_payments(spark, data_dir), spend, as_of))
     report = materialize(alerts.kpi_targets(metrics, targets))
-    write_json_report(spark, {"kpis": report_rows(report)}, f"{folder}/kpi_report.json")
+    forms = (F.when(report.kpi_name == kpi, show("actual_value")) for kpi, show in DISPLAY.items())
+    shown = report.withColumn("shown", F.coalesce(*forms, format_count("actual_value")))
+    write_json_report(spark, {"kpis": report_rows(shown)}, f"{folder}/kpi_report.json")
     return report
 
 

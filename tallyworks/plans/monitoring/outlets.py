@@ -18,7 +18,9 @@ WATCHED_REPORTS = 30
 
 
 def _reports(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
-    return load_table(spark, data_dir, "daily_reports").select(*REPORT_KEY, *figures).distinct()
+    """With each outlet in one place, no later total or window needs a shuffle of its own."""
+    reports = load_table(spark, data_dir, "daily_reports").select(*REPORT_KEY, *figures)
+    return reports.repartition("outlet_id").distinct()
 
 
 def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +39,7 @@ def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resample_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each outlet's revenue by week and by month, empty periods included, with its change."""
-    # With each outlet in one place, neither grain needs a shuffle for its totals or its windows.
-    reports = _reports(spark, data_dir, "daily_revenue").repartition("outlet_id")
+def _periods(reports: DataFrame) -> DataFrame:
     weeks, months = (
         series.resample(reports, "daily_revenue", OUTLETS, grain).withColumn("grain", F.lit(grain))
         for grain in ("week", "month")
@@ -56,6 +55,11 @@ def resample_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resample_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's revenue by week and by month, empty periods included, with its change."""
+    return _periods(_reports(spark, data_dir, "daily_revenue"))
+
+
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each outlet's calendar, interpolating revenue and carrying transaction counts."""
     reports = _reports(spark, data_dir, "daily_revenue", "transaction_count")
@@ -78,19 +82,22 @@ def trend_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Writes ``trends``, ``period_changes`` by week and month, and ``best_periods``.
     """
     folder = output_folder(spark, "trend_report", output_dir)
+    reports = _reports(spark, data_dir, "daily_revenue").persist()
 
     def write_trends() -> DataFrame:
-        reports = _reports(spark, data_dir, "daily_revenue")
         trends = series.trend_summary(reports, "daily_revenue", OUTLETS).withColumnsRenamed(
             {"first_average": "first_ma30", "last_average": "last_ma30", "total": "total_revenue"}
         )
         return write_parquet(trends, f"{folder}/trends")
 
     def write_periods() -> None:
-        periods = write_parquet(resample_periods(spark, data_dir), f"{folder}/period_changes")
+        periods = write_parquet(_periods(reports), f"{folder}/period_changes")
         write_parquet(_best_of(periods), f"{folder}/best_periods")
 
-    return run_together(spark, write_trends, write_periods)[0]
+    try:
+        return run_together(spark, write_trends, write_periods)[0]
+    finally:
+        reports.unpersist()
 
 
 def band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

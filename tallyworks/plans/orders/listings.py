@@ -106,7 +106,8 @@ def order_line_detail(
         "count_if(order_id IS NOT NULL AND item_id IS NULL) AS orders_without_lines",
     )
     _, unknown = joins.unmatched_keys(products, lines.where("item_id IS NOT NULL"), "product_id")
-    check = joins.join_total_check(lines, items, "order_id", order_book.line_cents())
+    expected = items.join(orders.join(chosen, "customer_id", "semi"), "order_id", "semi")
+    check = joins.join_total_check(lines, expected, order_book.line_cents())
     (counts,), unknown_products, (totals,) = run_together(
         spark, lambda: report_rows(sizes), unknown.count, lambda: report_rows(check)
     )

@@ -42,7 +42,8 @@ PUBLISHED_METRICS = """
 
 def _recomputed_metrics(logins: DataFrame, orders: DataFrame, today: date | None) -> DataFrame:
     """The same metrics by other routes: last visits instead of set logic, and cents."""
-    last_logins = logins.groupBy("user_id").agg(F.max("login_date").alias("last_login"))
+    recent = logins.where(F.col("login_date") > moment(today, -31))
+    last_logins = recent.groupBy("user_id").agg(F.max("login_date").alias("last_login"))
     active = last_logins.where(F.date_diff(moment(today), "last_login") <= 30)
     average = F.try_divide(money.total("order_amount"), F.count("order_amount"))
     return (

@@ -1,5 +1,8 @@
 """Rows and keys that occur more than once."""
 
+from collections.abc import Mapping
+from typing import get_args
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,9 @@ from tallyworks.operators import duplicates, profiling
 from tallyworks.operators.skew import join_back
 from tallyworks.plans.cleaning.forms import PURCHASE_KEY
 from tallyworks.plans.quality.profiles import IDENTIFIERS
+from tallyworks.sources.files import counted, observed, write_json_report, write_parquet
 from tallyworks.sources.tables import load_table
+from tallyworks.sources.workspace import output_folder
 
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +45,46 @@ def find_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the forms that repeat an earlier one in everything but their identifiers."""
     return profiling.duplicate_profile(load_table(spark, data_dir, "intake_records"), IDENTIFIERS)
+
+
+def _report_removals(forms: DataFrame, kept: Mapping[str, int], folder: str) -> None:
+    before = forms.count()
+    report = {
+        rule: {
+            "rows_before": before,
+            "rows_after": after,
+            "rows_removed": before - after,
+            "removed_pct": 100 * (before - after) / before if before else 0.0,
+        }
+        for rule, after in kept.items()
+    }
+    write_json_report(forms.sparkSession, report, f"{folder}/removal_report.json")
+
+
+def drop_exact_duplicates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the forms that stay if the oldest, the newest or none of each set of copies is kept.
+
+    Writes ``kept_by_rule`` and ``removal_report.json``.
+    """
+    folder = output_folder(spark, "drop_exact_duplicates", output_dir)
+    forms, rules = load_table(spark, data_dir, "intake_records"), get_args(duplicates.Copy)
+    kept = duplicates.kept_copies(forms, "row_no", rules)
+    kept, counts = observed(
+        kept.select("keep", "row_no", *PURCHASE_KEY, "amount", "copies"),
+        **{rule: F.count_if(F.col("keep") == rule) for rule in rules},
+    )
+    stored = write_parquet(kept, f"{folder}/kept_by_rule")
+    _report_removals(forms, counts(), folder)
+    return stored
+
+
+def drop_retyped_forms(
+    forms: DataFrame, output_dir: str, keep: duplicates.Copy = "first"
+) -> DataFrame:
+    """Apply one rule to the forms; write ``kept`` with all columns, and ``removal_report.json``."""
+    kept, rows = counted(duplicates.drop_exact_duplicates(forms, keep, "row_no"))
+    stored = write_parquet(kept, f"{output_dir}/kept")
+    _report_removals(forms, {keep: rows()}, output_dir)
+    return stored

@@ -11,8 +11,8 @@ from tallyworks.operators import validation
 from tallyworks.operators.conversion import conform_columns
 from tallyworks.session import run_together
 from tallyworks.sources.files import report_rows, write_csv, write_json_report
-from tallyworks.sources.tables import IfExists, load_table, read_table, table_path, write_table
-from tallyworks.sources.workspace import materialize, output_folder
+from tallyworks.sources.tables import IfExists, load_as_stored, read_table, write_table
+from tallyworks.sources.workspace import materialize, output_folder, warehouse_folder
 
 log = logging.getLogger(__name__)
 
@@ -57,14 +57,14 @@ def load_customer_table(
 ) -> DataFrame:
     """Load customers into ``customers_cleaned``, verify it and summarize it by customer type.
 
-    Also writes ``load_report.json``, the ``summary`` and the ``enterprise_customers``.
+    The table lies in ``output_dir``, or else in the warehouse. Also writes ``load_report.json``,
+    the ``summary`` and the ``enterprise_customers``.
     """
     folder = output_folder(spark, "load_customer_table", output_dir)
     defaults = {name: F.expr(default) for name, default in DEFAULTS.items()}
-    # A declared schema would hide which columns the export lacks.
-    export = spark.read.parquet(table_path(data_dir, "crm_customers"))
-    conformed = conform_columns(export, LAYOUT, defaults)
-    rows = write_table(conformed, TABLE, if_exists, path=f"{folder}/{TABLE}")
+    conformed = conform_columns(load_as_stored(spark, data_dir, "crm_customers"), LAYOUT, defaults)
+    path = f"{output_dir or warehouse_folder(spark)}/{TABLE}"
+    rows = write_table(conformed, TABLE, if_exists, path=path)
     log.info("%s holds %d rows", TABLE, rows)
 
     stored = read_table(spark, TABLE)
@@ -85,4 +85,5 @@ def load_customer_table(
 
 def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the forms against the types that the customer table requires, counting bad values."""
-    return validation.schema_contract(load_table(spark, data_dir, "intake_records"), REQUIRED_TYPES)
+    forms = load_as_stored(spark, data_dir, "intake_records")
+    return validation.schema_contract(forms, REQUIRED_TYPES)

@@ -110,11 +110,12 @@ def test_a_placeholder_date_in_the_far_future_is_no_error(table):
     assert_rows(recency(rows, "customer", "at").drop("at"), [(1, 1, 1, False)])
 
 
-def test_fan_out_is_caught(table):
+def test_fan_out_and_lost_rows_are_caught(table):
     lines = table("order_id int, cents int", [(1, 100), (1, 50), (2, 999)])
-    doubled = lines.join(table("order_id int", [1, 1]), "order_id")
-    check = joins.join_total_check(doubled, lines, "order_id", F.col("cents"))
-    assert_rows(check, [(3, 1.5, False)])
+    for orders, total in (([1, 1, 2], 12.99), ([1], 1.5), ([1, 2], 11.49)):
+        joined = lines.join(table("order_id int", orders), "order_id")
+        check = joins.join_total_check(joined, lines, F.col("cents"))
+        assert_rows(check, [(total, 11.49, total == 11.49)])
 
 
 @pytest.mark.parametrize(

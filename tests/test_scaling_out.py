@@ -12,9 +12,11 @@ from tallyworks.operators import correlation
 from tallyworks.operators.ordering import forward_fill, running_totals, with_position
 from tallyworks.operators.quantiles import exact_quantiles, grouped_quantiles
 from tallyworks.operators.skew import hot_keys, join_back, salted_join, use_all_cores
-from tallyworks.plans.kpis.revenue_breakdowns import revenue_mix
+from tallyworks.plans.kpis.revenue_breakdowns import revenue_mix, segment_transaction_metrics
+from tallyworks.plans.monitoring import outlets
 from tallyworks.plans.orders.listings import orders_with_customers
 from tallyworks.plans.quality.profiles import categorical_profile
+from tallyworks.sources.tables import load_table
 from tests.comparing import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -158,3 +160,17 @@ def test_periods_and_columns_reach_the_scan(spark, sample_dir, capsys):
 def test_top_values_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     plan = plan_of(categorical_profile(spark, sample_dir), capsys)
     assert re.search(r"row_number\(\), 5, Partial", plan)
+
+
+@pytest.mark.parametrize("job", ["rolling_revenue", "fill_series_gaps", "series_anomalies"])
+def test_outlet_series_are_shuffled_once(spark, sample_dir, capsys, job):
+    plan = plan_of(getattr(outlets, job)(spark, sample_dir), capsys)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
+
+
+def test_null_keys_are_dropped_by_the_scans_of_an_inner_join(spark, sample_dir, capsys):
+    tables = (load_table(spark, sample_dir, name) for name in ("payments", "crm_customers"))
+    salted = salted_join(*tables, "customer_id", hot={1: 0.3})
+    for joined in (salted, segment_transaction_metrics(spark, sample_dir)):
+        pushed = re.findall(r"PushedFilters: .*IsNotNull\(customer_id", plan_of(joined, capsys))
+        assert len(pushed) == 2
