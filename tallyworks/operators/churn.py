@@ -1,20 +1,22 @@
 """Each customer's risk of leaving, as a learned probability and as a rule of thumb."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import as_column, quoted, sql
-from tallyworks.operators.profiling import commonest_values, value_counts
+from tallyworks.operators.ordering import running_totals
 from tallyworks.operators.skew import use_all_cores
 from tallyworks.session import run_together
-from tallyworks.sources.workspace import materialize
+from tallyworks.sources.workspace import materialize, output_folder
 
-_LABELS_PER_CATEGORY = 20
+_SLOTS_PER_VALUE = 64
+_MAX_SLOTS = 2**22
 _RIDGE_PENALTY = 0.01
 
 # Passing each of these marks adds one risk point: days without an order, and support tickets.
@@ -25,33 +27,38 @@ TICKET_MARKS = (2, 5)
 def _with_features(
     customers: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:
-    """Add the array ``features``. No label is looked at, so all folds can share it.
+    """``customer_id, churn, features``. No label is looked at, so all folds can share the vector.
 
-    Numbers go on a log scale, which tames outliers, and a missing one takes the mean. Each common
-    value of a category gets a flag; a rare, unseen or missing one sets none.
+    Numbers go on a log scale, which tames outliers, and a missing one takes the mean. Every value
+    of a category, however rare, is hashed to a flag, with so many slots that few share one.
     """
     logs = sql(*(f"signum({quoted(name)}) * log1p(abs({quoted(name)}))" for name in numeric))
-    common = commonest_values(value_counts(customers, categorical), _LABELS_PER_CATEGORY)
-    means, labels = run_together(
-        customers.sparkSession,
-        customers.agg(*map(F.avg, logs)).first,
-        common.select("column_name", "value").collect,
-    )
-    numbers = (F.coalesce(log, F.lit(mean or 0.0)) for log, mean in zip(logs, means))
-    flags = (as_column(name).eqNullSafe(label).cast("double") for name, label in sorted(labels))
-    return customers.withColumn("features", F.array(*numbers, *flags))
+    values = sum((F.approx_count_distinct(as_column(name)) for name in categorical), F.lit(1))
+    n_values, *means = customers.agg(values, *map(F.avg, logs)).first()
+    inputs = {f"_{n}": F.nvl(log, F.lit(means[n] or 0.0)) for n, log in enumerate(logs)}
+    rows, names = use_all_cores(customers, "customer_id").withColumns(inputs), list(inputs)
+    if categorical:
+        hasher = FeatureHasher(
+            numFeatures=min(_SLOTS_PER_VALUE * n_values, _MAX_SLOTS),
+            inputCols=list(categorical),
+            categoricalCols=list(categorical),
+            outputCol="_flags",
+        )
+        rows, names = hasher.transform(rows), [*names, "_flags"]
+    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+    return assembled.select("customer_id", "churn", "features")
 
 
-def _learn_score(training: DataFrame, classes: set[int], fallback: int) -> str:
-    """Fit a model and state it as SQL, so that scoring is a plain projection."""
-    if len(classes) < 2:
-        return f"double({max(classes, default=fallback)})"
-    model = LogisticRegression(
-        featuresCol="vector", labelCol="churn", regParam=_RIDGE_PENALTY, tol=1e-4
-    ).fit(training)
-    weights = model.coefficients.toArray().tolist()
-    terms = "".join(f" + {weight!r}D * features[{i}]" for i, weight in enumerate(weights))
-    return f"1 / (1 + exp(-({model.intercept!r}D{terms})))"
+def _score(rows: DataFrame, training: DataFrame, classes: set[int], fallback: int) -> DataFrame:
+    score = F.lit(float(max(classes, default=fallback)))
+    if len(classes) == 2:
+        learner = LogisticRegression(labelCol="churn", regParam=_RIDGE_PENALTY, tol=1e-4)
+        # A freshly fitted model holds on to the session, and so can't always be sent to tasks.
+        path = output_folder(rows.sparkSession, "churn_model")
+        learner.fit(training).save(path)
+        rows = LogisticRegressionModel.load(path).transform(rows)
+        score = vector_to_array("probability")[1]
+    return rows.select("customer_id", "churn", score.alias("churn_probability"))
 
 
 def churn_probabilities(
@@ -64,47 +71,35 @@ def churn_probabilities(
     only one class, their churn rate is the score.
     """
     featured = _with_features(customers, numeric, categorical)
-    rows = materialize(
-        use_all_cores(featured.select("customer_id", "churn", "features"), "customer_id")
-        .withColumn("vector", array_to_vector(F.col("features")))
-        .withColumn("fold", F.pmod(F.xxhash64("customer_id"), folds))
-    )
+    rows = materialize(featured.withColumn("fold", F.pmod(F.xxhash64("customer_id"), folds)))
     labelled = rows.where("churn IS NOT NULL")
     seen = labelled.select("fold", "churn").distinct().collect()
     fallback = int({label for _, label in seen} == {1})
 
-    def score_for(fold: int) -> str:
-        classes = {label for other, label in seen if other != fold}
-        return _learn_score(labelled.where(f"fold != {fold}"), classes, fallback)
+    def score(fold: int) -> DataFrame:
+        classes, own = {label for other, label in seen if other != fold}, F.col("fold") == fold
+        return _score(rows.where(own), labelled.where(~own), classes, fallback)
 
-    scores = run_together(rows.sparkSession, *(partial(score_for, fold) for fold in range(folds)))
-    by_fold = " ".join(f"WHEN {fold} THEN {score}" for fold, score in enumerate(scores))
-    return rows.selectExpr("customer_id", "churn", f"CASE fold {by_fold} END AS churn_probability")
+    scored = run_together(rows.sparkSession, *(partial(score, fold) for fold in range(folds)))
+    return reduce(DataFrame.union, scored)
 
 
 def score_quality(scored: DataFrame) -> DataFrame:
     """One row on how well ``churn_probabilities`` ranks and calibrates the labelled customers.
 
-    For the area under the ROC curve, scores that agree to three decimals tie and count half. That
-    leaves 1,001 steps to put in order, however many customers there are.
+    The area under the ROC curve is exact, and only equal scores count half.
     """
-    return (
+    per_score = materialize(
         scored.where("churn IS NOT NULL")
-        .groupBy(F.expr("rint(churn_probability * 1000) AS step"))
-        .agg(
-            *sql(
-                "double(count_if(churn = 1)) AS lost",
-                "double(count_if(churn = 0)) AS kept",
-                "sum(churn_probability) AS expected",
-            )
-        )
-        .selectExpr("*", "sum(kept) OVER (ORDER BY step) - kept / 2 AS outranked")
-        .selectExpr(
-            "bigint(coalesce(sum(lost + kept), 0)) AS labelled_customers",
-            "try_divide(sum(lost), labelled_customers) AS churn_rate",
-            "try_divide(sum(expected), labelled_customers) AS mean_probability",
-            "try_divide(sum(lost * outranked), sum(lost) * sum(kept)) AS held_out_area_under_roc",
-        )
+        .groupBy("churn_probability")
+        .agg(*sql("double(count_if(churn = 1)) AS lost", "double(count_if(churn = 0)) AS kept"))
+    )
+    outranked = "sum(lost * (kept_so_far - kept / 2))"
+    return running_totals(per_score, {"kept_so_far": "kept"}, "churn_probability").selectExpr(
+        "bigint(coalesce(sum(lost + kept), 0)) AS labelled_customers",
+        "try_divide(sum(lost), labelled_customers) AS churn_rate",
+        "try_divide(sum(churn_probability * (lost + kept)), sum(lost + kept)) AS mean_probability",
+        f"try_divide({outranked}, sum(lost) * sum(kept)) AS held_out_area_under_roc",
     )
 
 

@@ -1,7 +1,8 @@
 """Logistic regression for explanation: the exact optimum, or the reason why there is none.
 
 MLlib always returns coefficients, even where the likelihood has no maximum. Newton's method shows
-the difference, and each of its few steps is one aggregate of a gradient and a Hessian.
+the difference, and each of its few steps is one aggregate of a gradient and a Hessian. Where it
+stalls, "no optimum" is reported only with a proof; without one, the fit raises an error.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import quoted, sql
+from tallyworks.operators.separation import are_dependent, are_separated
 from tallyworks.sources.workspace import materialize
 
 _MAX_PASSES = 60
@@ -65,7 +67,7 @@ def _derivatives(
 def _newton_step(gradient: np.ndarray, hessian: np.ndarray, centre: np.ndarray) -> np.ndarray:
     scale = np.sqrt(np.diag(hessian))
     if not scale.all() or np.linalg.eigvalsh(hessian / np.outer(scale, scale))[0] < _SINGULAR:
-        raise _NoOptimum("the columns are linearly dependent, or they separate the classes")
+        raise ArithmeticError("the likelihood is flat to double precision")
     step = np.linalg.solve(hessian / np.outer(scale, scale), gradient / scale) / scale
     step[0] -= step @ centre
     return step
@@ -101,7 +103,20 @@ def _maximize(patterns: DataFrame, size: int) -> list[float]:
             return (best + step).tolist()
         # Following the weighted mean keeps the Hessian well conditioned when there are outliers.
         centre[1:] += hessian[0, 1:] / hessian[0, 0]
-    raise _NoOptimum(f"the coefficients still moved after {_MAX_PASSES} passes")
+    raise ArithmeticError(f"the coefficients still moved after {_MAX_PASSES} passes")
+
+
+def _optimum(patterns: DataFrame, size: int) -> list[float]:
+    try:
+        return _maximize(patterns, size)
+    except ArithmeticError as stall:
+        signs = patterns.selectExpr("*", "explode(array(sign(yes), -sign(no))) AS side")
+        signed = signs.where("side != 0").selectExpr(*(f"side * x{i} AS x{i}" for i in range(size)))
+        if are_dependent(signed):
+            raise _NoOptimum("the columns are linearly dependent") from stall
+        if are_separated(signed):
+            raise _NoOptimum("the columns separate the classes") from stall
+        raise ArithmeticError(f"an optimum exists, but wasn't reached: {stall}") from stall
 
 
 def fit_logistic(df: DataFrame, label: str, features: Sequence[str]) -> LogisticFit:
@@ -115,7 +130,7 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str]) -> Logistic
         )
     )
     try:
-        coefficients, failure = _maximize(patterns, len(terms)), None
+        coefficients, failure = _optimum(patterns, len(terms)), None
     except _NoOptimum as reason:
         coefficients, failure = [None] * len(terms), str(reason)
     fitted = (

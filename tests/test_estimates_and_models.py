@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators.churn import churn_probabilities
+from tallyworks.operators import regression
+from tallyworks.operators.churn import churn_probabilities, score_quality
 from tallyworks.operators.distribution import PERCENTILES, kernel_density
 from tallyworks.operators.regression import fit_logistic
 from tallyworks.plans.customers import churn_risk, statistics
@@ -158,6 +159,27 @@ def test_regression_without_an_optimum_gives_nulls(table, rows):
     assert_rows(fit.terms, [(term, None, None, len(rows)) for term in ("intercept", "a", "b")])
 
 
+def test_a_solver_that_gives_up_is_no_missing_optimum(table, monkeypatch):
+    monkeypatch.setattr(regression, "_MAX_PASSES", 1)
+    rows = [(0, 1.0), (0, 2.0), (1, 3.0), (0, 4.0), (1, 5.0), (1, 1e9)]
+    with pytest.raises(ArithmeticError, match="an optimum exists"):
+        fit_logistic(table("y int, x double", rows), "y", ["x"])
+
+
+def test_every_value_of_a_category_reaches_the_model(spark):
+    customers = spark.range(4000).selectExpr(
+        "id AS customer_id", "'plan ' || id % 200 AS plan", "int(id % 2) AS churn", "1 AS age"
+    )
+    scored = churn_probabilities(customers, ["age"], ["plan"])
+    assert score_quality(scored).first().held_out_area_under_roc > 0.99
+
+
+def test_the_area_under_the_curve_is_exact_for_rare_churn(table):
+    rows = [*((0, n * 1e-7) for n in range(100)), (1, 99 * 1e-7), (1, 2e-5), (None, 0.9)]
+    quality = score_quality(table("churn int, churn_probability double", rows)).first()
+    assert quality.held_out_area_under_roc == pytest.approx((99.5 + 100) / 200)
+
+
 def test_churn_scores_rank_and_are_calibrated(spark, sample_dir, tmp_path):
     scores = churn_risk.churn_scoring(spark, sample_dir, str(tmp_path)).toPandas()
     assert sorted(scores.customer_id) == sorted(frame(sample_dir, "crm_customers").customer_id)
@@ -168,7 +190,7 @@ def test_churn_scores_rank_and_are_calibrated(spark, sample_dir, tmp_path):
     assert area >= 0.75
     assert labelled.churn_probability.mean() == pytest.approx(labelled.churn.mean(), abs=0.01)
     report = json.loads((tmp_path / "model_report.json").read_text())
-    assert report["held_out_area_under_roc"] == pytest.approx(area, abs=0.005)
+    assert report["held_out_area_under_roc"] == pytest.approx(area)
 
 
 def test_own_label_does_not_move_own_score(spark, awkward_dir):
