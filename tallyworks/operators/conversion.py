@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import parsing
-from tallyworks.functions.columns import as_column, numeric_columns, text_columns
+from tallyworks.functions.columns import as_column, numeric_columns, sql, text_columns
 from tallyworks.functions.dates import moment
 from tallyworks.operators.ordering import with_position
 from tallyworks.operators.profiling import per_column
 from tallyworks.sources import roles
+from tallyworks.sources.tables import literal_table
 
 Converter = Callable[[Column], Column]
 
+TIMESTAMP_FORMAT = "yyyy-M-d H:m:s"
+
 
 def _is_lost(name: str, convert: Converter) -> Column:
     return F.isnotnull(as_column(name)) & F.isnull(convert(as_column(name)))
@@ -45,10 +48,81 @@ def convert_columns(
     return df.withColumns(changes)
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def _is_not_zero(value: Column) -> Column:
+    return F.nanvl(value, F.lit(None)) != 0
+
+
+def converter(source: str, target: str, timestamp_format: str = TIMESTAMP_FORMAT) -> Converter:
+    """A cast that gives null unless all of a value fits the target type."""
+    from_text = {
+        "boolean": parsing.parse_boolean,
+        "date": parsing.parse_date,
+        "double": parsing.parse_number,
+        "timestamp_ntz": partial(parsing.parse_exact_timestamp, pattern=timestamp_format),
+    }
+    if source == "string" and target in from_text:
+        return from_text[target]
+    if target == "boolean" and source != target:
+        return _is_not_zero
+    return lambda value: value.try_cast(target)
+
+
+def _casts(df: DataFrame, types: Mapping[str, str], timestamp_format: str) -> dict[str, Converter]:
+    present = ((name, kind) for name, kind in df.dtypes if name in types)
+    return {name: converter(kind, types[name], timestamp_format) for name, kind in present}
+
+
+def cast_columns(
+    df: DataFrame, types: Mapping[str, str], timestamp_format: str = TIMESTAMP_FORMAT
+) -> DataFrame:
     """Cast the named columns that exist, failing on a value that doesn't fit its type."""
-    casts = {name: lambda value, to=kind: value.try_cast(to) for name, kind in types.items()}
-    return convert_columns(df, casts, strict=types)
+    return convert_columns(df, _casts(df, types, timestamp_format), strict=types)
+
+
+def conversion_log(
+    df: DataFrame, types: Mapping[str, str], timestamp_format: str = TIMESTAMP_FORMAT
+) -> DataFrame:
+    """What ``cast_columns`` would do to each named column, from one pass.
+
+    ``status`` is ``success``, ``failed``, or ``skipped`` for an absent column. The counts are of
+    non-null values, and ``offending_value`` is the smallest that fails.
+    """
+    casts, before = _casts(df, types, timestamp_format), dict(df.dtypes)
+
+    def cell(name: str) -> Column:
+        # Adding 0 makes -0.0 and 0.0 print alike.
+        result = casts[name](as_column(name))
+        result = result + 0 if types[name] == "double" else result
+        return F.struct(F.lit(name), result.cast("string"), as_column(name).cast("string"))
+
+    cells = F.array(*map(cell, casts)).cast("array<struct<a: string, b: string, c: string>>")
+    counts = (
+        df.select(F.inline(cells))
+        .toDF("column_name", "result", "value")
+        .groupBy("column_name", "result")
+        .agg(*sql("count(value) AS cells", "min(if(result IS NULL, value, NULL)) AS offending"))
+        .groupBy("column_name")
+        .agg(
+            *sql(
+                "sum(if(result IS NULL, 0, cells)) AS converted",
+                "sum(if(result IS NULL, cells, 0)) AS failed",
+                "count(result) AS distinct_values",
+                "min(offending) AS offending_value",
+            )
+        )
+    )
+    declared = literal_table(
+        df.sparkSession,
+        ((name, kind, before.get(name)) for name, kind in types.items()),
+        "column_name string, target_type string, type_before string",
+    )
+    status = "if(type_before IS NULL, 'skipped', if(failed > 0, 'failed', 'success')) AS status"
+    return (
+        declared.join(counts, "column_name", "left")
+        .fillna(0)
+        .selectExpr("column_name", "target_type", status, *counts.columns[1:], "type_before")
+        .withColumn("type_after", F.expr("if(status = 'success', target_type, type_before)"))
+    )
 
 
 def parse_timestamps(
@@ -66,12 +140,8 @@ def parse_timestamps(
 def parse_booleans(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read flags: yes-or-no words in text columns, and anything but 0 in numeric ones."""
     numeric = numeric_columns(df)
-
-    def is_not_zero(value: Column) -> Column:
-        return F.nanvl(value, F.lit(None)) != 0
-
     return convert_columns(
-        df, {name: is_not_zero if name in numeric else parsing.parse_boolean for name in columns}
+        df, {name: _is_not_zero if name in numeric else parsing.parse_boolean for name in columns}
     )
 
 

@@ -249,3 +249,69 @@ def sales_velocity(orders: DataFrame, days: int = 30) -> DataFrame:
             F.avg("orders").over(period).alias("orders_per_day"),
         )
     )
+
+
+def product_line_revenue(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each category's orders, revenue, share, rank and growth in every month and quarter.
+
+    An order has one date, so quarters are sums of months, and all windows run on that summary.
+    """
+    dated = orders.where("order_date IS NOT NULL").select("order_id", "order_date")
+    lines = inner_join(products.select("product_id", "category"), items, "product_id")
+    monthly = (
+        inner_join(dated, lines.where("quantity > 0"), "order_id")
+        .groupBy("category", month_start("order_date").alias("month"))
+        .agg(F.count_distinct("order_id").alias("orders"), F.sum(line_cents()).alias("cents"))
+    )
+    # A category's first row is spread over the whole calendar, which brings in its empty months.
+    calendar = """if(month = min(month) OVER (PARTITION BY category),
+                     sequence(min(month) OVER (), max(month) OVER (), INTERVAL 1 MONTH),
+                     array(month))"""
+    totals = (
+        monthly.selectExpr("*", f"{calendar} AS months")
+        .selectExpr("*", "explode(months) AS day")
+        .selectExpr("*", "explode(array('month', 'quarter')) AS grain")
+        .groupBy("grain", F.expr("trunc(day, grain) AS period_start"), "category")
+        .agg(*sql(*(f"nvl(sum(if(day = month, {n}, 0)), 0) AS {n}" for n in ("orders", "cents"))))
+    )
+    period = "PARTITION BY grain, period_start"
+    previous = "lag(cents) OVER (PARTITION BY grain, category ORDER BY period_start)"
+    return totals.selectExpr(
+        "* EXCEPT (cents)",
+        "cents / 100 AS revenue",
+        f"try_divide(100D * cents, sum(cents) OVER ({period})) AS share_pct",
+        f"rank() OVER ({period} ORDER BY cents DESC) AS revenue_rank",
+        f"try_divide(100D * (cents - {previous}), abs({previous})) AS change_pct",
+    )
+
+
+def order_churn_flags(orders: DataFrame, horizon: int = 90, recent: int = 30) -> DataFrame:
+    """Each order with its customer's history as known that day, and whether they then stayed away.
+
+    The flag is null while its horizon reaches past the latest order. Windows run on one row per
+    customer and day, so even the largest customer has no more rows than the calendar.
+    """
+    known = orders.dropna(subset=["customer_id", "order_date"])
+    day = F.concat_ws(" ", "customer_id", "order_date").alias("customer_day")
+    in_order = "PARTITION BY customer_id ORDER BY unix_date(order_date)"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    lately = f"{in_order} RANGE BETWEEN {recent:d} PRECEDING AND 1 PRECEDING"
+    wait = f"date_diff(lead(order_date) OVER ({in_order}), order_date)"
+    is_closed = F.col("order_date") <= moment(latest(orders, "order_date"), -horizon)
+    stayed_away = F.when(is_closed, F.expr(f"if({wait} <= {horizon:d}, 0, 1)"))
+    history = (
+        known.groupBy("customer_id", "order_date")
+        .agg(F.count("*").alias("orders"), money.total_cents("order_amount").alias("cents"))
+        .select(
+            day,
+            *sql(
+                f"nvl(sum(orders) OVER ({earlier}), 0) AS prior_orders",
+                f"nvl(sum(cents) OVER ({earlier}), 0) / 100 AS lifetime_value",
+                f"nvl(sum(cents) OVER ({lately}), 0) / 100 AS revenue_{recent:d}d",
+                f"date_diff(order_date, lag(order_date) OVER ({in_order})) AS days_since_order",
+            ),
+            stayed_away.alias(f"has_churned_{horizon:d}d"),
+        )
+    )
+    keyed = known.select("order_id", "customer_id", "order_date", day)
+    return inner_join(history, keyed, "customer_day").drop("customer_day")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import churn
+from tallyworks.operators import orders as order_book
 from tallyworks.operators.features import customer_summary
 from tallyworks.operators.regression import fit_logistic
 from tallyworks.operators.segments import rate_by_bucket
@@ -41,7 +42,7 @@ def churn_driver_regression(
 ) -> DataFrame:
     """Measure how support wait, tickets and satisfaction change the odds of churn.
 
-    Writes ``fit_report.json``. If the fit doesn't converge, the coefficients are null.
+    Writes ``fit_report.json``. If no single finite optimum exists, the coefficients are null.
     """
     folder = output_folder(spark, "churn_driver_regression", output_dir)
     fit = fit_logistic(_customers(spark, data_dir), "churn", SERVICE_FEATURES)
@@ -72,3 +73,8 @@ def churn_risk_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classed.select(
         "customer_id", "days_since_last_purchase", "support_tickets", "risk_points", "churn_risk"
     )
+
+
+def order_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag each order whose customer then stayed away for 90 days, beside their history so far."""
+    return order_book.order_churn_flags(load_table(spark, data_dir, "customer_orders"))

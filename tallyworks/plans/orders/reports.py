@@ -72,6 +72,13 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_book.product_performance(products, items, _orders(spark, data_dir))
 
 
+def product_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product line's revenue by month and quarter, with its share, rank and growth."""
+    products = load_table(spark, data_dir, "products")
+    items = load_table(spark, data_dir, "order_items")
+    return order_book.product_line_revenue(products, items, _orders(spark, data_dir))
+
+
 def segment_revenue_share(
     spark: SparkSession, data_dir: str, since: date = REPORTING_START
 ) -> DataFrame:

@@ -1,11 +1,14 @@
 """The shared metric layer: a stored daily summary, and views that dashboards query by name."""
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions import money
+from tallyworks.functions.columns import quoted, sql
 from tallyworks.functions.dates import moment
 from tallyworks.operators import orders as order_book
 from tallyworks.operators.filters import latest
@@ -13,9 +16,10 @@ from tallyworks.operators.ranking import top_k
 from tallyworks.operators.validation import assert_same_totals
 from tallyworks.plans.orders.reports import active_customers, product_performance
 from tallyworks.session import run_together
+from tallyworks.sources import storage
 from tallyworks.sources.files import write_parquet
-from tallyworks.sources.tables import load_table, read_table, write_table
-from tallyworks.sources.workspace import output_folder
+from tallyworks.sources.tables import load_table, read_table, table_path, write_table
+from tallyworks.sources.workspace import materialize, output_folder, warehouse_folder
 
 DAILY_METRICS = "agg_daily_metrics"
 ACTIVE_CUSTOMERS = "vw_active_customers"
@@ -23,11 +27,64 @@ PRODUCT_PERFORMANCE = "vw_product_performance"
 
 REVENUE_METRIC = "total_revenue"
 
-
-def register_views(spark: SparkSession, data_dir: str, today: date | None = None) -> None:
-    """Offer the customer and product views to SQL in this session."""
-    active_customers(spark, data_dir, today).createOrReplaceTempView(ACTIVE_CUSTOMERS)
-    product_performance(spark, data_dir).createOrReplaceTempView(PRODUCT_PERFORMANCE)
+# The views, in Spark SQL. "Today" is the latest order date at the time of each query.
+VIEWS = {
+    ACTIVE_CUSTOMERS: """
+        WITH recent AS (
+            SELECT customer_id, count(*) AS orders, max(order_date) AS last_order_date,
+                   sum(CAST(order_amount AS decimal(18,2))) AS revenue
+            FROM {customer_orders}
+            WHERE order_date >= (SELECT date_sub(max(order_date), 30) FROM {customer_orders})
+            GROUP BY customer_id
+        )
+        SELECT customer_id, customer_name, customer_type AS segment,
+               nvl(orders, 0) AS order_count_30d, double(nvl(recent.revenue, 0)) AS revenue_30d,
+               last_order_date,
+               date_diff((SELECT max(order_date) FROM {customer_orders}), last_order_date)
+                   AS days_since_order
+        FROM {crm_customers} LEFT JOIN recent USING (customer_id)
+        WHERE deleted_at IS NULL
+    """,
+    PRODUCT_PERFORMANCE: """
+        WITH lines AS (
+            SELECT product_id, order_id, quantity, bigint(rint(unit_price * 100)) AS cents
+            FROM {order_items} WHERE quantity > 0
+        ), sales AS (
+            SELECT product_id, count(DISTINCT order_id) AS total_orders,
+                   sum(quantity) AS units_sold,
+                   nvl(sum(quantity * cents) / 100, 0) AS total_revenue,
+                   nvl(try_divide(sum(cents), count(cents)) / 100, 0) AS avg_unit_price,
+                   max(order_date) AS last_sold_date
+            FROM lines JOIN {customer_orders} USING (order_id)
+            GROUP BY product_id
+        )
+        SELECT product_id, product_name, category, total_orders, units_sold, total_revenue,
+               avg_unit_price, last_sold_date
+        FROM {products} JOIN sales USING (product_id)
+    """,
+}
+_VIEW_SOURCES = ("crm_customers", "customer_orders", "order_items", "products")
+
+
+def register_views(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    tables: Mapping[str, str] | None = None,
+) -> None:
+    """Define the customer and product views in the catalog, where they outlive the job.
+
+    They read the files in ``data_dir`` as those are at each query, or the catalog tables that
+    ``tables`` names in their place.
+    """
+    sources = {
+        name: f"parquet.{quoted(storage.qualified(spark, table_path(data_dir, name)))}"
+        for name in _VIEW_SOURCES
+    }
+    home = quoted(database or spark.catalog.currentDatabase())
+    for name, query in VIEWS.items():
+        definition = query.format_map(sources | dict(tables or {}))
+        spark.sql(f"CREATE OR REPLACE VIEW {home}.{name} AS {definition}")
 
 
 def _daily_metrics(orders: DataFrame) -> DataFrame:
@@ -40,10 +97,16 @@ def _daily_metrics(orders: DataFrame) -> DataFrame:
     )
 
 
-def refresh_daily_metrics(orders: DataFrame, folder: str) -> DataFrame:
+def refresh_daily_metrics(orders: DataFrame, folder: str, name: str = DAILY_METRICS) -> DataFrame:
     """Replace the daily summary table, stamping each row, and return the stored rows."""
-    write_table(_daily_metrics(orders), DAILY_METRICS, path=f"{folder}/{DAILY_METRICS}")
-    return read_table(orders.sparkSession, DAILY_METRICS)
+    write_table(_daily_metrics(orders), name, path=f"{folder}/{DAILY_METRICS}")
+    return read_table(orders.sparkSession, name)
+
+
+def metric_rollup(stored: DataFrame) -> DataFrame:
+    """Roll the daily summary up to each metric's ``total_rows`` and ``total_value``."""
+    totals = sql("sum(row_count) AS total_rows", "sum(metric_value) AS total_value")
+    return stored.groupBy("metric_name").agg(*totals)
 
 
 def _revenue_rows(stored: DataFrame) -> DataFrame:
@@ -73,7 +136,7 @@ def metric_layer_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the daily revenue summary and the views, and check the summary against the orders."""
-    folder = output_folder(spark, "metric_layer_refresh", output_dir)
+    folder = output_dir or warehouse_folder(spark)
     orders = load_table(spark, data_dir, "customer_orders")
     stored, _ = run_together(
         spark,
@@ -84,6 +147,57 @@ def metric_layer_refresh(
     return stored.drop("updated_at")
 
 
+def _shown_totals(spark: SparkSession, database: str, stage: str) -> DataFrame:
+    """What a dashboard gets just now if it asks each object, by name, for its totals."""
+    customers, products, daily = (
+        read_table(spark, f"{quoted(database)}.{name}") for name in (*VIEWS, DAILY_METRICS)
+    )
+    shown = {
+        ACTIVE_CUSTOMERS: customers.select("order_count_30d", "revenue_30d"),
+        PRODUCT_PERFORMANCE: products.select("units_sold", "total_revenue"),
+        DAILY_METRICS: metric_rollup(daily).select("total_rows", "total_value"),
+    }
+    totals = (
+        rows.toDF("count", "value").selectExpr(
+            f"'{stage}' AS stage",
+            f"'{name}' AS object_name",
+            "nvl(sum(count), 0) AS total_count",
+            "CAST(nvl(sum(CAST(value AS decimal(28,2))), 0) AS decimal(28,2)) AS total_value",
+        )
+        for name, rows in shown.items()
+    )
+    return materialize(reduce(DataFrame.union, totals))
+
+
+def serve_metric_layer(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str = "dashboards",
+    built_before: date = date(2025, 1, 1),
+) -> DataFrame:
+    """Build the layer on older orders, add the rest and refresh it; give its totals at each stage.
+
+    The views follow the added orders at once, and the stored summary with its refresh.
+    """
+    folder = output_dir or f"{warehouse_folder(spark)}/{database}.db"
+    book, summary = (f"{quoted(database)}.{name}" for name in ("customer_orders", DAILY_METRICS))
+    orders = load_table(spark, data_dir, "customer_orders")
+    is_older = F.col("order_date") < moment(built_before)
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    write_table(orders.where(is_older), book, path=f"{folder}/customer_orders")
+    register_views(spark, data_dir, database, {"customer_orders": book})
+    refresh_daily_metrics(read_table(spark, book), folder, summary)
+    built = _shown_totals(spark, database, "built")
+
+    write_table(orders.where(~is_older | F.isnull("order_date")), book, "append")
+    appended = _shown_totals(spark, database, "appended")
+
+    refresh_daily_metrics(read_table(spark, book), folder, summary)
+    return built.union(appended).union(_shown_totals(spark, database, "refreshed"))
+
+
 def hybrid_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,8 @@ from tallyworks.errors import CheckFailed
 from tallyworks.plans.catalog import all_jobs, defining_sql
 from tallyworks.plans.ingestion.pick_rates import process_pick_log
 from tallyworks.plans.ingestion.sales_feed import refresh_sales
-from tallyworks.sources.files import read_csv, write_csv
+from tallyworks.plans.warehouse.metric_layer import stored_plus_live
+from tallyworks.sources.files import read_csv, report_rows, write_csv
 from tallyworks.sources.tables import load_table, table_path
 from tests import awkward_tables
 from tests.comparing import assert_matches_sql, assert_rows
@@ -34,8 +35,8 @@ class Outputs:
     def parquet(self, name):
         return self.spark.read.parquet(str(self.folder / name))
 
-    def csv(self, name):
-        return read_csv(self.spark, str(self.folder / name))
+    def csv(self, name, schema=None):
+        return read_csv(self.spark, str(self.folder / name), schema, multiline=True)
 
     def lines(self, name):
         return self.spark.read.json(str(self.folder / name))
@@ -66,7 +67,7 @@ def test_csv_input_gives_the_same_result(
 ):
     data_dir, delivered = request.getfixturevalue(tables), str(tmp_path / "in")
     write_csv(load_table(spark, data_dir, source).repartition(3), delivered)
-    result = entry_point(spark, delivered, str(tmp_path / "out"))
+    result = entry_point(spark, delivered, str(tmp_path / "out"), tables == "awkward_dir")
     assert_matches_sql(result, defining_sql(JOBS[job]), data_dir)
 
 
@@ -127,17 +128,33 @@ def test_imputation_log(out):
 def test_kept_and_removed_forms_are_the_input(out):
     forms = out.source("intake_records")
     out.run("deduplicate_records")
-    both = out.parquet("kept").select(forms.columns).union(out.parquet("removed"))
-    assert_rows(both, forms.collect())
-    assert out.report("deduplication_summary")["rows_removed"] == out.parquet("removed").count()
+    kept, removed = (out.parquet(f"forms/verdict={name}") for name in ("kept", "removed"))
+    assert_rows(kept.union(removed).select(forms.columns), forms.collect())
+    summary = out.report("deduplication_summary")
+    assert summary["rows_removed"] == removed.count()
+    dry_run = JOBS["before_after_summary"](out.spark, out.data_dir)
+    assert_rows(dry_run.select(*summary), [summary.values()])
+
+
+def test_each_rule_reports_the_copies_that_it_removes(out):
+    kept = dict(out.run("drop_exact_duplicates").groupBy("keep").count().collect())
+    before, report = out.source("intake_records").count(), out.report("removal_report")
+    assert kept["none"] < kept["first"] == kept["last"] < before
+    for rule, after in kept.items():
+        removed = before - after
+        assert list(report[rule].values()) == [before, after, removed, 100 * removed / before]
 
 
 def test_each_form_passes_or_is_quarantined(out):
     out.run("validate_records")
-    passed, failed = (out.parquet(name).select("row_no") for name in ("passed", "quarantine"))
+    passed, failed = (
+        out.parquet(f"forms/verdict={name}").select("row_no") for name in ("passed", "quarantine")
+    )
     assert_rows(passed.union(failed), out.source("intake_records").select("row_no").collect())
     overall = out.report("validation_report")["rules"][-1]
     assert (overall["passed"], overall["failed"]) == (passed.count(), failed.count())
+    reported = [rule.values() for rule in out.report("validation_report")["rules"]]
+    assert_rows(JOBS["rule_summary"](out.spark, out.data_dir), reported)
 
 
 def test_stage_counts_account_for_every_form(out):
@@ -194,6 +211,53 @@ def test_the_metric_layer_answers_by_name(out):
         assert_rows(out.spark.table(f"vw_{view}"), JOBS[view](out.spark, out.data_dir).collect())
 
 
+def test_views_outlive_the_job_and_move_with_new_orders(out):
+    out.run("serve_metric_layer", database="served")
+    later = out.spark.newSession()
+    buyer = later.table("served.vw_active_customers").first().customer_id
+    later.sql(f"INSERT INTO served.customer_orders VALUES (0, {buyer}, DATE '2030-01-01', 5, '')")
+    active = later.table("served.vw_active_customers").where("order_count_30d > 0")
+    assert_rows(active.select("customer_id", "revenue_30d", "days_since_order"), [(buyer, 5, 0)])
+
+
+@pytest.mark.parametrize(
+    "job, name",
+    [("load_customer_table", "customers_cleaned"), ("metric_layer_refresh", "agg_daily_metrics")],
+)
+def test_catalog_tables_default_to_the_warehouse(spark, awkward_dir, job, name):
+    JOBS[job](spark, awkward_dir)
+    assert all(f"/warehouse/{name}/" in file for file in spark.table(name).inputFiles())
+
+
+def test_today_is_served_live_even_if_it_is_stored(table):
+    yesterday, today = date(2025, 1, 1), date(2025, 1, 2)
+    stored = table(
+        "aggregation_date date, metric_name string, metric_value int, row_count long",
+        [(yesterday, "total_revenue", 1, 1), (today, "total_revenue", 2, 1)],
+    )
+    orders = table("order_date date, order_amount double", [(yesterday, 9.0), *[(today, 4.0)] * 2])
+    served = stored_plus_live(stored, orders, today)
+    assert_rows(served, [(yesterday, "stored", 1, 1), (today, "live", 8, 2)])
+
+
+def test_side_reports_hold_the_figures_of_their_jobs(out):
+    out.run("datetime_features")
+    weeks = JOBS["weekly_payment_totals"](out.spark, out.data_dir)
+    assert_rows(out.csv("weekly_totals", weeks.schema.toDDL()), weeks.collect())
+
+    comparison = out.run("reconcile_metrics")
+    stamped = out.csv("comparison").where("checked_at IS NOT NULL")
+    assert_rows(stamped.drop("checked_at"), comparison.collect())
+
+    findings = json.dumps(report_rows(out.run("incident_investigation")), default=str)
+    assert out.report("investigation_report")["findings"] == json.loads(findings) != []
+
+    out.run("segment_insights")
+    customers, summary = out.source("crm_customers").toPandas(), out.report("segment_summary")
+    expected = len(customers), customers.revenue.sum(), customers.churn.mean()
+    assert list(summary.values())[:3] == pytest.approx(expected)
+
+
 def test_merge_report_matches_the_files(out):
     merged = out.run("merge_customer_orders")
     report = out.report("merge_report")
