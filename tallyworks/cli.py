@@ -7,26 +7,34 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.errors import CheckFailed
 from tallyworks.operators.alerts import Threshold
+from tallyworks.operators.conversion import TIMESTAMP_FORMAT
 from tallyworks.operators.filters import Facets
 from tallyworks.operators.intake import failed_checks
+from tallyworks.operators.strict_csv import ENCODINGS
+from tallyworks.operators.validation import dataset_gate
 from tallyworks.plans.catalog import Job, all_jobs
-from tallyworks.plans.ingestion import uploads
+from tallyworks.plans.ingestion import strict_loads, uploads
 from tallyworks.plans.ingestion.pick_rates import process_pick_log
 from tallyworks.plans.ingestion.sales_feed import refresh_sales
 from tallyworks.plans.kpis import dashboard
 from tallyworks.plans.kpis.scorecards import kpi_target_report
+from tallyworks.plans.quality.repeats import drop_retyped_forms
 from tallyworks.session import build_session
 from tallyworks.sources import storage
-from tallyworks.sources.files import write_parquet
+from tallyworks.sources.files import read_dataset, report_rows, write_parquet
 from tallyworks.sources.landing import read_landing_folder
-from tallyworks.sources.workspace import output_folder
+from tallyworks.sources.schemas import SALES_COLUMNS, SALES_FILE
+from tallyworks.sources.tables import load_table
+from tallyworks.sources.workspace import materialize, output_folder
 from tallyworks.streaming import clean_sales, daily_revenue, failure_alerts, ledger, spells
-from tallyworks.streaming.arrivals import await_all, payment_stream, sales_file_stream
+from tallyworks.streaming.arrivals import BATCH_BYTES, Batching, payment_stream, sales_file_stream
+from tallyworks.streaming.weekly_sales import take_in_sales_files
 
 log = logging.getLogger(__name__)
 
@@ -92,12 +100,12 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _refresh_sales(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean sales CSV files and total them by segment."""
-    return refresh_sales(spark, args.input, args.output)
+    return refresh_sales(spark, args.input, args.output, args.multiline)
 
 
 def _pick_rates(spark: SparkSession, args: Arguments) -> DataFrame:
     """Derive picking rates from a CSV log."""
-    return process_pick_log(spark, args.input, args.output)
+    return process_pick_log(spark, args.input, args.output, args.multiline)
 
 
 def _gate(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -110,6 +118,47 @@ def _gate(spark: SparkSession, args: Arguments) -> DataFrame:
     return gate
 
 
+def _gate_dataset(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Check sales CSV files of any size as one dataset, and fail if it may not be loaded."""
+    feed = read_dataset(spark, args.input, SALES_FILE, args.multiline)
+    checks = materialize(dataset_gate(feed, SALES_COLUMNS))
+    if failed := report_rows(checks.where("NOT passed")):
+        raise CheckFailed("; ".join("{check} ({detail})".format(**check) for check in failed))
+    return checks
+
+
+def _types(settings: Sequence[str]) -> dict[str, str]:
+    return dict(setting.split("=", 1) for setting in settings)
+
+
+def _load_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load CSV files under a declared dialect, and account for all that doesn't fit."""
+    files = read_landing_folder(spark, args.input)
+    types = _types(args.type) or strict_loads.SALES_TYPES
+    return strict_loads.load_declared_csv(
+        files, args.output, types, args.delimiter, args.encoding, args.all_or_nothing
+    )
+
+
+def _cast(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a Parquet table with new column types, and fail if a value doesn't convert."""
+    table, types = spark.read.parquet(args.input), _types(args.type)
+    return strict_loads.publish_typed(
+        table, types, args.output, args.timestamp_format, must_convert=True
+    )
+
+
+def _drop_copies(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Remove the forms that were entered again unchanged."""
+    forms = load_table(spark, args.data, "intake_records")
+    return drop_retyped_forms(forms, args.output, args.keep)
+
+
+def _weekly_sales(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take in the new sales files of a landing folder, and update the weekly report."""
+    return take_in_sales_files(read_landing_folder(spark, args.input), args.output)
+
+
 def _uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Audit or load the files of a landing folder."""
     return UPLOAD_STEPS[args.step](read_landing_folder(spark, args.input), args.output)
@@ -134,11 +183,12 @@ def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a stored result current from the files that arrive in a folder."""
     if args.name in PAYMENT_STREAMS:
-        payments = payment_stream(spark, args.input)
-        PAYMENT_STREAMS[args.name](payments, args.output, args.interval).awaitTermination()
+        payments = payment_stream(spark, args.input, args.batch_bytes)
+        query = PAYMENT_STREAMS[args.name](payments, args.output, Batching(args.interval))
     else:
-        feed = sales_file_stream(spark, args.input)
-        await_all(clean_sales.start_clean_sales(feed, args.output, args.interval))
+        feed = sales_file_stream(spark, args.input, args.batch_bytes, args.multiline)
+        query = clean_sales.start_clean_sales(feed, args.output, args.interval)
+    query.awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -156,12 +206,29 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "--data")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
-    command("refresh-sales", _refresh_sales, "--input", "--output")
-    command("pick-rates", _pick_rates, "--input", "--output")
+    csv_readers = [
+        command("refresh-sales", _refresh_sales, "--input", "--output"),
+        command("pick-rates", _pick_rates, "--input", "--output"),
+        command("gate-dataset", _gate_dataset, "--input"),
+    ]
     command("gate", _gate, "--input")
+    command("weekly-sales", _weekly_sales, "--input", "--output")
     command("uploads", _uploads, "--input", "--output").add_argument("step", choices=UPLOAD_STEPS)
     command("kpi-targets", _kpi_targets, "--data", "--targets")
 
+    copies = command("drop-copies", _drop_copies, "--data", "--output")
+    copies.add_argument("--keep", choices=["first", "last", "none"], default="first")
+
+    load = command("load-csv", _load_csv, "--input", "--output")
+    load.add_argument("--type", action="append", default=[], metavar="COLUMN=TYPE")
+    load.add_argument("--delimiter", default=",")
+    load.add_argument("--encoding", choices=ENCODINGS, default="utf-8")
+    load.add_argument("--all-or-nothing", action="store_true", help="fail on any reject")
+
+    cast = command("cast", _cast, "--input", "--output")
+    cast.add_argument("--type", action="append", required=True, metavar="COLUMN=TYPE")
+    cast.add_argument("--timestamp-format", default=TIMESTAMP_FORMAT)
+
     pages = command("dashboard", _dashboard, "--data")
     pages.add_argument("--page", choices=DASHBOARD_PAGES, default="overview")
     pages.add_argument("--first-day", type=date.fromisoformat)
@@ -175,6 +242,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "--input", "--output")
     stream.add_argument("name", choices=[*PAYMENT_STREAMS, "clean-sales"])
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
+    for reader in (*csv_readers, stream):
+        reader.add_argument("--multiline", action="store_true", help="CSV fields hold line breaks")
     return parser
 
 
@@ -190,7 +260,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     try:
         result = args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (CheckFailed, FileNotFoundError, ValueError, AnalysisException) as error:
+    except (CheckFailed, FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
     if result is not None:

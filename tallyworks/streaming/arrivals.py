@@ -1,41 +1,75 @@
-"""Streams of arriving files, and backfilling a stream from a stored table."""
+"""Streams of arriving files, in batches of bounded size.
 
-from collections.abc import Callable, Sequence
-from datetime import timedelta
-from functools import partial
+A stream's checkpoint records the files that it has consumed, so a later run takes in exactly the
+new ones, whatever times their rows carry. A file must not change once it has arrived.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyworks.functions.dates import moment
-from tallyworks.session import run_together
-from tallyworks.sources import storage
-from tallyworks.sources.files import CSV_DIALECT
-from tallyworks.sources.schemas import PAYMENTS, SALES_FILE
-from tallyworks.sources.tables import load_table, table_path
-
-BACKFILL_BATCHES = 3
+from tallyworks.sources.files import CSV_DIALECT, STRICT_CSV
+from tallyworks.sources.schemas import PAYMENTS, SALES_FILE, TABLE_SCHEMAS
 
-_ROWS_PER_FILE = 250_000
+BATCH_BYTES = 64 * 1024**3
 
 # By default Spark ignores a new file whose time stamp is a week older than the newest one seen.
-_HOWEVER_OLD = {"maxFileAge": "36500d"}
+_HOWEVER_OLD = "36500d"
+
+
+@dataclass(frozen=True)
+class Batching:
+    """How a job takes in its stream.
+
+    It runs at an ``interval`` such as "1 minute", or else catches up and stops. Each batch of files
+    is merged as so many ``spans`` of arrival time, and a stop repeats only the unfinished one.
+    ``buckets`` splits each stored period by key; by default it follows the shuffle partitions, and
+    the first run on a folder fixes it.
+    """
+
+    interval: str | None = None
+    spans: int = 1
+    buckets: int | None = None
+
+
+# A stream can't split a file, and one stored file may hold years of history.
+BACKFILL = Batching(spans=3)
 
 
-def payment_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """The messages in the Parquet files that arrive in a folder, ``max_files`` to a batch."""
-    reader = spark.readStream.schema(PAYMENTS).options(**_HOWEVER_OLD)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing)
+def _file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFileAge=_HOWEVER_OLD, maxBytesPerTrigger=batch_bytes)
 
 
-def sales_file_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """The records of the sales CSV files that arrive in a folder, each with its file's name."""
-    reader = spark.readStream.options(**CSV_DIALECT, **_HOWEVER_OLD)
-    records = reader.csv(landing, SALES_FILE, multiLine=True, enforceSchema=False)
+def payment_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The messages in the Parquet files that arrive in a folder."""
+    return _file_stream(spark, PAYMENTS, batch_bytes).parquet(landing)
+
+
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A source table as a stream of its files, however many it has, read where they lie."""
+    # A stream reads a folder or a pattern; the braces make a pattern that also fits a single file.
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return _file_stream(spark, TABLE_SCHEMAS[name], batch_bytes).parquet(pattern)
+
+
+def sales_file_stream(
+    spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES, multiline: bool = False
+) -> DataFrame:
+    """The records of the sales CSV files that arrive in a folder, each with its file's name.
+
+    A record with too many or too few fields stops the stream.
+    """
+    reader = _file_stream(spark, SALES_FILE, batch_bytes).options(**CSV_DIALECT, **STRICT_CSV)
+    records = reader.csv(landing, multiLine=multiline)
     return records.selectExpr("_metadata.file_name AS source_file", "*")
 
 
@@ -47,72 +81,21 @@ def resumable(stream: DataFrame, folder: str, interval: str | None) -> DataStrea
     return writer.trigger(availableNow=True)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def arrival_spans(payments: DataFrame, count: int = BACKFILL_BATCHES) -> dict[str, DataFrame]:
-    """Cut stored messages into spans of equal length by ``received_at``, named by their bounds."""
-    first, last = payments.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        return {}
-    length = last - first + timedelta.resolution
-    arrival = F.col("received_at")
-    return {
-        f"{begin:%Y%m%d%H%M%S%f}-{end:%Y%m%d%H%M%S%f}": payments.where(
-            (arrival >= moment(begin)) & (arrival < moment(end))
-        )
-        for begin, end in pairwise(first + length * n // count for n in range(count + 1))
-    }
-
-
-def _copy_spans(payments: DataFrame, columns: Sequence[str], folder: str, target: str) -> None:
-    """Write each span to a folder in ``target``, which appears only once all are complete."""
-    spark = payments.sparkSession
-    scratch = storage.ScratchFolder(spark, folder)
-
-    def write(name: str, span: DataFrame) -> None:
-        writer = span.select(*columns).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-        writer.parquet(f"{scratch.path}/{name}")
-
-    if spans := arrival_spans(payments):
-        run_together(spark, *(partial(write, name, span) for name, span in spans.items()))
-        storage.rename(spark, scratch.path, target)
-
-
-def backfill_stream(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str,
-    start: Callable[[DataFrame, str], StreamingQuery],
-    columns: Sequence[str] = ("*",),
-) -> None:
-    """Feed the stored payments through a streaming job in several batches; a rerun resumes.
-
-    A table of many files is streamed where it lies. A stream can't split a file among batches, so
-    of a smaller table the needed ``columns`` are first copied into spans, which arrive one by one.
+def time_spans(
+    rows: DataFrame, time: str, count: int, after: datetime | None = None
+) -> Iterator[tuple[DataFrame, datetime | None]]:
+    """Cut the rows later than ``after`` into spans with about equally many rows.
+
+    Each span comes with the time that it ends at. The last has none, and takes undated rows too.
     """
-    payments = load_table(spark, data_dir, "payments")
-    if files_per_batch := len(payments.inputFiles()) // BACKFILL_BATCHES:
-        in_place = payment_stream(spark, table_path(data_dir, "payments"), files_per_batch)
-        start(in_place, folder).awaitTermination()
-        return
-
-    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    if not storage.exists(spark, waiting):
-        _copy_spans(payments, columns, folder, waiting)
-
-    def catch_up() -> None:
-        start(payment_stream(spark, f"{landing}/*"), folder).awaitTermination()
-
-    if storage.list_names(spark, landing):
-        catch_up()
-    for span in storage.list_names(spark, waiting):
-        storage.rename(spark, f"{waiting}/{span}", f"{landing}/{span}")
-        catch_up()
+
+    def later_than(bound: datetime | None) -> DataFrame:
+        return rows.where(F.isnull(time) | (F.col(time) > moment(bound))) if bound else rows
+
+    cuts = []
+    if count > 1:
+        fractions = [n / count for n in range(1, count)]
+        cuts = later_than(after).agg(F.percentile_approx(time, fractions, 100)).first()[0] or []
+    for begin, end in pairwise([after, *sorted(set(cuts)), None]):
+        span = later_than(begin)
+        yield span.where(F.col(time) <= moment(end)) if end else span, end

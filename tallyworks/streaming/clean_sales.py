@@ -1,48 +1,41 @@
 """Cleaning the sales feed as its files arrive."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.filters import screen_transactions
-from tallyworks.sources.schemas import ORDER_FEED
 from tallyworks.sources.workspace import output_folder
-from tallyworks.streaming.arrivals import await_all, resumable
-
-# The two outputs, and the rows that go to each.
-OUTPUTS = {"clean": "outcome = 'clean'", "quarantine": "outcome != 'clean'"}
+from tallyworks.streaming.arrivals import BATCH_BYTES, resumable, table_stream
 
 _SCREENED = """
     source_file string, customer_id string, order_id string, amount double, date string,
-    segment string, outcome string
+    segment string, outcome string, output string
 """
 
 
-def start_clean_sales(
-    feed: DataFrame, folder: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Append each record to ``clean`` or to ``quarantine``, exactly once across restarts."""
-    screened = screen_transactions(feed)
-    outputs = {f"{folder}/{name}": rule for name, rule in OUTPUTS.items()}
-    return [
-        resumable(screened.where(rule), path, interval).start(path, format="parquet")
-        for path, rule in outputs.items()
-    ]
+def start_clean_sales(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Append each record to ``output=clean`` or ``output=quarantine`` below ``records``.
+
+    The feed is parsed once, and each record is written exactly once across restarts.
+    """
+    output = "if(outcome = 'clean', 'clean', 'quarantine') AS output"
+    writer = resumable(screen_transactions(feed).selectExpr("*", output), folder, interval)
+    return writer.start(f"{folder}/records", format="parquet", partitionBy="output")
 
 
 def read_screened_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Both outputs together: every record so far, with its ``outcome``."""
-    outputs = (spark.read.schema(_SCREENED).parquet(f"{folder}/{name}") for name in OUTPUTS)
-    return reduce(DataFrame.unionByName, outputs)
+    return spark.read.schema(_SCREENED).parquet(f"{folder}/records").drop("output")
 
 
 def stream_clean_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the stored sales feed into a clean output and a quarantine."""
     folder = output_folder(spark, "stream_clean_sales", output_dir)
-    # A stream reads a folder or a pattern; the braces make a pattern that also fits a single file.
-    feed = spark.readStream.schema(ORDER_FEED).parquet(f"{data_dir}/{{order_feed.parquet}}")
-    await_all(start_clean_sales(feed, folder))
+    feed = table_stream(spark, data_dir, "order_feed", batch_bytes)
+    start_clean_sales(feed, folder).awaitTermination()
     return read_screened_sales(spark, folder).drop("date")

@@ -1,7 +1,5 @@
 """Daily revenue per product, ignoring messages that were sent again."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,69 +7,73 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.functions import money
 from tallyworks.functions.columns import sql
 from tallyworks.functions.dates import month_start
-from tallyworks.sources.schemas import PAYMENTS, SUCCEEDED
+from tallyworks.operators.duplicates import row_digest
+from tallyworks.sources.schemas import SUCCEEDED
 from tallyworks.sources.workspace import output_folder
-from tallyworks.streaming.arrivals import backfill_stream, resumable
-from tallyworks.streaming.upserts import MonthlyTable, months_of, overwrite_partitions
-
-_TOTALS = """
-    day date, product string, messages bigint, successes bigint, revenue double, success_rate double
-"""
+from tallyworks.streaming.arrivals import BACKFILL, BATCH_BYTES, Batching, table_stream
+from tallyworks.streaming.upserts import StoredTable, Update, part_for, start_merging
 
+SEEN = StoredTable(
+    "seen_messages",
+    "transaction_id string, digest_0 bigint, digest_1 bigint",
+    key=("transaction_id", "digest_0", "digest_1"),
+)
+TOTALS = StoredTable(
+    "daily_revenue",
+    "day date, product string, messages bigint, successes bigint, revenue double",
+    key=("day", "product"),
+)
 
-def _totals(spark: SparkSession, folder: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{folder}/daily_revenue", _TOTALS)
 
+def _as_messages(payments: DataFrame) -> DataFrame:
+    """Only what the totals need, and a digest that a resend shares with its original."""
+    content = [name for name in payments.columns if name != "received_at"]
+    return payments.where("transaction_date IS NOT NULL").select(
+        *sql("transaction_id", "received_at", "date(transaction_date) AS day", "product"),
+        *sql("1L AS messages", f"bigint({SUCCEEDED}) AS successes"),
+        F.expr(f"if({SUCCEEDED}, amount, NULL) AS revenue"),
+        *row_digest(content),
+    )
 
-def _add_batch(seen: MonthlyTable, totals: MonthlyTable, batch: DataFrame, batch_id: int) -> None:
-    """Record the batch's new messages and recount their months. A retry writes the same again.
 
-    A resend has the transaction date of its original, so only those months need to be searched.
-    """
-    arrived = batch.where("transaction_date IS NOT NULL").withColumns(
-        {"batch": F.lit(batch_id), "month": month_start("transaction_date")}
-    )
-    months = months_of(arrived, "month")
-    new = (
-        seen.read(months)
-        .where(f"batch < {batch_id}")
-        .unionByName(arrived)
-        .groupBy(arrived.drop("received_at", "batch").columns)
-        .agg(F.min("batch").alias("batch"))
-        .where(f"batch = {batch_id}")
+def _add_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*TOTALS.key, part_for(month_start("day"))).agg(
+        *sql("sum(messages) AS messages", "sum(successes) AS successes"),
+        money.total("revenue").alias("revenue"),
     )
-    overwrite_partitions(new, seen.path, "month", "batch")
-    recounted = (
-        seen.read(months)
-        .groupBy("month", F.to_date("transaction_date").alias("day"), "product")
-        .agg(
-            *sql("count(*) AS messages", f"count_if({SUCCEEDED}) AS successes"),
-            money.total(F.expr(f"if({SUCCEEDED}, amount, NULL)")).alias("revenue"),
-            F.expr("successes / messages AS success_rate"),
-        )
-    )
-    overwrite_partitions(recounted, totals.path, "month")
+
+
+def _add_messages(messages: DataFrame, update: Update) -> None:
+    """A resend has the date and the id of its original, so only their partitions are searched."""
+    ids = F.col("transaction_id")
+    part = part_for("day", update.bucket_of("transaction_id"))
+    distinct = messages.drop("received_at").distinct().select("*", part)
+    arrived, found = update.keep(distinct, low=F.min(ids), high=F.max(ids))
+    seen = update.read(SEEN, found["parts"]).where(ids.between(found["low"], found["high"]))
+    update.add_up(TOTALS, _add_totals(update.insert_new(SEEN, arrived, seen)), _add_totals)
 
 
 def start_daily_revenue(
-    payments: DataFrame, folder: str, interval: str | None = None
+    payments: DataFrame, folder: str, batching: Batching = Batching()
 ) -> StreamingQuery:
     """Keep the daily totals current. A resend is recognised however late it comes."""
-    spark = payments.sparkSession
-    seen = MonthlyTable(spark, f"{folder}/seen_messages", f"{PAYMENTS}, batch bigint")
-    add_batch = partial(_add_batch, seen, _totals(spark, folder))
-    return resumable(payments, folder, interval).foreachBatch(add_batch).start()
+    return start_merging(_as_messages(payments), folder, _add_messages, batching)
 
 
 def read_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, successes, revenue and the success rate per day and product."""
-    return _totals(spark, folder).read().drop("month")
+    totals = TOTALS.read(spark, folder)
+    return totals.selectExpr("* EXCEPT (part)", "successes / messages AS success_rate")
 
 
 def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the payments into daily revenue and success per product, counting resends once."""
     folder = output_folder(spark, "stream_daily_revenue", output_dir)
-    backfill_stream(spark, data_dir, folder, start_daily_revenue)
+    payments = table_stream(spark, data_dir, "payments", batch_bytes)
+    start_daily_revenue(payments, folder, BACKFILL).awaitTermination()
     return read_daily_revenue(spark, folder)

@@ -1,88 +1,67 @@
 """Alerts on payment methods that fail too often within two minutes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.columns import sql
-from tallyworks.functions.dates import month_start
-from tallyworks.session import using_shuffle_partitions
 from tallyworks.sources.schemas import FAILED
-from tallyworks.sources.workspace import materialize, output_folder
-from tallyworks.streaming.arrivals import backfill_stream, resumable
-from tallyworks.streaming.upserts import Journal, MonthlyTable, StagedUpdate, months_of
+from tallyworks.sources.workspace import output_folder
+from tallyworks.streaming.arrivals import BACKFILL, BATCH_BYTES, Batching, table_stream
+from tallyworks.streaming.upserts import StoredTable, Update, part_for, start_merging
 
 WINDOW = "2 minutes"
 MAX_FAILURE_RATE = 0.05
 
-# The counters grow with the calendar, not with the payments, and each store costs a file a batch.
-_STATE_STORES = 8
-
-_ALERTS = """
-    window_start timestamp_ntz, payment_method string, attempts bigint, failures bigint,
-    failure_rate double
-"""
-
+WINDOWS = StoredTable(
+    "failure_windows",
+    """window_start timestamp_ntz, payment_method string, attempts bigint, failures bigint,
+       failure_rate double, is_alert boolean""",
+    key=("window_start", "payment_method"),
+)
 
-def _alerts(spark: SparkSession, folder: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{folder}/alerts", _ALERTS)
 
+def _as_attempts(payments: DataFrame) -> DataFrame:
+    return payments.dropna(subset=["transaction_date", "payment_method"]).select(
+        F.window("transaction_date", WINDOW)["start"].alias("window_start"),
+        *sql("payment_method", "received_at", "1L AS attempts", f"bigint({FAILED}) AS failures"),
+    )
 
-def failure_rates(payments: DataFrame) -> DataFrame:
-    """Attempts and failures per window and payment method.
 
-    On a stream this keeps one counter per window and method, however many payments there are.
-    """
+def _add_counts(rows: DataFrame) -> DataFrame:
     return (
-        payments.dropna(subset=["transaction_date", "payment_method"])
-        .groupBy(F.window("transaction_date", WINDOW), "payment_method")
-        .agg(*sql("count(*) AS attempts", f"count_if({FAILED}) AS failures"))
-        .selectExpr(
-            "window.start AS window_start",
-            "* EXCEPT (window)",
-            "failures / attempts AS failure_rate",
-        )
+        rows.groupBy(*WINDOWS.key)
+        .agg(*sql("sum(attempts) AS attempts", "sum(failures) AS failures"))
+        .withColumn("failure_rate", F.expr("failures / attempts"))
+        .withColumn("is_alert", F.col("failure_rate") > MAX_FAILURE_RATE)
+        .select("*", part_for("window_start"))
     )
 
 
-def _revise_alerts(alerts: MonthlyTable, changed: DataFrame, update: StagedUpdate) -> None:
-    """Raise, restate or withdraw the alerts of the windows whose counts changed."""
-    windows = changed.withColumn("month", month_start("window_start"))
-    months = months_of(windows, "month")
-    untouched = alerts.read(months).join(windows, ["window_start", "payment_method"], "left_anti")
-    raised = windows.where(F.col("failure_rate") > MAX_FAILURE_RATE)
-    # A month has a fixed number of windows, so one task and one file are enough for it.
-    update.replace(alerts, months, untouched.unionByName(raised).repartition("month"))
+def _count_attempts(attempts: DataFrame, update: Update) -> None:
+    update.add_up(WINDOWS, _add_counts(attempts), _add_counts)
 
 
 def start_failure_alerts(
-    payments: DataFrame, folder: str, interval: str | None = None
+    payments: DataFrame, folder: str, batching: Batching = Batching()
 ) -> StreamingQuery:
-    """Keep the stored alerts current. Late successes can withdraw an alert."""
-    spark = payments.sparkSession
-    journal = Journal(spark, folder, partial(_revise_alerts, _alerts(spark, folder)))
-
-    def revise(changed: DataFrame, batch_id: int) -> None:
-        # This updates the counters once, even for a batch that the journal goes on to skip.
-        journal.apply(materialize(changed), batch_id)
-
-    writer = resumable(failure_rates(payments), folder, interval)
-    with using_shuffle_partitions(spark, _STATE_STORES):
-        return writer.outputMode("update").foreachBatch(revise).start()
+    """Keep each window's counts and its alert current. Late successes can withdraw an alert."""
+    return start_merging(_as_attempts(payments), folder, _count_attempts, batching)
 
 
 def read_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The windows and methods whose failure rate is now too high."""
-    return _alerts(spark, folder).read().drop("month")
+    return WINDOWS.read(spark, folder).where("is_alert").drop("is_alert", "part")
 
 
 def stream_failure_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the payments, alerting where over 5 percent of a method fails within two minutes."""
     folder = output_folder(spark, "stream_failure_alerts", output_dir)
-    needed = ["transaction_date", "payment_method", "payment_status"]
-    backfill_stream(spark, data_dir, folder, start_failure_alerts, needed)
+    payments = table_stream(spark, data_dir, "payments", batch_bytes)
+    start_failure_alerts(payments, folder, BACKFILL).awaitTermination()
     return read_failure_alerts(spark, folder)

@@ -1,8 +1,5 @@
 """The current state of every payment, and a daily summary that follows its corrections."""
 
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,76 +10,56 @@ from tallyworks.functions.dates import month_start
 from tallyworks.operators.validation import assert_same_totals
 from tallyworks.sources.schemas import SUCCEEDED
 from tallyworks.sources.tables import load_table
-from tallyworks.sources.workspace import materialize, output_folder
-from tallyworks.streaming.arrivals import arrival_spans, resumable
-from tallyworks.streaming.upserts import Journal, MonthlyTable, StagedUpdate, months_of
+from tallyworks.sources.workspace import output_folder
+from tallyworks.streaming.arrivals import BACKFILL, BATCH_BYTES, Batching, table_stream
+from tallyworks.streaming.upserts import StoredTable, Update, part_for, start_merging
 
 # What the latest message says about a payment.
 STATE = ("customer_id", "transaction_date", "amount", "customer_type", "payment_status")
 
-_LEDGER = """
-    transaction_id string, customer_id bigint, transaction_date timestamp_ntz, amount double,
-    customer_type string, payment_status string, received_at timestamp_ntz,
-    first_received_at timestamp_ntz
-"""
-_SUMMARY = """
-    aggregation_date date, customer_type string, row_count bigint, successes bigint,
-    revenue decimal(18,2), updated_at timestamp
-"""
-
-
-def _ledger(spark: SparkSession, folder: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{folder}/ledger", _LEDGER)
-
-
-def _summary(spark: SparkSession, folder: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{folder}/daily_metrics", _SUMMARY)
+LEDGER = StoredTable(
+    "ledger",
+    """transaction_id string, customer_id bigint, transaction_date timestamp_ntz, amount double,
+       customer_type string, payment_status string, received_at timestamp_ntz,
+       first_received_at timestamp_ntz""",
+    key=("transaction_id",),
+)
+SUMMARY = StoredTable(
+    "daily_metrics",
+    """aggregation_date date, customer_type string, row_count bigint, successes bigint,
+       revenue decimal(18,2), updated_at timestamp""",
+    key=("aggregation_date", "customer_type"),
+)
 
 
 def _as_entries(messages: DataFrame) -> DataFrame:
-    return messages.selectExpr(
-        "transaction_id",
-        *STATE,
-        "received_at",
-        "received_at AS first_received_at",
-        "CAST(NULL AS date) AS month",
-    )
+    first_arrival = "received_at AS first_received_at"
+    return messages.selectExpr("transaction_id", *STATE, "received_at", first_arrival)
 
 
 def _latest_entries(entries: DataFrame) -> DataFrame:
-    """One entry per payment. It stays for good in the month in which it entered the ledger."""
     return (
         entries.groupBy("transaction_id")
         .agg(
             F.max_by(F.struct(*STATE, "received_at"), "received_at").alias("latest"),
             F.min("first_received_at").alias("first_received_at"),
-            F.coalesce(F.max("month"), month_start(F.min("first_received_at"))).alias("month"),
         )
-        .select("transaction_id", "latest.*", "first_received_at", "month")
+        .select("transaction_id", "latest.*", "first_received_at")
     )
 
 
-def _touched_months(ledger: MonthlyTable, messages: DataFrame) -> list[date]:
-    """The months that the messages arrived in, and the others that hold one of their payments."""
-    first_id, last_id, months = messages.agg(
-        F.min("transaction_id"), F.max("transaction_id"), F.collect_set(month_start("received_at"))
-    ).first()
-    if others := set(ledger.months()) - set(months):
-        # Ids mostly rise with time, so their range lets the scan skip the files of old months.
-        in_range = ledger.read(others).where(F.col("transaction_id").between(first_id, last_id))
-        ids = messages.select("transaction_id").distinct()
-        months += months_of(in_range.join(ids, "transaction_id", "left_semi"), "month")
-    return months
+def _merge_entries(entries: DataFrame, update: Update) -> DataFrame:
+    """Merge into the ledger, where a payment lies under the day of its first message."""
+    part = part_for("first_received_at", update.bucket_of("transaction_id"))
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return _latest_entries(rows).select("*", part)
 
-def _merge_messages(
-    ledger: MonthlyTable, messages: DataFrame, update: StagedUpdate
-) -> tuple[DataFrame, DataFrame]:
-    """Stage the months that the batch touches, and return their rows before and after."""
-    months = _touched_months(ledger, messages)
-    before = ledger.read(months)
-    merged = _latest_entries(before.unionByName(_as_entries(messages)))
-    return before, update.replace(ledger, months, merged)
+    ids = F.col("transaction_id")
+    arrived, found = update.keep(latest(entries), low=F.min(ids), high=F.max(ids))
+    # Ids mostly rise with time, so their range lets the scan skip the rows of other days.
+    stored = update.read(LEDGER).where(ids.between(found["low"], found["high"]))
+    return update.merge(LEDGER, arrived, stored, latest)
 
 
 def _daily_figures(entries: DataFrame) -> DataFrame:
@@ -99,90 +76,76 @@ def _daily_figures(entries: DataFrame) -> DataFrame:
     )
 
 
-def _merge_and_summarize(
-    ledger: MonthlyTable, summary: MonthlyTable, messages: DataFrame, update: StagedUpdate
-) -> None:
-    """Move the summary by what the batch changed in the ledger: nothing, for a repeated batch."""
-    before, after = _merge_messages(ledger, messages, update)
-    signed = after.selectExpr("*", "1 AS weight").union(before.selectExpr("*", "-1"))
-    changes = materialize(
-        _daily_figures(signed)
-        .where("row_count != 0 OR successes != 0 OR revenue != 0")
-        .withColumns({"updated_at": F.now(), "month": month_start("aggregation_date")})
+def _add_figures(rows: DataFrame) -> DataFrame:
+    totals = sql(
+        "sum(row_count) AS row_count",
+        "sum(successes) AS successes",
+        "CAST(sum(revenue) AS decimal(18,2)) AS revenue",
+        "max(updated_at) AS updated_at",
     )
-    months = months_of(changes, "month")
-    corrected = (
-        summary.read(months)
-        .unionByName(changes)
-        .groupBy("month", "aggregation_date", "customer_type")
-        .agg(
-            *sql(
-                "sum(row_count) AS row_count",
-                "sum(successes) AS successes",
-                "CAST(sum(revenue) AS decimal(18,2)) AS revenue",
-                "max(updated_at) AS updated_at",
-            )
-        )
-        .where("row_count > 0")
-    )
-    update.replace(summary, months, corrected)
-
-
-def _ledger_journal(spark: SparkSession, folder: str) -> Journal:
-    return Journal(spark, folder, partial(_merge_messages, _ledger(spark, folder)))
+    return rows.groupBy("part", *SUMMARY.key).agg(*totals).where("row_count > 0")
 
 
-def _summary_journal(spark: SparkSession, folder: str) -> Journal:
-    tables = _ledger(spark, folder), _summary(spark, folder)
-    return Journal(spark, folder, partial(_merge_and_summarize, *tables))
+def _merge_and_summarize(entries: DataFrame, update: Update) -> None:
+    """Move the summary by what the batch changed in the ledger: nothing, for a repeated batch."""
+    deltas = (
+        _daily_figures(_merge_entries(entries, update))
+        .where("row_count != 0 OR successes != 0 OR revenue != 0")
+        .select("*", F.now().alias("updated_at"), part_for(month_start("aggregation_date")))
+    )
+    update.add_up(SUMMARY, deltas, _add_figures)
 
 
-def start_ledger(payments: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_ledger(
+    payments: DataFrame, folder: str, batching: Batching = Batching()
+) -> StreamingQuery:
     """Merge arriving messages into the ledger. The latest message wins, whenever it is merged."""
-    journal = _ledger_journal(payments.sparkSession, folder)
-    return resumable(payments, folder, interval).foreachBatch(journal.apply).start()
+    return start_merging(_as_entries(payments), folder, _merge_entries, batching)
 
 
 def start_daily_metrics(
-    payments: DataFrame, folder: str, interval: str | None = None
+    payments: DataFrame, folder: str, batching: Batching = Batching()
 ) -> StreamingQuery:
     """As ``start_ledger``, and keep the daily summary in step with the ledger."""
-    journal = _summary_journal(payments.sparkSession, folder)
-    return resumable(payments, folder, interval).foreachBatch(journal.apply).start()
+    return start_merging(_as_entries(payments), folder, _merge_and_summarize, batching)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """One row per payment: its latest message, and when the first arrived."""
-    return _ledger(spark, folder).read().drop("month")
+    return LEDGER.read(spark, folder).drop("part")
 
 
 def read_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Payments, successes and revenue per day and customer type, with each row's last change."""
-    return _summary(spark, folder).read().drop("month")
+    return SUMMARY.read(spark, folder).drop("part")
 
 
 def payment_ledger_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Build the ledger by merging new payments, resends, refunds and corrections batch by batch."""
     folder = output_folder(spark, "payment_ledger_merge", output_dir)
-    journal = _ledger_journal(spark, folder)
-    for name, span in arrival_spans(load_table(spark, data_dir, "payments")).items():
-        journal.apply(span, name)
+    payments = table_stream(spark, data_dir, "payments", batch_bytes)
+    start_ledger(payments, folder, BACKFILL).awaitTermination()
     return read_ledger(spark, folder).drop("customer_type")
 
 
 def daily_metrics_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Build the daily summary batch by batch, and check its totals against a full rebuild."""
     folder = output_folder(spark, "daily_metrics_upsert", output_dir)
-    payments = load_table(spark, data_dir, "payments")
-    journal = _summary_journal(spark, folder)
-    for name, span in arrival_spans(payments).items():
-        journal.apply(span, name)
+    payments = table_stream(spark, data_dir, "payments", batch_bytes)
+    start_daily_metrics(payments, folder, BACKFILL).awaitTermination()
     stored = read_daily_metrics(spark, folder).drop("updated_at")
-    rebuilt = _daily_figures(_latest_entries(_as_entries(payments)).withColumn("weight", F.lit(1)))
+    current = _latest_entries(_as_entries(load_table(spark, data_dir, "payments")))
+    rebuilt = _daily_figures(current.withColumn("weight", F.lit(1)))
     totals = [f"sum({name}) AS {name}" for name in ("row_count", "successes", "revenue")]
     assert_same_totals("the daily summary", stored.selectExpr(*totals), rebuilt.selectExpr(*totals))
     return stored

@@ -1,8 +1,5 @@
 """Each customer's spells of activity. A spell ends after more than 14 whole days of silence."""
 
-from datetime import timedelta
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,19 +9,17 @@ from tallyworks.functions.columns import ColumnOrName, sql
 from tallyworks.functions.dates import month_start
 from tallyworks.sources.schemas import SUCCEEDED
 from tallyworks.sources.workspace import output_folder
-from tallyworks.streaming.arrivals import backfill_stream, resumable
-from tallyworks.streaming.upserts import Journal, MonthlyTable, StagedUpdate
+from tallyworks.streaming.arrivals import BACKFILL, BATCH_BYTES, Batching, table_stream
+from tallyworks.streaming.upserts import StoredTable, Update, part_for, start_merging
 
 BREAK_DAYS = 15
 
-_SPELLS = """
-    customer_id bigint, spell_start timestamp_ntz, spell_end timestamp_ntz, transactions bigint,
-    revenue double
-"""
-
-
-def _spells(spark: SparkSession, folder: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{folder}/spells", _SPELLS)
+SPELLS = StoredTable(
+    "spells",
+    """customer_id bigint, spell_start timestamp_ntz, spell_end timestamp_ntz, transactions bigint,
+       revenue double""",
+    key=("customer_id", "spell_start"),
+)
 
 
 def _combine(pieces: DataFrame, together: ColumnOrName) -> DataFrame:
@@ -71,34 +66,44 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
     return _combine(numbered, "spell")
 
 
-def _extend_spells(spells: MonthlyTable, payments: DataFrame, update: StagedUpdate) -> None:
-    """Spells are stored by the month of their end, and those out of the batch's reach stay put."""
-    (earliest,) = payments.where(SUCCEEDED).agg(F.min("transaction_date")).first()
-    if earliest is None:
-        return
-    reach = (earliest - timedelta(days=BREAK_DAYS)).date().replace(day=1)
-    months = [month for month in spells.months() if month >= reach]
-    joined = join_pieces(spells.read(months).drop("month").unionByName(spell_pieces(payments)))
-    update.replace(spells, months, joined.withColumn("month", month_start("spell_end")))
+def _extend_spells(payments: DataFrame, update: Update) -> None:
+    """Rejoin the spells of the batch's customers, in the months and buckets that it can reach."""
+    bucket = update.bucket_of("customer_id")
+    part = part_for(month_start("spell_end"), bucket)
+    reach = month_start(F.min("spell_start") - F.expr(f"INTERVAL {BREAK_DAYS} DAYS"))
+    pieces, found = update.keep(
+        spell_pieces(payments).select("*", part),
+        reach=reach.cast("string"),
+        buckets=F.collect_set(bucket.cast("string")),
+    )
+    in_buckets = F.substring_index("part", "_", -1).isin(*found["buckets"])
+    stored = update.read(SPELLS).where((F.col("part") >= found["reach"]) & in_buckets)
+    update.merge(
+        SPELLS, pieces, stored, lambda rows: join_pieces(rows).select("*", part), ["customer_id"]
+    )
 
 
-def start_spells(payments: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_spells(
+    payments: DataFrame, folder: str, batching: Batching = Batching()
+) -> StreamingQuery:
     """Keep the stored spells current. A late payment can join two spells into one."""
-    spark = payments.sparkSession
-    journal = Journal(spark, folder, partial(_extend_spells, _spells(spark, folder)))
-    return resumable(payments, folder, interval).foreachBatch(journal.apply).start()
+    needed = ("customer_id", "transaction_date", "amount", "payment_status", "received_at")
+    return start_merging(payments.select(*needed), folder, _extend_spells, batching)
 
 
 def read_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Every spell with its payments and revenue, the open ones included."""
-    return _spells(spark, folder).read().drop("month")
+    return SPELLS.read(spark, folder).drop("part")
 
 
 def stream_customer_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the payments into each customer's spells of activity."""
     folder = output_folder(spark, "stream_customer_activity", output_dir)
-    needed = ["customer_id", "transaction_date", "amount", "payment_status"]
-    backfill_stream(spark, data_dir, folder, start_spells, needed)
+    payments = table_stream(spark, data_dir, "payments", batch_bytes)
+    start_spells(payments, folder, BACKFILL).awaitTermination()
     return read_spells(spark, folder)

@@ -1,125 +1,197 @@
-"""Updating Parquet tables from a stream, one month at a time and exactly once.
+"""Updating partitioned Parquet tables batch by batch, exactly once.
 
-A table that is its own input can't simply be overwritten: a stop halfway would lose rows, and a
-retry would apply the batch twice. So a batch first stages the new contents of the months that it
-touches and notes them in a journal. Copying them into place can then be repeated at will.
+A batch regroups only its own keys. New rows become new files, and a partition is rewritten only if
+one of its rows changes. Everything is first written to a staging folder and noted in a journal,
+and then moved into place, which can be repeated after a stop.
+
+A rewritten partition's earlier files are kept below ``_replaced``. Nothing reads them again.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.columns import ColumnOrName
-from tallyworks.functions.dates import moment, month_start
-from tallyworks.session import run_together
+from tallyworks.session import shuffle_partitions
 from tallyworks.sources import storage
-from tallyworks.sources.files import write_parquet
+from tallyworks.sources.files import observed, write_parquet
 from tallyworks.sources.tables import literal_table
+from tallyworks.streaming.arrivals import Batching, resumable, time_spans
 
-
-def months_of(df: DataFrame, time: ColumnOrName) -> list[date]:
-    """The months that a time column touches."""
-    return sorted(month for (month,) in df.select(month_start(time)).distinct().collect())
+_TASKS_PER_BUCKET = 256
 
 
-def overwrite_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
-    """Replace only those partitions of a Parquet table that ``rows`` has rows for."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partitions))
+def part_for(day: ColumnOrName, bucket: Column | None = None) -> Column:
+    """The column ``part``, which names a row's partition by a date and a bucket."""
+    name = F.coalesce(F.to_date(day).cast("string"), F.lit("undated"))
+    return F.concat_ws("_", name, F.lit(0) if bucket is None else bucket).alias("part")
 
 
 @dataclass(frozen=True)
-class MonthlyTable:
-    """A plain Parquet table, partitioned by a date column ``month`` that follows ``columns``."""
+class StoredTable:
+    """A plain Parquet table with a unique ``key``, partitioned by a last column ``part``."""
 
-    spark: SparkSession
-    path: str
+    name: str
     columns: str
+    key: tuple[str, ...]
+
+    def read(
+        self, spark: SparkSession, folder: str, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of some partitions, without listing the others, or of all."""
+        path, schema = f"{folder}/{self.name}", f"{self.columns}, part string"
+        wanted = [path] if parts is None else [f"{path}/part={part}" for part in parts]
+        if present := storage.existing(spark, wanted):
+            return spark.read.schema(schema).option("basePath", path).parquet(*present)
+        return literal_table(spark, [], schema)
+
+
+def _matching(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    wanted = others.select(*key).toDF(*(f"wanted_{name}" for name in key))
+    return rows.join(wanted, [F.expr(f"{name} <=> wanted_{name}") for name in key], how)
+
+
+class Update:
+    """The changes that one batch makes to the tables of a folder, at most one to each."""
+
+    def __init__(self, spark: SparkSession, folder: str, staging: str, buckets: int) -> None:
+        self._spark, self._folder, self._staging = spark, folder, staging
+        self._buckets, self._kept = buckets, 0
+        self.rewritten: dict[str, list[str]] = {}
+
+    def bucket_of(self, key: str) -> Column:
+        """The bucket of a key, for ``part_for``."""
+        return F.pmod(F.xxhash64(key), F.lit(self._buckets))
+
+    def read(self, table: StoredTable, parts: Collection[str] | None = None) -> DataFrame:
+        """A table as it was before this batch."""
+        return table.read(self._spark, self._folder, parts)
+
+    def keep(self, rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+        """Store rows for the length of the batch, so that Spark knows their true size.
+
+        Also returns their ``parts`` and any other aggregates, which are measured during the write.
+        """
+        self._kept += 1
+        rows, measured = observed(rows, parts=F.collect_set("part"), **figures)
+        return write_parquet(rows, f"{self._staging}/kept-{self._kept}"), measured()
+
+    def append(self, table: StoredTable, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
+        """Stage new rows, and retire what the partitions in ``replacing`` held so far."""
+        ordered = rows.select(self.read(table, []).columns).hint("rebalance", "part")
+        writer = ordered.sortWithinPartitions("part", *table.key).write.partitionBy("part")
+        writer.parquet(f"{self._staging}/{table.name}")
+        self.rewritten[table.name] = list(replacing)
+
+    def insert_new(self, table: StoredTable, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Append the rows whose key isn't among the ``stored`` ones, and return them."""
+        # Reducing the stored keys to the batch's own first spares shuffling all of them.
+        known = _matching(stored, rows, table.key, "semi")
+        new = _matching(rows, known, table.key, "anti")
+        self.append(table, new)
+        return new
+
+    def merge(
+        self,
+        table: StoredTable,
+        arrived: DataFrame,
+        stored: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace the ``stored`` rows that share a key with ``arrived`` by ``combine`` of both.
+
+        ``by`` matches on fewer columns than the table's key. Returns the rows that left the table,
+        with a ``weight`` of -1, and those that entered it, with 1.
+        """
+        before = _matching(stored, arrived, by or table.key, "semi")
+        after = combine(before.unionByName(arrived)).select(*before.columns, F.lit(1))
+        signed = before.withColumn("weight", F.lit(-1)).union(after)
+        net = signed.groupBy(before.columns).agg(F.sum("weight").alias("weight"))
+        touched = F.collect_set(F.expr("if(weight < 0, part, NULL)"))
+        changes, found = self.keep(net.where("weight != 0"), touched=touched)
+        neighbours = self.read(table, found["touched"])
+        unchanged = _matching(neighbours, changes.where("weight < 0"), table.key, "anti")
+        entering = changes.where("weight > 0").drop("weight")
+        self.append(table, unchanged.union(entering), replacing=found["touched"])
+        return changes
+
+    def add_up(
+        self, table: StoredTable, deltas: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """``merge`` for a table in which a row's partition follows from its key."""
+        deltas, found = self.keep(deltas)
+        self.merge(table, deltas, self.read(table, found["parts"]), combine)
+
 
-    def months(self) -> list[date]:
-        """The stored months."""
-        folders = (name.partition("=") for name in storage.list_names(self.spark, self.path))
-        return [date.fromisoformat(value) for key, _, value in folders if key == "month"]
-
-    def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """The rows of some months or of all; none before the first write."""
-        schema = f"{self.columns}, month date"
-        if not storage.exists(self.spark, self.path):
-            return literal_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if months is None else rows.where(F.col("month").isin(*map(moment, months)))
-
-
-class StagedUpdate:
-    """The changes of one batch, to one or more tables."""
-
-    def __init__(self, scratch: str) -> None:
-        self._scratch = scratch
-        self.changes: list[dict] = []
-
-    def replace(self, table: MonthlyTable, months: Collection[date], rows: DataFrame) -> DataFrame:
-        """Stage ``rows`` as the whole new contents of ``months``, and return the staged rows."""
-        location = f"{self._scratch}/{len(self.changes)}"
-        written = Observation()
-        staged = write_parquet(rows.observe(written, F.collect_set("month").alias("m")), location)
-        self.changes.append(
-            {
-                "staged": location,
-                "schema": staged.schema.toDDL(),
-                "target": table.path,
-                "emptied": [str(month) for month in months if month not in written.get["m"]],
-            }
-        )
-        return staged
-
-
-def _copy_into_place(
-    spark: SparkSession, staged: str, schema: str, target: str, emptied: list[str]
-) -> None:
-    rows = spark.read.schema(schema).parquet(staged)
-    for month in emptied:
-        write_parquet(rows.drop("month").limit(0), f"{target}/month={month}")
-    overwrite_partitions(rows, target, "month")
+Stage = Callable[[DataFrame, Update], object]
 
 
 class Journal:
-    """Applies each batch exactly once. ``merge`` stages the changes that a batch makes.
+    """Applies each batch exactly once. ``stage`` writes a batch's changes to an ``Update``.
 
-    Opening the journal first finishes a batch that an earlier run staged but didn't complete.
+    Only the last two entries are kept, in two files that take turns, so a torn write loses nothing.
+    Opening the journal finishes a batch that an earlier run noted but didn't complete.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame, StagedUpdate], object]
-    ) -> None:
-        self._spark, self._merge = spark, merge
-        self._entries, self._staging = f"{folder}/_journal", f"{folder}/_staging"
-        names = set(storage.list_names(spark, self._entries))
-        for name in names:
-            if name.endswith(".json") and f"{name}.done" not in names:
-                self._finish(f"{self._entries}/{name}")
-
-    def _finish(self, entry: str) -> None:
-        spark = self._spark
-        if storage.exists(spark, f"{entry}.done"):
-            return
-        changes = json.loads(storage.read_text(spark, entry))
-        run_together(spark, *(partial(_copy_into_place, spark, **change) for change in changes))
-        storage.write_text(spark, f"{entry}.done", "")
-
-    def apply(self, batch: DataFrame, batch_id: int | str) -> None:
-        """Merge a batch unless its id is in the journal. This suits ``foreachBatch``."""
-        entry = f"{self._entries}/{batch_id}.json"
-        if storage.exists(self._spark, entry):
-            self._finish(entry)
+    def __init__(self, spark: SparkSession, folder: str, stage: Stage, batching: Batching) -> None:
+        self._spark, self._folder, self._stage, self._spans = spark, folder, stage, batching.spans
+        buckets = batching.buckets or max(shuffle_partitions(spark) // _TASKS_PER_BUCKET, 1)
+        entries = [{"step": 0, "buckets": buckets, "batch_id": -1, "through": None}]
+        for slot in range(2):
+            with suppress(FileNotFoundError, json.JSONDecodeError):
+                entries.append(json.loads(storage.read_text(spark, self._slot(slot))))
+        self._last = max(entries, key=lambda entry: entry["step"])
+        if self._last["step"]:
+            self._publish()
+
+    def _slot(self, step: int) -> str:
+        return f"{self._folder}/_journal/{step % 2}.json"
+
+    def _publish(self) -> None:
+        spark, folder, staging = self._spark, self._folder, self._last["staging"]
+        if not storage.exists(spark, staging) or storage.exists(spark, f"{staging}/published"):
             return
-        scratch = storage.ScratchFolder(self._spark, self._staging)
-        update = StagedUpdate(scratch.path)
-        self._merge(batch, update)
-        storage.publish_text(self._spark, entry, json.dumps(update.changes))
-        self._finish(entry)
+        for name, parts in self._last["rewritten"].items():
+            retired = f"{folder}/_replaced/{self._last['step']}/{name}"
+            pending = {f"part={part}" for part in parts} - set(storage.list_names(spark, retired))
+            storage.move_folders(spark, f"{folder}/{name}", pending, retired)
+            staged = set(storage.list_names(spark, f"{staging}/{name}")) - {"_SUCCESS"}
+            storage.move_folders(spark, f"{staging}/{name}", staged, f"{folder}/{name}")
+        storage.write_text(spark, f"{staging}/published", "")
+
+    def commit(self, rows: DataFrame, **position: object) -> None:
+        """Stage the changes that the rows make, and publish all of them or none."""
+        scratch = storage.ScratchFolder(self._spark, f"{self._folder}/_staging")
+        update = Update(self._spark, self._folder, scratch.path, self._last["buckets"])
+        self._stage(rows, update)
+        step = self._last["step"] + 1
+        self._last |= {"step": step, "staging": scratch.path, "rewritten": update.rewritten}
+        self._last |= position
+        storage.write_text(self._spark, self._slot(step), json.dumps(self._last))
+        self._publish()
         scratch.discard()
+
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
+        """Commit what is still open of a stream's batch, span by span of ``received_at``."""
+        last_id, through = self._last["batch_id"], self._last["through"]
+        if batch_id < last_id:
+            raise RuntimeError(f"the checkpoint in {self._folder} is older than its tables")
+        if batch_id > last_id or through:
+            after = datetime.fromisoformat(through) if through else None
+            for span, end in time_spans(messages, "received_at", self._spans, after):
+                self.commit(span, batch_id=batch_id, through=end and end.isoformat())
+
+
+def start_merging(
+    messages: DataFrame, folder: str, stage: Stage, batching: Batching
+) -> StreamingQuery:
+    """Run ``stage`` on a stream of messages, exactly once for each across restarts."""
+    journal = Journal(messages.sparkSession, folder, stage, batching)
+    return resumable(messages, folder, batching.interval).foreachBatch(journal.apply).start()

@@ -1,6 +1,7 @@
 """The command line and its exit status. File contents are made up for these tests."""
 
 import json
+from datetime import datetime
 
 import pytest
 
@@ -55,6 +56,52 @@ def test_the_gate_decides_the_status(tmp_path, name, expected):
     assert status("gate", "--input", tmp_path / name) == expected
 
 
+@pytest.mark.parametrize("name", ["_x.csv", ".x.csv"])
+def test_a_hidden_name_does_not_slip_through_the_gate(tmp_path, name):
+    (tmp_path / "good.csv").write_bytes(UPLOADS["good.csv"])
+    (tmp_path / name).write_bytes(UPLOADS["short.CSV"])
+    assert status("gate", "--input", tmp_path) == status("gate", "--input", tmp_path / name) == 1
+
+
+def test_a_large_file_is_gated_as_a_dataset(tmp_path):
+    for name, expected in (("good.csv", 0), ("short.CSV", 1)):
+        (tmp_path / name).write_bytes(UPLOADS[name])
+        assert status("gate-dataset", "--input", tmp_path / name) == expected
+
+
+def test_a_strict_load_takes_its_dialect_and_can_refuse_everything(spark, tmp_path):
+    landed = tmp_path / "_partner.csv"
+    dialect = ("--delimiter", "|", "--encoding", "utf-16le", "--type=n=int", "--type=s=string")
+    run = ("load-csv", "--input", landed, "--output", tmp_path / "out", *dialect)
+    assert status(*run) == 1
+    landed.write_text("s|n\nZoë|1\nx|1.5\n", encoding="utf-16")
+    assert status(*run, "--all-or-nothing") == 1
+    assert not (tmp_path / "out/loaded").exists()
+    assert status(*run) == 0
+    loaded, rejects = (spark.read.parquet(f"{tmp_path}/out/{n}") for n in ("loaded", "rejects"))
+    assert_rows(loaded, [(landed.name, 1, 1, "Zoë")])
+    assert_rows(rejects, [(landed.name, 2, "bad_n", None, "x")])
+    assert json.loads((tmp_path / "out/outcomes.json").read_text()) == {"bad_n": 1, "loaded": 1}
+
+
+def test_a_table_is_cast_whole_or_not_at_all(spark, table, tmp_path):
+    table("n string, at string", [("3000000000", "5/1/2025 7:00")]).write.parquet(f"{tmp_path}/in")
+    run = ("cast", "--input", tmp_path / "in", "--output", tmp_path / "out")
+    times = ("--type", "at=timestamp_ntz", "--timestamp-format", "d/M/yyyy H:mm")
+    assert status(*run, *times, "--type", "n=int") == 1
+    assert not (tmp_path / "out").exists()
+    logged = json.loads((tmp_path / "out_conversion.json").read_text())["columns"]
+    assert {column["offending_value"] for column in logged} == {None, "3000000000"}
+    assert status(*run, *times, "--type", "n=bigint") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(3 * 10**9, datetime(2025, 1, 5, 7))])
+
+
+def test_copies_are_dropped_by_one_rule(spark, awkward_dir, tmp_path):
+    assert status("drop-copies", "--data", awkward_dir, "--output", tmp_path, "--keep", "last") == 0
+    forms = load_table(spark, awkward_dir, "intake_records").orderBy("row_no").collect()
+    assert_rows(spark.read.parquet(f"{tmp_path}/kept"), {form[1:]: form for form in forms}.values())
+
+
 def test_uploads_load_from_a_folder(spark, tmp_path):
     landing, output = tmp_path / "in", tmp_path / "out"
     landing.mkdir()
@@ -94,7 +141,7 @@ def test_a_dashboard_without_filters_selects_everything(spark, awkward_dir, tmp_
     (tmp_path / "rules.json").write_text(json.dumps([rule]))
     run = ("dashboard", "--data", awkward_dir, "--output", tmp_path)
     assert status(*run, "--thresholds", tmp_path / "rules.json") == 0
-    selection = read_csv(spark, str(tmp_path / "selection"))
+    selection = read_csv(spark, str(tmp_path / "selection"), multiline=True)
     assert selection.count() == load_table(spark, awkward_dir, "payments").count()
     assert "busy" in capsys.readouterr().out
 

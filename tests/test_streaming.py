@@ -3,20 +3,26 @@
 import itertools
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.plans.catalog import defining_sql
+from tallyworks.sources import storage
 from tallyworks.sources.tables import load_table, table_path
-from tallyworks.streaming import clean_sales, daily_revenue, failure_alerts, ledger, spells, upserts
-from tallyworks.streaming.arrivals import await_all, payment_stream, sales_file_stream
+from tallyworks.streaming import clean_sales, daily_revenue, failure_alerts, ledger, spells
+from tallyworks.streaming.arrivals import Batching, payment_stream, sales_file_stream
 from tests import awkward_tables
 from tests.comparing import assert_matches_sql, assert_rows
 
 START = datetime(2025, 1, 20, 10)
+BUCKETED = Batching(buckets=4)
+STORED_FILES = "[!_]*/part=*/*.parquet"
 
 STREAMS = {
     "ledger": (ledger.start_ledger, ledger.read_ledger, ledger.payment_ledger_merge),
@@ -40,10 +46,9 @@ def folder(tmp_path):
     return str(tmp_path / "results")
 
 
-@pytest.fixture
-def deliver(spark, tmp_path, folder):
+def delivering(spark, home):
     """Land a file of payments, each stamped older than the last, and let a stream catch up."""
-    landing = tmp_path / "landing"
+    landing = home / "landing"
     landing.mkdir()
     numbers = itertools.count()
 
@@ -53,7 +58,31 @@ def deliver(spark, tmp_path, folder):
         awkward_tables.write_rows(path, "payments", messages)
         written_at = (START - timedelta(days=30 * number)).timestamp()
         os.utime(path, (written_at, written_at))
-        start(payment_stream(spark, str(landing)), folder).awaitTermination()
+        start(payment_stream(spark, str(landing)), str(home / "results")).awaitTermination()
+
+    return run
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    return delivering(spark, tmp_path)
+
+
+@pytest.fixture
+def for_each_stream(tmp_path):
+    """Run a check on all streams side by side, since each alone would leave most cores idle."""
+
+    def run(check):
+        def in_own_folder(name):
+            (tmp_path / name).mkdir()
+            try:
+                check(name, tmp_path / name, str(tmp_path / name / "results"))
+            except BaseException as failure:
+                failure.add_note(f"in the stream {name}")
+                raise
+
+        with ThreadPoolExecutor(len(STREAMS)) as pool:
+            list(pool.map(in_own_folder, STREAMS))
 
     return run
 
@@ -72,36 +101,42 @@ def message(transaction, day=0, received=None, **fields):
     }
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_arrival_order_does_not_matter(spark, awkward_dir, deliver, folder, name):
-    start, read, backfill = STREAMS[name]
+def test_arrival_order_does_not_matter(spark, awkward_dir, for_each_stream):
     messages = awkward_tables.invent()["payments"]
     random.Random(5).shuffle(messages)
-    for batch in (messages[:200], [], messages[200:]):
-        deliver(start, *batch)
-    result = read(spark, folder).drop("customer_type" if name == "ledger" else "updated_at")
-    assert_matches_sql(result, defining_sql(backfill), awkward_dir)
+
+    def check(name, home, folder):
+        (start, read, backfill), deliver = STREAMS[name], delivering(spark, home)
+        for batch in (messages[:200], [], messages[200:]):
+            deliver(start, *batch)
+        result = read(spark, folder).drop("customer_type" if name == "ledger" else "updated_at")
+        assert_matches_sql(result, defining_sql(backfill), awkward_dir)
+
+    for_each_stream(check)
 
 
-@pytest.mark.parametrize("name", STREAMS)
 def test_a_backfill_resumes_after_dying_halfway_through_a_batch(
-    spark, awkward_dir, folder, monkeypatch, name
+    spark, awkward_dir, for_each_stream, monkeypatch
 ):
-    _, _, backfill = STREAMS[name]
-    overwrite, calls = upserts.overwrite_partitions, itertools.count(1)
-    fatal_call = 3 if name in ("metrics", "revenue") else 2
+    move, crashed = storage.move_folders, set()
 
-    def overwrite_then_die(*arguments):
-        overwrite(*arguments)
-        if next(calls) == fatal_call:
+    def move_half_then_die(spark, parent, names, new_parent):
+        folder, is_staged, _ = parent.partition("/_staging/")
+        if is_staged and storage.exists(spark, new_parent) and folder not in crashed:
+            crashed.add(folder)
+            move(spark, parent, sorted(names)[::2], new_parent)
             raise OSError("simulated crash")
+        move(spark, parent, names, new_parent)
+
+    def check(name, _, folder):
+        backfill = STREAMS[name][-1]
+        with pytest.raises(StreamingQueryException, match="simulated crash"):
+            backfill(spark, awkward_dir, folder)
+        resumed = backfill(spark, awkward_dir, folder)
+        assert_matches_sql(resumed, defining_sql(backfill), awkward_dir)
 
-    for module in (upserts, daily_revenue):
-        monkeypatch.setattr(module, "overwrite_partitions", overwrite_then_die)
-    error = OSError if name in ("ledger", "metrics") else StreamingQueryException
-    with pytest.raises(error, match="simulated crash"):
-        backfill(spark, awkward_dir, folder)
-    assert_matches_sql(backfill(spark, awkward_dir, folder), defining_sql(backfill), awkward_dir)
+    monkeypatch.setattr(storage, "move_folders", move_half_then_die)
+    for_each_stream(check)
 
 
 @pytest.mark.parametrize(
@@ -115,8 +150,43 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(
     spark, awkward_dir, tmp_path, folder, name, backfill
 ):
     load_table(spark, awkward_dir, name).repartition(6).write.parquet(table_path(tmp_path, name))
-    assert_matches_sql(backfill(spark, str(tmp_path), folder), defining_sql(backfill), awkward_dir)
-    assert not (tmp_path / "results" / "landing").exists()
+    size = sum(file.stat().st_size for file in Path(table_path(tmp_path, name)).glob("*.parquet"))
+    result = backfill(spark, str(tmp_path), folder, batch_bytes=size * 2 // 3)
+    assert_matches_sql(result, defining_sql(backfill), awkward_dir)
+    assert Path(folder, "_checkpoint/commits/1").exists()
+
+
+def test_a_rerun_takes_in_the_files_added_since(spark, for_each_stream):
+    messages = sorted(awkward_tables.invent(scale=0.06)["payments"], key=lambda m: m["received_at"])
+    older, newer = messages[:-8], messages[-8:]
+    # The second and the last file lie inside the range of the earlier ones, the third beyond it.
+    files = [[*older[:-1:3], older[-1]], older[1:-1:3], newer, older[2:-1:3]]
+
+    def check(name, home, folder):
+        backfill, growing, so_far = STREAMS[name][-1], Path(table_path(home, "payments")), []
+        for made in (growing, home / "whole"):
+            made.mkdir()
+        for number, rows in enumerate(files):
+            awkward_tables.write_rows(growing / f"{number}.parquet", "payments", rows)
+            so_far += rows
+            whole = awkward_tables.write_tables(home / "whole", {"payments": so_far})
+            assert_matches_sql(backfill(spark, str(home), folder), defining_sql(backfill), whole)
+
+    for_each_stream(check)
+
+
+def test_a_late_row_touches_one_partition_of_each_table(spark, for_each_stream):
+    def check(name, home, folder):
+        deliver = partial(delivering(spark, home), partial(STREAMS[name][0], batching=BUCKETED))
+        deliver(*(message(f"t{day}", day, customer_id=day % 7) for day in range(0, 400, 9)))
+        before = set(Path(folder).glob(STORED_FILES))
+        deliver(message("t90", 90, received=500, customer_id=90 % 7, amount=25.0))
+        after = set(Path(folder).glob(STORED_FILES))
+        touched = {file.parent for file in before ^ after}
+        assert touched and len(touched) == len({partition.parent for partition in touched})
+        assert len(before - after) <= len(touched) < len(before) / 20
+
+    for_each_stream(check)
 
 
 def test_corrections_move_only_the_days_that_they_touch(spark, deliver, folder):
@@ -148,11 +218,14 @@ def test_late_successes_withdraw_an_alert(spark, deliver, folder):
     assert failure_alerts.read_failure_alerts(spark, folder).isEmpty()
 
 
-def test_alert_counters_use_few_stores_on_a_wide_session(spark, configured, deliver, folder):
-    with configured({"spark.sql.shuffle.partitions": "500"}):
-        deliver(failure_alerts.start_failure_alerts, message("a"))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-    assert sum(name.isdigit() for name in os.listdir(f"{folder}/_checkpoint/state/0")) == 8
+def test_the_journal_stays_small_and_survives_a_torn_entry(spark, deliver, folder):
+    for number in range(3):
+        deliver(ledger.start_ledger, message(f"t{number}"))
+    # The older entry is the one that the next batch overwrites; this damage to it is made up.
+    storage.write_text(spark, f"{folder}/_journal/0.json", '{"step": 4, "buck')
+    deliver(ledger.start_ledger, message("last"))
+    assert ledger.read_ledger(spark, folder).count() == 4
+    assert storage.list_names(spark, f"{folder}/_journal") == ["0.json", "1.json"]
 
 
 def test_a_late_payment_joins_two_spells(spark, deliver, folder):
@@ -168,10 +241,11 @@ def test_sales_files_are_cleaned_once_across_restarts(spark, tmp_path, folder):
     header = "customer_id,order_id,amount,date,segment\n"
     for name, records in {"1.csv": "a,1,5,,SMB\nNA,2,5,,SMB\n", "2.csv": 'a,3,"1,5",,\n'}.items():
         (landing / name).write_text(header + records)
-        await_all(clean_sales.start_clean_sales(sales_file_stream(spark, str(landing)), folder))
+        feed = sales_file_stream(spark, str(landing))
+        clean_sales.start_clean_sales(feed, folder).awaitTermination()
     screened = clean_sales.read_screened_sales(spark, folder)
     assert_rows(
         screened.select("source_file", "order_id", "outcome"),
         [("1.csv", "1", "clean"), ("1.csv", "2", "no_customer"), ("2.csv", "3", "bad_amount")],
     )
-    assert spark.read.parquet(f"{folder}/clean").count() == 1
+    assert spark.read.parquet(f"{folder}/records/output=clean").count() == 1
