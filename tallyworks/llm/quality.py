@@ -122,7 +122,7 @@ def judge_quality(
     report: Sequence[str] = (),
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
-    """Give each row's ``doc_id``, the ``Measures`` named in ``report``, ``rejected_by`` and ``kept``.
+    """Give each row's ``doc_id``, the ``Measures`` in ``report``, ``rejected_by`` and ``kept``.
 
     Reported measures are worked out for all documents, the others only as far as the cascade gets.
     Which of several broken rules is named depends on the measured order; ``kept`` doesn't.

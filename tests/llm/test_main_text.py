@@ -78,7 +78,7 @@ def test_labels_decide_what_counts_as_the_article(table):
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
-        ("<p> A &amp;amp; b&#233;&#x1F642;\n\t&lt;c&gt; un<b>bro</b>ken", "A &amp; bé🙂 <c> unbroken"),
+        ("<p> A &amp;amp; b&#233;&#x1F642;\n\t&lt;c&gt; un<b>cu</b>t", "A &amp; bé🙂 <c> uncut"),
         ("<P>one<BR/>two</p></div></p><p>&nbsp;</p><p>1 < 2</P>", "one\ntwo\n1 < 2"),
         ("<p>shown<span hidden>no</span> <!-- <p>no --> too<script>never closed", "shown too"),
         ("<nav><a href=/>Home</a></nav><footer>Only furniture</footer>", ""),

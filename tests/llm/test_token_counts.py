@@ -50,7 +50,8 @@ def test_counts_stay_exact_through_random_edits(tokenizer_path, encode):
 
 
 def test_stored_trees_serve_a_later_job(spark, cluttered, encode, tmp_path):
-    odd_edits = [None, [], [None, (None, 1, "x")], [(-4, None, "a"), (10**9, 5, " z"), (2, 3, None)]]
+    clipped = [(-4, None, "a"), (10**9, 5, " z"), (2, 3, None)]
+    odd_edits = [None, [], [None, (None, 1, "x")], clipped]
     rows = [(*row, edits) for row in ODD_DOCS for edits in odd_edits]
     rows.append((1, prose(0, 200_000), [(500_000, 2, " new words "), (0, 1, "")]))
     count_tokens(cluttered(rows, WITH_EDITS)).write.parquet(str(tmp_path / "counted"))

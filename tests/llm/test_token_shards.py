@@ -28,7 +28,9 @@ def small_shard():
     return stream.getvalue()
 
 
-def test_round_trip_in_order_and_by_request(spark, cluttered, table, encode, tmp_path, many_partitions):
+def test_round_trip_in_order_and_by_request(
+    spark, cluttered, table, encode, tmp_path, many_partitions
+):
     folder = tmp_path / "odd name 100%"
     manifest = write_token_shards(cluttered(ROWS), str(folder), end_id=2)
     expected, start = [], 0

@@ -86,7 +86,8 @@ def test_broken_archives_are_refused():
 def test_wrong_digests_fail_the_job_or_are_flagged(spark, tmp_path):
     altered = gzip.compress(gzip.decompress(record(b"payload")).replace(b"payload", b"PAYLOAD"))
     misnamed = record(b"other", **{"WARC-Payload-Digest": f"sha1:{digest('else')}"})
-    in_hex = record(b"fine", **{"WARC-Payload-Digest": f"sha256:{hashlib.sha256(b'fine').hexdigest()}"})
+    sha256 = hashlib.sha256(b"fine").hexdigest()
+    in_hex = record(b"fine", **{"WARC-Payload-Digest": f"sha256:{sha256}"})
     (tmp_path / "crawl.warc.gz").write_bytes(altered + misnamed + in_hex)
     flagged = read_warc(spark, str(tmp_path), strict=False).select("payload", "digests_match")
     assert_rows(flagged, [(b"PAYLOAD", False), (b"other", False), (b"fine", True)])
