@@ -6,6 +6,7 @@ task then streams through them, and puts each into the open window that it fills
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from tallyworks.llm.batches import (
     owners_of,
 )
 from tallyworks.llm.encoding import shared_encoder
-from tallyworks.llm.rows import id_and_text
+from tallyworks.llm.rows import id_and_text, text_key
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long"
 _ID_BYTES = 4
@@ -80,18 +81,21 @@ def _cut_into_pieces(
     get_encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Iterator[Columns]:
+        copies: Counter[tuple] = Counter()
         for batch in in_slices(batches, "text"):
             ids, offsets = get_encoder().encode(batch["text"], end_id)
             borders, first_piece = cut_evenly(offsets, capacity)
             owner = owners_of(first_piece)
             start, doc_tokens = borders[:-1] - offsets[owner], np.diff(offsets)
-            # Numbering the repeats of an id lets even identical rows go to different pools.
-            doc_ids = batch["doc_id"].to_pandas()
-            repeat = doc_ids.groupby(doc_ids, dropna=False).cumcount().to_numpy()
+            # Numbering identical rows spreads them over the pools, and a retry numbers them alike.
+            repeats = []
+            for row in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist()):
+                copies[row] += 1
+                repeats.append(copies[row])
             piece = batch["doc_id"].take(owner), start, np.diff(borders), doc_tokens[owner]
-            yield *piece, binary_array(ids, borders), repeat[owner]
+            yield *piece, binary_array(ids, borders), np.take(repeats, owner)
 
-    return map_batches(id_and_text(docs), cut, f"{_PIECE}, ids binary, repeat long")
+    return map_batches(id_and_text(docs, text_key()), cut, f"{_PIECE}, ids binary, repeat long")
 
 
 def pack_documents(
