@@ -37,14 +37,14 @@ def fits_broadcast(df: DataFrame) -> bool:
 def use_all_cores(df: DataFrame, unique_key: str) -> DataFrame:
     """Deal rows out to the cores ahead of costly work on each, unless the scan already does.
 
-    A table with a full split for every core is returned as it is, so large data is never shuffled.
+    A table with a file or a full split for every core stays as it is; large data is never shuffled.
     """
     spark = df.sparkSession
     size, cores = _estimated_bytes(df), spark.sparkContext.defaultParallelism
     tasks = min(size // _SMALLEST_TASK_BYTES, cores)
     if tasks < 2 or size >= cores * spark._jconf.filesMaxPartitionBytes():
         return df
-    return df.repartition(tasks, as_column(unique_key))
+    return df if len(df.inputFiles()) >= tasks else df.repartition(tasks, as_column(unique_key))
 
 
 def for_sketching(df: DataFrame) -> DataFrame:
