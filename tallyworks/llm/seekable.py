@@ -7,11 +7,11 @@
 Any Zstandard tool decompresses a whole shard to its ids, since it passes over the last two.
 """
 
+import os
 import struct
 from typing import BinaryIO
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 from xxhash import xxh64_intdigest
 
@@ -71,7 +71,7 @@ class ShardReader:
     A shard that is cut off or damaged raises ``CheckFailed``.
     """
 
-    def __init__(self, file: pa.NativeFile, name: str) -> None:
+    def __init__(self, file: BinaryIO, name: str) -> None:
         self._file, self._name = file, name
         self._decompressor = zstandard.ZstdDecompressor()
         self._table = self._read_seek_table()
@@ -89,20 +89,24 @@ class ShardReader:
     def __len__(self) -> int:
         return len(self._doc_ids)
 
+    def _read_at(self, size: int, position: int) -> bytes:
+        self._file.seek(position)
+        return self._file.read(size)
+
     def _read_seek_table(self) -> np.ndarray:
-        end = self._file.size() - _FOOTER.size
+        end = self._file.seek(0, os.SEEK_END) - _FOOTER.size
         if end > 0:
-            frames, flags, magic = _FOOTER.unpack(self._file.read_at(_FOOTER.size, end))
+            frames, flags, magic = _FOOTER.unpack(self._read_at(_FOOTER.size, end))
             size = frames * _SEEK_ENTRY.itemsize
             if (flags, magic) == (_HAS_CHECKSUMS, _FOOTER_MAGIC) and 0 < size < end:
-                table = np.frombuffer(self._file.read_at(size, end - size), _SEEK_ENTRY)
+                table = np.frombuffer(self._read_at(size, end - size), _SEEK_ENTRY)
                 if table["stored"].sum() == end - size - _SKIPPABLE_HEADER.size:
                     return table
         raise CheckFailed(f"{self._name} doesn't end in a seek table that fits it")
 
     def _stored(self, frame: int) -> bytes:
         start, end = self._positions[frame : frame + 2]
-        return self._file.read_at(end - start, start)
+        return self._read_at(end - start, start)
 
     def frames_of(self, doc_id: int) -> range:
         """The frames of the documents with this id."""

@@ -1,10 +1,12 @@
 """Files that tasks stream to and from shared storage: a mounted folder, HDFS, S3 or GCS."""
 
+import io
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from tallyworks.sources import storage
 
-_BUFFER_BYTES = 1024 * 1024
+_BUFFER_BYTES = 4 * 1024 * 1024
 
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
@@ -39,10 +41,11 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for reading, in sequence or at any position."""
+def open_file(uri: str, read_ahead: bool = True) -> BinaryIO:
+    """Open a file for reading. Reading ahead spares requests if it is read from front to back."""
     file_system, path = _locate(uri)
-    return file_system.open_input_file(path)
+    file = file_system.open_input_file(path)
+    return io.BufferedReader(file, _BUFFER_BYTES) if read_ahead else file
 
 
 @contextmanager

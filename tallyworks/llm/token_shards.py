@@ -74,7 +74,7 @@ def write_token_shards(
 
 
 def _read_shard(source: str, shard: dict, doc_ids: Iterable[int] | None = None) -> Iterator[tuple]:
-    with task_files.open_file(f"{source}/{shard['file']}") as file:
+    with task_files.open_file(f"{source}/{shard['file']}", read_ahead=doc_ids is None) as file:
         reader = ShardReader(file, shard["file"])
         frames = range(len(reader))
         if doc_ids is not None:

@@ -1,6 +1,5 @@
 """Writing pages to WARC archives, with repeated payloads stored once, and reading archives."""
 
-import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -32,7 +31,6 @@ _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
-_READ_AHEAD_BYTES = 4 * 1024 * 1024
 _RECORD = (
     "file string, offset long, record_type string, record_id string, url string, date string, "
     "page_id long, refers_to long, payload_bytes long, payload_digest string, payload binary, "
@@ -157,7 +155,7 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
 
     def rows(batches: Batches) -> Iterator[tuple]:
         for file in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            with io.BufferedReader(task_files.open_file(file), _READ_AHEAD_BYTES) as stream:
+            with task_files.open_file(file) as stream:
                 for record in read_records(stream, file):
                     row = _record_row(file, record)
                     if strict and not row[-1]:

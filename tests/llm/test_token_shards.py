@@ -2,7 +2,6 @@
 
 import io
 
-import pyarrow as pa
 import pytest
 import zstandard
 
@@ -66,7 +65,7 @@ def test_damage_shows_only_in_the_frame_that_has_it():
     # The flipped byte is made up for the test.
     damaged = bytearray(small_shard())
     damaged[30] ^= 1
-    reader = ShardReader(pa.BufferReader(damaged), "shard")
+    reader = ShardReader(io.BytesIO(damaged), "shard")
     (frame,) = reader.frames_of(2)
     assert reader.document(frame)[:2] == (2, 40)
     with pytest.raises(CheckFailed, match="frame 0"):
@@ -77,4 +76,4 @@ def test_a_cut_off_shard_and_a_damaged_index_are_refused():
     whole = small_shard()
     for broken in (b"", whole[:-1], whole[5:], whole[:-70] + b"\xff" + whole[-69:]):
         with pytest.raises(CheckFailed):
-            ShardReader(pa.BufferReader(broken), "shard")
+            ShardReader(io.BytesIO(broken), "shard")
