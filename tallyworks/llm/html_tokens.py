@@ -29,6 +29,10 @@ _FURNITURE_HINTS = frozenset(
     """.split()
 )
 
+_ARTICLE_HINTS = frozenset("article entry post story".split())
+# Class names like these describe an element's surroundings or topic, not the element.
+_DESCRIPTIVE_NAME = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_][\w-]*+")
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <[!?][^>]*+>?
@@ -54,6 +58,7 @@ class Element:
     end: int = 0
     block: "Element | None" = None
     hints: frozenset[str] = frozenset()
+    in_article: bool = False
     is_furniture: bool = False
     has_headline: bool = False
     links: int = 0
@@ -82,7 +87,8 @@ def _hints(attributes: str) -> frozenset[str]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "itemprop", "role"):
-            found.update(part.lower() for part in _NAME_PART.findall(value))
+            parts = _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", value))
+            found.update(part.lower() for part in parts)
             found.add(f"{name}=" + value.strip("\"'").lower())
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             found.add("not shown")
@@ -98,12 +104,12 @@ class _Reader:
         self._open: Counter[str] = Counter()
         self.page = Page([], [root])
 
-    def _looks_like_furniture(self, name: str, hints: frozenset[str]) -> bool:
+    def _looks_like_furniture(self, element: Element) -> bool:
+        name, hints = element.name, element.hints
         if name in ("html", "body"):
             return False
-        if name == "header" or "header" in hints and name not in HEADINGS:
-            if not (self._open["article"] or self._open["main"]):
-                return True
+        if "header" in (name, *hints) and name not in HEADINGS and not element.in_article:
+            return True
         is_comment = name == "article" and self._open["article"] > 0
         is_hinted = "not shown" in hints or not hints.isdisjoint(_FURNITURE_HINTS)
         return name in _FURNITURE or is_comment or is_hinted
@@ -124,7 +130,9 @@ class _Reader:
         hints = _hints(attributes)
         element = Element(name, self._current, len(self.page.tokens), hints=hints)
         element.block = element if name in BLOCKS else self._current.block
-        element.is_furniture = self._looks_like_furniture(name, hints)
+        is_article = name != "body" and not _ARTICLE_HINTS.isdisjoint((name, *hints))
+        element.in_article = is_article or name == "main" or self._current.in_article
+        element.is_furniture = self._looks_like_furniture(element)
         element.has_headline, element.links = name in ("h1", "main"), int(name == "a")
         self.page.tokens.append(Token(position, element))
         self.page.elements.append(element)
@@ -159,6 +167,7 @@ class _Reader:
             is_menu = element.name in _LISTS and element.links > 1 and not element.plain_words
             # A wrapper around the headline and most of the text is no furniture, whatever its name.
             is_wrapper = element.has_headline and 2 * element.plain_words > root.plain_words
+            is_wrapper |= element.has_headline and element.name in ("article", "main")
             is_furniture = (element.is_furniture or is_menu) and not is_wrapper
             element.is_furniture = is_furniture or element.parent.is_furniture
         return self.page

@@ -22,10 +22,13 @@ LAYOUTS = {
         <section id="comments"><article><p>{long}</p></article></section></article></main>
         <aside><article><p>{long}</p></article></aside><footer>{line}</footer>""",
     "named": """<body class="has-sidebar"><form><div id="header"><h1>Site</h1>{menu}</div>
-        <div class="with-sidebar"><div class="post"><h1>{title}</h1>{body}
+        <div class="sidebar-layout"><div class="post"><h1>{title}</h1>{body}
         <form><label>{line}</label><input></form>{rest}</div>
         <div class="userComments"><p>{long}<p>{long}</div><div id="sidebar"><p>{long}</div></div>
         <div class="footer">{line}</div></form>""",
+    "blog": """<div class="main-header"><h1>Site</h1>{line}</div><div class="post tag-social">
+        <header class="entry-header"><h2>{title}</h2></header>{body}{rest}</div>
+        <ol class="comment-list"><li>{long}<li>{long}<li>{long}</ol>""",
     "unnamed": """<div><div>{menu}</div><div>{line}</div><div><h1>{title}</h1>{body}{rest}</div>
         <div><div><b>Kim</b><p>{line}</p></div><div><b>Sam</b><p>{line}</p></div></div>
         <div>{line}</div></div>""",
