@@ -15,7 +15,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import Batches, in_slices, map_batches, rows_to_columns
@@ -71,7 +71,7 @@ def _link_tiles(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
     ordered = (
         seats.join(payloads, "node")
         .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "block", "rank", "node")
+        .sortWithinPartitions(*_TILE, "block", "turn", "node")
     )
     schema = "group long, node long, root long"
     return map_batches(ordered, lambda batches: rows_to_columns(link(batches)), schema)
@@ -90,18 +90,25 @@ def with_blocks(members: DataFrame) -> DataFrame:
 
 
 def _seats_with_anchors(members: DataFrame) -> DataFrame:
-    # Spark takes each task's first few rows of a group before it shuffles for this window.
-    place = F.row_number().over(Window.partitionBy("group").orderBy("rank", "node"))
-    anchors = members.where("blocks > 1").withColumn("place", place).where(f"place <= {_ANCHORS}")
-    own = members.selectExpr("group", "node", "rank", "pmod(xxhash64(node), blocks) AS block")
-    visits = anchors.selectExpr("group", "node", "rank", "explode(sequence(0, blocks - 1))")
+    """Every member in its own block, and the anchors at the head of each block of their group."""
+    anchors = (
+        members.where("blocks > 1")
+        .groupBy("group", "blocks", F.pmod(F.hash("node"), F.lit(_ANCHORS)))
+        .agg(F.expr("min(struct(rank, node)).node AS node"))
+    )
+    own = members.selectExpr("group", "node", "1 AS turn", "pmod(xxhash64(node), blocks) AS block")
+    visits = anchors.selectExpr("group", "node", "0", "explode(sequence(0, blocks - 1))")
     return own.union(visits).selectExpr("*", "block AS left", "block AS right", "node AS seed")
 
 
 def _seats_for_outsiders(members: DataFrame, reached: DataFrame) -> DataFrame:
     """Number the outsiders' blocks before the core's, and pair each of them with all later ones."""
     seeds = reached.groupBy("group", "node").agg(F.min("root").alias("seed"))
-    seeded = materialize(members.drop("blocks").join(seeds, ["group", "node"]))
+    seeded = materialize(members.select("group", "node", "weight").join(seeds, ["group", "node"]))
+    # Two anchors that met in any one block unite their followers in all blocks.
+    leaders = seeded.selectExpr("group", "node AS seed", "seed AS leader")
+    followed = seeded.join(leaders, ["group", "seed"])
+    seeded = materialize(followed.selectExpr("group", "node", "weight", "leader AS seed"))
     families = seeded.groupBy("group", "seed").agg(F.expr("sum(least(weight, 1)) AS weight"))
     layout = families.groupBy("group").agg(
         F.expr("max_by(seed, struct(weight, seed)) AS core"),
@@ -113,7 +120,7 @@ def _seats_for_outsiders(members: DataFrame, reached: DataFrame) -> DataFrame:
     partners = "sequence(0, outer_blocks + if(seed = core, 0, core_blocks) - 1)"
     return (
         seeded.join(materialize(layout.where("outer_blocks > 0")), "group")
-        .selectExpr("group", "node", "rank", "seed", block, f"explode({partners}) AS partner")
+        .selectExpr("group", "node", "0 AS turn", "seed", block, f"explode({partners}) AS partner")
         .selectExpr("*", "least(block, partner) AS left", "greatest(block, partner) AS right")
         .drop("partner")
     )
@@ -122,8 +129,8 @@ def _seats_for_outsiders(members: DataFrame, reached: DataFrame) -> DataFrame:
 def link_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     """Links between ``node`` and ``root`` that connect all similar members of each group.
 
-    ``members`` comes from ``with_blocks`` and also has ``rank``; the lowest ranks of a group are
-    its anchors. ``payloads`` has ``node`` and ``payload``. No task holds more than two blocks.
+    ``members`` comes from ``with_blocks`` and also has ``rank``; anchors are chosen among the
+    lowest ranks. ``payloads`` has ``node`` and ``payload``. No task holds more than two blocks.
     """
     reached = _link_tiles(_seats_with_anchors(members), payloads, matcher)
     if not (in_large_groups := members.where("blocks > 1")).isEmpty():
