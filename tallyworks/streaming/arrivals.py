@@ -29,12 +29,15 @@ class Batching:
 
     It runs at an ``interval`` such as "1 minute", or else catches up and stops. Each batch of files
     is merged as so many ``spans`` of arrival time, and a stop repeats only the unfinished one.
-    ``buckets`` splits each stored period by key; by default it follows the shuffle partitions, and
-    the first run on a folder fixes it.
+
+    Stored partitions are ``days`` long and split into ``buckets`` by key, and the first run on a
+    folder fixes both. By default they follow the session's shuffle partitions: whole weeks for 8,
+    whole days for 200, and 78 buckets a day for 20,000.
     """
 
     interval: str | None = None
     spans: int = 1
+    days: int | None = None
     buckets: int | None = None
 
 

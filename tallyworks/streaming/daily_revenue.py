@@ -46,7 +46,7 @@ def _add_totals(rows: DataFrame) -> DataFrame:
 def _add_messages(messages: DataFrame, update: Update) -> None:
     """A resend has the date and the id of its original, so only their partitions are searched."""
     ids = F.col("transaction_id")
-    part = part_for("day", update.bucket_of("transaction_id"))
+    part = part_for(update.period_of("day"), update.bucket_of("transaction_id"))
     distinct = messages.drop("received_at").distinct().select("*", part)
     arrived, found = update.keep(distinct, low=F.min(ids), high=F.max(ids))
     seen = update.read(SEEN, found["parts"]).where(ids.between(found["low"], found["high"]))

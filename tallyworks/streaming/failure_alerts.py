@@ -34,12 +34,14 @@ def _add_counts(rows: DataFrame) -> DataFrame:
         .agg(*sql("sum(attempts) AS attempts", "sum(failures) AS failures"))
         .withColumn("failure_rate", F.expr("failures / attempts"))
         .withColumn("is_alert", F.col("failure_rate") > MAX_FAILURE_RATE)
-        .select("*", part_for("window_start"))
     )
 
 
 def _count_attempts(attempts: DataFrame, update: Update) -> None:
-    update.add_up(WINDOWS, _add_counts(attempts), _add_counts)
+    def add(rows: DataFrame) -> DataFrame:
+        return _add_counts(rows).select("*", part_for(update.period_of("window_start")))
+
+    update.add_up(WINDOWS, add(attempts), add)
 
 
 def start_failure_alerts(

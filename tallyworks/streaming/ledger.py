@@ -49,8 +49,8 @@ def _latest_entries(entries: DataFrame) -> DataFrame:
 
 
 def _merge_entries(entries: DataFrame, update: Update) -> DataFrame:
-    """Merge into the ledger, where a payment lies under the day of its first message."""
-    part = part_for("first_received_at", update.bucket_of("transaction_id"))
+    """Merge into the ledger, where a payment lies in the period of its first message."""
+    part = part_for(update.period_of("first_received_at"), update.bucket_of("transaction_id"))
 
     def latest(rows: DataFrame) -> DataFrame:
         return _latest_entries(rows).select("*", part)

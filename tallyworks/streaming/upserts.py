@@ -8,6 +8,7 @@ A rewritten partition's earlier files are kept below ``_replaced``. Nothing read
 """
 
 import json
+import math
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from tallyworks.sources.tables import literal_table
 from tallyworks.streaming.arrivals import Batching, resumable, time_spans
 
 _TASKS_PER_BUCKET = 256
+_TASKS_FOR_SINGLE_DAYS = 64
+_MAX_DAYS = 7
 
 
 def part_for(day: ColumnOrName, bucket: Column | None = None) -> Column:
@@ -60,11 +63,18 @@ def _matching(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str)
 class Update:
     """The changes that one batch makes to the tables of a folder, at most one to each."""
 
-    def __init__(self, spark: SparkSession, folder: str, staging: str, buckets: int) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, staging: str, days: int, buckets: int
+    ) -> None:
         self._spark, self._folder, self._staging = spark, folder, staging
-        self._buckets, self._kept = buckets, 0
+        self._days, self._buckets, self._kept = days, buckets, 0
         self.rewritten: dict[str, list[str]] = {}
 
+    def period_of(self, time: str) -> Column:
+        """The first day of a time's period, for ``part_for``."""
+        day = F.to_date(time)
+        return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self._days)))
+
     def bucket_of(self, key: str) -> Column:
         """The bucket of a key, for ``part_for``."""
         return F.pmod(F.xxhash64(key), F.lit(self._buckets))
@@ -142,8 +152,12 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str, stage: Stage, batching: Batching) -> None:
         self._spark, self._folder, self._stage, self._spans = spark, folder, stage, batching.spans
-        buckets = batching.buckets or max(shuffle_partitions(spark) // _TASKS_PER_BUCKET, 1)
-        entries = [{"step": 0, "buckets": buckets, "batch_id": -1, "through": None}]
+        tasks = shuffle_partitions(spark)
+        layout = {
+            "days": batching.days or min(math.ceil(_TASKS_FOR_SINGLE_DAYS / tasks), _MAX_DAYS),
+            "buckets": batching.buckets or max(tasks // _TASKS_PER_BUCKET, 1),
+        }
+        entries = [{"step": 0, "layout": layout, "batch_id": -1, "through": None}]
         for slot in range(2):
             with suppress(FileNotFoundError, json.JSONDecodeError):
                 entries.append(json.loads(storage.read_text(spark, self._slot(slot))))
@@ -169,7 +183,7 @@ class Journal:
     def commit(self, rows: DataFrame, **position: object) -> None:
         """Stage the changes that the rows make, and publish all of them or none."""
         scratch = storage.ScratchFolder(self._spark, f"{self._folder}/_staging")
-        update = Update(self._spark, self._folder, scratch.path, self._last["buckets"])
+        update = Update(self._spark, self._folder, scratch.path, **self._last["layout"])
         self._stage(rows, update)
         step = self._last["step"] + 1
         self._last |= {"step": step, "staging": scratch.path, "rewritten": update.rewritten}

@@ -21,7 +21,7 @@ from tests import awkward_tables
 from tests.comparing import assert_matches_sql, assert_rows
 
 START = datetime(2025, 1, 20, 10)
-BUCKETED = Batching(buckets=4)
+BUCKETED = Batching(days=1, buckets=4)
 STORED_FILES = "[!_]*/part=*/*.parquet"
 
 STREAMS = {

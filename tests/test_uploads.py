@@ -19,7 +19,7 @@ from tallyworks.sources.csv_uploads import read_csv_uploads
 from tallyworks.sources.landing import detect_encoding, read_landing_folder
 from tallyworks.sources.schemas import SALES_COLUMNS
 from tallyworks.sources.tables import table_path
-from tests.awkward_tables import PARTNER_FILES, UPLOADS
+from tests.awkward_tables import PARTNER_FILES
 from tests.comparing import assert_rows
 
 csv.field_size_limit(10**7)
