@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import Batches, Columns, flat_bytes, in_slices, map_batches
 from tallyworks.llm.group_links import Test, link_groups, with_blocks
+from tallyworks.llm.rows import as_lookup
 from tallyworks.llm.words import scramble
+from tallyworks.sources.workspace import materialize
 
 SYMBOL = np.dtype("<u2")
 
 _SIGNATURE_SLICE_BYTES = 256 * 1024
+_MAX_COMMON_PER_PLACE = 256
 
 
 @dataclass(frozen=True)
@@ -114,6 +117,32 @@ def _buckets(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     return named.selectExpr("group", "explode(nodes) AS node").distinct()
 
 
+def _split_crowded(crowded: DataFrame, payloads: DataFrame, index: HammingIndex) -> DataFrame:
+    """Break up buckets that a common passage has filled with otherwise unrelated signatures.
+
+    A signature with more uncommon symbols than the radius shares one of those with each of its
+    partners. So it can leave its bucket, if all holders of each uncommon symbol form a group.
+    """
+    width, block = SYMBOL.itemsize, index.block_signatures
+    symbols = (
+        crowded.join(payloads, "node")
+        .selectExpr("*", f"explode(sequence(1, length(payload), {width})) AS place")
+        .withColumn("symbol", F.expr(f"xxhash64(group, place, substr(payload, place, {width}))"))
+    )
+    is_common = f"count > {block} * greatest(1, blocks / {_MAX_COMMON_PER_PLACE})"
+    common = materialize(symbols.groupBy("symbol", "blocks").count().where(is_common))
+    uncommon = symbols.join(as_lookup(common.select("symbol")), "symbol", "anti")
+    per_signature = uncommon.groupBy("group", "blocks", "node", "payload").count()
+    unusual = materialize(per_signature.where(f"count > {index.radius}"))
+    # A family of near copies has few unusual members, and is better left to its anchors.
+    split = unusual.groupBy("group", "blocks").count().where(f"2 * count > blocks * {block}")
+    split = as_lookup(materialize(split.select("group")))
+    leaving = unusual.join(split, "group", "semi")
+    staying = crowded.join(payloads, "node").join(leaving, ["group", "node", "payload"], "anti")
+    regrouped = uncommon.join(split, "group", "semi").select("symbol", "node", "weight")
+    return with_blocks(staying.select("group", "node", "weight").union(regrouped).distinct())
+
+
 def hamming_links(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     """Links between ``node`` and ``root`` that connect every pair within the index's radius.
 
@@ -122,4 +151,9 @@ def hamming_links(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     """
     payloads = signatures.select("node", F.col("signature").alias("payload"))
     buckets = _buckets(payloads, index).withColumn("weight", F.lit(1 / index.block_signatures))
-    return link_groups(with_blocks(buckets).withColumn("rank", F.lit(0)), payloads, index)
+    members = with_blocks(buckets)
+    # From this size on, a row for each symbol costs less than a row for each block to be met.
+    is_crowded = F.col("blocks") > index.symbols
+    if not (crowded := members.where(is_crowded)).isEmpty():
+        members = members.where(~is_crowded).unionByName(_split_crowded(crowded, payloads, index))
+    return link_groups(members.withColumn("rank", F.lit(0)), payloads, index)

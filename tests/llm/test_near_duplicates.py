@@ -6,13 +6,16 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from tallyworks.llm import hamming_join
 from tallyworks.llm.components import connected_components
+from tallyworks.llm.group_links import link_groups
 from tallyworks.llm.hamming_join import SYMBOL, HammingIndex, hamming_links
 from tallyworks.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tests.comparing import assert_rows
 from tests.llm.samples import ODD_DOCS, lower_ascii, prose, spaced_words
 
 FOUR_WORDS = Similarity(shingle_words=4)
+TINY_INDEX = HammingIndex(chunks=2, chunk_symbols=5, block_signatures=4)
 
 
 def with_changes(text, seed, changes):
@@ -110,17 +113,36 @@ def test_signature_distance_estimates_similarity():
     assert 15.3 < distances.mean() < 16.7 and 3.1 < distances.std() < 4.1
 
 
-def test_the_hamming_join_connects_exactly_the_close_signatures(table):
-    index = HammingIndex(chunks=2, chunk_symbols=5, block_signatures=4)
-    signatures = np.random.default_rng(1).integers(0, 4, (200, index.symbols)).astype(SYMBOL)
-    close = [
-        (one, other)
-        for one, other in combinations(range(200), 2)
-        if np.count_nonzero(signatures[one] != signatures[other]) <= index.radius
-    ]
+def assert_connects_the_close_pairs(table, signatures, index):
+    nodes = range(len(signatures))
+    distances = (signatures[:, None] != signatures).sum(axis=2)
+    close = np.argwhere(np.triu(distances <= index.radius, k=1)).tolist()
     stored = table("node long, signature binary", list(enumerate(map(bytes, signatures))))
     links = hamming_links(stored, index).collect()
-    assert close and smallest_reachable(range(200), links) == smallest_reachable(range(200), close)
+    assert close and smallest_reachable(nodes, links) == smallest_reachable(nodes, close)
+
+
+def test_the_hamming_join_connects_exactly_the_close_signatures(table):
+    signatures = np.random.default_rng(1).integers(0, 4, (200, TINY_INDEX.symbols))
+    assert_connects_the_close_pairs(table, signatures.astype(SYMBOL), TINY_INDEX)
+
+
+def test_a_bucket_crowded_by_one_passage_is_split_without_loss(table, monkeypatch):
+    generator, largest = np.random.default_rng(2), []
+    signatures = generator.integers(1, 1000, (400, TINY_INDEX.symbols)).astype(SYMBOL)
+    signatures[:, :4] = signatures[:20, 4:6] = signatures[:10, 6] = 0
+    signatures[10:20, 7:] = signatures[:10, 7:]
+    for copy in range(300, 400):
+        shared = 4 + generator.permutation(6)[: 2 + copy % 2]
+        signatures[copy, shared] = signatures[copy - 100, shared]
+
+    def watch(members, *others):
+        largest.append(members.groupBy().max("blocks").first()[0])
+        return link_groups(members, *others)
+
+    monkeypatch.setattr(hamming_join, "link_groups", watch)
+    assert_connects_the_close_pairs(table, signatures, TINY_INDEX)
+    assert largest[0] <= 10
 
 
 def test_components_of_chains_and_hubs(table):
