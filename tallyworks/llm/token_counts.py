@@ -26,7 +26,8 @@ _MAX_MERGED_LEAF_CHARS = 512
 _CHARS, _TOKENS = 0, 1
 _SUM = np.dtype("<u4")
 _COUNTED = pa.struct({"tree": pa.binary(), "n_tokens": pa.int64()})
-_EDITED = pa.struct([("text", pa.string()), *_COUNTED, ("reencoded_chars", pa.int64())])
+_CHANGE = pa.struct({"tokens_added": pa.int64(), "reencoded_chars": pa.int64()})
+_EDITED = pa.struct([("text", pa.string()), *_COUNTED, *_CHANGE])
 
 
 class SegmentTree:
@@ -175,28 +176,29 @@ def apply_edits(counted: DataFrame, tokenizer_path: str | None = None) -> DataFr
 
     ``edits`` is an array of (start, length, replacement). They are applied in order, each counting
     code points from 0 in the text that the one before left. Updates ``text``, ``tree`` and
-    ``n_tokens``, and sets ``reencoded_chars``; all other columns pass through.
+    ``n_tokens``, and sets ``tokens_added`` and ``reencoded_chars``; other columns pass through.
 
     A range is clipped to the text. A null text or replacement is empty, a null length is 0, and a
-    null array, edit or start changes nothing. A row with a null tree is counted in full. A tree
+    null array, edit or start changes nothing. A row with a null tree gets one first. A tree
     that doesn't have the length of its text fails the job. An empty table gives no rows.
     """
     get_encoder = shared_encoder(counted.sparkSession, tokenizer_path)
 
     def edit(rows: pa.Array) -> list[tuple]:
+        uncounted = rows.field("text").filter(rows.field("tree").is_null())
+        new_trees = map(SegmentTree.from_leaves, _leaves(get_encoder(), uncounted))
         texts, edits = [], []
         for row in rows.to_pylist():
-            text, stored = row["text"] or "", row["tree"]
+            tree = next(new_trees) if row["tree"] is None else SegmentTree.from_bytes(row["tree"])
+            texts.append(CountedText(row["text"] or "", tree))
             usable = (e for e in row["edits"] or () if e and e["start"] is not None)
-            own = [(e["start"], e["length"] or 0, e["replacement"] or "") for e in usable]
-            if stored is None:
-                texts.append(CountedText("", SegmentTree.from_leaves(np.zeros((0, 2)))))
-                edits.append([(0, 0, text), *own])
-            else:
-                texts.append(CountedText(text, SegmentTree.from_bytes(stored)))
-                edits.append(own)
+            edits.append([(e["start"], e["length"] or 0, e["replacement"] or "") for e in usable])
+        before = [counted.tree.n_tokens for counted in texts]
         edit_all(get_encoder(), texts, edits)
-        return [(t.text, t.tree.to_bytes(), t.tree.n_tokens, t.reencoded_chars) for t in texts]
+        return [
+            (t.text, t.tree.to_bytes(), t.tree.n_tokens, t.tree.n_tokens - old, t.reencoded_chars)
+            for t, old in zip(texts, before)
+        ]
 
     rows = F.expr(f"struct(string(text) AS text, tree, cast(edits AS {EDITS}) AS edits)")
     return _with_fields(counted, rows, edit, _EDITED)

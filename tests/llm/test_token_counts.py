@@ -68,9 +68,9 @@ def test_stored_trees_serve_a_later_job(spark, cluttered, encode, tmp_path):
 
 
 def test_a_missing_tree_is_built_and_a_stale_one_refused(table, encode):
-    counted = count_tokens(table(WITH_EDITS, [(1, "some text", [(0, 4, "other")])]))
+    counted = count_tokens(table(WITH_EDITS, [(1, "some text", [(0, 4, "some other")])]))
     rebuilt = apply_edits(counted.withColumn("tree", F.lit(None).cast("binary")))
-    assert rebuilt.first().n_tokens == len(encode("other text"))
+    assert_rows(rebuilt.select("n_tokens", "tokens_added"), [(len(encode("some other text")), 1)])
     with pytest.raises(PythonException, match="changed after"):
         apply_edits(counted.withColumn("text", F.lit("shorter"))).collect()
 
