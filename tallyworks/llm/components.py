@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sources.workspace import materialize
+from tallyworks.llm.rows import store
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     """For each node that has a smaller neighbour: the smallest, and its number of edges."""
     ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
     summary = ends.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
-    return materialize(summary.where("lowest IS NOT NULL"))
+    return store(summary.where("lowest IS NOT NULL"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,12 +22,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     adaptive execution can split the partition that holds them.
     """
     downward = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
-    edges = materialize(downward.where("node <> root").distinct())
+    edges = store(downward.where("node <> root").distinct())
     while not (lowest := _lowest_neighbours(edges)).where("degree > 1").isEmpty():
         hooked = edges.join(lowest, "node").selectExpr(
             "if(root = lowest, node, root) AS node", "lowest AS root"
         )
         above = lowest.selectExpr("node AS root", "lowest")
         skipped = hooked.join(above, "root", "left").selectExpr("node", "nvl(lowest, root) AS root")
-        edges = materialize(skipped.distinct())
+        edges = store(skipped.distinct())
     return edges

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import Batches, in_slices, map_batches, rows_to_columns
-from tallyworks.sources.workspace import materialize
+from tallyworks.llm.rows import store
 
 Test = Callable[[int, np.ndarray], np.ndarray]
 
@@ -82,11 +82,11 @@ def with_blocks(members: DataFrame) -> DataFrame:
 
     ``members`` has ``group``, ``node`` and ``weight``, the share of a block that the member takes.
     """
-    members = materialize(members)
+    members = store(members)
     sizes = members.groupBy("group").agg(
         F.expr("ceil(sum(least(weight, 1))) AS blocks"), F.count("*").alias("size")
     )
-    return materialize(members.join(materialize(sizes.where("size > 1").drop("size")), "group"))
+    return store(members.join(store(sizes.where("size > 1").drop("size")), "group"))
 
 
 def _seats_with_anchors(members: DataFrame) -> DataFrame:
@@ -104,11 +104,11 @@ def _seats_with_anchors(members: DataFrame) -> DataFrame:
 def _seats_for_outsiders(members: DataFrame, reached: DataFrame) -> DataFrame:
     """Number the outsiders' blocks before the core's, and pair each of them with all later ones."""
     seeds = reached.groupBy("group", "node").agg(F.min("root").alias("seed"))
-    seeded = materialize(members.select("group", "node", "weight").join(seeds, ["group", "node"]))
+    seeded = store(members.select("group", "node", "weight").join(seeds, ["group", "node"]))
     # Two anchors that met in any one block unite their followers in all blocks.
     leaders = seeded.selectExpr("group", "node AS seed", "seed AS leader")
     followed = seeded.join(leaders, ["group", "seed"])
-    seeded = materialize(followed.selectExpr("group", "node", "weight", "leader AS seed"))
+    seeded = store(followed.selectExpr("group", "node", "weight", "leader AS seed"))
     families = seeded.groupBy("group", "seed").agg(F.expr("sum(least(weight, 1)) AS weight"))
     layout = families.groupBy("group").agg(
         F.expr("max_by(seed, struct(weight, seed)) AS core"),
@@ -119,7 +119,7 @@ def _seats_for_outsiders(members: DataFrame, reached: DataFrame) -> DataFrame:
                   pmod(xxhash64(node), outer_blocks)) AS block"""
     partners = "sequence(0, outer_blocks + if(seed = core, 0, core_blocks) - 1)"
     return (
-        seeded.join(materialize(layout.where("outer_blocks > 0")), "group")
+        seeded.join(store(layout.where("outer_blocks > 0")), "group")
         .selectExpr("group", "node", "0 AS turn", "seed", block, f"explode({partners}) AS partner")
         .selectExpr("*", "least(block, partner) AS left", "greatest(block, partner) AS right")
         .drop("partner")
@@ -134,7 +134,7 @@ def link_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> Da
     """
     reached = _link_tiles(_seats_with_anchors(members), payloads, matcher)
     if not (in_large_groups := members.where("blocks > 1")).isEmpty():
-        reached = materialize(reached)
+        reached = store(reached)
         seats = _seats_for_outsiders(in_large_groups, reached)
         reached = reached.union(_link_tiles(seats, payloads, matcher))
     return reached.where("node <> root").select("node", "root")

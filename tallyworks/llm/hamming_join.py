@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import Batches, Columns, flat_bytes, in_slices, map_batches
 from tallyworks.llm.group_links import Test, link_groups, with_blocks
-from tallyworks.llm.rows import as_lookup
+from tallyworks.llm.rows import as_lookup, store
 from tallyworks.llm.words import scramble
-from tallyworks.sources.workspace import materialize
 
 SYMBOL = np.dtype("<u2")
 
@@ -130,13 +129,13 @@ def _split_crowded(crowded: DataFrame, payloads: DataFrame, index: HammingIndex)
         .withColumn("symbol", F.expr(f"xxhash64(group, place, substr(payload, place, {width}))"))
     )
     is_common = f"count > {block} * greatest(1, blocks / {_MAX_COMMON_PER_PLACE})"
-    common = materialize(symbols.groupBy("symbol", "blocks").count().where(is_common))
+    common = store(symbols.groupBy("symbol", "blocks").count().where(is_common))
     uncommon = symbols.join(as_lookup(common.select("symbol")), "symbol", "anti")
     per_signature = uncommon.groupBy("group", "blocks", "node", "payload").count()
-    unusual = materialize(per_signature.where(f"count > {index.radius}"))
+    unusual = store(per_signature.where(f"count > {index.radius}"))
     # A family of near copies has few unusual members, and is better left to its anchors.
     split = unusual.groupBy("group", "blocks").count().where(f"2 * count > blocks * {block}")
-    split = as_lookup(materialize(split.select("group")))
+    split = as_lookup(store(split.select("group")))
     leaving = unusual.join(split, "group", "semi")
     staying = crowded.join(payloads, "node").join(leaving, ["group", "node", "payload"], "anti")
     regrouped = uncommon.join(split, "group", "semi").select("symbol", "node", "weight")

@@ -32,9 +32,8 @@ from tallyworks.llm.batches import (
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.group_links import Test, link_groups, with_blocks
 from tallyworks.llm.hamming_join import HammingIndex, hamming_links
-from tallyworks.llm.rows import as_lookup, id_and_text
+from tallyworks.llm.rows import TEXTS_PER_TASK, as_lookup, id_and_text, store
 from tallyworks.llm.words import SPACED_LOWER, Words, scramble
-from tallyworks.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -95,7 +94,7 @@ def _sign(docs: DataFrame, similarity: Similarity, index: HammingIndex) -> DataF
             yield batch["doc_id"], np.diff(offsets), fingerprints, signatures
 
     schema = "node long, n_shingles long, fingerprint binary, signature binary"
-    return materialize(map_batches(id_and_text(docs), sign, schema))
+    return store(map_batches(id_and_text(docs), sign, schema))
 
 
 def _rank_by_own_shingles(
@@ -118,7 +117,7 @@ def _rank_by_own_shingles(
             yield keys, versions[first], holders
 
     versions = members.join(texts, "node").withColumn("version", F.xxhash64("node", "payload"))
-    versions = materialize(versions)
+    versions = store(versions, TEXTS_PER_TASK)
     shingles = map_batches(versions, count, "shingle long, version long, holders long")
     own = (
         shingles.groupBy("shingle")
@@ -151,10 +150,11 @@ def _confirmed_links(
         .withColumn("weight", weight)
     )
     texts = docs.selectExpr("bigint(doc_id) AS node", "string(text) AS payload")
-    texts = materialize(texts.join(as_lookup(members.select("node")), "node", "semi").distinct())
+    texts = texts.join(as_lookup(members.select("node")), "node", "semi")
+    texts = store(texts.distinct(), TEXTS_PER_TASK)
     ranked = members.where("blocks = 1").withColumn("rank", F.lit(0.0))
     if not (in_large_groups := members.where("blocks > 1")).isEmpty():
-        hopeful = materialize(_rank_by_own_shingles(in_large_groups, texts, similarity))
+        hopeful = store(_rank_by_own_shingles(in_large_groups, texts, similarity))
         ranked = ranked.unionByName(hopeful)
     return link_groups(ranked, texts, similarity)
 
@@ -164,7 +164,7 @@ def _find_roots(
 ) -> DataFrame:
     """``node`` and ``root`` for each document that isn't the smallest of its group."""
     linkable = signed.where("node IS NOT NULL AND n_shingles > 0")
-    sets = materialize(
+    sets = store(
         linkable.groupBy("fingerprint", "n_shingles", "signature").agg(
             F.min("node").alias("node"), F.count("*").alias("copies")
         )
@@ -209,7 +209,7 @@ def drop_near_duplicates(
 
     signed = _sign(docs, similarity, index)
     kept = by_id(docs, _find_roots(docs, signed, similarity, index), "anti")
-    repeated = materialize(signed.groupBy("node").count().where("count > 1"))
+    repeated = store(signed.groupBy("node").count().where("count > 1"))
     if repeated.isEmpty():
         return kept
     once = by_id(kept, repeated, "semi").dropDuplicates(["doc_id", "text"])

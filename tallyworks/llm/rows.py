@@ -4,15 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.skew import use_all_cores
-from tallyworks.sources.tables import table_path
+from tallyworks.sources.files import counted
+from tallyworks.sources.tables import load_as_stored
+from tallyworks.sources.workspace import materialize
 
 # Rows of a few numbers each, so that a broadcast stays under about 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
+NARROW_ROWS_PER_TASK = 200_000
+TEXTS_PER_TASK = 5_000
+
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``pages`` or ``benchmark`` with all the columns that it has."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return load_as_stored(spark, data_dir, name)
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
@@ -32,6 +37,16 @@ def text_key() -> Column:
     return F.xxhash64(F.col("text").cast("string")).alias("text_key")
 
 
+def store(df: DataFrame, rows_per_task: int = NARROW_ROWS_PER_TASK) -> DataFrame:
+    """Compute rows once, into the shared folder, and read them in no more tasks than they need.
+
+    Many steps keep a small part of their input, but would inherit all of its partitions.
+    """
+    df, rows = counted(df)
+    stored, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(rows() // rows_per_task + 1, cores))
+
+
 def as_lookup(keys: DataFrame) -> DataFrame:
     """Make stored, narrow rows the hashed side of a join, so that no text has to be sorted.
 
