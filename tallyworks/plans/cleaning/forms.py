@@ -10,6 +10,7 @@ from tallyworks.functions.dates import moment
 from tallyworks.functions.parsing import parse_boolean, parse_currency, parse_date
 from tallyworks.functions.text import clean_text
 from tallyworks.operators import conversion, duplicates, missing, profiling, strings, validation
+from tallyworks.operators.skew import use_all_cores
 from tallyworks.session import run_together
 from tallyworks.sources.files import (
     observed,
@@ -165,7 +166,7 @@ def deduplicate_records(
     Writes ``forms/verdict=kept``, ``forms/verdict=removed`` and ``deduplication_summary.json``.
     """
     folder = output_folder(spark, "deduplicate_records", output_dir)
-    forms = _forms(spark, data_dir)
+    forms = use_all_cores(_forms(spark, data_dir), "row_no")
     marked = duplicates.mark_most_complete(forms, PURCHASE_KEY, "row_no")
     removed = "count_if(verdict = 'removed')"
     judged, summary = observed(
@@ -227,7 +228,7 @@ def validate_records(
     ``validation_report.json``.
     """
     folder = output_folder(spark, "validate_records", output_dir)
-    forms = _forms(spark, data_dir)
+    forms = use_all_cores(_forms(spark, data_dir), "row_no")
     flagged = flag_forms(forms, run_date)
     verdict = f"if({validation.PASSES_ALL}, 'passed', 'quarantine') AS verdict"
     judged, summary = validation.count_verdicts(flagged.selectExpr("*", verdict), DECIDING_RULES)

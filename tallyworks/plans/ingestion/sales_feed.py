@@ -9,6 +9,7 @@ from tallyworks.functions.parsing import parse_any_timestamp, timestamp_form
 from tallyworks.operators import validation
 from tallyworks.operators.filters import clean_transactions
 from tallyworks.operators.revenue import segment_revenue
+from tallyworks.operators.skew import use_all_cores
 from tallyworks.session import run_together
 from tallyworks.sources.files import counted, read_dataset, write_csv
 from tallyworks.sources.schemas import ORDER_FEED, SALES_COLUMNS
@@ -26,7 +27,8 @@ def refresh_sales(
     The feed is CSV files with a header, or their rows already collected in a Parquet table. It is
     parsed once, and a malformed record fails the run before either output is touched.
     """
-    feed, rows_read = counted(read_dataset(spark, input_path, ORDER_FEED, multiline))
+    feed = read_dataset(spark, input_path, ORDER_FEED, multiline)
+    feed, rows_read = counted(use_all_cores(feed, "order_id"))
     cleaned, rows_kept = counted(clean_transactions(feed))
     cleaned = materialize(cleaned)
     log.info("read %d rows and kept %d", rows_read(), rows_kept())
