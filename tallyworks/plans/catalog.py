@@ -15,15 +15,16 @@ _PACKAGES = ("tallyworks.plans", "tallyworks.streaming")
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
+    required = [name for name, p in signature.parameters.items() if p.default is p.empty]
     return (
         not function.__name__.startswith("_")
-        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and required == ["spark", "data_dir"]
         and signature.return_annotation is DataFrame
     )
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function that takes ``spark, data_dir`` and returns a DataFrame."""
+    """Every public function that needs only ``spark, data_dir`` and returns a DataFrame."""
     modules = (
         import_module(found.name)
         for package in _PACKAGES
