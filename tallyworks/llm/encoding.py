@@ -27,7 +27,7 @@ CUT_CONTEXT = 1
 _CLOSERS = b"\n!,.:;?"
 # The first UTF-8 bytes of all white space outside ASCII.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_MEMO_ENTRIES = 600_000
+_MEMO_ENTRIES = 300_000
 _MEMO_SEGMENT_BYTES = 48
 _SEGMENTS_PER_CALL = 256
 
