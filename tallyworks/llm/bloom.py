@@ -20,6 +20,11 @@ MAX_CASCADE_BYTES = 256 * 1024 * 1024
 
 _WORD_BITS = np.uint64(64)
 _DEEPER_ERROR_RATE = 1 / 64
+_MAX_SHARDS = 2**16
+
+
+class CascadeTooLarge(ValueError):
+    """A cascade would take more bytes than may be broadcast."""
 
 
 @dataclass(frozen=True)
@@ -83,15 +88,18 @@ class Cascade:
     """Tells listed keys from all other keys of the universe that it was built for, without error.
 
     The first level holds the listed keys, the second the other keys that the first lets through,
-    the third the listed keys that the second lets through, and so on until none is left.
+    the third the listed keys that the second lets through, and so on until none is left. It holds
+    only keys whose first number leaves the remainder ``shard`` when divided by ``shards``.
     """
 
     levels: tuple[BloomFilter, ...]
+    shard: int = 0
+    shards: int = 1
 
     def contains(self, keys: Sequence[np.ndarray]) -> np.ndarray:
         """Mark the listed keys, which are those that pass an odd number of levels."""
-        places = np.arange(len(keys[0]))
-        is_listed = np.zeros(len(places), bool)
+        places = np.flatnonzero(keys[0] % self.shards == self.shard)
+        is_listed = np.zeros(len(keys[0]), bool)
         for level in self.levels:
             places = places[level.find([part[places] for part in keys])]
             is_listed[places] ^= True
@@ -118,7 +126,7 @@ def build_cascade(
 
     The universe is read once, and only the keys that pass the first level are shuffled. The size
     follows the list. Each level's size is known before it is built, and beyond ``max_bytes`` in
-    all, ``ValueError`` is raised.
+    all, ``CascadeTooLarge`` is raised.
     """
     held, tested = materialize(listed.distinct()), universe
     levels, error_rate, total_bytes = [], first_error_rate, 0
@@ -126,10 +134,35 @@ def build_cascade(
         n_probes = max(round(-math.log2(error_rate)), 1)
         n_bytes = math.ceil(n_keys * n_probes / math.log(2) / 8)
         if (total_bytes := total_bytes + n_bytes) > max_bytes:
-            raise ValueError(f"the cascade needs more than max_bytes, which is {max_bytes}")
+            raise CascadeTooLarge(f"the cascade needs more than max_bytes, which is {max_bytes}")
         levels.append(build_bloom_filter(held, n_bytes, n_probes, seed=len(levels)))
         mistaken = _passing(tested, levels[-1])
         if tested is universe:
             mistaken = mistaken.distinct().join(held, held.columns, "anti")
         held, tested, error_rate = materialize(mistaken), held, _DEEPER_ERROR_RATE
     return Cascade(tuple(levels))
+
+
+def build_cascades(
+    listed: DataFrame,
+    universe: DataFrame,
+    first_error_rate: float,
+    max_bytes: int = MAX_CASCADE_BYTES,
+) -> Iterator[Cascade]:
+    """Cascades of at most ``max_bytes`` each, built one at a time; each listed key is in one.
+
+    The keys are halved by their first number until a shard's cascade fits. ``CascadeTooLarge`` is
+    raised only if not even a 65,536th of them does.
+    """
+    waiting = [(0, 1)]
+    while waiting:
+        shard, shards = waiting.pop()
+        parts = (keys.where(F.pmod(keys[0], F.lit(shards)) == shard) for keys in (listed, universe))
+        try:
+            cascade = build_cascade(*parts, first_error_rate, max_bytes)
+        except CascadeTooLarge:
+            if shards == _MAX_SHARDS:
+                raise
+            waiting += [(shard, 2 * shards), (shard + shards, 2 * shards)]
+        else:
+            yield replace(cascade, shard=shard, shards=shards)

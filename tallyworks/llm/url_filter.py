@@ -8,12 +8,13 @@ import string
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import literal_array
 from tallyworks.llm.batches import array_function, offsets_of, owners_of
-from tallyworks.llm.bloom import MAX_CASCADE_BYTES, build_cascade
+from tallyworks.llm.bloom import MAX_CASCADE_BYTES, build_cascades
 from tallyworks.sources.workspace import materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -82,6 +83,22 @@ def _keys_by_precedence(entries: DataFrame) -> Column:
     return F.concat(F.flatten(F.transform(rules, both_verdicts)), domains)
 
 
+def _first_listed(spark: SparkSession, cascade: Broadcast) -> Column:
+    """The place of the first of a row's ``keys`` that the cascade holds, or null."""
+
+    def probe(hashes: pa.Array) -> pa.Array:
+        offsets = offsets_of(hashes.value_lengths().to_numpy() // _HASHES_PER_KEY)
+        keys = hashes.flatten().to_numpy().reshape(-1, _HASHES_PER_KEY).T
+        hits = np.flatnonzero(cascade.value.contains(keys))
+        rows, first = np.unique(owners_of(offsets)[hits], return_index=True)
+        places = np.full(len(hashes), -1, np.int32)
+        places[rows] = hits[first] - offsets[rows]
+        return pa.array(places, mask=places < 0)
+
+    hashes = F.flatten(F.transform("keys", lambda key: F.array(_hashes(key))))
+    return array_function(spark, probe, "int")(hashes)
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -94,7 +111,8 @@ def judge_urls(
     subdomains if the URL's path starts with its own. The longest rule wins; on a tie the longer
     host, and then block. Where none fits, ``rule`` is null, and the page is blocked if it lies in
     a ``host`` of ``blocked_domains`` and allowed otherwise. The cascade takes a few bytes per rule
-    or domain, and is refused beyond ``max_cascade_bytes``.
+    or domain. Beyond ``max_cascade_bytes`` it is split into shards that are broadcast one at a
+    time, which gives the same verdicts for two more passes over the URLs per shard.
 
     The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case.
     A null url, or one without ``://``, has an empty host and path and is allowed. A rule without a
@@ -104,30 +122,27 @@ def judge_urls(
     """
     spark, url = pages.sparkSession, F.coalesce(F.col("url").cast("string"), F.lit(""))
     entries = _entries(rules, blocked_domains)
+    keys = _keys_by_precedence(entries)
     located = pages.select(
         "page_id",
         _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-    ).withColumn("keys", _keys_by_precedence(entries))
+        F.lit(None).cast("int").alias("place"),
+    ).withColumn("keys", keys)
 
     # At this rate, the first level lets through about as many other keys as it holds listed ones.
     error_rate = min((entries.count() + 1) / (pages.count() + 1), 0.5)
     listed = _hashed(entries.select(F.concat("kind", "host", "path").alias("key")))
     universe = _hashed(located.select(F.explode("keys").alias("key")))
-    cascade = build_cascade(listed, universe, error_rate, max_cascade_bytes)
-    shared = spark.sparkContext.broadcast(cascade)
-
-    def first_listed(hashes: pa.Array) -> pa.Array:
-        offsets = offsets_of(hashes.value_lengths().to_numpy() // _HASHES_PER_KEY)
-        keys = hashes.flatten().to_numpy().reshape(-1, _HASHES_PER_KEY).T
-        hits = np.flatnonzero(shared.value.contains(keys))
-        rows, first = np.unique(owners_of(offsets)[hits], return_index=True)
-        places = np.full(len(hashes), -1, np.int32)
-        places[rows] = hits[first] - offsets[rows]
-        return pa.array(places)
-
-    hashes = F.flatten(F.transform("keys", lambda key: F.array(_hashes(key))))
-    winner = F.get("keys", array_function(spark, first_listed, "int")(hashes))
+    for cascade in build_cascades(listed, universe, error_rate, max_cascade_bytes):
+        shared = spark.sparkContext.broadcast(cascade)
+        located = located.withColumn("place", F.least("place", _first_listed(spark, shared)))
+        if cascade.shards > 1:
+            # Storing the answers lets every machine drop this shard before it gets the next.
+            located = materialize(located.drop("keys")).withColumn("keys", keys)
+            shared.destroy()
+
+    winner = F.get("keys", "place")
     kind = f"left(winner, {_KIND_LETTERS})"
     return located.withColumn("winner", winner).selectExpr(
         "page_id",

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyworks.llm.bloom import build_cascade
+from tallyworks.llm.bloom import build_cascade, build_cascades
 from tallyworks.llm.jobs import URL_RULES
 from tallyworks.llm.url_filter import judge_urls
 from tests.comparing import assert_rows
@@ -77,6 +77,30 @@ def test_deeper_levels_correct_every_false_positive(spark):
         build_cascade(universe, universe, first_error_rate=0.25, max_bytes=100)
 
 
+def test_a_list_beyond_the_bound_is_split_into_exact_shards(spark):
+    universe, keys = spark.range(-2500, 2500, numPartitions=2), np.arange(-2500, 2500)
+    cascades = list(build_cascades(universe.where("pmod(id, 5) = 3"), universe, 0.01, 1000))
+    assert len(cascades) == 2
+    assert all(sum(level.words.nbytes for level in each.levels) <= 1000 for each in cascades)
+    assert (sum(each.contains([keys]) for each in cascades) == (keys % 5 == 3)).all()
+
+
+def test_the_longest_rule_wins_across_shards(cluttered, table, monkeypatch):
+    built = []
+
+    def watched(*arguments):
+        for cascade in build_cascades(*arguments):
+            built.append(cascade)
+            yield cascade
+
+    monkeypatch.setattr("tallyworks.llm.url_filter.build_cascades", watched)
+    rules = [(("allow", "block")[n % 2], "a.org", f"/{n}") for n in range(120)]
+    rows = [*enumerate(URLS[:-4] + [f"http://b.a.org/{n}" for n in range(2000)]), (None, None)]
+    found = judge_urls(cluttered(rows, URL), table(RULE, rules), max_cascade_bytes=150)
+    assert len(built) > 1
+    assert_rows(found, [(page_id, *plain_verdict(url, rules)) for page_id, url in rows])
+
+
 def test_empty_tables(cluttered, table):
     without_rules = judge_urls(cluttered([(1, "http://a.org/")], URL), table(RULE))
     assert_rows(without_rules, [(1, "a.org", "/", None, "allow")])
