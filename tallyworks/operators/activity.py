@@ -12,7 +12,7 @@ from tallyworks.functions.dates import DAY_NAMES, day_name, moment, month_start
 from tallyworks.operators.filters import latest
 from tallyworks.operators.profiling import SKETCH_PRECISION
 from tallyworks.operators.series import Series, complete_calendar
-from tallyworks.operators.skew import for_sketching
+from tallyworks.operators.skew import group_in_shares
 from tallyworks.sources.schemas import SUCCEEDED
 
 
@@ -106,13 +106,15 @@ def approximate_active_users(
     The events are reduced to one sketch per day, and the spans merge those sketches.
     """
     days = Series("day")
+    dated = events.where(F.isnotnull(as_column(time)))
     daily = (
-        for_sketching(events.where(F.isnotnull(as_column(time))))
-        .groupBy(F.to_date(as_column(time)).alias("day"))
+        group_in_shares(dated, F.to_date(as_column(time)).alias("day"))
         .agg(
             F.count("*").alias("events"),
             F.hll_sketch_agg(as_column(user), SKETCH_PRECISION).alias("users"),
         )
+        .groupBy("day")
+        .agg(F.sum("events").alias("events"), F.hll_union_agg("users").alias("users"))
     )
     merged = {span: F.hll_union_agg("users").over(days.trailing(span)) for span in spans}
     return complete_calendar(daily, days).select(

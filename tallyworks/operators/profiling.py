@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import numeric_columns, printable, quoted, sql, text_columns
 from tallyworks.operators.quantiles import exact_medians
-from tallyworks.operators.skew import for_sketching
+from tallyworks.operators.skew import group_in_shares
 from tallyworks.sources.tables import literal_table
 
 # A distinct-count sketch has 2 ** 14 registers, for a standard error of 0.8 percent.
@@ -103,13 +103,19 @@ def column_profile(df: DataFrame, identifiers: Collection[str] = (), top: int =
 
 def approximate_profile(df: DataFrame) -> DataFrame:
     """Per column: exact nulls and estimated distinct values. Only sketches are shuffled."""
-    hashed = "if({0} IS NULL, NULL, xxhash64({0}))"
+
+    def summary(name: str) -> Column:
+        value = F.col(quoted(name))
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), SKETCH_PRECISION)
+        counts = F.count("*").alias("n_rows"), F.count(value).alias("n_values")
+        return F.struct(*counts, sketch.alias("sketch")).alias(name)
+
     return per_column(
-        for_sketching(df),
+        group_in_shares(df).agg(*map(summary, df.columns)),
         df.columns,
-        row_count="count(*)",
-        null_count="count(*) - count({0})",
-        distinct_estimate=f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_PRECISION}))",
+        row_count="nvl(sum({0}.n_rows), 0)",
+        null_count="nvl(sum({0}.n_rows - {0}.n_values), 0)",
+        distinct_estimate="hll_sketch_estimate(hll_union_agg({0}.sketch))",
     )
 
 

@@ -12,15 +12,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import as_column, literal_array, quoted, sql
+from tallyworks.functions.columns import as_column, quoted, sql
 from tallyworks.operators.ordering import running_totals
-from tallyworks.operators.skew import for_sketching
+from tallyworks.operators.skew import group_in_shares
 from tallyworks.sources.workspace import materialize
 
 # The first histogram is logarithmic, since nothing is known of the range; later ones are linear.
 _CELLS_PER_DOUBLING = 64
 _CELLS_PER_ZOOM = 8192
 
+# A KLL sketch of size k has a rank error of factor / k ** exponent.
+_KLL_FACTOR, _KLL_EXPONENT = 2.296, 0.9723
+_KLL_SIZES = range(8, 65_536)
+
 
 class _Cell(NamedTuple):
     """The ``size`` values of a column from ``low`` to ``high``, above ``before`` smaller ones."""
@@ -155,18 +159,29 @@ def approximate_quantiles(
     by: Sequence[str] = (),
     rank_error: float = 2e-4,
 ) -> DataFrame:
-    """Per group, in one pass: the exact count and range, and quantiles within ``rank_error``."""
-    value = as_column(column)
-    sketch = F.percentile_approx(
-        value, literal_array(fractions.values(), "double"), round(1 / rank_error)
+    """Per group, in one pass: the exact count and range, and estimated quantiles as doubles.
+
+    KLL sketches are merged in two levels. They are random: an estimate's rank is within
+    ``rank_error`` with 99 percent confidence, and may differ by that much between runs.
+    """
+    size = max(math.ceil((_KLL_FACTOR / rank_error) ** (1 / _KLL_EXPONENT)), _KLL_SIZES[0])
+    if size not in _KLL_SIZES:
+        raise ValueError(f"no sketch reaches a rank error of {rank_error}; use exact quantiles")
+    value, low, high = as_column(column), f"min_{column}", f"max_{column}"
+    shares = group_in_shares(df.where(F.isnotnull(value)), *by).agg(
+        F.count("*").alias("n"),
+        F.min(value).alias("_low"),
+        F.max(value).alias("_high"),
+        F.kll_sketch_agg_double(value.cast("double"), size).alias("_sketch"),
     )
-    return (
-        for_sketching(df.where(F.isnotnull(value)))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            F.min(value).alias(f"min_{column}"),
-            F.max(value).alias(f"max_{column}"),
-            *(F.get(sketch, index).alias(name) for index, name in enumerate(fractions)),
-        )
+    merged = shares.groupBy(*by).agg(
+        F.expr("nvl(sum(n), 0) AS n"),
+        F.min("_low").alias(low),
+        F.max("_high").alias(high),
+        F.kll_merge_agg_double("_sketch", size).alias("_sketch"),
     )
+    estimates = {
+        name: F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("_sketch", F.lit(float(p))))
+        for name, p in fractions.items()
+    }
+    return merged.withColumns(estimates).drop("_sketch")

@@ -8,11 +8,11 @@ import math
 from collections.abc import Mapping
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from tallyworks.functions.columns import as_column
+from tallyworks.functions.columns import ColumnOrName, as_column
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.workspace import materialize
 
@@ -23,6 +23,7 @@ _MAX_HOT_KEYS = 5_000
 _PIECES_PER_TASK = 4
 _SMALLEST_TASK_BYTES = 128 * 1024
 _SKETCHING_TASKS = 2_000
+_SKETCH_SHARES = 1_024
 
 
 def _estimated_bytes(df: DataFrame) -> int:
@@ -47,10 +48,19 @@ def use_all_cores(df: DataFrame, unique_key: str) -> DataFrame:
     return df if len(df.inputFiles()) >= tasks else df.repartition(tasks, as_column(unique_key))
 
 
+def group_in_shares(df: DataFrame, *by: ColumnOrName) -> GroupedData:
+    """Group for the first of two levels of sketches; the caller merges each group's shares.
+
+    A task reads one split, as in any scan. Of a million splits, no task then merges more than
+    about a thousand sketches of a group, at either level.
+    """
+    return df.groupBy(*by, (F.spark_partition_id() % _SKETCH_SHARES).alias("_share"))
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
-    """Read many splits in each task, without a shuffle, ahead of an aggregate that builds sketches.
+    """Read many splits in each task, without a shuffle, to sketch one column in a single level.
 
-    A single task merges all sketches of a group, and a huge table has close to a million splits.
+    One task merges all those sketches, and a huge table has close to a million splits.
     """
     spark = df.sparkSession
     tasks = min(shuffle_partitions(spark), _SKETCHING_TASKS)
