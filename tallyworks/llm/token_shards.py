@@ -5,6 +5,7 @@ is written last, so a folder without one is unfinished.
 """
 
 import json
+import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain, groupby, pairwise
@@ -16,6 +17,7 @@ from tallyworks.llm import task_files
 from tallyworks.llm.batches import Batches, Columns, in_slices, map_batches, rows_to_columns
 from tallyworks.llm.encoding import shared_encoder
 from tallyworks.llm.seekable import ShardReader, ShardWriter
+from tallyworks.session import shuffle_partitions
 from tallyworks.sources import storage
 
 MANIFEST = "manifest.json"
@@ -24,22 +26,36 @@ _SHARD = "file string, last_doc_id long, n_documents long, n_tokens long"
 _DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
 
 
+def _in_id_ranges(docs: DataFrame, shard_documents: int) -> DataFrame:
+    """Leave the number of ranges to Spark, which merges small ones, unless it would be too low."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    needed = math.ceil(docs.count() / shard_documents)
+    if needed > shuffle_partitions(docs.sparkSession):
+        return texts.repartitionByRange(needed, "doc_id")
+    return texts.repartitionByRange("doc_id")
+
+
 def write_token_shards(
     docs: DataFrame,
     folder: str,
     end_id: int,
     tokenizer_path: str | None = None,
     level: int = 1,
+    shard_documents: int = 500_000,
 ) -> list[dict]:
     """Encode ``text``, append ``end_id`` and write the ids in ascending order of ``doc_id``.
 
     Each range of ids becomes one shard, streamed by one task. Returns the manifest, which has one
-    entry per shard. ``folder`` must be new or empty; ``level`` is Zstandard's.
+    entry per shard. ``folder`` must be new or empty; ``level`` is Zstandard's. A corpus with more
+    than ``shard_documents`` per shuffle partition gets more shards, which bounds the seek table in
+    a task's memory and the work that a lost task wastes. Rows that share an id stay in one shard.
 
     A null or empty text is just the end id. Rows without ``doc_id`` come first. Rows that share
     one are all written, in the order of their texts. An empty table gives a manifest without
     shards. Other columns are ignored.
     """
+    if shard_documents < 1:
+        raise ValueError("shard_documents must be positive")
     spark = docs.sparkSession
     get_encoder = shared_encoder(spark, tokenizer_path)
     target = task_files.new_folder_uri(spark, folder)
@@ -61,11 +77,7 @@ def write_token_shards(
             writer.finish()
         yield [name], doc_ids[-1:], [n_documents], [n_tokens]
 
-    ordered = (
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-    )
+    ordered = _in_id_ranges(docs, shard_documents).sortWithinPartitions("doc_id", "text")
     written = sorted(map_batches(ordered, write, _SHARD).collect(), key=lambda shard: shard.file)
     starts = accumulate((shard.n_tokens for shard in written), initial=0)
     manifest = [shard.asDict() | {"start": start} for shard, start in zip(written, starts)]

@@ -45,6 +45,13 @@ def test_round_trip_in_order_and_by_request(
     assert chosen == [row for row in expected if row[0] in (-5, 3, 41, 9100)]
 
 
+def test_the_number_of_shards_follows_the_corpus(spark, cluttered, tmp_path, many_partitions):
+    docs = cluttered([(n, prose(n, 3)) for n in range(120)])
+    manifest = write_token_shards(docs, str(tmp_path), end_id=2, shard_documents=10)
+    assert len(manifest) == 12 and max(shard["n_documents"] for shard in manifest) <= 12
+    assert [row[0] for row in stored_rows(read_token_shards(spark, str(tmp_path)))] == [*range(120)]
+
+
 def test_empty_table(spark, cluttered, tmp_path):
     assert write_token_shards(cluttered([]), str(tmp_path), end_id=2) == []
     assert read_token_shards(spark, str(tmp_path)).collect() == []
