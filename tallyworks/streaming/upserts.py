@@ -1,14 +1,15 @@
 """Updating partitioned Parquet tables batch by batch, exactly once.
 
 A batch regroups only its own keys. New rows become new files, and a partition is rewritten only if
-one of its rows changes. Everything is first written to a staging folder and noted in a journal,
-and then moved into place, which can be repeated after a stop.
+one of its rows changes or small files crowd it. Everything is first written to a staging folder and
+noted in a journal, and then moved into place, which can be repeated after a stop.
 
 A rewritten partition's earlier files are kept below ``_replaced``. Nothing reads them again.
 """
 
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -29,6 +30,10 @@ _TASKS_PER_BUCKET = 256
 _TASKS_FOR_SINGLE_DAYS = 64
 _MAX_DAYS = 7
 
+_SMALL_FILE_BYTES = 1024 * 1024
+_CROWDING_FILES = 32
+_MAX_REWRITE_FACTOR = 8
+
 
 def part_for(day: ColumnOrName, bucket: Column | None = None) -> Column:
     """The column ``part``, which names a row's partition by a date and a bucket."""
@@ -99,12 +104,26 @@ class Update:
         writer.parquet(f"{self._staging}/{table.name}")
         self.rewritten[table.name] = list(replacing)
 
+    def _is_crowded(self, table: StoredTable, part: str) -> bool:
+        """Whether small files are many, and enough of the partition to pay for rewriting it."""
+        files = storage.iterate_files(self._spark, f"{self._folder}/{table.name}/part={part}")
+        sizes = [size for _, size, _ in files]
+        small = [size for size in sizes if size < _SMALL_FILE_BYTES]
+        return len(small) >= _CROWDING_FILES and _MAX_REWRITE_FACTOR * sum(small) >= sum(sizes)
+
     def insert_new(self, table: StoredTable, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Append the rows whose key isn't among the ``stored`` ones, and return them."""
+        """Append the rows whose key isn't among the ``stored`` ones, and return them.
+
+        Each batch adds files, so the crowded ones of the partitions that it searched are compacted.
+        """
         # Reducing the stored keys to the batch's own first spares shuffling all of them.
         known = _matching(stored, rows, table.key, "semi")
         new = _matching(rows, known, table.key, "anti")
-        self.append(table, new)
+        files = Counter(path.split("/")[-2].removeprefix("part=") for path in stored.inputFiles())
+        many = (part for part, count in files.items() if count >= _CROWDING_FILES)
+        crowded = [part for part in many if self._is_crowded(table, part)]
+        earlier = self.read(table, crowded)
+        self.append(table, earlier.union(new.select(earlier.columns)), replacing=crowded)
         return new
 
     def merge(

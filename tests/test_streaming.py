@@ -189,6 +189,17 @@ def test_a_late_row_touches_one_partition_of_each_table(spark, for_each_stream):
     for_each_stream(check)
 
 
+def test_a_partition_that_only_gains_rows_is_compacted(spark, deliver, folder, monkeypatch):
+    monkeypatch.setattr("tallyworks.streaming.upserts._CROWDING_FILES", 2)
+    files = []
+    for count in range(1, 5):
+        deliver(daily_revenue.start_daily_revenue, *(message(f"t{n}") for n in range(count)))
+        files.append(len(list(Path(folder, daily_revenue.SEEN.name).glob("part=*/*.parquet"))))
+    assert files == [1, 2, 1, 2]
+    assert daily_revenue.SEEN.read(spark, folder).count() == 4
+    assert_rows(daily_revenue.read_daily_revenue(spark, folder).select("messages"), [(4,)])
+
+
 def test_corrections_move_only_the_days_that_they_touch(spark, deliver, folder):
     def summary():
         rows = ledger.read_daily_metrics(spark, folder).collect()
