@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions import windows_1252
 from tallyworks.functions.columns import as_column
 from tallyworks.functions.parsing import csv_patterns, matches_whole
 from tallyworks.operators.conversion import converter
@@ -15,6 +16,7 @@ from tallyworks.sources.landing import extension
 _WELL_FORMED = {
     "us-ascii": r"[\x00-\x7f]*+",
     "iso-8859-1": r"(?s).*+",
+    windows_1252.NAME: windows_1252.WELL_FORMED,
     "utf-16le": r"(?s)(?:.[^\xd8-\xdf]|.[\xd8-\xdb].[\xdc-\xdf])*+",
     "utf-16be": r"(?s)(?:[^\xd8-\xdf].|[\xd8-\xdb].[\xdc-\xdf].)*+",
 }
@@ -26,8 +28,10 @@ def declared_text(encoding: str) -> Column:
     if encoding == "utf-8":
         text = F.try_validate_utf8(F.col("content").cast("string"))
     elif encoding in _WELL_FORMED:
-        is_sound = matches_whole(F.decode("content", "iso-8859-1"), _WELL_FORMED[encoding])
-        text = F.when(is_sound, F.decode("content", encoding))
+        by_byte = F.decode("content", "iso-8859-1")
+        is_windows = encoding == windows_1252.NAME
+        text = windows_1252.from_latin_1(by_byte) if is_windows else F.decode("content", encoding)
+        text = F.when(matches_whole(by_byte, _WELL_FORMED[encoding]), text)
     else:
         raise ValueError(f"the encoding must be one of {ENCODINGS}, not {encoding!r}")
     return F.when(~text.contains("\0"), F.regexp_replace(text, r"\A\x{FEFF}", ""))

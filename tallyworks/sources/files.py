@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tallyworks.errors import CheckFailed
+from tallyworks.functions import windows_1252
 from tallyworks.functions.columns import quoted, text_columns
 from tallyworks.functions.parsing import csv_patterns, matches_whole, null_if_missing
 from tallyworks.sources import storage
@@ -27,7 +28,7 @@ CSV_DIALECT = {
 STRICT_CSV = {"mode": "FAILFAST", "enforceSchema": "false", "unescapedQuoteHandling": "RAISE_ERROR"}
 
 _MICROSECOND_CLOCK = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-_CHARSET_NAMES = {"latin-1": "iso-8859-1"}
+_CHARSET_NAMES = {"latin-1": "iso-8859-1", "cp1252": windows_1252.NAME}
 
 
 def _check_text(
@@ -41,7 +42,12 @@ def _check_text(
     else:
         lines = spark.read.text(path).select(name, "value")
     lines = lines.toDF("file", "line")
-    decodes = {"utf-8": F.is_valid_utf8("line"), "us-ascii": matches_whole("line", r"\p{ASCII}*")}
+    by_byte = F.decode(F.col("line").cast("binary"), "iso-8859-1")
+    decodes = {
+        "utf-8": F.is_valid_utf8("line"),
+        "us-ascii": matches_whole("line", r"\p{ASCII}*"),
+        windows_1252.NAME: matches_whole(by_byte, windows_1252.WELL_FORMED),
+    }
     fault = F.when(~decodes.get(charset, F.lit(True)), f"bytes that aren't {charset}")
     if multiline:
         is_open = F.sum(F.regexp_count("line", F.lit('"'))) % 2 == 1
@@ -79,16 +85,22 @@ def read_csv(
     """
     charset = _CHARSET_NAMES.get(encoding.lower(), encoding.lower())
     _check_text(spark, path, delimiter, charset, multiline)
+    if is_windows := charset == windows_1252.NAME:
+        charset = "iso-8859-1"
+    true_name = windows_1252.name_from_latin_1 if is_windows else str
     reader = spark.read.options(
         **CSV_DIALECT, **STRICT_CSV, sep=delimiter, encoding=charset, multiLine=multiline
     )
     if schema is None:
         df = reader.csv(path, inferSchema=True)
     else:
-        declared = {field.name: field for field in StructType.fromDDL(schema)}
+        declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
         header = reader.csv(path).columns or declared
-        fields = [declared.get(name, StructField(name, StringType())) for name in header]
+        fields = [StructField(name, declared.get(true_name(name), StringType())) for name in header]
         df = reader.csv(path, schema=StructType(fields))
+    if is_windows:
+        df = df.toDF(*map(true_name, df.columns))
+        df = df.withColumns({name: windows_1252.from_latin_1(name) for name in text_columns(df)})
     nulls = {name: null_if_missing(name, missing) for name in text_columns(df) if missing}
     doubles = (name for name, kind in df.dtypes if kind == "double")
     return df.withColumns(nulls | {name: F.nanvl(quoted(name), F.lit(None)) for name in doubles})
