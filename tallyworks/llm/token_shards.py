@@ -6,9 +6,10 @@ is written last, so a folder without one is unfinished.
 
 import json
 import math
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain, groupby, pairwise
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import task_files
 from tallyworks.llm.batches import Batches, Columns, in_slices, map_batches, rows_to_columns
 from tallyworks.llm.encoding import shared_encoder
+from tallyworks.llm.rows import text_key
 from tallyworks.llm.seekable import ShardReader, ShardWriter
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources import storage
@@ -23,16 +25,28 @@ from tallyworks.sources import storage
 MANIFEST = "manifest.json"
 
 _SHARD = "file string, last_doc_id long, n_documents long, n_tokens long"
+_REQUEST = "shard long, doc_id long"
 _DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
+_SORT_CHARS = 64
 
 
-def _in_id_ranges(docs: DataFrame, shard_documents: int) -> DataFrame:
-    """Leave the number of ranges to Spark, which merges small ones, unless it would be too low."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+def _in_sorted_ranges(docs: DataFrame, shard_documents: int) -> DataFrame:
+    """Leave the number of ranges to Spark, which merges small ones, unless it would be too low.
+
+    The keys after ``doc_id`` let a range end among rows that share an id, or even the whole text.
+    They are short, because Spark gathers a sample of them to choose the ranges.
+    """
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        F.col("text").cast("string"),
+        text_key(),
+        F.spark_partition_id().alias("split"),
+    )
+    order = ["doc_id", F.left("text", F.lit(_SORT_CHARS)), "text_key", "split"]
     needed = math.ceil(docs.count() / shard_documents)
-    if needed > shuffle_partitions(docs.sparkSession):
-        return texts.repartitionByRange(needed, "doc_id")
-    return texts.repartitionByRange("doc_id")
+    ranges = [needed] if needed > shuffle_partitions(docs.sparkSession) else []
+    ranged = texts.repartitionByRange(*ranges, *order)
+    return ranged.sortWithinPartitions(*order, "text").select("doc_id", "text")
 
 
 def write_token_shards(
@@ -48,11 +62,11 @@ def write_token_shards(
     Each range of ids becomes one shard, streamed by one task. Returns the manifest, which has one
     entry per shard. ``folder`` must be new or empty; ``level`` is Zstandard's. A corpus with more
     than ``shard_documents`` per shuffle partition gets more shards, which bounds the seek table in
-    a task's memory and the work that a lost task wastes. Rows that share an id stay in one shard.
+    a task's memory and the work that a lost task wastes.
 
     A null or empty text is just the end id. Rows without ``doc_id`` come first. Rows that share
-    one are all written, in the order of their texts. An empty table gives a manifest without
-    shards. Other columns are ignored.
+    one are all written, ordered by how their texts begin and then by a hash of them, and may span
+    several shards. An empty table gives a manifest without shards. Other columns are ignored.
     """
     if shard_documents < 1:
         raise ValueError("shard_documents must be positive")
@@ -77,7 +91,7 @@ def write_token_shards(
             writer.finish()
         yield [name], doc_ids[-1:], [n_documents], [n_tokens]
 
-    ordered = _in_id_ranges(docs, shard_documents).sortWithinPartitions("doc_id", "text")
+    ordered = _in_sorted_ranges(docs, shard_documents)
     written = sorted(map_batches(ordered, write, _SHARD).collect(), key=lambda shard: shard.file)
     starts = accumulate((shard.n_tokens for shard in written), initial=0)
     manifest = [shard.asDict() | {"start": start} for shard, start in zip(written, starts)]
@@ -115,18 +129,27 @@ def read_token_shards(
             for number in batch["id"].to_pylist():
                 yield from _read_shard(source, manifest.value[number])
 
+    def possible_shards(batches: Batches) -> Iterator[tuple]:
+        last_ids = [shard["last_doc_id"] for shard in manifest.value]
+        without_ids = last_ids.count(None)
+        for doc_id in chain.from_iterable(batch["doc_id"].to_pylist() for batch in batches):
+            first = bisect_left(last_ids, doc_id, without_ids)
+            # An id that ends a shard may go on in the next one.
+            end = min(bisect_right(last_ids, doc_id, first) + 1, len(last_ids))
+            yield from ((number, doc_id) for number in range(first, end))
+
     def chosen_documents(batches: Batches) -> Iterator[tuple]:
-        named = [shard for shard in manifest.value if shard["last_doc_id"] is not None]
-        last_ids = [shard["last_doc_id"] for shard in named]
-        doc_ids = chain.from_iterable(batch["doc_id"].to_pylist() for batch in batches)
-        for number, own in groupby(doc_ids, lambda doc_id: bisect_left(last_ids, doc_id)):
-            if number < len(named):
-                yield from _read_shard(source, named[number], own)
+        requests = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for number, own in groupby(requests, itemgetter(0)):
+            yield from _read_shard(source, manifest.value[number], map(itemgetter(1), own))
 
     if wanted is None:
         work, read = spark.range(len(shards), numPartitions=max(len(shards), 1)), whole_shards
     else:
         doc_ids = wanted.select(F.col("doc_id").cast("long")).dropna().distinct()
-        work = doc_ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        requests = map_batches(
+            doc_ids, lambda batches: rows_to_columns(possible_shards(batches)), _REQUEST
+        )
+        work = requests.repartitionByRange(*requests.columns).sortWithinPartitions(requests.columns)
         read = chosen_documents
     return map_batches(work, lambda batches: rows_to_columns(read(batches)), _DOCUMENT)

@@ -1,6 +1,8 @@
 """Token shards give back exactly the ids that were written, and notice damage."""
 
 import io
+from collections import Counter
+from itertools import accumulate
 
 import pytest
 import zstandard
@@ -52,6 +54,26 @@ def test_the_number_of_shards_follows_the_corpus(spark, cluttered, tmp_path, man
     assert [row[0] for row in stored_rows(read_token_shards(spark, str(tmp_path)))] == [*range(120)]
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+@pytest.mark.parametrize("n_texts", [1, 120])
+def test_an_id_that_most_rows_share_is_split_among_shards(
+    spark, cluttered, table, encode, tmp_path, many_partitions, hot_id, n_texts
+):
+    rows = [(hot_id, f"{prose(0, 30)} {n % n_texts}") for n in range(120)] + [(3, "a"), (9, "b")]
+    docs = cluttered(rows).repartition(12)
+    manifest = write_token_shards(docs, str(tmp_path), end_id=2, shard_documents=20)
+    assert max(shard["n_documents"] for shard in manifest) <= 30
+
+    stored = stored_rows(read_token_shards(spark, str(tmp_path)))
+    doc_ids, starts, sizes, ids = zip(*stored)
+    assert list(doc_ids) == sorted(doc_ids, key=lambda doc_id: doc_id or 0)
+    assert list(starts) == list(accumulate(sizes[:-1], initial=0))
+    expected = Counter((doc_id, (*encode(text), 2)) for doc_id, text in rows)
+    assert Counter(zip(doc_ids, map(tuple, ids))) == expected
+    chosen = read_token_shards(spark, str(tmp_path), table("doc_id long", [7, 9]))
+    assert stored_rows(chosen) == [row for row in stored if row[0] in (7, 9)]
+
+
 def test_empty_table(spark, cluttered, tmp_path):
     assert write_token_shards(cluttered([]), str(tmp_path), end_id=2) == []
     assert read_token_shards(spark, str(tmp_path)).collect() == []
