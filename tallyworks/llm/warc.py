@@ -18,6 +18,7 @@ from tallyworks.llm.warc_records import (
     Record,
     digest_matches,
     gzip_record,
+    payload_of,
     read_records,
     sha1_base32,
 )
@@ -121,21 +122,24 @@ def write_warc(
 
 
 def _number(text: str | None) -> int | None:
-    return int(text) if text and re.fullmatch(r"-?[0-9]{1,19}", text) else None
+    is_long = text and re.fullmatch(r"-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63
+    return int(text) if is_long else None
 
 
 def _record_row(file: str, record: Record) -> tuple:
     headers = record.headers
-    http_headers, payload = record.http_parts()
+    http_headers, body = record.http_parts()
     block_digest, payload_digest = map(headers.get, ("warc-block-digest", "warc-payload-digest"))
     matches = block_digest is None or digest_matches(block_digest, record.block)
     if headers.get("warc-type") == "revisit":
         size, payload = _number(http_headers.get("content-length")), None
         digest = payload_digest and payload_digest.partition(":")[2].upper()
     else:
+        payload = payload_of(http_headers, body)
         size, digest = len(payload), sha1_base32(payload)
         if payload_digest not in (None, f"sha1:{digest}") and "warc-truncated" not in headers:
-            matches = matches and digest_matches(payload_digest, payload)
+            # Crawlers differ in whether they digest a chunked body with or without its framing.
+            matches &= any(digest_matches(payload_digest, form) for form in (payload, body))
     texts = map(headers.get, ("warc-type", "warc-record-id", "warc-target-uri", "warc-date"))
     page_ids = (_number(headers.get(name)) for name in ("page-id", "refers-to-page-id"))
     return file, record.offset, *texts, *page_ids, size, digest, payload, matches
@@ -148,6 +152,7 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     ``record_id``, ``url``, ``date``, ``page_id``, ``refers_to`` (the page that a revisit repeats),
     ``payload_bytes``, ``payload_digest`` (base 32 SHA-1), ``payload`` and ``digests_match``. A
     revisit has a null payload, and the size and digest of the full one. Absent headers are null.
+    A payload that was sent in chunks is joined; a ``Content-Encoding`` is part of the payload.
 
     Block and payload digests are verified. A mismatch fails the job, or with ``strict=False`` only
     shows in ``digests_match``. A cut-off or malformed archive always fails it.

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -14,6 +15,11 @@ _GZIP = 16 + zlib.MAX_WBITS
 _READ_BYTES = 16 * 1024
 _INFLATE_BYTES = 1024 * 1024
 _MAX_HEADER_BYTES = 64 * 1024 * 1024
+# Archives keep what a server sent, and some servers end their lines with a bare line feed.
+_END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
+_LINE_END = re.compile(rb"\r?\n")
+_FOLD = re.compile(rb"\r?\n[ \t]")
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 
 
 class Record(NamedTuple):
@@ -24,11 +30,31 @@ class Record(NamedTuple):
     block: bytes
 
     def http_parts(self) -> tuple[dict[str, str], bytes]:
-        """The HTTP headers, if the block is an HTTP message, and the payload."""
+        """The HTTP headers, if the block is an HTTP message, and the body as it was sent."""
         if not self.headers.get("content-type", "").startswith("application/http"):
             return {}, self.block
-        head, _, payload = self.block.partition(BLANK_LINE)
-        return _parse_headers(head), payload
+        gap = _END_OF_HTTP_HEAD.search(self.block)
+        return _parse_headers(self.block[: gap.start()]), self.block[gap.end() :]
+
+
+def payload_of(http_headers: Mapping[str, str], body: bytes) -> bytes:
+    """A body without the framing of a chunked transfer.
+
+    One that isn't a whole series of chunks stays as it is: it was cut off, or the crawler joined
+    the chunks itself and kept the header.
+    """
+    if not http_headers.get("transfer-encoding", "").lower().endswith("chunked"):
+        return body
+    chunks, position = [], 0
+    while size_line := _CHUNK_SIZE.match(body, position):
+        if not (size := int(size_line[1], 16)):
+            return b"".join(chunks)
+        end = min(size_line.end() + size, len(body))
+        if not (line_end := _LINE_END.match(body, end)):
+            break
+        chunks.append(body[size_line.end() : end])
+        position = line_end.end()
+    return body
 
 
 def sha1_base32(content: bytes) -> str:
@@ -60,9 +86,9 @@ def gzip_record(headers: Mapping[str, object], block: bytes, level: int) -> byte
 
 
 def _parse_headers(head: bytes) -> dict[str, str]:
-    unfolded = head.replace(b"\r\n ", b" ").replace(b"\r\n\t", b" ").decode(errors="replace")
-    fields = (line.partition(":") for line in unfolded.split("\r\n")[1:])
-    return {name.lower(): value.strip(" \t") for name, _, value in fields}
+    lines = _FOLD.sub(b" ", head).decode(errors="replace").split("\n")
+    fields = (line.partition(":") for line in lines[1:])
+    return {name.lower(): value.strip(" \t\r") for name, _, value in fields}
 
 
 class _Inflater:

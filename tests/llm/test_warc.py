@@ -93,3 +93,32 @@ def test_wrong_digests_fail_the_job_or_are_flagged(spark, tmp_path):
     assert_rows(flagged, [(b"PAYLOAD", False), (b"other", False), (b"fine", True)])
     with pytest.raises(PythonException, match="wrong digest"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def test_responses_are_read_as_servers_send_them(spark, tmp_path):
+    chunked = "HTTP/1.1 200 OK\r\nTransfer-Encoding:\r\n Chunked\r\n\r\n"
+    chunks = "4;note=x\r\nsome\r\nA\r\n\r\n0\r\n text\r\n0\r\nExpires: never\r\n\r\n"
+    joined, endless = "some\r\n0\r\n text", "F" * 40 + "\r\ncut off"
+    # The message, what the crawler digested, and the payload.
+    cases = [
+        (chunked + chunks, joined, joined),
+        (chunked + chunks, chunks, joined),
+        (chunked + "already joined", "already joined", "already joined"),
+        (chunked + endless, endless, endless),
+        ("HTTP/1.0 200 OK\nServer: old\n\nbare\r\n\r\nlines", *["bare\r\n\r\nlines"] * 2),
+        ("HTTP/1.1 204 No Content", "", ""),
+    ]
+    archive = b""
+    for page_id, (message, digested, _) in enumerate(cases):
+        headers = {
+            "Page-ID": page_id,
+            "Refers-To-Page-ID": 2**63,
+            "Content-Type": "application/http; msgtype=response",
+            "WARC-Payload-Digest": f"sha1:{digest(digested)}",
+        }
+        archive += record(message.encode(), **headers)
+    (tmp_path / "crawl.warc.gz").write_bytes(archive)
+    assert_rows(
+        read_warc(spark, str(tmp_path)).select("page_id", "payload", "payload_digest", "refers_to"),
+        [(n, payload.encode(), digest(payload), None) for n, (*_, payload) in enumerate(cases)],
+    )
