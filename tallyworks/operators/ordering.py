@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column, literal_array
-from tallyworks.operators.skew import for_sketching
+from tallyworks.operators.skew import group_in_shares
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.workspace import materialize
 
@@ -48,12 +48,18 @@ def with_position(
 
 
 def _with_slice(df: DataFrame, order_by: str) -> DataFrame:
-    """Add ``_slice``, which rises with ``order_by`` and cuts the rows into about equal parts."""
+    """Add ``_slice``, which rises with ``order_by`` and cuts the rows into about equal parts.
+
+    The cuts are quantiles of the quantiles of each share of the splits, so a slice is no larger
+    than it would be if all shares were as full as the fullest.
+    """
     slices = min(_SLICES_PER_TASK * shuffle_partitions(df.sparkSession), _MAX_SLICES)
     value = as_column(order_by)
     fractions = literal_array((n / slices for n in range(1, slices)), "double")
-    sketch = F.percentile_approx(value, fractions, 4 * slices).cast("array<string>")
-    (found,) = for_sketching(df).agg(sketch).first()
+    middles = literal_array(((n + 0.5) / slices for n in range(slices)), "double")
+    shares = group_in_shares(df).agg(F.percentile_approx(value, middles, 4 * slices).alias("marks"))
+    sketch = F.percentile_approx("mark", fractions, 4 * slices).cast("array<string>")
+    (found,) = shares.select(F.explode("marks").alias("mark")).agg(sketch).first()
     cuts = literal_array(found or [], df.schema[order_by].dataType.simpleString())
     strides = literal_array((2**bit for bit in reversed(range(slices.bit_length()))), "int")
 

@@ -22,7 +22,6 @@ _FIELD_BYTES = 8
 _MAX_HOT_KEYS = 5_000
 _PIECES_PER_TASK = 4
 _SMALLEST_TASK_BYTES = 128 * 1024
-_SKETCHING_TASKS = 2_000
 _SKETCH_SHARES = 1_024
 
 
@@ -57,26 +56,24 @@ def group_in_shares(df: DataFrame, *by: ColumnOrName) -> GroupedData:
     return df.groupBy(*by, (F.spark_partition_id() % _SKETCH_SHARES).alias("_share"))
 
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """Read many splits in each task, without a shuffle, to sketch one column in a single level.
-
-    One task merges all those sketches, and a huge table has close to a million splits.
-    """
-    spark = df.sparkSession
-    tasks = min(shuffle_partitions(spark), _SKETCHING_TASKS)
-    return df.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-
-
 def hot_keys(df: DataFrame, key: str) -> dict[object, float]:
     """The keys that would each fill half a shuffle task or more, with their share of the rows.
 
-    Takes one pass over the key column with a frequent-items sketch of bounded size.
+    Takes one pass over the key column with frequent-items sketches of bounded size. Each share
+    of the splits names its commonest keys, and their counts are added up.
     """
     most = min(2 * shuffle_partitions(df.sparkSession), _MAX_HOT_KEYS)
-    keys = for_sketching(df.select(as_column(key).alias("key")).where("key IS NOT NULL"))
-    sketch = f"approx_top_k(key, {most}, {max(4 * most, 1000)})"
-    rows, commonest = keys.selectExpr("count(*)", sketch).first()
-    return {value: count / rows for value, count in commonest if count * most >= rows}
+    keys = df.select(as_column(key).alias("key")).where("key IS NOT NULL")
+    shares = group_in_shares(keys).agg(
+        F.count("*").alias("rows"),
+        F.expr(f"approx_top_k(key, {most}, {max(4 * most, 1000)}) AS commonest"),
+    )
+    # The null item stands for all rows, so no key comes before it.
+    counts = "inline(array_append(commonest, struct(NULL AS item, rows AS count)))"
+    totals = shares.selectExpr(counts).groupBy("item").agg(F.sum("count").alias("count"))
+    top = totals.orderBy(F.desc("count"), "item").take(most + 1)
+    rows = top[0]["count"] if top else 0
+    return {value: count / rows for value, count in top[1:] if count * most >= rows}
 
 
 def _salts_needed(key: Column, hot: Mapping[object, float], tasks: int) -> Column:

@@ -3,8 +3,10 @@
 import pytest
 
 from tallyworks.operators.activity import approximate_active_users
+from tallyworks.operators.ordering import _with_slice
 from tallyworks.operators.profiling import approximate_profile
 from tallyworks.operators.quantiles import approximate_quantiles
+from tallyworks.operators.skew import hot_keys
 from tallyworks.sources.tables import load_table
 
 ROWS = 600_000
@@ -46,6 +48,20 @@ def test_a_value_in_every_share_counts_once(numbers):
     assert day.events == ROWS and day.users_1d == pytest.approx(50_000, rel=0.05)
 
 
+def test_hot_keys_are_found_whether_spread_out_or_in_one_split(numbers):
+    key = f"CASE WHEN id < {ROWS // 12} THEN -1 WHEN id % 3 = 0 THEN -2 ELSE id END AS k"
+    found = hot_keys(numbers.selectExpr(key), "k")
+    assert found == pytest.approx({-1: 1 / 12, -2: 11 / 36}, abs=0.01)
+    assert hot_keys(numbers.selectExpr("'only' AS k"), "k") == {"only": 1.0}
+
+
+@pytest.mark.parametrize("order", ["id", "xxhash64(id)"])
+def test_slices_are_even_whether_or_not_the_splits_are_sorted(numbers, order):
+    sliced = _with_slice(numbers.selectExpr(f"{order} AS n"), "n")
+    sizes = [size for _, size in sliced.groupBy("_slice").count().collect()]
+    assert len(sizes) >= 30 and max(sizes) < 2 * ROWS / len(sizes)
+
+
 def test_the_scan_is_pruned_and_keeps_its_splits(spark, sample_dir, capsys):
     payments = load_table(spark, sample_dir, "payments")
     approximate_quantiles(payments, "amount", FRACTIONS, ["product"]).explain("formatted")
