@@ -34,7 +34,10 @@ class Matcher(Protocol):
         """Turn stored payloads into the items to compare."""
 
     def test_among(self, items: Sequence[np.ndarray]) -> Test:
-        """A function that marks which of several items are similar to one, all given by place."""
+        """A function that marks which of several items are similar to one, all given by place.
+
+        The several are at least one, in ascending order.
+        """
 
 
 def _connect(seeds: Sequence[int], n_left: int, is_diagonal: bool, test: Test) -> np.ndarray:

@@ -80,9 +80,20 @@ class HammingIndex:
         return flat_bytes(payloads)[0].view(SYMBOL).reshape(-1, self.symbols)
 
     def test_among(self, items: Sequence[np.ndarray]) -> Test:
-        """Mark the signatures within the radius of one."""
-        matrix, radius = np.array(items), self.radius
-        return lambda one, others: (matrix[others] != matrix[one]).sum(axis=1) <= radius
+        """Mark the signatures within the radius of one.
+
+        With a row for each symbol, a whole stretch of signatures is compared in vector
+        instructions, which takes less time than picking out the wanted ones.
+        """
+        by_symbol, radius = np.array(items).T.copy(), self.radius
+        counter = np.min_scalar_type(self.symbols)
+
+        def test(one: int, others: np.ndarray) -> np.ndarray:
+            differs = by_symbol[:, others[0] : others[-1] + 1] != by_symbol[:, one, None]
+            distances = np.add.reduce(differs.view(np.uint8), axis=0, dtype=counter)
+            return distances[others - others[0]] <= radius
+
+        return test
 
 
 def _runs_of_equal_keys(batches: Batches) -> Iterator[Columns]:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tallyworks.llm import hamming_join
 from tallyworks.llm.components import connected_components
@@ -156,3 +157,12 @@ def test_components_of_chains_and_hubs(table):
     roots = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(table("node long, root long", links))
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
+
+
+@pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(chunks=60)])
+def test_signatures_match_at_every_distance_up_to_the_radius(index):
+    distances = np.arange(index.symbols + 1)
+    signatures = (distances[:-1] < distances[:, None]).astype(np.uint16) << 8
+    test = index.test_among(list(signatures))
+    for one, others in [(0, distances[1:]), (0, distances[-1:]), (40, distances[3::7])]:
+        assert test(one, others).tolist() == (abs(others - one) <= index.radius).tolist()
