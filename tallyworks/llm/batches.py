@@ -11,6 +11,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,6 +142,14 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def padded_rows(
+    values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
+    """Ranges of at most ``width`` integers as the rows of a matrix, filled up with zeros."""
+    rows = sliding_window_view(np.append(values, np.zeros(width, values.dtype)), width)[starts]
+    return rows * np.tri(width + 1, width, -1, values.dtype).take(lengths, axis=0)
+
+
 def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each stretch of ``values``; 0 for an empty one."""
     sums = np.zeros(len(offsets) - 1, np.float64 if values.dtype.kind == "f" else np.int64)

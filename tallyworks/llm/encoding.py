@@ -6,18 +6,20 @@ are certain to be such borders, and the library encodes each different segment o
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import islice
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyworks.llm.batches import binary_array, flat_bytes, offsets_of
+from tallyworks.llm.segment_memo import SegmentMemo
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -27,9 +29,12 @@ CUT_CONTEXT = 1
 _CLOSERS = b"\n!,.:;?"
 # The first UTF-8 bytes of all white space outside ASCII.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_MEMO_ENTRIES = 300_000
-_MEMO_SEGMENT_BYTES = 48
 _SEGMENTS_PER_CALL = 256
+# One pre-token in every version of Unicode: Latin or Cyrillic letters, after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f\u0410-\u044f]+$"
+# Byte-level models write a printable byte as itself, and the others as characters from 256 on.
+_BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+_BYTE_CHARACTERS[[*range(0x21), *range(0x7F, 0xA1), 0xAD]] = range(256, 324)
 
 
 def _byte_set(is_member: Callable[[int], bool]) -> bytes:
@@ -69,6 +74,11 @@ def _has_known_borders(definition: dict) -> bool:
     )
 
 
+def _in_places(places: Sequence[np.ndarray], parts: Sequence[pa.Array]) -> pa.Array:
+    """Merge arrays into one, given the place that each of their values takes there."""
+    return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places), kind="stable"))
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``; null has none.
 
@@ -82,13 +92,18 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_texts = _has_known_borders(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
+        self._model_only = Tokenizer(self._tokenizer.model)
+        added = self._tokenizer.get_added_tokens_decoder()
+        # An added token of letters alone could lie inside a word.
+        splits_words = any(token.content.isalpha() for token in added.values())
+        self._knows_words = self._cuts_texts and not splits_words
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+        for number, token in added.items():
             self._token_bytes[number] = len(token.content.encode())
         self.id_type = np.dtype("<u2" if len(self._token_bytes) <= 2**16 else "<u4")
+        self._memo = SegmentMemo(self.id_type)
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Cut before a space that leads a word, and between a letter and a closing mark."""
@@ -104,34 +119,47 @@ class Encoder:
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_new(self, segments: list[bytes]) -> list[bytes]:
-        texts = [segment.decode() for segment in segments]
-        encode = self._tokenizer.encode_batch_fast
-        if not self._cuts_texts:
-            found = encode(texts, add_special_tokens=False)
-            return [np.array(each.ids, self.id_type).tobytes() for each in found]
+    def _encode_each(self, tokenizer: Tokenizer, texts: list[str], offsets: np.ndarray) -> pa.Array:
         ids: list[int] = []
+        encode = tokenizer.encode_batch_fast
         for start in range(0, len(texts), _SEGMENTS_PER_CALL):
             part = texts[start : start + _SEGMENTS_PER_CALL]
             ids += encode([part], is_pretokenized=True, add_special_tokens=False)[0].ids
         flat = np.array(ids, self.id_type)
         # The tokens spell out the segments byte for byte, which shows where each one's ids end.
-        ends = offsets_of(list(map(len, segments)))
-        borders = np.searchsorted(offsets_of(self._token_bytes[flat]), ends)
-        return binary_array(flat, borders).to_numpy(zero_copy_only=False).tolist()
-
-    def _encode_distinct(self, segments: list[bytes]) -> list[bytes]:
-        if len(self._memo) > _MEMO_ENTRIES:
-            # Common segments were met early, so the older half is the one worth keeping.
-            self._memo = dict(islice(self._memo.items(), _MEMO_ENTRIES // 2))
-        ids = list(map(self._memo.get, segments))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        new = [segments[place] for place in missing]
-        for place, segment, encoded in zip(missing, new, self._encode_new(new)):
-            ids[place] = encoded
-            if len(segment) <= _MEMO_SEGMENT_BYTES:
-                self._memo[segment] = encoded
-        return ids
+        return binary_array(flat, np.searchsorted(offsets_of(self._token_bytes[flat]), offsets))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Hand single pre-tokens straight to the model, since there is nothing to split in them."""
+        data, offsets = flat_bytes(words)
+        spelled = _BYTE_CHARACTERS[data].tobytes().decode("utf-16-le")
+        texts = [spelled[start:end] for start, end in pairwise(offsets.tolist())]
+        return self._encode_each(self._model_only, texts, offsets)
+
+    def _encode_any(self, segments: pa.Array) -> pa.Array:
+        texts = segments.to_numpy(zero_copy_only=False).tolist()
+        if self._cuts_texts:
+            return self._encode_each(self._tokenizer, texts, flat_bytes(segments)[1])
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        packed = [np.array(each.ids, self.id_type).tobytes() for each in found]
+        return pa.array(packed, pa.large_binary())
+
+    def _encode_new(self, segments: pa.Array) -> pa.Array:
+        segments = segments.cast(pa.large_string())
+        if not self._knows_words:
+            return self._encode_any(segments)
+        words = np.flatnonzero(pc.match_substring_regex(segments, _PLAIN_WORD))
+        others = np.delete(np.arange(len(segments)), words)
+        ids = self._encode_words(segments.take(words)), self._encode_any(segments.take(others))
+        return _in_places((words, others), ids)
+
+    def _encode_distinct(self, segments: pa.Array) -> pa.Array:
+        known, known_ids = self._memo.find(segments)
+        missing = np.delete(np.arange(len(segments)), known)
+        new = segments.take(missing)
+        new_ids = self._encode_new(new)
+        self._memo.offer(new, new_ids)
+        return _in_places((known, missing), (known_ids, new_ids))
 
     def segments(self, texts: pa.Array) -> Segments:
         """Cut texts into segments that encode independently, each with its packed ids."""
@@ -139,8 +167,7 @@ class Encoder:
         cuts = self._cuts(data, text_offsets)
         pieces = binary_array(data, cuts)
         encoded = pieces.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._encode_distinct(distinct), pa.large_binary()).take(encoded.indices)
+        ids = self._encode_distinct(encoded.dictionary).take(encoded.indices)
         return Segments(pieces, ids, np.searchsorted(cuts, text_offsets))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

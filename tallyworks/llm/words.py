@@ -12,6 +12,8 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 _SPACE = ord(" ")
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_SHORT_WORD_BYTES = 64
 
 
 def _word_rule(separators: bytes, fold_case: bool) -> bytes:
@@ -34,6 +36,24 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash all ranges of bytes together, eight bytes a step; the few long ones go one by one."""
+    raw = data.tobytes() + bytes(8)
+    eights = np.ndarray(len(data), "<u8", raw, strides=1)
+
+    def chunks(ranges: np.ndarray | slice, done: int) -> np.ndarray:
+        return eights[starts[ranges] + done] & _LOW_BYTES.take(lengths[ranges] - done, mode="clip")
+
+    hashes = scramble(lengths.astype(np.uint64) * _ODD_FACTOR ^ chunks(slice(None), 0))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[longer] = scramble(hashes[longer] ^ chunks(longer, done))
+        longer = longer[lengths[longer] > done + 8]
+    bounds = zip(starts[longer].tolist(), (starts[longer] + lengths[longer]).tolist())
+    hashes[longer] = np.fromiter((xxh3_64_intdigest(raw[a:b]) for a, b in bounds), np.uint64)
+    return hashes
+
+
 class Words:
     """The words of several texts, back to back. A null text has none.
 
@@ -45,18 +65,18 @@ class Words:
         data, text_offsets = flat_bytes(texts)
         self._data = np.frombuffer(data.tobytes().translate(rule), np.uint8)
         self._inside = self._data != _SPACE
-        after_gap = np.concatenate([[True], ~self._inside])
-        after_gap[text_offsets] = True
-        self._first = self._inside & after_gap[:-1]
-        self.offsets = np.searchsorted(np.flatnonzero(self._first), text_offsets)
+        is_joined = np.zeros(len(data) + 1, bool)
+        is_joined[1:-1] = self._inside[:-1] & self._inside[1:]
+        is_joined[text_offsets] = False
+        self._starts = np.flatnonzero(self._inside & ~is_joined[:-1])
+        self._lengths = np.flatnonzero(self._inside & ~is_joined[1:]) + 1 - self._starts
+        self.offsets = np.searchsorted(self._starts, text_offsets)
         self.counts = np.diff(self.offsets)
 
     @cached_property
     def values(self) -> pa.Array:
         """The bytes of each word."""
-        letters = self._data[self._inside]
-        starts = np.flatnonzero(self._first[self._inside])
-        return binary_array(letters, np.append(starts, len(letters)))
+        return binary_array(self._data[self._inside], offsets_of(self._lengths))
 
     @cached_property
     def _encoded(self) -> pa.DictionaryArray:
@@ -75,8 +95,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every batch."""
-        distinct = self.distinct.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.ids]
+        return _hash_ranges(self._data, self._starts, self._lengths)
 
     def window_starts(self, width: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where ``width`` words of one text start, and the offsets between the texts' windows."""

@@ -2,9 +2,10 @@
 
 import os
 import re
-from itertools import pairwise
+from itertools import islice, pairwise, product
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tallyworks.llm.batches import slice_bounds
 from tallyworks.llm.encoding import Encoder
+from tallyworks.llm.segment_memo import SegmentMemo
 from tallyworks.llm.words import ALPHANUMERIC_LOWER, SPACED_LOWER, Words
 from tests.llm.samples import ODD_TEXTS, lower_ascii, spaced_words
 
@@ -44,6 +46,50 @@ def test_other_kinds_of_tokenizer_encode_whole_texts(tokenizer_path):
     assert found == [each.ids + [0] for each in whole]
 
 
+def test_words_that_come_late_in_a_corpus_are_not_encoded_over_and_over(tokenizer_path):
+    words = [" " + "".join(letters) for letters in islice(product("abcdefghi", repeat=6), 320_000)]
+    early, late = pa.array(words[:160_000]), pa.array(words[160_000:])
+    encoder = Encoder(Path(tokenizer_path).read_text())
+    encoder.encode(early, end_id=0)
+    first, _ = encoder.encode(late, end_id=0)
+    encode_new, asked = encoder._encode_new, []
+    encoder._encode_new = lambda segments: asked.append(len(segments)) or encode_new(segments)
+    again, _ = encoder.encode(late, end_id=0)
+    assert np.array_equal(again, first)
+    assert sum(asked) < len(late) / 10
+
+
+def test_a_slot_answers_only_for_its_holder_and_passes_on_when_unused():
+    memo, ids = SegmentMemo(np.dtype("<u4"), slots=1), (70_000).to_bytes(4, "little")
+    asked = pa.array([b"a", b"a\x00", b"b", b"a" * 24])
+    memo.offer(pa.array([b"a"]), pa.array([ids]))
+    for newcomers, holder in [(0, 0), (1, 0), (2, 2)]:
+        for _ in range(newcomers):
+            memo.offer(pa.array([b"b"]), pa.array([ids]))
+        places, found = memo.find(asked)
+        assert (places.tolist(), found.to_pylist()) == ([holder], [ids])
+
+
+@pytest.mark.parametrize("added", [[], ["bé"]])
+def test_words_of_any_letters_and_length_get_the_ids_of_the_library(tokenizer_path, added):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.add_tokens(added)
+    texts = [f"{chr(code)}s ab{chr(code)}ing" for code in range(0x500)]
+    texts += [f" {letter * length}" for letter in "aqя" for length in range(1, 40)]
+    expected = [each.ids + [0] for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    encoder = Encoder(tokenizer.to_str())
+    for _ in range(2):
+        assert split(*encoder.encode(pa.array(texts), end_id=0)) == expected
+
+
+def test_every_byte_of_a_word_counts_in_its_hash_and_no_other():
+    words = ["\x00" * length for length in range(1, 80)]
+    words += [f"{word[:n]}x{word[n + 1 :]}" for word in words for n in range(len(word))]
+    apart = Words(pa.array(words), SPACED_LOWER).hashes.tolist()
+    assert len(set(apart)) == len(words)
+    assert Words(pa.array([" ".join(words[::-1])]), SPACED_LOWER).hashes.tolist() == apart[::-1]
+
+
 @THOROUGH
 @given(texts=TEXTS)
 def test_words_equal_those_of_the_patterns(texts):
